@@ -6,6 +6,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywing.sources.parks import default_parks
+from tallywing.storage import subfolder
 from tallywing.warehouse import dimensions
 from tallywing.warehouse.facts import admit_facts
 
@@ -37,6 +38,11 @@ class Star:
         """The star as a warehouse load stored it."""
         return cls(lambda name: spark.table(qualified(database, name)))
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, location: str) -> "Star":
+        """The same from the database's folder, for sessions that share no catalog."""
+        return cls(lambda name: spark.read.parquet(subfolder(location, name)))
+
     @classmethod
     def from_staging(cls, staging: DataFrame, parks: DataFrame | None = None) -> "Star":
         """The star that `staging` would load, for asking a question without storing anything.
