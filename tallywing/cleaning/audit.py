@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.cleaning.observations import cap_temperature, impute_humidity
-from tallywing.cleaning.rules import filled_sex, parse_dates_times
+from tallywing.cleaning.observations import correct_readings
+from tallywing.cleaning.rules import filled_sex, parse_dates_times, parse_readings
 from tallywing.functions.text import joined_set
 from tallywing.operators.tallies import WEIGHT, tally, total
 from tallywing.schema import CLEAN_COLUMNS, SIGHTING_KEY
@@ -18,9 +18,7 @@ def sheet_counts(raw: DataFrame) -> DataFrame:
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Per habitat: the date range, the fences, capped and missing readings, and sex values."""
     return (
-        raw.transform(cap_temperature)
-        .transform(impute_humidity)
-        .transform(parse_dates_times)
+        correct_readings(parse_readings(parse_dates_times(raw)))
         .groupBy("habitat_source")
         .agg(
             F.count("*").alias("row_count"),

@@ -1,34 +1,37 @@
 """All cleaning rules in order, and the removal of repeated sightings."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallywing.cleaning import rules
 from tallywing.cleaning.layout import SHEET_ORDER
 from tallywing.cleaning.readings import cap_outliers, group_medians, impute_median, outlier_fences
-from tallywing.cleaning.rules import (
-    filled_sex,
-    label_conditions,
-    normalize_fields,
-    parse_dates_times,
-)
+from tallywing.operators.combine import Lookup
 from tallywing.operators.dedup import count_copies, keep_first
 from tallywing.schema import CLEAN_COLUMNS, SIGHTING_KEY, UNIT_HABITAT
+from tallywing.storage import run_together
 
 # Open grassland runs warmer than forest, so each habitat has temperature fences of its own.
 FENCE_GROUP = ["habitat_source"]
 
 
-def cap_temperature(raw: DataFrame) -> DataFrame:
-    """Cap temperatures at the fences of their habitat."""
-    fences = outlier_fences(raw, "temperature", FENCE_GROUP)
-    return cap_outliers(raw, "temperature", fences, FENCE_GROUP)
+def temperature_fences(parsed: DataFrame) -> Lookup:
+    """The temperature fences of each habitat."""
+    return Lookup(outlier_fences(parsed, "temperature", FENCE_GROUP), FENCE_GROUP)
 
 
-def impute_humidity(raw: DataFrame) -> DataFrame:
-    """Fill missing humidity with the median of the same park and habitat."""
-    medians = group_medians(raw, "humidity", UNIT_HABITAT)
-    return impute_median(raw, "humidity", medians, UNIT_HABITAT)
+def humidity_medians(parsed: DataFrame) -> Lookup:
+    """The median humidity of each park and habitat."""
+    return Lookup(group_medians(parsed, "humidity", UNIT_HABITAT), UNIT_HABITAT)
+
+
+def correct_readings(parsed: DataFrame) -> DataFrame:
+    """Cap outlying temperatures and fill missing humidity."""
+    statistics = [partial(temperature_fences, parsed), partial(humidity_medians, parsed)]
+    fences, medians = run_together(parsed.sparkSession, statistics)
+    return impute_median(cap_outliers(parsed, "temperature", fences), "humidity", medians)
 
 
 def clean_observations(
@@ -42,11 +45,13 @@ def clean_observations(
     """
     position = [name for name in order if name not in CLEAN_COLUMNS]
     clean = (
-        raw.transform(cap_temperature)
-        .transform(impute_humidity)
-        .transform(parse_dates_times)
-        .transform(normalize_fields)
-        .transform(label_conditions)
+        raw.transform(rules.parse_dates_times)
+        .transform(rules.parse_readings)
+        .transform(rules.normalize_fields)
+        .transform(rules.label_conditions)
+        .transform(correct_readings)
+        .transform(rules.derive_calendar)
+        .transform(rules.derive_risk)
         .select(*position, *CLEAN_COLUMNS)
     )
     return keep_first(clean, SIGHTING_KEY, order) if dedup else clean
@@ -54,5 +59,5 @@ def clean_observations(
 
 def count_sightings(raw: DataFrame, order: Sequence[str] = SHEET_ORDER) -> DataFrame:
     """Each sighting among raw rows, with where it first occurs and its number of `copies`."""
-    keyed = parse_dates_times(raw).withColumn("sex", filled_sex())
+    keyed = rules.parse_dates_times(raw).withColumn("sex", rules.filled_sex())
     return count_copies(keyed, SIGHTING_KEY, order)

@@ -21,7 +21,8 @@ def sheet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dates_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's parsed date and times, with month, season and start hour."""
-    return rules.parse_dates_times(align_layouts(spark, data_dir)).select(
+    parsed = rules.parse_dates_times(align_layouts(spark, data_dir))
+    return rules.derive_calendar(parsed).select(
         *SHEET_ORDER,
         "survey_date",
         "survey_month",
@@ -33,28 +34,35 @@ def parse_dates_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.parse_readings(align_layouts(spark, data_dir))
+
+
 def cap_temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's temperature, capped at its habitat's interquartile fences."""
-    capped = observations.cap_temperature(align_layouts(spark, data_dir))
+    rows = _readings(spark, data_dir)
+    capped = readings.cap_outliers(rows, "temperature", observations.temperature_fences(rows))
     return capped.select(*SHEET_ORDER, "temperature", "lower_fence", "upper_fence", "capped")
 
 
 def approx_temperature_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each habitat's temperature quartiles and fences, estimated in a single pass."""
-    raw = align_layouts(spark, data_dir)
-    fences = readings.estimated_fences(raw, "temperature", observations.FENCE_GROUP)
+    rows = _readings(spark, data_dir)
+    fences = readings.estimated_fences(rows, "temperature", observations.FENCE_GROUP)
     return fences.withColumnsRenamed({"q1": "q1_temp", "q3": "q3_temp"})
 
 
 def impute_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's humidity, with gaps filled by the median of its park and habitat."""
-    filled = observations.impute_humidity(align_layouts(spark, data_dir))
+    rows = _readings(spark, data_dir)
+    filled = readings.impute_median(rows, "humidity", observations.humidity_medians(rows))
     return filled.select(*SHEET_ORDER, "admin_unit_code", "humidity", "imputed")
 
 
 def normalize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's sex, typed flags and whole numbers, and whether it is at risk."""
-    return rules.normalize_fields(align_layouts(spark, data_dir)).select(
+    normalized = rules.normalize_fields(align_layouts(spark, data_dir))
+    return rules.derive_risk(normalized).select(
         *SHEET_ORDER,
         "sex",
         "flyover_observed",

@@ -1,19 +1,17 @@
 """The cleaning rules for instrument readings, which compare each row with its group.
 
-Each rule is two functions: one computes a small table of statistics from the text of the
-readings, the other applies such a table to the rows.
+Each rule is two functions: one computes a small table of statistics from parsed readings, the
+other applies such a table to the rows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.functions.flags import is_set
 from tallywing.functions.numeric import round_tenth
-from tallywing.functions.parsing import finite_number
-from tallywing.functions.text import strip
-from tallywing.operators.combine import with_lookup
+from tallywing.operators.combine import Lookup
 from tallywing.operators.quantiles import exact_quantiles
 from tallywing.operators.tallies import with_values
 
@@ -21,15 +19,6 @@ from tallywing.operators.tallies import with_values
 FENCE_WIDTH = 1.5
 
 
-def reading(measure: str) -> Column:
-    """The number in a reading's text, or null."""
-    return finite_number(strip(measure))
-
-
-def _readings(raw: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
-    return with_values(raw, *by).select(*by, reading(measure).alias(measure))
-
-
 def _with_fences(quartiles: DataFrame, width: float) -> DataFrame:
     q1, q3 = F.col("q1"), F.col("q3")
     margin = width * (q3 - q1)
@@ -39,15 +28,15 @@ def _with_fences(quartiles: DataFrame, width: float) -> DataFrame:
 
 
 def outlier_fences(
-    raw: DataFrame, measure: str, by: Sequence[str], width: float = FENCE_WIDTH
+    rows: DataFrame, measure: str, by: Sequence[str], width: float = FENCE_WIDTH
 ) -> DataFrame:
     """Each group's `lower_fence` and `upper_fence`, from its exact quartiles."""
-    quartiles = exact_quantiles(_readings(raw, measure, by), measure, by, {"q1": 0.25, "q3": 0.75})
+    quartiles = exact_quantiles(with_values(rows, *by), measure, by, {"q1": 0.25, "q3": 0.75})
     return _with_fences(quartiles, width).drop("q1", "q3")
 
 
 def estimated_fences(
-    raw: DataFrame,
+    rows: DataFrame,
     measure: str,
     by: Sequence[str],
     width: float = FENCE_WIDTH,
@@ -56,7 +45,7 @@ def estimated_fences(
     """Fences from sketched quartiles `q1` and `q3`, whose ranks are off by at most 1/accuracy."""
     sketch = F.percentile_approx(measure, [0.25, 0.75], accuracy)
     return (
-        _readings(raw, measure, by)
+        with_values(rows, *by)
         .groupBy(*by)
         .agg(F.count(measure).alias("readings"), sketch[0].alias("q1"), sketch[1].alias("q3"))
         .where(F.col("readings") > 0)
@@ -64,26 +53,25 @@ def estimated_fences(
     )
 
 
-def cap_outliers(raw: DataFrame, measure: str, fences: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Type a reading and pull it inside its group's fences; `capped` marks where it moved."""
+def cap_outliers(rows: DataFrame, measure: str, fences: Lookup) -> DataFrame:
+    """Pull a reading inside its group's fences and round it; `capped` marks where it moved."""
     value, lower, upper = F.col(measure), F.col("lower_fence"), F.col("upper_fence")
     clamped = F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
-    return with_lookup(raw.withColumn(measure, reading(measure)), fences, by).withColumns(
+    return fences.attach(rows).withColumns(
         {measure: round_tenth(clamped), "capped": is_set((value < lower) | (value > upper))}
     )
 
 
-def group_medians(raw: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
+def group_medians(rows: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
     """The exact `median` reading of each group that has readings and a complete key."""
-    return exact_quantiles(_readings(raw, measure, by), measure, by, {"median": 0.5})
+    return exact_quantiles(with_values(rows, *by), measure, by, {"median": 0.5})
 
 
-def impute_median(raw: DataFrame, measure: str, medians: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Type a reading and fill its gaps with the group's median; `imputed` marks the filled."""
+def impute_median(rows: DataFrame, measure: str, medians: Lookup) -> DataFrame:
+    """Fill a reading's gaps with its group's median and round it; `imputed` marks the filled."""
     value, median = F.col(measure), F.col("median")
     filled = {
         measure: round_tenth(F.coalesce(value, median)),
         "imputed": value.isNull() & median.isNotNull(),
     }
-    typed = raw.withColumn(measure, reading(measure))
-    return with_lookup(typed, medians, by).withColumns(filled).drop("median")
+    return medians.attach(rows).withColumns(filled).drop("median")

@@ -1,4 +1,10 @@
-"""The cleaning rules that look at one row at a time. None of them removes a row."""
+"""The cleaning rules that look at one row at a time. None of them removes a row.
+
+The first four read text and are independent of each other, so Spark merges them into one
+projection. The `derive_` rules work on what those have parsed.
+"""
+
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,32 +12,21 @@ from pyspark.sql import functions as F
 from tallywing import vocabulary as words
 from tallywing.functions.calendar import season, short_month_name
 from tallywing.functions.flags import on_either_list
-from tallywing.functions.parsing import clock_time, flag, leading_date, whole_number
-from tallywing.functions.text import keyword_label, lookup, strip
+from tallywing.functions.parsing import clock_time, finite_number, flag, leading_date, whole_number
+from tallywing.functions.text import keyword_label, lookup, on_stripped, strip
 from tallywing.schema import RECORDED_FIELDS
 
 
 def parse_dates_times(raw: DataFrame) -> DataFrame:
-    """Parse the date and both times, and derive month, season and start hour from them."""
-    date = F.col("survey_date")
-    return (
-        raw.withColumns({name: strip(name) for name in ("survey_date", "start_time", "end_time")})
-        .withColumns(
-            {
-                "survey_date": leading_date(date),
-                "start_time": clock_time(F.col("start_time")),
-                "end_time": clock_time(F.col("end_time")),
-            }
-        )
-        .withColumns(
-            {
-                "survey_month": F.month(date),
-                "month_name": short_month_name(date),
-                "season": season(date),
-                "start_hour": F.substring("start_time", 1, 2).cast("int"),
-            }
-        )
-    )
+    """Parse the survey's date, and bring its start and end to HH:mm:ss."""
+    times = {name: on_stripped(name, clock_time) for name in ("start_time", "end_time")}
+    return raw.withColumns({"survey_date": leading_date(strip("survey_date")), **times})
+
+
+def parse_readings(raw: DataFrame) -> DataFrame:
+    """Parse temperature and humidity, as yet unrounded."""
+    measures = ("temperature", "humidity")
+    return raw.withColumns({name: on_stripped(name, finite_number) for name in measures})
 
 
 def filled_sex() -> Column:
@@ -40,14 +35,14 @@ def filled_sex() -> Column:
 
 
 def normalize_fields(raw: DataFrame) -> DataFrame:
-    """Type the flags and whole numbers, fill in the sex and derive `at_risk`."""
+    """Type the flags and whole numbers, and fill in the sex."""
     typed = {"sex": filled_sex()}
-    for field in RECORDED_FIELDS:
-        if field.type == "boolean":
-            typed[field.name] = flag(F.col(field.name), words.SHEET_FLAGS)
-        elif field.type in ("int", "bigint"):
-            typed[field.name] = whole_number(strip(field.name), field.type)
-    return raw.withColumns(typed).withColumn("at_risk", on_either_list())
+    for name, _, kind in RECORDED_FIELDS:
+        if kind == "boolean":
+            typed[name] = flag(F.col(name), words.SHEET_FLAGS)
+        elif kind in ("int", "bigint"):
+            typed[name] = on_stripped(name, partial(whole_number, kind=kind))
+    return raw.withColumns(typed)
 
 
 def label_conditions(raw: DataFrame) -> DataFrame:
@@ -59,11 +54,29 @@ def label_conditions(raw: DataFrame) -> DataFrame:
             "distance_clean": distance,
             "distance_rank": lookup(distance, words.DISTANCE_RANKS),
             "wind_category": keyword_label(
-                F.col("wind"), words.WIND_KEYWORDS, words.UNKNOWN, words.STRONG_WIND
+                "wind", words.WIND_KEYWORDS, words.UNKNOWN, words.STRONG_WIND
             ),
             "disturbance_level": keyword_label(
-                F.col("disturbance"), words.DISTURBANCE_KEYWORDS, words.UNKNOWN, words.OTHER
+                "disturbance", words.DISTURBANCE_KEYWORDS, words.UNKNOWN, words.OTHER
             ),
             "interval_mid_min": lookup(strip("interval_length"), words.INTERVAL_MIDPOINTS),
         }
     )
+
+
+def derive_calendar(parsed: DataFrame) -> DataFrame:
+    """Add the month, its name, the season and the start hour."""
+    date = F.col("survey_date")
+    return parsed.withColumns(
+        {
+            "survey_month": F.month(date),
+            "month_name": short_month_name(date),
+            "season": season(date),
+            "start_hour": F.substring("start_time", 1, 2).cast("int"),
+        }
+    )
+
+
+def derive_risk(normalized: DataFrame) -> DataFrame:
+    """Add `at_risk`: whether the species is on either conservation list."""
+    return normalized.withColumn("at_risk", on_either_list())

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallywing.functions.numeric import finite
-from tallywing.functions.text import lookup
+from tallywing.functions.text import lookup, once
 from tallywing.vocabulary import EXPORT_FLAGS
 
 _YEAR = r"(?!0000)\d{4}"
@@ -39,7 +39,7 @@ def plain_date(text: Column) -> Column:
 
 def leading_date(text: Column) -> Column:
     """Like `plain_date`, ignoring whatever follows a space or a T, such as a time of day."""
-    return plain_date(F.substring_index(F.substring_index(text, " ", 1), "T", 1))
+    return once(F.substring_index(F.substring_index(text, " ", 1), "T", 1), plain_date)
 
 
 def is_clock_time(text: Column) -> Column:
@@ -54,9 +54,9 @@ def clock_time(text: Column) -> Column:
     )
 
 
-def whole_number(text: Column, integer_type: str = "int") -> Column:
-    """A whole number that fits `integer_type`. Spreadsheets often write it as 2018.0."""
-    return F.when(_has_shape(text, _WHOLE), F.substring_index(text, ".", 1)).try_cast(integer_type)
+def whole_number(text: Column, kind: str = "int") -> Column:
+    """A whole number that fits the integer type. Spreadsheets often write it as 2018.0."""
+    return F.when(_has_shape(text, _WHOLE), F.substring_index(text, ".", 1)).try_cast(kind)
 
 
 def plain_decimal(text: Column, precision: int, scale: int) -> Column:
@@ -66,7 +66,7 @@ def plain_decimal(text: Column, precision: int, scale: int) -> Column:
 
 def finite_number(text: Column) -> Column:
     """A finite double; NaN, infinities, decimal commas and units are not readings."""
-    return finite(F.when(_has_shape(text, _SCIENTIFIC), text).cast("double"))
+    return once(F.when(_has_shape(text, _SCIENTIFIC), text).cast("double"), finite)
 
 
 def flag(text: Column, spellings: Mapping[str, bool] = EXPORT_FLAGS) -> Column:

@@ -1,6 +1,6 @@
 """Tidying text and mapping it to labels."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,9 +12,27 @@ WHITE_SPACE = (
 )
 
 
-def strip(text: Column | str) -> Column:
-    """Remove surrounding white space of any kind, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(name: str) -> Column:
+    """A column without surrounding white space of any kind, tabs and no-break spaces included."""
+    # Trimming by a set of characters is slow, and text with plain ASCII at both ends needs none.
+    last_byte = f"string(substr(binary(`{name}`), -1))"
+    is_bare = F.expr(f"`{name}` BETWEEN '!' AND '~' AND {last_byte} BETWEEN '!' AND '~'")
+    return F.when(is_bare, F.col(name)).otherwise(F.btrim(name, F.lit(WHITE_SPACE)))
+
+
+def once(value: Column, rule: Callable[[Column], Column]) -> Column:
+    """Apply a rule that looks at a value several times, computing the value only once.
+
+    The lambda also keeps the projection out of whole-stage code generation. That is wanted
+    where dozens of columns are parsed: fused into one method they exceed the size that the JVM
+    compiles, and run several times slower.
+    """
+    return F.get(F.transform(F.array(value), lambda known: rule(known)), 0)
+
+
+def on_stripped(name: str, rule: Callable[[Column], Column]) -> Column:
+    """Apply a rule to a column's text without its padding."""
+    return once(strip(name), rule)
 
 
 def empty_to_null(text: Column) -> Column:
@@ -43,12 +61,14 @@ def lookup(key: Column, table: Mapping, default: object = None) -> Column:
     return value if default is None else F.coalesce(value, F.lit(default))
 
 
-def keyword_label(text: Column, keywords: Mapping[str, str], blank: str, default: str) -> Column:
-    """Label free text by the first listed keyword that occurs anywhere in it, in any case."""
-    lowered = F.lower(text)
-    is_blank = F.coalesce(strip(text) == "", F.lit(True))
-    found = [(lowered.contains(keyword), label) for keyword, label in keywords.items()]
-    return first_match([(is_blank, blank), *found], default)
+def keyword_label(name: str, keywords: Mapping[str, str], blank: str, default: str) -> Column:
+    """Label a column of free text by the first listed keyword that occurs in it, in any case."""
+
+    def first_keyword(text: Column) -> Column:
+        return first_match((text.contains(keyword), label) for keyword, label in keywords.items())
+
+    unrecognised = F.when(strip(name) != "", default).otherwise(blank)
+    return F.coalesce(once(F.lower(name), first_keyword), unrecognised)
 
 
 def level_number(label: Column, levels: Sequence[str], start: int = 1) -> Column:

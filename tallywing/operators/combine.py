@@ -39,31 +39,24 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup.sparkSession.createDataFrame(fetched, lookup.schema))
 
 
-def with_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Left-join per-group statistics back onto the rows they came from.
-
-    Spark cannot know the size of an aggregate in advance, so it would shuffle all of `rows`
-    by a handful of very uneven keys before finding out that the lookup is tiny. The lookup is
-    therefore measured first. If it is small, it is broadcast and `rows` never move; if not,
-    the join is salted so that no key lands in a single task.
-    """
-    small = broadcast_if_small(lookup, max_broadcast_rows)
-    if small is None:
-        return salted_left_join(rows, lookup, keys)
-    return rows.join(small, list(keys), "left")
-
+class Lookup:
+    """A table with one row per key, to be joined onto many rows whose keys are very uneven.
 
-def salted_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join while spreading each key over `SALTS` tasks.
-
-    The salt is the input partition's number: it separates even identical rows, and a retried
-    task gives every row the same salt again.
+    Spark cannot know the size of an aggregate in advance, so it would shuffle all the rows by
+    a handful of keys before finding out that the lookup is tiny. A lookup is therefore measured
+    when it is made. If it is small, it is broadcast and the rows never move; if not, the join
+    is salted so that no key lands in a single task.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS):
+        self._table, self._keys = table, list(keys)
+        self._small = broadcast_if_small(table, max_rows)
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Left-join the lookup's columns onto `rows`."""
+        if self._small is not None:
+            return rows.join(self._small, self._keys, "left")
+        # The input partition's number separates even identical rows, and a retry repeats it.
+        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+        copies = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return salted.join(copies, [*self._keys, "_salt"], "left").drop("_salt")

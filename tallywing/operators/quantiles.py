@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywing.operators.tallies import WEIGHT, tally
+from tallywing.operators.tallies import WEIGHT, tally, total, weighted
 
 # Each range spans about 0.1% of its values' magnitude. However the values are distributed,
 # doubles cannot fill more than three million ranges, and real readings fill a few hundred.
@@ -25,9 +25,15 @@ def exact_quantiles(
     Quantile q of n values is interpolated linearly at the zero-based position (n - 1) q.
     `rows` may be a tally. Nulls are skipped; values must otherwise be finite.
     """
-    values = tally(
-        rows.where(F.isnotnull(value)), F.struct(*by).alias("group"), F.col(value).alias("value")
-    ).withColumn("range", _range_of(F.col("value")))
+    # Nulls are dropped by their count: a filter on a computed value would compute it twice.
+    values = (
+        weighted(rows)
+        .groupBy(*by, value)
+        .agg(total(F.isnotnull(value)).alias(WEIGHT))
+        .where(F.col(WEIGHT) > 0)
+        .select(F.struct(*by).alias("group"), F.col(value).alias("value"), WEIGHT)
+        .withColumn("range", _range_of(F.col("value")))
+    )
     positions = {name: (F.col("size") - 1) * q for name, q in quantiles.items()}
 
     in_range = Window.partitionBy("group", "range").orderBy("value")

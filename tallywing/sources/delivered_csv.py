@@ -7,12 +7,13 @@ fields by JVM expressions and bound by its own header, so any mix of layouts is
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywing.functions.parsing import finite_number, flag, leading_date, whole_number
-from tallywing.functions.text import strip
+from tallywing.functions.text import on_stripped
 from tallywing.schema import CLEAN_FIELDS, CONSERVATION_FLAGS, EXPORT_HEADER, Field
 from tallywing.sources.files import HeaderBinding, is_packed, number_files, scan_folder
 from tallywing.sources.tables import spread
@@ -126,10 +127,8 @@ def _text_rows(
 def _typed(field: Field) -> Column:
     if field.type == "boolean":
         return flag(F.col(field.name))
-    text = strip(field.name)
-    if field.type == "date":
-        return leading_date(text)
-    return finite_number(text) if field.type == "double" else whole_number(text, field.type)
+    parsers = {"date": leading_date, "double": finite_number}
+    return on_stripped(field.name, parsers.get(field.type, partial(whole_number, kind=field.type)))
 
 
 def restore_types(text_rows: DataFrame) -> DataFrame:

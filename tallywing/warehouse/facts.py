@@ -14,7 +14,7 @@ from tallywing.functions.calendar import date_key
 from tallywing.functions.flags import is_set
 from tallywing.functions.parsing import clock_time, flag, plain_date, plain_decimal, whole_number
 from tallywing.functions.text import first_match, trim_to_null
-from tallywing.operators.combine import with_lookup
+from tallywing.operators.combine import Lookup
 from tallywing.operators.tallies import with_values
 
 # What a fact cannot do without, and the reason given for refusing a row that lacks it.
@@ -125,5 +125,5 @@ def stamp_facts(facts: DataFrame, observers: DataFrame, first_id: int = 1) -> Da
         "observation_id": F.monotonically_increasing_id() + first_id,
         "loaded_at": F.localtimestamp(),
     }
-    linked = with_lookup(facts, observers, ["observer_name"])
+    linked = Lookup(observers, ["observer_name"]).attach(facts)
     return linked.withColumns(stamps).select(*STORED_FACT_TYPES)

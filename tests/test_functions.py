@@ -19,7 +19,7 @@ def apply(spark, function, cases, kind="string"):
 
 
 TEXT_CASES = {
-    "strip": (text.strip, {" a b\t": "a b", "\xa0a\r\n": "a", " ": "", None: None}),
+    "strip": (lambda _: text.strip("given"), {" a b\t": "a b", "\xa0a\r\n": "a", " ": "", None: None}),
     "trim_to_null": (text.trim_to_null, {" a ": "a", "\ta ": "\ta", "  ": None, None: None}),
     "leading_date": (
         parsing.leading_date,

@@ -128,9 +128,9 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark):
     rows = frame(spark, key=["hot"] * 50 + ["a", "b", None]).repartition(5)
     lookup = frame(spark, key=["hot", "a", "unused"], x=[1, 2, 3])
     assert combine.broadcast_if_small(lookup, max_rows=2) is None
-    salted = combine.with_lookup(rows, lookup, ["key"], max_broadcast_rows=2)
+    salted = combine.Lookup(lookup, ["key"], max_rows=2).attach(rows)
     assert_same_rows(rows_of(salted), rows_of(rows.join(lookup, "key", "left")))
-    assert_same_rows(rows_of(salted), rows_of(combine.with_lookup(rows, lookup, ["key"])))
+    assert_same_rows(rows_of(salted), rows_of(combine.Lookup(lookup, ["key"]).attach(rows)))
 
 
 def test_deduplication_keeps_the_first_whole_row_and_is_idempotent(spark):
