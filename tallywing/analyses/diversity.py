@@ -14,7 +14,7 @@ from tallywing.analyses.measures import (
     weather_means,
 )
 from tallywing.operators.ranking import top_k, with_place
-from tallywing.operators.tallies import WEIGHT, tally, total, weighted, with_values
+from tallywing.operators.tallies import WEIGHT, tally, total, with_values
 from tallywing.schema import SURVEY_KEY, UNIT_HABITAT
 
 # Added to each share before its logarithm is taken, as in the published figures.
@@ -57,20 +57,23 @@ def richness_hierarchy(observations: DataFrame) -> DataFrame:
     )
 
 
+def _with_surprise(counts: DataFrame, by: Sequence[str], species: str) -> DataFrame:
+    """Add each line's `surprise`, its term of the Shannon index, to a tally of species or finer."""
+    named = F.when(F.isnotnull(species), F.col(WEIGHT))
+    in_group = F.sum(named).over(Window.partitionBy(*by))
+    share = F.sum(named).over(Window.partitionBy(*by, species)) / in_group
+    return counts.withColumn("surprise", -named / in_group * F.log(share + SHANNON_OFFSET))
+
+
 def shannon_diversity(
     observations: DataFrame, by: Sequence[str] = UNIT_HABITAT, species: str = "scientific_name"
 ) -> DataFrame:
     """Richness and the Shannon index of each group; a group without any named species has 0."""
-    named = F.when(F.isnotnull(species), F.col(WEIGHT))
-    share = F.col("share")
+    index = F.coalesce(F.sum("surprise"), F.lit(0.0))
     return (
-        tally(with_values(observations, *by), *by, species)
-        .withColumn("share", named / F.sum(named).over(Window.partitionBy(*by)))
+        _with_surprise(tally(with_values(observations, *by), *by, species), by, species)
         .groupBy(*by)
-        .agg(
-            F.count(species).alias("unique_species"),
-            F.coalesce(-F.sum(share * F.log(share + SHANNON_OFFSET)), F.lit(0.0)).alias("shannon_h"),
-        )
+        .agg(F.count(species).alias("unique_species"), index.alias("shannon_h"))
         .orderBy(F.desc("shannon_h"), *by)
     )
 
@@ -84,25 +87,26 @@ def top_plots(observations: DataFrame, k: int = 20, within: Sequence[str] = UNIT
 def park_scorecard(observations: DataFrame, parks: DataFrame) -> DataFrame:
     """Effort, richness, risk and diversity of every listed park, ranked within its region."""
     unit = "admin_unit_code"
-    abundance = weighted(observations).groupBy(unit).agg(
-        total().alias("observations"), at_risk_species()
+    by_species = tally(observations, unit, *SPECIES_NAMES, "at_risk")
+    wildlife = (
+        _with_surprise(by_species, [unit], "scientific_name")
+        .groupBy(unit)
+        .agg(
+            total().alias("observations"),
+            unique_species(),
+            at_risk_species(),
+            F.sum("surprise").alias("shannon_h"),
+        )
     )
     effort = observations.groupBy(unit).agg(F.count_distinct(*SURVEY_KEY).alias("surveys"))
     counts = ["observations", "surveys", "unique_species", "at_risk_species"]
     richest_first = Window.partitionBy("region_name").orderBy(F.desc("unique_species"))
     return (
-        parks.join(abundance, unit, "left")
+        parks.join(wildlife, unit, "left")
         .join(effort, unit, "left")
-        .join(shannon_diversity(observations, [unit]), unit, "left")
         .fillna(0, counts)
-        .select(
-            unit,
-            "admin_unit_name",
-            "region_name",
-            *counts,
-            F.when(F.col("unique_species") > 0, F.col("shannon_h")).alias("shannon_h"),
-            F.rank().over(richest_first).alias("region_rank"),
-        )
+        .select(unit, "admin_unit_name", "region_name", *counts, "shannon_h")
+        .withColumn("region_rank", F.rank().over(richest_first))
     )
 
 

@@ -12,7 +12,7 @@ from tallywing.analyses.measures import (
     weather_means,
 )
 from tallywing.functions.numeric import finite, rounded_percent
-from tallywing.functions.text import joined_set
+from tallywing.functions.text import empty_to_null, joined_set
 from tallywing.operators.combine import with_summary
 from tallywing.operators.ranking import leader
 from tallywing.operators.tallies import WEIGHT, tally, total, weighted, with_values
@@ -22,14 +22,18 @@ _UNIT = "admin_unit_code"
 _MARKER = ["park_name", "lat", "lon"]
 
 
+def _placed(locations: DataFrame) -> DataFrame:
+    has_position = finite(F.col("lat")).isNotNull() & finite(F.col("lon")).isNotNull()
+    return locations.where(has_position).select(_UNIT, *_MARKER, "state_code")
+
+
 def attach_locations(summary: DataFrame, locations: DataFrame) -> DataFrame:
     """Add each park's name, state and coordinates, and drop the parks that cannot be placed."""
-    placed = finite(F.col("lat")).isNotNull() & finite(F.col("lon")).isNotNull()
-    return summary.join(locations.where(placed).select(_UNIT, *_MARKER, "state_code"), _UNIT)
+    return summary.join(_placed(locations), _UNIT)
 
 
-def _share_of_max(metric: str, *within: str) -> Column:
-    return F.try_divide(metric, F.max(metric).over(Window.partitionBy(*within)))
+def _share_of_max(metric: str) -> Column:
+    return F.try_divide(metric, F.max(metric).over(Window.partitionBy()))
 
 
 def map_layer(markers: DataFrame, metric: str, share: str = "share_of_max") -> DataFrame:
@@ -116,20 +120,29 @@ def species_range(
     A map also shows where a species was not recorded, so each has a row for every surveyed,
     located park. That list is no longer than the location lookup.
     """
-    counts = tally(with_values(observations, _UNIT), *UNIT_HABITAT, "common_name")
-    surveyed = attach_locations(tally(counts, _UNIT).where(F.col(WEIGHT) > 0), locations)
+    surveyed = attach_locations(observations.select(_UNIT).distinct(), locations)
     base_map = surveyed.agg(F.collect_list(F.struct(_UNIT, *_MARKER)).alias("parks"))
 
-    wanted = counts.where(F.isnotnull("common_name") if name is None else F.col("common_name") == name)
+    rows = weighted(with_values(observations, "common_name", _UNIT))
+    if name is not None:
+        rows = rows.where(F.col("common_name") == name)
+    counted = F.lit(True) if habitat is None else F.col("habitat_source") == habitat
+    habitats = empty_to_null(joined_set(F.when(counted, F.col("habitat_source")), " + "))
     recorded = (
-        (wanted if habitat is None else wanted.where(F.col("habitat_source") == habitat))
+        tally(rows, "common_name", *UNIT_HABITAT)
         .groupBy("common_name", _UNIT)
-        .agg(total().alias("observations"), joined_set("habitat_source", " + ").alias("habitats"))
+        .agg(total(counted).alias("observations"), habitats.alias("habitats"))
+    )
+    species = (
+        recorded.join(_placed(locations), _UNIT, "left")
+        .groupBy("common_name")
+        .agg(F.max(F.when(F.isnotnull("lat"), F.col("observations"))).alias("peak"))
     )
     return (
-        with_summary(wanted.select("common_name").distinct(), base_map)
-        .select("common_name", F.inline("parks"))
+        with_summary(species, base_map)
+        .select("common_name", "peak", F.inline("parks"))
         .join(recorded, ["common_name", _UNIT], "left")
         .fillna(0, ["observations"])
-        .withColumn("share_of_max", _share_of_max("observations", "common_name"))
+        .withColumn("share_of_max", F.try_divide("observations", "peak"))
+        .drop("peak")
     )

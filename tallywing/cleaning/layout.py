@@ -30,10 +30,8 @@ def align_layout(sheets: DataFrame, habitat: str) -> DataFrame:
     absent = {"row_id", *RAW_COLUMNS} - set(named.columns)
     if unexpected := absent - OMITTED_COLUMNS.get(habitat, set()):
         raise ValueError(f"The {habitat} sheets do not align: they lack {sorted(unexpected)}")
-    return named.selectExpr(
-        "row_id",
-        *[f"CAST({'NULL' if name in absent else name} AS STRING) AS {name}" for name in RAW_COLUMNS],
-    )
+    text = [f"string({'NULL' if name in absent else name}) AS {name}" for name in RAW_COLUMNS]
+    return drop_forest_resightings(named.selectExpr("row_id", *text))
 
 
 def combine_habitats(forest: DataFrame, grassland: DataFrame) -> DataFrame:

@@ -57,7 +57,12 @@ def clean_observations(
     return keep_first(clean, SIGHTING_KEY, order) if dedup else clean
 
 
+def sighting_keys(raw: DataFrame, order: Sequence[str] = SHEET_ORDER) -> DataFrame:
+    """Each raw row's place in the reading `order`, and the values that identify its sighting."""
+    cleaned = rules.parse_dates_times(raw).withColumn("sex", rules.filled_sex())
+    return cleaned.select(*order, *SIGHTING_KEY)
+
+
 def count_sightings(raw: DataFrame, order: Sequence[str] = SHEET_ORDER) -> DataFrame:
     """Each sighting among raw rows, with where it first occurs and its number of `copies`."""
-    keyed = rules.parse_dates_times(raw).withColumn("sex", rules.filled_sex())
-    return count_copies(keyed, SIGHTING_KEY, order)
+    return count_copies(sighting_keys(raw, order), SIGHTING_KEY, order)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallywing.operators.combine import stack
 from tallywing.operators.tallies import with_values
 
 
@@ -23,15 +24,16 @@ def asof_join(
     moment = [*keys, time]
     carried = [name for name in records.columns if name not in moment]
     record = F.struct(*newest, *[name for name in carried if name not in newest])
+    # A mark made of the whole row keeps both uses of `rows` alike, so they share its shuffles.
+    asked = rows.select(*moment, F.hash(*rows.columns).alias("_asked"))
     timeline = (
-        records.select(*moment, record.alias("_record"))
-        .unionByName(rows.select(*moment, F.lit(True).alias("_asked")), allowMissingColumns=True)
-        .transform(with_values, *moment)
+        stack([with_values(records, *moment).select(*moment, record.alias("_record")), asked])
         .groupBy(*moment)
-        .agg(F.max("_record").alias("_record"), F.bool_or("_asked").alias("_asked"))
+        .agg(F.max("_record").alias("_record"), F.max("_asked").isNotNull().alias("_asked"))
     )
     so_far = Window.partitionBy(*keys).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     answers = timeline.withColumn("_record", F.last("_record", ignorenulls=True).over(so_far))
-    return rows.join(answers.where("_asked"), moment, "left").select(
+    found = answers.where(F.col("_asked") & F.isnotnull("_record"))
+    return rows.join(found, moment, "left").select(
         *rows.columns, *[F.col("_record")[name].alias(name) for name in carried]
     )

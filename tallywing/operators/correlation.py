@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallywing.functions.numeric import finite
 from tallywing.functions.statistics import correlation_p_value, pearson, t_statistic
+from tallywing.operators.combine import stack
 
 
 def correlate(rows: DataFrame, x: str, y: str) -> DataFrame:
@@ -40,13 +41,21 @@ def pearson_test(rows: DataFrame, x: str, y: str, alpha: float = 0.05) -> DataFr
 def correlation_matrix(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """One row per two variables, in alphabetical order, over the rows that have both."""
     numbers = rows.select(*[F.col(name).cast("double") for name in variables])
+    # One row of nulls gives every cell a row, even when there is no data.
+    blank = rows.sparkSession.range(1, numPartitions=1)
     cells = [
         F.struct(
             F.lit(a).alias("variable_a"),
             F.lit(b).alias("variable_b"),
-            F.regr_count(a, b).alias("pairs"),
-            pearson(F.col(a), F.col(b)).alias("pearson_r"),
+            F.col(a).alias("x"),
+            F.col(b).alias("y"),
         )
         for a, b in combinations(sorted(variables), 2)
     ]
-    return numbers.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    x, y = F.col("x"), F.col("y")
+    return (
+        stack([numbers, blank])
+        .select(F.inline(F.array(*cells)))
+        .groupBy("variable_a", "variable_b")
+        .agg(F.regr_count(x, y).alias("pairs"), pearson(x, y).alias("pearson_r"))
+    )

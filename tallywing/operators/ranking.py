@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywing.functions.text import level_number
 
-NUMBERING_BUCKETS = 1024
+BUCKET_BITS = 12
 
 
 def _best_first(metric: str, keys: Sequence[str]) -> list[Column]:
@@ -16,8 +16,8 @@ def _best_first(metric: str, keys: Sequence[str]) -> list[Column]:
 
 def with_place(summary: DataFrame, metric: str, keys: Sequence[str]) -> DataFrame:
     """Sort a short summary, such as one row per park, and number it from 1 as `place`."""
-    order = Window.orderBy(*_best_first(metric, keys))
-    return summary.withColumn("place", F.row_number().over(order))
+    order = _best_first(metric, keys)
+    return summary.withColumn("place", F.row_number().over(Window.orderBy(*order))).orderBy(*order)
 
 
 def top_k(rows: DataFrame, metric: str, keys: Sequence[str], k: int) -> DataFrame:
@@ -46,10 +46,11 @@ def order_by_levels(
 def number_rows(rows: DataFrame, key: str, number: str, start: int = 1) -> DataFrame:
     """Number rows with a unique key consecutively, without sending them all to one task.
 
-    Rows are numbered within hash buckets and shifted by the sizes of the buckets before
-    theirs. The numbers depend only on the set of keys, so retries and reruns repeat them.
+    Rows are numbered within 4,096 hash buckets and shifted by the sizes of the buckets before
+    theirs; only those sizes are gathered and broadcast. The numbers depend on nothing but the
+    set of keys, so retries and reruns repeat them.
     """
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(NUMBERING_BUCKETS)))
+    bucketed = rows.withColumn("_bucket", F.shiftrightunsigned(F.xxhash64(key), 64 - BUCKET_BITS))
     rows_before = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
     offsets = bucketed.groupBy("_bucket").count().select("_bucket", rows_before.alias("_offset"))
     in_bucket = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))

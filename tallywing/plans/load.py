@@ -11,8 +11,8 @@ from tallywing.plans.prepare import prepare_sheets
 from tallywing.sources.clean_csv import read_export
 from tallywing.storage import Scratch, subfolder, write_tables
 from tallywing.warehouse.integrity import orphan_counts, table_row_counts
-from tallywing.warehouse.questions import CATALOGUE
-from tallywing.warehouse.star import Star
+from tallywing.warehouse.questions import ASKED_COLUMNS, CATALOGUE
+from tallywing.warehouse.star import CALENDAR, FACTS, PLOTS, SPECIES, Star
 from tallywing.warehouse.store import Warehouse
 from tallywing.warehouse.views import DIVERSITY_BY_UNIT, top_diverse_units
 
@@ -81,3 +81,13 @@ def answer_questions(star: Star, output: str) -> DataFrame:
     answers = ((question.__name__, question(star)) for question in CATALOGUE)
     saved = write_tables(star.facts.sparkSession, answers, output)
     return row_counts(saved).withColumnRenamed("table_name", "analysis")
+
+
+def answer_from_staging(staging: DataFrame, output: str) -> DataFrame:
+    """The same without a warehouse: what the questions need of the star is derived just once."""
+    staged = Star.from_staging(staging)
+    needed = {name: staged.table(name) for name in (SPECIES, PLOTS, CALENDAR)}
+    needed[FACTS] = staged.facts.select("observer_name", *ASKED_COLUMNS)
+    with Scratch(staging.sparkSession) as scratch:
+        stored = dict(zip(needed, scratch.store_all(*needed.values())))
+        return answer_questions(Star(stored.__getitem__, observer_key="observer_name"), output)

@@ -15,7 +15,7 @@ from tallywing.schema import CONSERVATION_FLAGS
 from tallywing.sources.clean_csv import read_export, write_export
 from tallywing.sources.tables import read_sheets, read_table, spread, table_path
 from tallywing.storage import new_folder
-from tallywing.warehouse.star import CALENDAR, Star
+from tallywing.warehouse.star import CALENDAR
 from tallywing.warehouse.store import Warehouse
 from tallywing.warehouse.views import DIVERSITY_BY_UNIT
 
@@ -115,8 +115,8 @@ def sheets_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_analysis_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the answers to all standing questions; return each answer's row count."""
-    star = Star.from_staging(read_table(spark, data_dir, "staging_rows"))
-    return load.answer_questions(star, new_folder(spark, "answers"))
+    staging = read_table(spark, data_dir, "staging_rows")
+    return load.answer_from_staging(staging, new_folder(spark, "answers"))
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from tallywing.functions.parsing import finite_number, flag, leading_date, whole_number
 from tallywing.functions.text import on_stripped
+from tallywing.operators.combine import Lookup, stack
 from tallywing.schema import CLEAN_FIELDS, CONSERVATION_FLAGS, EXPORT_HEADER, Field
 from tallywing.sources.files import HeaderBinding, is_packed, number_files, scan_folder
+from tallywing.sources.large_csv import read_pieces
 from tallywing.sources.tables import spread
 from tallywing.vocabulary import DATE_HEADERS
 
 log = logging.getLogger(__name__)
 
+WHOLE_FILE_BYTES = 128 << 20
+
 # RFC 4180. The quantifiers are possessive, so matching is linear however long a note is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?:\A\uFEFF)?+((?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)"
@@ -40,15 +44,23 @@ def _fields(record: Column) -> Column:
     return F.transform(_raw_fields(record), _unquote)
 
 
-def export_files(spark: SparkSession, source: str) -> DataFrame:
-    """The exports at `source`, a folder or a packed Parquet table of files, split into records."""
+def export_files(
+    spark: SparkSession, source: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The exports at `source`, a folder or a packed Parquet table of files, split into records.
+
+    A loose file of more than `whole_file_bytes` comes as several rows with the same `file_id`.
+    """
     if is_packed(source):
         return split_files(spread(spark.read.parquet(str(source))))
-    return split_files(
-        number_files(scan_folder(spark, source, "csv"), "file_id").withColumns(
-            {"file_name": F.col("path"), "file_text": F.col("content").cast("string")}
-        )
-    )
+    scan = scan_folder(spark, source, "csv").withColumn("uri", F.col("_metadata.file_path"))
+    files = number_files(scan, "file_id").withColumnRenamed("path", "file_name")
+    is_large = F.col("length") > whole_file_bytes
+    texts = [files.where(~is_large).withColumn("file_text", F.col("content").cast("string"))]
+    if not scan.where(is_large).isEmpty():
+        identities = Lookup(files.where(is_large).select("uri", "file_id", "file_name"), ["uri"])
+        texts.append(identities.attach(read_pieces(spark, source, whole_file_bytes)))
+    return split_files(stack(texts))
 
 
 def split_files(texts: DataFrame) -> DataFrame:
@@ -82,7 +94,10 @@ def check_files(files: DataFrame) -> DataFrame:
     header, expected = F.col("header"), F.lit(EXPORT_HEADER)
     extra = F.filter(header, lambda name: ~F.array_contains(expected, name))
     fitting = F.filter("records", lambda record: F.size(_raw_fields(record)) == F.size(header))
-    return files.withColumn("good_records", F.size(fitting).cast("long")).select(
+    counts = files.groupBy("file_id", "file_name", header).agg(
+        F.sum(F.size(fitting)).alias("good_records"), F.sum(F.size("records")).alias("records")
+    )
+    return counts.select(
         "file_id",
         "file_name",
         header,
@@ -91,7 +106,7 @@ def check_files(files: DataFrame) -> DataFrame:
         F.array_join(extra, ",").alias("extra_columns"),
         (header == expected).alias("in_order"),
         "good_records",
-        (F.size("records") - F.col("good_records")).alias("bad_records"),
+        (F.col("records") - F.col("good_records")).alias("bad_records"),
     )
 
 
@@ -120,7 +135,7 @@ def _text_rows(
         files.withColumns({"width": F.size("header"), "positions": binding.positions(files.header)})
         .withColumn("record", F.explode_outer("records"))
         .withColumn("fields", F.explode(if_fitting))
-        .select(*carried, *binding.columns(F.col("fields"), F.col("positions")))
+        .select(*carried, *binding.columns("fields", "positions"))
     )
 
 

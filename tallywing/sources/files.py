@@ -9,7 +9,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywing.functions.text import empty_to_null
 from tallywing.operators.combine import broadcast_if_small
 
 LOOSE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -35,8 +34,7 @@ def number_files(files: DataFrame, number: str, start: int = 1) -> DataFrame:
     """Number scanned files in path order. Only the paths are sorted, never the contents."""
     position = F.row_number().over(Window.orderBy("path")).cast("long") + (start - 1)
     numbers = files.select("path", position.alias(number))
-    small = broadcast_if_small(numbers)
-    return files.join(numbers if small is None else small, "path")
+    return files.join(broadcast_if_small(numbers) or numbers, "path")
 
 
 class HeaderBinding:
@@ -59,9 +57,9 @@ class HeaderBinding:
 
         return F.transform(wanted, position)
 
-    def columns(self, cells: Column, positions: Column) -> list[Column]:
-        """The named columns of a record; absent columns and empty cells are null."""
+    def columns(self, cells: str, positions: str) -> list[Column]:
+        """The named columns out of an array of cells; absent columns and empty cells are null."""
         return [
-            empty_to_null(F.get(cells, F.get(positions, index))).alias(name)
+            F.expr(f"nullif(get({cells}, {positions}[{index}]), '') AS {name}")
             for index, name in enumerate(self._header_names)
         ]

@@ -1,0 +1,67 @@
+"""Cutting CSV files that are too large for one task into pieces that hold whole records.
+
+Such a file is read line by line in many splits. A line break ends a record only where an even
+number of quotes precedes it, so each split counts its quotes, and the running total over the
+splits tells each of them whether it starts inside a quoted field.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallywing.operators.combine import Lookup
+from tallywing.sources.files import listing_options
+
+LINES_PER_PIECE = 2000
+
+_SPLIT = ["uri", "split"]
+
+
+def read_pieces(spark: SparkSession, folder: str, larger_than: int) -> DataFrame:
+    """The `uri` and `file_text` of pieces of a folder's large files, each led by its header."""
+    scan = spark.read.options(**listing_options("csv")).text(str(folder), lineSep="\n")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    lines = scan.where(F.col("_metadata.file_size") > larger_than).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        (quotes % 2).alias("flips"),
+        "value",
+    )
+    headers = (
+        _numbered(lines.where(F.col("split") == 0))
+        .groupBy("uri")
+        .agg(F.min_by("value", "line").alias("header"))
+    )
+    text = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
+    return (
+        _assign_pieces(lines)
+        .groupBy("uri", "piece")
+        .agg(text.alias("text"))
+        .transform(Lookup(headers, ["uri"]).attach)
+        .select("uri", F.concat_ws("\n", "header", "text").alias("file_text"))
+    )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line", F.monotonically_increasing_id())
+
+
+def _flips_before_each_split(lines: DataFrame) -> Lookup:
+    """How often lines before a split open or close a quoted field. Fails if one never closes."""
+    file = Window.partitionBy("uri")
+    before = F.sum("flips").over(file.orderBy("split")) - F.col("flips")
+    unclosed = F.raise_error(F.concat(F.lit("A quote is never closed in "), "uri"))
+    checked = F.when(F.sum("flips").over(file) % 2 == 0, before).otherwise(unclosed)
+    splits = lines.groupBy(*_SPLIT).agg(F.sum("flips").alias("flips"))
+    return Lookup(splits.select(*_SPLIT, checked.alias("flips_before")), _SPLIT)
+
+
+def _assign_pieces(lines: DataFrame) -> DataFrame:
+    """Put one-line records in runs, and each longer record in a piece of its own."""
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
+    flips = F.col("flips_before") + F.sum("flips").over(in_split)
+    position = F.row_number().over(in_split)
+    long_record = F.when((F.col("flips") == 1) | (flips % 2 == 1), F.array(F.ceil(flips / 2)))
+    run = F.array("split", F.floor(position / LINES_PER_PIECE))
+    below_header = F.when((F.col("split") > 0) | (position > 1), F.col("value"))
+    placed = _flips_before_each_split(lines).attach(_numbered(lines))
+    return placed.withColumns({"piece": F.coalesce(long_record, run), "value": below_header})

@@ -8,16 +8,16 @@ of up to a few thousand rows of a sheet. From the blocks come both the *raw rows
 import logging
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallywing.cleaning.layout import drop_forest_resightings
 from tallywing.functions.text import first_match, lookup
+from tallywing.operators.combine import broadcast_if_small
 from tallywing.schema import RECORDED_FIELDS
 from tallywing.sources import xlsx
 from tallywing.sources.files import HeaderBinding, is_packed, number_files, scan_folder
-from tallywing.sources.tables import spread
 from tallywing.vocabulary import HABITATS
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,10 @@ PACKED_SCHEMA = "workbook_id long, file_name string, habitat_source string, file
 # Reading order, which decides the first of repeated sightings.
 WORKBOOK_ORDER = ["habitat_source", "workbook_id", "sheet_no", "row_no"]
 
+# A workbook's sheets are shared between tasks, one for each megabyte of the file.
+BYTES_PER_SHARE = 1 << 20
+MAX_SHARES = 16
+
 LOADED, EMPTY, UNREADABLE = "loaded", "empty", "unreadable"
 
 _BINDING = HeaderBinding(
@@ -41,7 +45,7 @@ _BINDING = HeaderBinding(
 def workbook_files(spark: SparkSession, source: str, habitat: str | None = None) -> DataFrame:
     """The workbooks at `source`: a folder, a single file or a packed Parquet table of files."""
     if is_packed(source):
-        return spread(spark.read.parquet(str(source)))
+        return spark.read.parquet(str(source))
     return identify_workbooks(scan_folder(spark, source, "xlsx"), habitat)
 
 
@@ -60,22 +64,38 @@ def _last_habitat_in(path: Column) -> Column:
     return lookup(F.regexp_extract(F.lower(path), f".*({'|'.join(words)})", 1), words)
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Unzip workbook files into blocks of sheet rows. A damaged file never fails the job."""
-    needed = files.select("workbook_id", "file_name", "habitat_source", "file_bytes")
-    return needed.mapInArrow(xlsx.decode_batches, from_arrow_schema(xlsx.BLOCK_SCHEMA))
+def decode_workbooks(files: DataFrame, bytes_per_share: int = BYTES_PER_SHARE) -> DataFrame:
+    """Unzip workbook files into blocks of sheet rows. A damaged file never fails the job.
+
+    Unzipping costs a hundred times more than moving the zipped bytes, so the files are first
+    dealt evenly over the cluster, and a large one goes to several tasks that share its sheets.
+    """
+    shares = F.least(F.floor(F.length("file_bytes") / bytes_per_share) + 1, F.lit(MAX_SHARES))
+    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    return (
+        files.select("workbook_id", "file_name", "habitat_source", "file_bytes")
+        .withColumn("shares", shares)
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .repartition(tasks, "workbook_id", "share")
+        .mapInArrow(xlsx.decode_batches, from_arrow_schema(xlsx.BLOCK_SCHEMA))
+    )
 
 
 def raw_rows(blocks: DataFrame) -> DataFrame:
-    """Every data row as the 32 aligned text columns, after its workbook, sheet and row number."""
+    """Every data row as the 32 aligned text columns, after its workbook, sheet and row number.
+
+    A file that is damaged anywhere gives no rows at all.
+    """
+    damaged = blocks.where(F.isnotnull("problem")).select("workbook_id")
     return (
-        blocks.withColumn("positions", _BINDING.positions(F.col("header")))
+        blocks.join(broadcast_if_small(damaged) or damaged, "workbook_id", "left_anti")
+        .withColumn("positions", _BINDING.positions(F.col("header")))
         .select("*", F.inline("rows"))
         .select(
             "workbook_id",
             "sheet_no",
             "row_no",
-            *_BINDING.columns(F.col("cells"), F.col("positions")),
+            *_BINDING.columns("cells", "positions"),
             "habitat_source",
             "source_sheet",
         )
@@ -85,13 +105,15 @@ def raw_rows(blocks: DataFrame) -> DataFrame:
 
 def sheet_inventory(blocks: DataFrame) -> DataFrame:
     """Every sheet with its `data_rows` and `status`; an unreadable file appears as sheet 0."""
-    sheet = ["workbook_id", "file_name", "sheet_no", "habitat_source", "source_sheet", "problem"]
-    status = first_match(
-        [(F.isnotnull("problem"), UNREADABLE), (F.col("data_rows") == 0, EMPTY)], LOADED
-    )
+    sheet = ["workbook_id", "file_name", "sheet_no", "habitat_source", "source_sheet"]
+    is_problem = F.isnotnull("problem")
+    status = first_match([(is_problem, UNREADABLE), (F.col("data_rows") == 0, EMPTY)], LOADED)
     return (
-        blocks.groupBy(*sheet)
-        .agg(F.sum(F.size("rows.row_no")).alias("data_rows"))
+        blocks.select(*sheet, "problem", F.size("rows.row_no").alias("data_rows"))
+        .withColumn("is_damaged", F.bool_or(is_problem).over(Window.partitionBy("workbook_id")))
+        .where(is_problem | ~F.col("is_damaged"))
+        .groupBy(*sheet)
+        .agg(F.sum("data_rows").alias("data_rows"), F.min("problem").alias("problem"))
         .withColumn("status", status)
     )
 

@@ -12,11 +12,13 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
+from itertools import chain, islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
 
 ROWS_PER_BLOCK = 2000
+_BLOCKS_PER_BATCH = 16
 
 _CELLS = pa.list_(pa.string())
 BLOCK_SCHEMA = pa.schema(
@@ -51,27 +53,31 @@ _DAMAGE = (
 
 
 def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn workbook files into blocks of sheet rows, holding one workbook at a time.
-
-    A file that cannot be read to its end gives no rows, only one block naming the `problem`.
-    """
+    """Turn workbook files into blocks of sheet rows, holding only a few blocks at a time."""
     for batch in batches:
         for index in range(batch.num_rows):
-            file = batch.slice(index, 1).to_pylist()[0]
-            try:
-                if file["habitat_source"] is None:
-                    raise ValueError("its path does not name a habitat")
-                blocks = list(_Workbook(file["file_bytes"]).blocks())
-            except _DAMAGE as error:
-                blocks = [{"sheet_no": 0, "rows": [], "problem": repr(error)}]
-            yield pa.RecordBatch.from_pylist([file | block for block in blocks], BLOCK_SCHEMA)
+            [file] = batch.slice(index, 1).to_pylist()
+            blocks = _blocks_or_problem(file)
+            while some := [file | block for block in islice(blocks, _BLOCKS_PER_BATCH)]:
+                yield pa.RecordBatch.from_pylist(some, BLOCK_SCHEMA)
+
+
+def _blocks_or_problem(file: dict) -> Iterator[dict]:
+    """The blocks of this task's `share` of the sheets; on damage, one naming the `problem`."""
+    try:
+        if file["habitat_source"] is None:
+            raise ValueError("its path does not name a habitat")
+        yield from _Workbook(file["file_bytes"]).blocks(file["share"], file["shares"])
+    except _DAMAGE as error:
+        yield {"sheet_no": 0, "rows": [], "problem": repr(error)}
 
 
 class _Workbook:
     def __init__(self, content: bytes):
         self._zip = zipfile.ZipFile(io.BytesIO(content))
         self._book = self._xml("xl/workbook.xml")
-        self._namespace = self._book.tag.removesuffix("workbook")
+        namespace = self._book.tag.removesuffix("workbook")
+        self._tag = {name: namespace + name for name in ("row", "c", "v", "is", "r", "t")}
         links = [link.attrib for link in self._xml("xl/_rels/workbook.xml.rels")]
         self._parts = {
             key: posixpath.normpath(posixpath.join("/xl", link["Target"])).lstrip("/")
@@ -92,36 +98,40 @@ class _Workbook:
     def _optional_part(self, kind: str) -> ElementTree.Element:
         return self._xml(self._parts[kind]) if kind in self._parts else ElementTree.Element(kind)
 
-    def blocks(self) -> Iterator[dict]:
-        for sheet_no, tab in enumerate(self._book.iterfind("{*}sheets/{*}sheet"), 1):
+    def blocks(self, share: int, shares: int) -> Iterator[dict]:
+        tabs = enumerate(self._book.iterfind("{*}sheets/{*}sheet"), 1)
+        for sheet_no, tab in islice(tabs, share, None, shares):
             attributes = {key.rpartition("}")[2]: value for key, value in tab.items()}
-            rows = list(self._rows(self._parts[attributes["id"]]))
-            header = rows.pop(0)["cells"] if rows and rows[0]["row_no"] == 1 else []
+            rows = self._rows(self._parts[attributes["id"]])
+            top = list(islice(rows, 1))
+            header = top.pop()["cells"] if top and top[0]["row_no"] == 1 else []
             sheet = {"sheet_no": sheet_no, "source_sheet": attributes["name"], "header": header}
-            for start in range(0, max(len(rows), 1), ROWS_PER_BLOCK):
-                yield sheet | {"rows": rows[start : start + ROWS_PER_BLOCK]}
+            yield sheet | {"rows": list(islice(chain(top, rows), ROWS_PER_BLOCK))}
+            while more := list(islice(rows, ROWS_PER_BLOCK)):
+                yield sheet | {"rows": more}
 
     def _rows(self, part: str) -> Iterator[dict]:
-        row_no, row_tag = 0, self._namespace + "row"
+        row_no, row_tag = 0, self._tag["row"]
         for _, row in ElementTree.iterparse(self._zip.open(part)):
             if row.tag != row_tag:
                 continue
             row_no, cells = int(row.get("r", row_no + 1)), []
-            for cell in row.findall(self._namespace + "c"):
-                cells += [None] * (_column_index(cell.get("r", "")) - len(cells))
+            for cell in row.findall(self._tag["c"]):
+                if (skipped := _column_index(cell.get("r", "")) - len(cells)) > 0:
+                    cells += [None] * skipped
                 cells.append(self._cell_text(cell))
             if any(cells):
                 yield {"row_no": row_no, "cells": cells}
             row.clear()
 
     def _rich_text(self, item: ElementTree.Element) -> str:
-        runs = [item, *item.findall(self._namespace + "r")]
-        return "".join([run.findtext(self._namespace + "t", "") for run in runs])
+        runs = [item, *item.findall(self._tag["r"])]
+        return "".join([run.findtext(self._tag["t"], "") for run in runs])
 
     def _cell_text(self, cell: ElementTree.Element) -> str | None:
-        kind, value = cell.get("t", "n"), cell.findtext(self._namespace + "v")
+        kind, value = cell.get("t", "n"), cell.findtext(self._tag["v"])
         if kind == "inlineStr":
-            return "".join(map(self._rich_text, cell.findall(self._namespace + "is")))
+            return "".join(map(self._rich_text, cell.findall(self._tag["is"])))
         if not value or kind == "e":
             return None
         if kind == "s":

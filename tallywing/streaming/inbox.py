@@ -1,10 +1,13 @@
 """Streams of delivered Parquet files, live or replayed from an archive."""
 
+import math
+import posixpath
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywing.storage import new_folder
+from tallywing.storage import new_folder, write_table
 
 # By default a stream ignores files that are a week older than its newest, as copies can be.
 ANY_AGE = {"maxFileAge": "36500d"}
@@ -20,14 +23,18 @@ def watch_folder(
     return reader.parquet(str(folder))
 
 
-def replay(archive: DataFrame, batches: int) -> DataFrame:
+def replay(
+    spark: SparkSession, path: str, batches: int, columns: Sequence[str] = ("*",)
+) -> DataFrame:
     """Stream every row of a stored table in about that many batches, to backfill a job.
 
-    Rows are dealt into files by their hash, so each batch spans the whole archive.
+    A table is read in place. Only one with fewer files than batches is first dealt into more.
     """
-    spark = archive.sparkSession
-    folder = new_folder(spark, "replay")
-    share = F.pmod(F.xxhash64(*archive.columns), F.lit(batches))
-    archive.withColumn("share", share).write.parquet(folder, partitionBy="share")
-    files = len(spark.read.schema(archive.schema).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, archive.schema, -(-files // batches))
+    archive = spark.read.parquet(path).select(*columns)
+    files = archive.inputFiles()
+    # Watching a folder would lose the columns of a partitioned table that are directory names.
+    if len(files) < batches or len({posixpath.dirname(file) for file in files}) > 1:
+        path = new_folder(spark, "replay")
+        parts = batches * math.ceil(spark.sparkContext.defaultParallelism / batches)
+        files = write_table(archive.repartition(parts), path).inputFiles()
+    return watch_folder(spark, path, archive.schema, math.ceil(len(files) / batches))

@@ -3,11 +3,13 @@
 Each replays its input in a few batches into a new output folder and returns what is stored.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.sources.tables import read_sheets, read_table
-from tallywing.storage import new_folder
+from tallywing.sources.tables import table_path
+from tallywing.storage import new_folder, run_together
 from tallywing.streaming import activity, sightings, warehouse, workbooks
 from tallywing.streaming.inbox import replay
 from tallywing.warehouse.views import TOP_SPECIES, view
@@ -18,7 +20,7 @@ BATCHES = 3
 def stream_workbook_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the workbooks as deliveries; return the stored rows per workbook and tab."""
     output = new_folder(spark, "inbox")
-    deliveries = replay(read_table(spark, data_dir, "workbooks"), BATCHES)
+    deliveries = replay(spark, table_path(data_dir, "workbooks"), BATCHES)
     workbooks.ingest_workbook_stream(deliveries, output).awaitTermination()
     return (
         workbooks.read_raw_rows(spark, output)
@@ -30,7 +32,8 @@ def stream_workbook_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sighting_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the sheet rows batch by batch; return the stored sightings."""
     output = new_folder(spark, "sightings")
-    forest, grassland = (replay(sheets, BATCHES) for sheets in read_sheets(spark, data_dir))
+    paths = [table_path(data_dir, name) for name in ("forest_sheets", "grassland_sheets")]
+    forest, grassland = run_together(spark, [partial(replay, spark, p, BATCHES) for p in paths])
     sightings.upsert_sightings(forest, grassland, output).awaitTermination()
     return sightings.read_sightings(spark, output)
 
@@ -38,7 +41,7 @@ def stream_sighting_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged rows batch by batch; return the species view of the stored star."""
     output = new_folder(spark, "star")
-    staging = replay(read_table(spark, data_dir, "staging_rows"), BATCHES)
+    staging = replay(spark, table_path(data_dir, "staging_rows"), BATCHES)
     warehouse.merge_into_star(staging, output).awaitTermination()
     return view(warehouse.read_star(spark, output), TOP_SPECIES)
 
@@ -46,6 +49,6 @@ def stream_warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the archive's detections batch by batch; return the stored daily figures."""
     output = new_folder(spark, "activity")
-    archive = read_table(spark, data_dir, "observations").select(activity.INPUT_COLUMNS)
-    activity.track_daily_activity(replay(archive, BATCHES), output).awaitTermination()
+    rows = replay(spark, table_path(data_dir, "observations"), BATCHES, activity.INPUT_COLUMNS)
+    activity.track_daily_activity(rows, output).awaitTermination()
     return activity.read_daily_activity(spark, output)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywing.cleaning.layout import SHEET_ORDER, combine_habitats
-from tallywing.cleaning.observations import count_sightings
+from tallywing.cleaning.observations import sighting_keys
 from tallywing.operators.dedup import count_copies
 from tallywing.schema import SIGHTING_KEY, clean_types
 from tallywing.streaming.sinks import PERIOD, StreamFolder, period_of
@@ -39,10 +39,12 @@ def upsert_sightings(
     folder = StreamFolder(forest.sparkSession, output)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changes = count_sightings(batch).withColumn(PERIOD, period_of(F.col("survey_date"), grain))
-        folder.upsert(SIGHTINGS, changes, _merge, batch_id)
+        folder.upsert(SIGHTINGS, batch, _merge, batch_id)
 
-    return folder.start(combine_habitats(forest, grassland), write_batch, interval)
+    rows = sighting_keys(combine_habitats(forest, grassland)).withColumns(
+        {"copies": F.lit(1).cast("long"), PERIOD: period_of(F.col("survey_date"), grain)}
+    )
+    return folder.start(rows, write_batch, interval)
 
 
 def read_sightings(spark: SparkSession, output: str) -> DataFrame:

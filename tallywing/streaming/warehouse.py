@@ -33,14 +33,16 @@ def _next_id(earlier: DataFrame, column: str) -> int:
     return (earlier.agg(F.max(column)).first()[0] or 0) + 1
 
 
-def _append_facts(folder: StreamFolder, staging: DataFrame, batch_id: int) -> None:
-    """Number the batch's new observers after the known ones, then store its facts."""
+def _append_observers(folder: StreamFolder, staging: DataFrame, batch_id: int) -> DataFrame:
+    """Number the batch's new observers after the known ones, and return them all."""
     known = folder.read_before(OBSERVERS, dimensions.OBSERVER_TYPES, batch_id)
     newcomers = dimensions.observer_names(staging).join(known, "observer_name", "left_anti")
     numbered = number_rows(newcomers, "observer_name", "observer_id", _next_id(known, "observer_id"))
-    observers = known.unionByName(folder.append(OBSERVERS, numbered, batch_id))
+    return known.unionByName(folder.append(OBSERVERS, numbered, batch_id))
 
-    # The log of loads saves reading all earlier facts to find the next free id.
+
+def _append_facts(folder: StreamFolder, staging: DataFrame, observers: DataFrame, batch_id: int) -> None:
+    """Store the batch's facts. The log of loads tells the next free id without reading any."""
     first_id = _next_id(folder.read_before(LOADS, {"last_id": "long"}, batch_id), "last_id")
     facts = folder.append(FACTS, stamp_facts(admit_facts(staging), observers, first_id), batch_id)
     load = facts.agg(F.count("*").alias("facts"), F.max("observation_id").alias("last_id"))
@@ -52,15 +54,23 @@ def merge_into_star(staging: DataFrame, output: str, interval: str | None = None
     folder = StreamFolder(staging.sparkSession, output)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        species, plots = dimensions.dim_species(batch), dimensions.dim_plot(batch)
-        run_together(
-            batch.sparkSession,
-            [
-                partial(_append_facts, folder, batch, batch_id),
-                partial(folder.upsert, SPECIES, species, dimensions.choose_species, batch_id),
-                partial(folder.upsert, PLOTS, plots, dimensions.choose_plots, batch_id),
-            ],
-        )
+        # Every use of a batch reads all of its columns, so the three dimensions share one.
+        named = batch.select("observer", *dimensions.SPECIES_COLUMNS, *dimensions.PLOT_COLUMNS)
+
+        def load_facts() -> None:
+            _append_facts(folder, batch, _append_observers(folder, named, batch_id), batch_id)
+
+        def merge_species() -> None:
+            folder.upsert(SPECIES, dimensions.dim_species(named), dimensions.choose_species, batch_id)
+
+        def merge_plots() -> None:
+            folder.upsert(PLOTS, dimensions.dim_plot(named), dimensions.choose_plots, batch_id)
+
+        try:
+            named.persist()
+            run_together(batch.sparkSession, [load_facts, merge_species, merge_plots])
+        finally:
+            named.unpersist()
 
     return folder.start(staging, write_batch, interval)
 

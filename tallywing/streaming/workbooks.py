@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywing.schema import RAW_COLUMNS
 from tallywing.sources import workbooks
 from tallywing.sources.files import LOOSE_FILE_SCHEMA, listing_options
-from tallywing.sources.tables import spread
 from tallywing.storage import Scratch
 from tallywing.streaming.inbox import ANY_AGE
 from tallywing.streaming.sinks import StreamFolder
@@ -40,7 +39,6 @@ def ingest_workbook_stream(
     folder = StreamFolder(files.sparkSession, output)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch)
         if "content" in batch.columns:
             batch = workbooks.identify_workbooks(batch, first_id=batch_id * _IDS_PER_BATCH + 1)
         with Scratch(batch.sparkSession) as scratch:

@@ -106,7 +106,9 @@ def type_rows(staging: DataFrame) -> DataFrame:
 def admit_facts(staging: DataFrame) -> DataFrame:
     """The staged rows that qualify as facts, typed, repeats included."""
     admitted = with_values(type_rows(staging), *REQUIRED)
-    return admitted.withColumn("date_key", date_key(F.col("survey_date"))).select(FACT_COLUMNS)
+    # Admitted dates are never null. Saying so spares every join a null check that parses again.
+    key = F.coalesce(date_key(F.col("survey_date")), F.lit(0))
+    return admitted.withColumn("date_key", key).select(FACT_COLUMNS)
 
 
 def admission_audit(staging: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Checks that a load is complete. Parquet enforces no keys, so they are verified afterwards."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallywing.operators.combine import side_by_side
+from tallywing.operators.combine import stack
 from tallywing.operators.profiling import row_counts
 from tallywing.operators.tallies import tally, total
 from tallywing.warehouse.star import CALENDAR, DIMENSION_KEYS, FACTS, PLOTS, SPECIES, Star
@@ -11,15 +12,20 @@ ORPHAN_CHECKS = {"orphaned_aou": SPECIES, "orphaned_plot": PLOTS, "orphaned_date
 
 
 def orphan_counts(star: Star) -> DataFrame:
-    """One row: the facts whose species, plot or date has no row in its dimension."""
-
-    def orphans(dimension: str) -> DataFrame:
-        key = star.keys[dimension]
-        return tally(star.facts, key).join(star.table(dimension), key, "left_anti")
-
-    return side_by_side(
-        *[orphans(dimension).agg(total().alias(name)) for name, dimension in ORPHAN_CHECKS.items()]
+    """One row: the facts whose species, plot or date has no row in its dimension.
+
+    One scan counts the facts per value of each key, and only those values are looked up.
+    """
+    keys = {
+        check: F.col(star.keys[dimension]).cast("string") for check, dimension in ORPHAN_CHECKS.items()
+    }
+    used = star.facts.unpivot([], [key.alias(check) for check, key in keys.items()], "check", "key")
+    known = stack(
+        star.table(dimension).select(F.lit(check).alias("check"), keys[check].alias("key"))
+        for check, dimension in ORPHAN_CHECKS.items()
     )
+    orphans = tally(used, "check", "key").join(known, ["check", "key"], "left_anti")
+    return orphans.agg(*[total(F.col("check") == check).alias(check) for check in keys])
 
 
 def table_row_counts(staging: DataFrame, star: Star) -> DataFrame:

@@ -13,6 +13,20 @@ from tallywing.operators.tallies import WEIGHT, tally, total
 from tallywing.vocabulary import FEMALE, MALE
 from tallywing.warehouse.star import CALENDAR, OBSERVERS, PLOTS, SPECIES, Star
 
+# All that the questions read of a fact, apart from its observer.
+ASKED_COLUMNS = [
+    "plot_name",
+    "date_key",
+    "aou_code",
+    "habitat_source",
+    "visit",
+    "id_method",
+    "season",
+    "distance",
+    "flyover_observed",
+    "sex",
+]
+
 _YEAR_MONTH = ["calendar_year", "calendar_month"]
 
 

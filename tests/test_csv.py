@@ -10,6 +10,7 @@ import pytest
 from tallywing.plans import ingest
 from tallywing.plans import queries as jobs
 from tallywing.schema import CLEAN_FIELDS, EXPORT_HEADER
+from tallywing.sources import delivered_csv
 from tallywing.sources.clean_csv import read_export, verify_header, write_export
 from tallywing.sources.queries import check_export_columns
 from tallywing.sql_checks import equivalent_sql
@@ -146,6 +147,37 @@ def test_a_folder_of_different_layouts_is_bound_by_name(spark, tmp_path, caplog)
     assert "2 records read, 1 skipped, 1 files refused" in caplog.text
 
 
+@pytest.fixture
+def small_splits(spark):
+    """A session that cuts files every few records, often in the middle of a quoted note."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    return session
+
+
+def test_large_files_give_the_same_rows_in_pieces(small_splits, tmp_path):
+    notes = ["plain", 'two "quoted",\r\nlines', "many\n\nlines\n" * 300, '"\n"', ""]
+    records = [[str(visit), notes[visit % 5]] for visit in range(40)] + [["short"]]
+    (tmp_path / "a [1].csv").write_bytes(csv_text([["Visit", "Wind"], *records]).encode("utf-8-sig"))
+    swapped = [record[::-1] for record in [["Visit", "Wind"], *records]]
+    (tmp_path / "b.csv").write_bytes(csv_text(swapped, "\r\n").encode())
+    (tmp_path / "small.csv").write_text("Visit\n7\n")
+
+    whole = delivered_csv.export_files(small_splits, str(tmp_path))
+    pieces = delivered_csv.export_files(small_splits, str(tmp_path), whole_file_bytes=100)
+
+    assert whole.count() == 3 < pieces.count()
+    for read in (delivered_csv.clean_rows, delivered_csv.check_files):
+        assert_same_rows(rows_of(read(pieces)), rows_of(read(whole)))
+
+
+def test_a_large_file_with_an_unclosed_quote_is_not_guessed_at(spark, tmp_path):
+    # Made up for the test: the quote never closes.
+    (tmp_path / "a.csv").write_text('Visit,Wind\n1,"calm\n2,gale\n')
+    with pytest.raises(Exception, match="quote is never closed"):
+        delivered_csv.export_files(spark, str(tmp_path), whole_file_bytes=1)
+
+
 def test_the_export_is_plain_csv_and_a_rerun_replaces_it(spark, tmp_path):
     note = ' a "loud",\r\nroad\t'
     row = {"disturbance": note, "flyover_observed": True, "temperature": math.nan, "sex": ""}

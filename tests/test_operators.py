@@ -96,7 +96,7 @@ def test_pearson_test(spark, x, y, expected):
 
 def test_each_cell_of_a_correlation_matrix_uses_its_own_complete_pairs(spark):
     rows = frame(spark, b=[1, 3, 2, 4], a=[1, 2, 3, 4], c=[None, 5, 5, None])
-    matrix = correlation_matrix(rows, ["b", "a", "c"])
+    matrix = correlation_matrix(rows, ["b", "a", "c"]).orderBy("variable_a", "variable_b")
     assert [tuple(row) for row in matrix.collect()] == [
         ("a", "b", 4, pytest.approx(0.8)),
         ("a", "c", 2, None),

@@ -143,10 +143,15 @@ def test_a_future_date_makes_no_other_detection_late(spark, tmp_path, run_with_a
     assert figures() == [(4, 1, 2), (1, 0, 1)]
 
 
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):
-    batches = []
-    stream = replay(spark.range(300, numPartitions=2), batches=3)
-    query = StreamFolder(spark, tmp_path).start(stream, lambda rows, _: batches.append(values(rows, "id")))
-    query.awaitTermination()
+@pytest.mark.parametrize(("files", "partitions"), [(1, []), (6, []), (3, ["parity"])])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files, partitions):
+    archive, batches = str(tmp_path / "archive"), []
+    numbers = spark.range(300, numPartitions=files).selectExpr("id", "id % 2 AS parity")
+    numbers.write.parquet(archive, partitionBy=partitions)
+
+    def keep(rows, _):
+        batches.append(values(rows, "id", "parity"))
+
+    StreamFolder(spark, tmp_path).start(replay(spark, archive, 3), keep).awaitTermination()
     assert len(batches) == 3
-    assert sorted(sum(batches, [])) == list(range(300))
+    assert sorted(sum(batches, [])) == [(number, number % 2) for number in range(300)]

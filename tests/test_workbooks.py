@@ -110,9 +110,9 @@ def test_the_habitat_can_be_given_for_a_single_file(spark, tmp_path):
     assert values(rows, "habitat_source", "sex") == [("Grassland", "Male")]
 
 
-def decode(spark, content):
+def decode(spark, content, bytes_per_share=workbooks.BYTES_PER_SHARE):
     file = {"workbook_id": 1, "file_name": "a.xlsx", "habitat_source": "Forest", "file_bytes": content}
-    return workbooks.decode_workbooks(table(spark, "workbooks", file))
+    return workbooks.decode_workbooks(table(spark, "workbooks", file), bytes_per_share)
 
 
 def test_a_sheet_longer_than_a_block_stays_whole(spark):
@@ -123,10 +123,17 @@ def test_a_sheet_longer_than_a_block_stays_whole(spark):
     assert visits == [str(n) for n in range(count)]
 
 
-def test_one_damaged_sheet_makes_the_whole_file_unreadable(spark):
-    # Made up for the test: the second tab's XML breaks off.
-    good = '<row r="2"><c r="A2"><v>1</v></c></row>'
-    blocks = decode(spark, xlsx_from_xml({"OAKS": good, "PINE": "<row><c>"}))
+def test_sharing_sheets_between_tasks_changes_nothing(spark, awkward_data):
+    files = workbooks.workbook_files(spark, f"{awkward_data}/workbooks.parquet")
+    shared = workbooks.decode_workbooks(files, bytes_per_share=400)
+    assert_same_rows(rows_of(workbooks.raw_rows(shared)), list(expected_rows(awkward_data)))
+
+
+@pytest.mark.parametrize("bytes_per_share", [400, 1_000_000])
+def test_one_damaged_sheet_makes_the_whole_file_unreadable(spark, bytes_per_share):
+    # Made up for the test: the XML of two tabs breaks off.
+    sheets = {"OAKS": '<row r="2"><c r="A2"><v>1</v></c></row>', "PINE": "<row><c>", "ELMS": "<"}
+    blocks = decode(spark, xlsx_from_xml(sheets), bytes_per_share)
     assert workbooks.raw_rows(blocks).count() == 0
     assert values(workbooks.sheet_inventory(blocks), "sheet_no", "status") == [(0, "unreadable")]
 
