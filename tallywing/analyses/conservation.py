@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallywing.analyses.measures import SPECIES_NAMES, at_risk_observations, at_risk_species
 from tallywing.functions.flags import is_set
-from tallywing.functions.text import first_match
 from tallywing.operators.ranking import top_k, with_place
 from tallywing.operators.tallies import count_distinct, total, weighted, with_values
 from tallywing.schema import CONSERVATION_FLAGS, UNIT_HABITAT
@@ -61,9 +60,11 @@ def at_risk_registry(observations: DataFrame) -> DataFrame:
 def conservation_status(observations: DataFrame) -> DataFrame:
     """Species per status. A name counts once for each pair of flags it was recorded with."""
     pif, regional = map(F.col, CONSERVATION_FLAGS)
-    status = first_match(
-        [(pif & regional, "Both Watchlists"), (pif, "PIF Watchlist"), (regional, "Regional Priority")],
-        "Not At-Risk",
+    status = (
+        F.when(pif & regional, "Both Watchlists")
+        .when(pif, "PIF Watchlist")
+        .when(regional, "Regional Priority")
+        .otherwise("Not At-Risk")
     )
     return (
         observations.select("common_name", *CONSERVATION_FLAGS)

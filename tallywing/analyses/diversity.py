@@ -31,7 +31,7 @@ def unit_richness(observations: DataFrame) -> DataFrame:
 
 
 def unit_summary(observations: DataFrame) -> DataFrame:
-    """Which parks and habitats are richest, how many of their species are at risk, in what weather."""
+    """Richness, at-risk species and mean weather per park and habitat, richest first."""
     located = with_values(observations, *UNIT_HABITAT)
     summary = (
         tally_with_weather(located, *UNIT_HABITAT, *SPECIES_NAMES, "at_risk")
@@ -78,7 +78,9 @@ def shannon_diversity(
     )
 
 
-def top_plots(observations: DataFrame, k: int = 20, within: Sequence[str] = UNIT_HABITAT) -> DataFrame:
+def top_plots(
+    observations: DataFrame, k: int = 20, within: Sequence[str] = UNIT_HABITAT
+) -> DataFrame:
     """The k plots with most species. A plot counts apart for each value of `within`."""
     keys = ["plot_name", *within]
     return top_k(_richness(observations, keys), "unique_species", keys, k)

@@ -80,7 +80,8 @@ def sky_disturbance_summary(observations: DataFrame) -> DataFrame:
     conditions = tally(observations, *factors, *SPECIES_NAMES).unpivot(
         [*SPECIES_NAMES, WEIGHT], None, "factor", "category"
     )
-    metric = F.when(F.col("factor") == "sky", F.col("observations")).otherwise(F.col("unique_species"))
+    is_sky = F.col("factor") == "sky"
+    metric = F.when(is_sky, F.col("observations")).otherwise(F.col("unique_species"))
     ranking = Window.partitionBy("factor").orderBy(metric.desc(), "category")
     summary = abundance_and_richness(conditions, "factor", "category")
     return summary.withColumn("place", F.row_number().over(ranking))

@@ -53,13 +53,15 @@ def abundance_and_richness(observations: DataFrame, *keys: str) -> DataFrame:
 
 
 def tally_with_weather(observations: DataFrame, *keys: str) -> DataFrame:
-    """A tally that also carries the sums from which `weather_means` are taken."""
-    sums = []
+    """A tally that carries the sums behind `weather_means`, of detections or of a finer one."""
+    sums = {WEIGHT: total()}
     for measure in _WEATHER_MEANS:
         value = tenths(F.col(measure))
-        sums.append(F.sum(value * F.col(WEIGHT)).alias(f"{measure}_tenths"))
-        sums.append(total(value.isNotNull()).alias(f"{measure}_readings"))
-    return weighted(observations).groupBy(*keys).agg(total().alias(WEIGHT), *sums)
+        sums[f"{measure}_tenths"] = F.sum(value * F.col(WEIGHT))
+        sums[f"{measure}_readings"] = total(value.isNotNull())
+    if sums.keys() <= set(observations.columns):
+        sums = {name: F.sum(name) for name in sums}
+    return weighted(observations).groupBy(*keys).agg(*[sums[name].alias(name) for name in sums])
 
 
 def weather_means() -> list[Column]:

@@ -14,7 +14,7 @@ from tallywing.functions.text import strip
 from tallywing.schema import CONSERVATION_FLAGS
 from tallywing.vocabulary import DATE_HEADERS
 
-DATE_COLUMNS = ("survey_date", "observation_date", *DATE_HEADERS)
+DATE_COLUMNS = ("observation_date", "survey_date", *DATE_HEADERS)
 
 
 def resolve_date(rows: DataFrame, candidates: Sequence[str] = DATE_COLUMNS) -> DataFrame:
@@ -76,7 +76,8 @@ class Selection:
             day.isNotNull() if self.years is None else F.year(day).isin(list(self.years)),
         ]
         if self.years:
-            conditions.append(day.between(date(min(self.years), 1, 1), date(max(self.years), 12, 31)))
+            first, last = date(min(self.years), 1, 1), date(max(self.years), 12, 31)
+            conditions.append(day.between(first, last))
         if self.species:
             conditions.append(F.col("common_name").isin(list(self.species)))
         if self.at_risk_only:

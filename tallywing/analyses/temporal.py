@@ -78,9 +78,10 @@ def population_trends(observations: DataFrame) -> DataFrame:
     survey_year = F.year("survey_date").cast("long").alias("year")
 
     all_years = Window.partitionBy(habitat)
+    mean_year = F.sum(effort * year).over(all_years) / F.sum(effort).over(all_years)
     habitats = (
         tally(surveyed.select(habitat, *SURVEY_KEY).distinct(), habitat, survey_year)
-        .withColumn("mean_year", F.sum(effort * year).over(all_years) / F.sum(effort).over(all_years))
+        .withColumn("mean_year", mean_year)
         .groupBy(habitat, "mean_year")
         .agg(
             total().alias("surveys"),

@@ -1,4 +1,4 @@
-"""The cleaning steps, ready to run on the `forest_sheets` and `grassland_sheets` of a data folder."""
+"""The cleaning steps, ready to run on a data folder's `forest_sheets` and `grassland_sheets`."""
 
 from pyspark.sql import DataFrame, SparkSession
 

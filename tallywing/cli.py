@@ -1,8 +1,7 @@
 """The command line: one subcommand per job."""
 
-import argparse
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,7 +148,8 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--parks", help="Parquet table to use instead of the default park list")
     command(_answer, "star", "output")
 
-    exploring, refreshing = command(_explore, "clean", "output"), command(_dashboard, "clean", "output")
+    exploring = command(_explore, "clean", "output")
+    refreshing = command(_dashboard, "clean", "output")
     refreshing.add_argument("--locations", help="Parquet table of park coordinates")
     asking = command(_sql, "clean")
     asking.add_argument("query", nargs="?", help="without one, any 50 rows are shown")
@@ -168,7 +168,7 @@ def _parser() -> ArgumentParser:
         command(_watch_staging, "inbox", "output"),
         command(_watch_activity, "inbox", "output"),
     ):
-        options.add_argument("--interval", help='such as "5 minutes"; by default, catch up and stop')
+        options.add_argument("--interval", help='such as "5 minutes"; else catch up and stop')
         options.add_argument("--files-per-batch", type=int, default=10_000)
 
     queries = all_queries()
@@ -176,7 +176,7 @@ def _parser() -> ArgumentParser:
     querying.add_argument("name", choices=queries, metavar="name")
     querying.add_argument("data_dir")
     querying.add_argument("--output", help="new folder for the whole result, as Parquet")
-    querying.formatter_class = argparse.RawDescriptionHelpFormatter
+    querying.formatter_class = RawDescriptionHelpFormatter
     querying.epilog = "\n".join(f"{name}: {query.__doc__}" for name, query in queries.items())
     return parser
 

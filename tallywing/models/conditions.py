@@ -65,7 +65,7 @@ class Forecast:
 
     def log(self) -> None:
         """Log both errors."""
-        log.info("held-out %s %s, constant baseline %s", self.metric, self.error, self.baseline_error)
+        log.info("held-out %s %s, baseline %s", self.metric, self.error, self.baseline_error)
 
 
 @dataclass(frozen=True)

@@ -10,8 +10,9 @@ method with a diagonal preconditioner (Hestenes and Stiefel, 1952).
 """
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
 from tallywing.analyses.surveys import per_survey
@@ -39,48 +40,55 @@ def observer_effects(
             .groupBy("plot_name", "observer")
             .agg(F.count("*").alias("n"), F.sum(F.log("detections")).alias("log_sum"))
         )
-        mean = visits.agg(F.sum("log_sum") / F.sum("n")).first()[0] or 0.0
-        solution = _solve(_initial_state(visits, mean, penalty), visits, penalty, tolerance, scratch)
+        solution = _solve(_System(visits, penalty, scratch), tolerance, scratch)
         factor = F.exp("effect").alias("adjusted_factor")
         return materialize(solution.select("observer", "surveys", "raw_factor", factor))
 
 
-def _initial_state(visits: DataFrame, mean: float, penalty: float) -> DataFrame:
-    """Per observer: the right-hand side c as the first `residual`, and what is needed of S."""
-    n, excess = F.col("n"), F.col("log_sum") - F.col("n") * mean
-    plots = visits.groupBy("plot_name").agg(
-        (F.sum(n) + penalty).alias("plot_weight"), F.sum(excess).alias("plot_excess")
-    )
-    share = n / F.col("plot_weight")
-    return (
-        visits.join(plots, "plot_name")
-        .groupBy("observer")
-        .agg(
+@dataclass(frozen=True)
+class _System:
+    """S and c, given by `visits`: the `n` surveys of each observer at each plot.
+
+    Both sides of every join with `visits` are stored tables. Spark then knows their sizes and
+    either broadcasts the small one or splits the partitions of a plot where everyone counts.
+    """
+
+    visits: DataFrame
+    penalty: float
+    scratch: Scratch
+
+    def initial_state(self) -> DataFrame:
+        """Per observer: c as the first `residual`, and the `diagonal` and `row_sum` of S."""
+        mean = self.visits.agg(F.sum("log_sum") / F.sum("n")).first()[0] or 0.0
+        n, excess = F.col("n"), F.col("log_sum") - F.col("n") * mean
+        plots = self.visits.groupBy("plot_name").agg(
+            (F.sum(n) + self.penalty).alias("plot_weight"), F.sum(excess).alias("plot_excess")
+        )
+        share = n / F.col("plot_weight")
+        observers = self._by_observer(plots).agg(
             F.sum(n).alias("surveys"),
             F.exp(F.sum(excess) / F.sum(n)).alias("raw_factor"),
-            (penalty + F.sum(n * (1 - share))).alias("diagonal"),
-            (penalty * (1 + F.sum(share))).alias("row_sum"),
+            (self.penalty + F.sum(n * (1 - share))).alias("diagonal"),
+            (self.penalty * (1 + F.sum(share))).alias("row_sum"),
             F.sum(excess - share * F.col("plot_excess")).alias("residual"),
         )
-        .withColumns({"effect": F.lit(0.0), "direction": F.col("residual") / F.col("diagonal")})
-    )
-
-
-def _with_image(state: DataFrame, visits: DataFrame, penalty: float) -> DataFrame:
-    """Add `image`, S times `direction`: observers push on their plots, which push back."""
-    n = F.col("n")
-    plots = (
-        visits.join(state.select("observer", "direction"), "observer")
-        .groupBy("plot_name")
-        .agg((F.sum(n * F.col("direction")) / (F.sum(n) + penalty)).alias("shift"))
-    )
-    absorbed = (
-        visits.join(plots, "plot_name")
-        .groupBy("observer")
-        .agg(F.sum(n * F.col("shift")).alias("absorbed"))
-    )
-    image = (F.col("surveys") + penalty) * F.col("direction") - F.col("absorbed")
-    return state.join(absorbed, "observer").withColumn("image", image).drop("absorbed")
+        start = {"effect": F.lit(0.0), "direction": F.col("residual") / F.col("diagonal")}
+        return self.scratch.store(observers.withColumns(start))
+
+    def with_image(self, state: DataFrame) -> DataFrame:
+        """Add `image`, S times `direction`: observers push on their plots, which push back."""
+        n, direction = F.col("n"), F.col("direction")
+        plots = (
+            self.visits.join(state.select("observer", "direction"), "observer")
+            .groupBy("plot_name")
+            .agg((F.sum(n * direction) / (F.sum(n) + self.penalty)).alias("shift"))
+        )
+        absorbed = self._by_observer(plots).agg(F.sum(n * F.col("shift")).alias("absorbed"))
+        image = (F.col("surveys") + self.penalty) * direction - F.col("absorbed")
+        return state.join(absorbed, "observer").withColumn("image", image).drop("absorbed")
+
+    def _by_observer(self, plots: DataFrame) -> GroupedData:
+        return self.visits.join(self.scratch.store(plots), "plot_name").groupBy("observer")
 
 
 def _step_metrics() -> list[Column]:
@@ -95,14 +103,12 @@ def _step_metrics() -> list[Column]:
     ]
 
 
-def _solve(
-    state: DataFrame, visits: DataFrame, penalty: float, tolerance: float, scratch: Scratch
-) -> DataFrame:
-    """Iterate until the error is proven small. Each step is one write, measured as it runs."""
-    state = scratch.store(state)
+def _solve(system: _System, tolerance: float, scratch: Scratch) -> DataFrame:
+    """Iterate until the error is proven small. Each step's sums are taken while it is written."""
+    state = system.initial_state()
     for step in range(MAX_STEPS):
         measured = Observation()
-        state = scratch.store(_with_image(state, visits, penalty).observe(measured, *_step_metrics()))
+        state = scratch.store(system.with_image(state).observe(measured, *_step_metrics()))
         sums = measured.get
         if sums["error_bound"] <= tolerance:
             log.info("observer effects are within %.1e after %d steps", sums["error_bound"], step)

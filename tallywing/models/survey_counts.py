@@ -28,7 +28,8 @@ def forecast_counts(observations: DataFrame, holdout_start: date = HOLDOUT_START
             *SURVEY_KEY, "detections", model.prediction().alias("predicted")
         )
     )
-    errors = predictions.agg(_rmse(predictions.predicted), _rmse(F.lit(model.training_mean))).first()
+    constant = F.lit(model.training_mean)
+    errors = predictions.agg(_rmse(predictions.predicted), _rmse(constant)).first()
     forecast = Forecast(predictions, "root mean squared error", *errors)
     forecast.log()
     return forecast

@@ -64,7 +64,7 @@ def _ranges_holding(values: DataFrame, positions: Sequence[Column]) -> DataFrame
         (up_to - F.col(WEIGHT)).alias("below"),
         up_to.alias("end"),
     )
-    wanted = F.exists(F.array(*positions), lambda at: (at > F.col("below") - 1) & (at < F.col("end")))
+    wanted = F.exists(F.array(*positions), lambda at: (at > ranges.below - 1) & (at < ranges.end))
     return ranges.where(wanted).drop("end")
 
 

@@ -1,7 +1,5 @@
 """The dashboard's data job: the tables behind every tab, for one selection."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 
 from tallywing.analyses import (
@@ -13,25 +11,14 @@ from tallywing.analyses import (
     species,
     temporal,
 )
-from tallywing.analyses.measures import SPECIES_NAMES
 from tallywing.analyses.selection import EVERYTHING, Selection, filter_options, resolve_date
-from tallywing.operators.tallies import tally
-from tallywing.schema import CONSERVATION_FLAGS, UNIT_HABITAT
+from tallywing.plans.tallies import NamedTables, Tallies, store_tallies
 from tallywing.sources.parks import default_park_locations
 from tallywing.storage import Scratch, write_tables
 from tallywing.vocabulary import UNKNOWN, WIND_LEVELS
 
 HEADLINE = "headline"
 
-# Most tables come from these tallies, whose size depends on the number of parks, species and
-# labels, not on the number of detections.
-_SPECIES_TALLY = [*UNIT_HABITAT, *SPECIES_NAMES, "aou_code", "sex", *CONSERVATION_FLAGS, "at_risk"]
-_CALENDAR_TALLY = ["habitat_source", "survey_year", "survey_month", "season", "start_hour"]
-_WEATHER_TALLY = ["habitat_source", *SPECIES_NAMES, "sky_clean", "wind_category", "disturbance_level"]
-_FIELD_TALLY = [*UNIT_HABITAT, "id_method", "interval_length", "distance", "flyover_observed"]
-
-NamedTables = Iterator[tuple[str, DataFrame]]
-
 
 def refresh_dashboard(
     observations: DataFrame,
@@ -46,67 +33,54 @@ def refresh_dashboard(
     spark = observations.sparkSession
     locations = default_park_locations(spark) if locations is None else locations
     selected = selection.apply(observations)
-    grains = (_SPECIES_TALLY, _CALENDAR_TALLY, _WEATHER_TALLY, _FIELD_TALLY)
     with Scratch(spark) as scratch:
 
         def tables() -> NamedTables:
             yield "filter_options", filter_options(resolve_date(observations))
-            yield from _detection_tables(selected, locations)
-            by_species, by_time, by_weather, by_field = scratch.store_all(
-                *[tally(selected, *grain) for grain in grains]
-            )
-            yield from _species_tables(by_species)
-            yield from _map_tables(by_species, locations)
-            yield from _temporal_tables(by_time)
-            yield from _weather_tables(by_weather)
-            yield from _field_tables(by_field)
+            yield from _scanned_tables(selected)
+            yield from _tallied_tables(store_tallies(selected, scratch), locations)
 
         return write_tables(spark, tables(), output)
 
 
-def _detection_tables(selected: DataFrame, locations: DataFrame) -> NamedTables:
-    """The tables that need dates, readings, plots or observers; each scans only its columns."""
+def _scanned_tables(selected: DataFrame) -> NamedTables:
+    """The tables that no tally is fine enough for; each scans only its own columns."""
     yield HEADLINE, overview.headline_figures(selected)
     yield "yearly_trend", temporal.yearly_trend(selected)
-    yield "unit_summary", diversity.unit_summary(selected)
     yield "top_plots", diversity.top_plots(selected, k=20)
     yield "unit_temperature_richness", environment.unit_temperature_richness(selected)
-    yield "temperature_humidity_density", environment.temperature_humidity_density(selected)
     yield "at_risk_by_observer", conservation.at_risk_by_observer(selected)
-    yield "park_geo_summary", geography.park_geo_summary(selected, locations)
-
-
-def _species_tables(counts: DataFrame) -> NamedTables:
-    yield "richness_hierarchy", diversity.richness_hierarchy(counts)
-    yield "top_species", species.top_species_flagged(counts, k=25)
-    yield "habitat_preference", species.habitat_preference(counts, k=15, wide=False)
-    yield "sex_distribution", species.sex_distribution(counts, k=12, filter_first=False, wide=False)
-    yield "risk_split", conservation.risk_split_long(counts)
-    yield "at_risk_registry", conservation.at_risk_registry(counts)
-    yield "conservation_status", conservation.conservation_status(counts)
-    yield "top_at_risk_codes", conservation.top_at_risk_codes(counts, k=10)
-
-
-def _map_tables(counts: DataFrame, locations: DataFrame) -> NamedTables:
-    yield "conservation_hotspots", geography.conservation_hotspots(counts, locations)
-    yield "species_range", geography.species_range(counts, locations)
-    yield "habitat_footprint", geography.habitat_footprint(counts, locations)
-
-
-def _temporal_tables(counts: DataFrame) -> NamedTables:
-    yield "year_month_pivot", temporal.year_month_pivot(counts, named_months=True)
-    yield "season_by_habitat", temporal.season_by_habitat(counts)
-    yield "hourly_counts", temporal.hourly_counts(counts)
-
-
-def _weather_tables(counts: DataFrame) -> NamedTables:
-    yield "sky_summary", environment.sky_summary(counts, rank_by="observations")
-    yield "wind_by_habitat", environment.wind_by_habitat(counts, [*WIND_LEVELS, UNKNOWN])
-    yield "disturbance_summary", environment.disturbance_summary(counts)
 
 
-def _field_tables(counts: DataFrame) -> NamedTables:
-    yield "id_methods", overview.distribution(counts, "id_method")
-    yield "intervals", overview.distribution(counts, "interval_length")
-    yield "distances", overview.distribution(counts, "distance")
-    yield "flyover_rate", species.flyover_rate(counts)
+def _tallied_tables(tallies: Tallies, locations: DataFrame) -> NamedTables:
+    yield "year_month_pivot", temporal.year_month_pivot(tallies.calendar, named_months=True)
+    yield "season_by_habitat", temporal.season_by_habitat(tallies.calendar)
+    yield "hourly_counts", temporal.hourly_counts(tallies.calendar)
+
+    yield "unit_summary", diversity.unit_summary(tallies.species)
+    yield "richness_hierarchy", diversity.richness_hierarchy(tallies.species)
+
+    yield "top_species", species.top_species_flagged(tallies.species, k=25)
+    yield "habitat_preference", species.habitat_preference(tallies.species, k=15, wide=False)
+    sexes = species.sex_distribution(tallies.species, k=12, filter_first=False, wide=False)
+    yield "sex_distribution", sexes
+    yield "id_methods", overview.distribution(tallies.methods, "id_method")
+    yield "intervals", overview.distribution(tallies.methods, "interval_length")
+    yield "distances", overview.distribution(tallies.methods, "distance")
+
+    yield "sky_summary", environment.sky_summary(tallies.conditions, rank_by="observations")
+    every_wind = [*WIND_LEVELS, UNKNOWN]
+    yield "wind_by_habitat", environment.wind_by_habitat(tallies.conditions, every_wind)
+    yield "disturbance_summary", environment.disturbance_summary(tallies.conditions)
+    yield "temperature_humidity_density", environment.temperature_humidity_density(tallies.readings)
+    yield "flyover_rate", species.flyover_rate(tallies.methods)
+
+    yield "risk_split", conservation.risk_split_long(tallies.species)
+    yield "at_risk_registry", conservation.at_risk_registry(tallies.species)
+    yield "conservation_status", conservation.conservation_status(tallies.species)
+    yield "top_at_risk_codes", conservation.top_at_risk_codes(tallies.species, k=10)
+
+    yield "park_geo_summary", geography.park_geo_summary(tallies.species, locations)
+    yield "conservation_hotspots", geography.conservation_hotspots(tallies.species, locations)
+    yield "species_range", geography.species_range(tallies.species, locations)
+    yield "habitat_footprint", geography.habitat_footprint(tallies.species, locations)

@@ -1,107 +1,94 @@
 """The exploratory report: every table about the whole archive, and the key findings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.analyses import conservation, diversity, environment, overview, species, temporal
-from tallywing.analyses.measures import SPECIES_NAMES
 from tallywing.operators.combine import side_by_side
 from tallywing.operators.correlation import correlate, significance
 from tallywing.operators.profiling import null_profile
 from tallywing.operators.ranking import leader
-from tallywing.operators.tallies import tally
-from tallywing.schema import UNIT_HABITAT
-from tallywing.storage import Scratch, subfolder, write_table, write_tables
+from tallywing.plans.tallies import NamedTables, Tallies, store_tallies
+from tallywing.storage import Scratch, run_together, subfolder, write_table, write_tables
 from tallywing.vocabulary import DISTURBANCE_LEVELS, OTHER
 
 KEY_FINDINGS = "key_findings"
 
-# Most tables come from these tallies, whose size depends on the number of parks, species and
-# labels, not on the number of detections.
-_SPECIES_TALLY = [*UNIT_HABITAT, *SPECIES_NAMES, "sex", "pif_watchlist_status", "at_risk"]
-_CALENDAR_TALLY = ["habitat_source", "survey_year", "survey_month", "month_name", "season", "start_hour"]
-_WEATHER_TALLY = ["habitat_source", *SPECIES_NAMES, "sky_clean", "wind_category", "disturbance_level"]
-_FIELD_TALLY = ["habitat_source", "temperature", "id_method", "distance_clean"]
-
 
 def explore(observations: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write the report under `output` and return its stored tables by name."""
     spark = observations.sparkSession
-    grains = (_SPECIES_TALLY, _CALENDAR_TALLY, _WEATHER_TALLY, _FIELD_TALLY)
     with Scratch(spark) as scratch:
-        by_species, by_time, by_weather, by_field, correlation = scratch.store_all(
-            *[tally(observations, *grain) for grain in grains],
-            correlate(observations, "temperature", "humidity"),
+        tallies, correlation = run_together(
+            spark,
+            [
+                lambda: store_tallies(observations, scratch),
+                lambda: scratch.store(correlate(observations, "temperature", "humidity")),
+            ],
         )
-
-        def tables() -> Iterator[tuple[str, DataFrame]]:
-            yield "overview", overview.dataset_overview(observations)
-            yield "null_profile", null_profile(observations)
-            yield "top_plots", diversity.top_plots(observations, k=15, within=())
-            yield "temperature_humidity_hexbin", environment.temperature_humidity_hexbin(observations)
-            yield "temperature_humidity_correlation", significance(correlation)
-            yield from _species_tables(by_species)
-            yield from _temporal_tables(by_time)
-            yield from _weather_tables(by_weather)
-            yield from _field_tables(by_field)
-
-        report = write_tables(spark, tables(), output)
-        findings = _key_findings(report, by_weather, correlation)
+        report = write_tables(spark, _tables(observations, tallies, correlation), output)
+        findings = _key_findings(report, tallies, correlation)
         return report | {KEY_FINDINGS: write_table(findings, subfolder(output, KEY_FINDINGS))}
 
 
-def _species_tables(counts: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    yield "habitat_counts", overview.distribution(counts, "habitat_source")
-    yield "unit_richness", diversity.unit_richness(counts)
-    yield "shannon_diversity", diversity.shannon_diversity(counts)
-    yield "top_species", species.top_species(counts, k=20)
-    yield "habitat_preference", species.habitat_preference(counts, k=12)
-    yield "sex_distribution", species.sex_distribution(counts, k=10)
-    yield "watchlist_split", overview.distribution(counts, "pif_watchlist_status")
-    yield "at_risk_by_unit", conservation.at_risk_by_unit(counts)
-
+def _tables(observations: DataFrame, tallies: Tallies, correlation: DataFrame) -> NamedTables:
+    yield "overview", overview.dataset_overview(observations)
+    yield "null_profile", null_profile(observations)
+    yield "habitat_counts", overview.distribution(tallies.calendar, "habitat_source")
 
-def _temporal_tables(counts: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    yield "monthly_counts", temporal.monthly_counts(counts)
-    yield "year_month_pivot", temporal.year_month_pivot(counts)
-    yield "season_by_habitat", temporal.season_by_habitat(counts, wide=True)
-    yield "hourly_counts", temporal.hourly_counts(counts)
+    yield "monthly_counts", temporal.monthly_counts(tallies.calendar)
+    yield "year_month_pivot", temporal.year_month_pivot(tallies.calendar)
+    yield "season_by_habitat", temporal.season_by_habitat(tallies.calendar, wide=True)
+    yield "hourly_counts", temporal.hourly_counts(tallies.calendar)
 
+    yield "unit_richness", diversity.unit_richness(tallies.species)
+    yield "shannon_diversity", diversity.shannon_diversity(tallies.species)
+    yield "top_plots", diversity.top_plots(observations, k=15, within=())
 
-def _weather_tables(counts: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    yield "sky_summary", environment.sky_summary(counts)
-    yield "wind_by_habitat", environment.wind_by_habitat(counts)
-    yield "disturbance_summary", environment.disturbance_summary(counts, [*DISTURBANCE_LEVELS, OTHER])
+    yield "top_species", species.top_species(tallies.species, k=20)
+    yield "habitat_preference", species.habitat_preference(tallies.species, k=12)
+    yield "sex_distribution", species.sex_distribution(tallies.species, k=10)
+    yield "id_methods", overview.distribution(tallies.methods, "id_method")
+    yield "distances", overview.distribution(tallies.methods, "distance_clean")
 
+    yield "temperature_summary", environment.temperature_summary(tallies.readings)
+    yield "temperature_histogram", environment.temperature_histogram(tallies.readings)
+    yield "temperature_humidity_hexbin", environment.temperature_humidity_hexbin(tallies.readings)
+    yield "temperature_humidity_correlation", significance(correlation)
+    yield "sky_summary", environment.sky_summary(tallies.conditions)
+    yield "wind_by_habitat", environment.wind_by_habitat(tallies.conditions)
+    noted_levels = [*DISTURBANCE_LEVELS, OTHER]
+    yield "disturbance_summary", environment.disturbance_summary(tallies.conditions, noted_levels)
 
-def _field_tables(counts: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    yield "temperature_summary", environment.temperature_summary(counts)
-    yield "temperature_histogram", environment.temperature_histogram(counts)
-    yield "id_methods", overview.distribution(counts, "id_method")
-    yield "distances", overview.distribution(counts, "distance_clean")
+    yield "watchlist_split", overview.distribution(tallies.species, "pif_watchlist_status")
+    yield "at_risk_by_unit", conservation.at_risk_by_unit(tallies.species)
 
 
 def _key_findings(
-    report: Mapping[str, DataFrame], by_weather: DataFrame, correlation: DataFrame
+    report: Mapping[str, DataFrame], tallies: Tallies, correlation: DataFrame
 ) -> DataFrame:
     """One row with the winner of each comparison, read off the stored tables."""
-    richest = report["unit_richness"].where("place = 1").select(
-        F.col("admin_unit_code").alias("richest_unit"),
-        F.col("habitat_source").alias("richest_habitat"),
-        F.col("unique_species").alias("richest_species"),
-    )
-    most_at_risk = report["at_risk_by_unit"].where("at_risk_observations > 0").agg(
-        leader(F.col("admin_unit_code"), F.col("at_risk_species")).alias("most_at_risk_unit")
+
+    def winner(table: str, **findings: str) -> DataFrame:
+        return report[table].where(F.col("place") == 1).select(*findings.values()).toDF(*findings)
+
+    richest = winner(
+        "unit_richness",
+        richest_unit="admin_unit_code",
+        richest_habitat="habitat_source",
+        richest_species="unique_species",
     )
+    burdened = report["at_risk_by_unit"].where(F.col("at_risk_observations") > 0)
+    most_at_risk = leader(F.col("admin_unit_code"), F.col("at_risk_species"))
     return side_by_side(
         report["overview"],
         richest,
-        most_at_risk,
-        report["top_species"].where("place = 1").select(F.col("common_name").alias("top_species")),
-        report["sky_summary"].where("place = 1").select(F.col("sky_clean").alias("best_sky")),
-        overview.most_frequent(by_weather, "wind_category", "common_wind"),
+        winner("top_species", top_species="common_name"),
+        winner("sky_summary", best_sky="sky_clean"),
+        burdened.agg(most_at_risk.alias("most_at_risk_unit")),
+        overview.most_frequent(tallies.conditions, "wind_category", "common_wind"),
         correlation,
     ).select(
         "total_observations",

@@ -48,7 +48,7 @@ def store_clean_table(
     """Clean aligned raw rows into `<output>/clean`."""
     stored = write_table(clean_observations(raw, order, dedup), subfolder(output, "clean"))
     before, after = run_together(raw.sparkSession, [raw.count, stored.count])
-    log.info("cleaned %d rows into %d, dropping %d repeated sightings", before, after, before - after)
+    log.info("%d rows before deduplication, %d after", before, after)
     return CleanTable(stored, before, after)
 
 
@@ -66,11 +66,12 @@ def prepare(
     spark = raw.sparkSession
     clean = store_clean_table(raw, output, order, dedup)
     observations, export = clean.rows.select(CLEAN_COLUMNS), subfolder(output, "export")
+    tables, report_folder = _quality_report(raw, observations), subfolder(output, REPORT)
     _, report = run_together(
         spark,
         [
             partial(write_export, observations, export),
-            partial(write_tables, spark, _quality_report(raw, observations), subfolder(output, REPORT)),
+            partial(write_tables, spark, tables, report_folder),
         ],
     )
     return Preparation(clean, export, report)

@@ -33,7 +33,9 @@ _HEADER_NAMES = {field.name: [field.header] for field in CLEAN_FIELDS}
 
 
 def _unquote(field: Column) -> Column:
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
+    """Drop the quotes around a quoted field and halve the doubled ones inside it."""
+    inside = F.regexp_replace(field, r'\A"|"("?)', "$1")
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def _raw_fields(record: Column) -> Column:
@@ -113,13 +115,13 @@ def check_files(files: DataFrame) -> DataFrame:
 def log_checks(checks: DataFrame) -> None:
     """Log what was read from checked files with an `accepted` column; losses are a warning."""
     accepted = F.col("accepted")
-    loaded, skipped, refused = checks.agg(
-        F.sum(F.when(accepted, F.col("good_records"))),
-        F.sum(F.when(accepted, F.col("bad_records"))),
-        F.count_if(~accepted),
-    ).first()
-    level = logging.WARNING if skipped or refused else logging.INFO
-    log.log(level, "%d records read, %d skipped, %d files refused", loaded or 0, skipped or 0, refused)
+    read, skipped = (
+        F.coalesce(F.sum(F.when(accepted, F.col(name))), F.lit(0))
+        for name in ("good_records", "bad_records")
+    )
+    counts = checks.agg(read, skipped, F.count_if(~accepted)).first()
+    level = logging.WARNING if any(counts[1:]) else logging.INFO
+    log.log(level, "%d records read, %d skipped, %d files refused", *counts)
 
 
 def _text_rows(

@@ -1,4 +1,4 @@
-"""Checks of delivered files, ready to run on the `workbooks` and `export_files` of a data folder."""
+"""Checks of delivered files, ready to run on a data folder's `workbooks` and `export_files`."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -25,8 +25,6 @@ log = logging.getLogger(__name__)
 # The decoder travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
-PACKED_SCHEMA = "workbook_id long, file_name string, habitat_source string, file_bytes binary"
-
 # Reading order, which decides the first of repeated sightings.
 WORKBOOK_ORDER = ["habitat_source", "workbook_id", "sheet_no", "row_no"]
 

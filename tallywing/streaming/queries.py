@@ -34,7 +34,8 @@ def stream_sighting_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "sightings")
     paths = [table_path(data_dir, name) for name in ("forest_sheets", "grassland_sheets")]
     forest, grassland = run_together(spark, [partial(replay, spark, p, BATCHES) for p in paths])
-    sightings.upsert_sightings(forest, grassland, output).awaitTermination()
+    # Each batch of a backfill spans the calendar, so daily partitions would only add files.
+    sightings.upsert_sightings(forest, grassland, output, grain="year").awaitTermination()
     return sightings.read_sightings(spark, output)
 
 

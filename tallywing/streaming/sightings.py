@@ -17,7 +17,7 @@ from tallywing.streaming.sinks import PERIOD, StreamFolder, period_of
 
 SIGHTINGS = "sightings"
 
-_TYPES = {"habitat_source": "string", "row_id": "long", **clean_types(SIGHTING_KEY), "copies": "long"}
+_TYPES = {"habitat_source": "string", "row_id": "long", **clean_types(SIGHTING_KEY)}
 
 
 def _merge(sightings: DataFrame) -> DataFrame:
@@ -28,13 +28,13 @@ def upsert_sightings(
     forest: DataFrame,
     grassland: DataFrame,
     output: str,
-    grain: str = "year",
+    grain: str = "day",
     interval: str | None = None,
 ) -> StreamingQuery:
     """Merge both habitats' streams of sheet rows into `<output>/sightings`.
 
-    A finer `grain` makes each batch rewrite less of a large table. It must stay the same for
-    the life of the output folder.
+    Live deliveries concern a few days, so by default a period is one day. A coarser `grain`
+    makes fewer files where every batch spans the calendar. It is fixed by the first run.
     """
     folder = StreamFolder(forest.sparkSession, output)
 
@@ -44,9 +44,10 @@ def upsert_sightings(
     rows = sighting_keys(combine_habitats(forest, grassland)).withColumns(
         {"copies": F.lit(1).cast("long"), PERIOD: period_of(F.col("survey_date"), grain)}
     )
+    folder.pin("grain", grain)
     return folder.start(rows, write_batch, interval)
 
 
 def read_sightings(spark: SparkSession, output: str) -> DataFrame:
     """Each sighting so far, with where it first occurs and its number of `copies`."""
-    return StreamFolder(spark, output).read(SIGHTINGS, _TYPES)
+    return StreamFolder(spark, output).read(SIGHTINGS, _TYPES | {"copies": "long"})

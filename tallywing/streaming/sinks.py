@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywing.storage import exists, subfolder, write_table
+from tallywing.storage import create_folder, exists, subfolder, write_table
 
 BATCH = "batch_id"
 PERIOD = "period"
-GRAINS = ("week", "month", "quarter", "year")
+GRAINS = ("day", "week", "month", "quarter", "year")
 
 
 class StreamFolder:
@@ -23,6 +23,13 @@ class StreamFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder)
 
+    def pin(self, setting: str, value: str) -> None:
+        """Record a setting that stored tables depend on; fail if an earlier run chose another."""
+        recorded = subfolder(self.folder, "settings", setting)
+        if exists(self.spark, recorded) and not exists(self.spark, subfolder(recorded, value)):
+            raise ValueError(f"{self.folder} was started with another {setting} than {value!r}.")
+        create_folder(self.spark, subfolder(recorded, value))
+
     def start(
         self,
         stream: DataFrame,
@@ -44,7 +51,8 @@ class StreamFolder:
         """The given columns of a table, which is empty until a batch has written to it."""
         path = subfolder(self.folder, table)
         reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in types.items()))
-        return (reader.parquet(path) if exists(self.spark, path) else reader.parquet()).select(*types)
+        rows = reader.parquet(path) if exists(self.spark, path) else reader.parquet()
+        return rows.select(*types)
 
     def read_before(self, table: str, types: Mapping[str, str], batch_id: int) -> DataFrame:
         """What earlier batches appended, whatever a stopped attempt at this one left behind."""
@@ -77,11 +85,15 @@ class StreamFolder:
                 stored = stored.where(F.col(PERIOD).isin([row[PERIOD] for row in periods]))
             if not self._holds_batch(pending, batch_id):
                 merged = merge(changes.unionByName(stored)).withColumn(BATCH, F.lit(batch_id))
-                merged.write.parquet(subfolder(self.folder, pending), "overwrite", BATCH)
+                self._overwrite(pending, merged, [BATCH], "static")
         finally:
             changes.unpersist()
-        writer = self.read(pending, types).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(subfolder(self.folder, table), "overwrite", partitions)
+        self._overwrite(table, self.read(pending, types), partitions, "dynamic")
+
+    def _overwrite(self, table: str, rows: DataFrame, partitions: list[str], mode: str) -> None:
+        """Replace the whole table ("static"), or the partitions that have rows ("dynamic")."""
+        writer = rows.write.option("partitionOverwriteMode", mode)
+        writer.parquet(subfolder(self.folder, table), mode="overwrite", partitionBy=partitions)
 
     def _holds_batch(self, table: str, batch_id: int) -> bool:
         marks = (f"{BATCH}={batch_id}", "_SUCCESS")
@@ -89,7 +101,8 @@ class StreamFolder:
 
 
 def period_of(day: Column, grain: str) -> Column:
-    """The partition of a date: the first day of its "week", "month", "quarter" or "year"."""
+    """The partition of a date: the first day of its period, for one of the `GRAINS`."""
     if grain not in GRAINS:
         raise ValueError(f"The grain must be one of {GRAINS}, not {grain!r}.")
-    return F.coalesce(F.trunc(day, grain).cast("string"), F.lit("undated"))
+    first_day = day if grain == "day" else F.trunc(day, grain)
+    return F.coalesce(first_day.cast("string"), F.lit("undated"))

@@ -4,8 +4,6 @@ Facts and observers are only ever appended. Species and plots are merged by the
 candidate as in a full load, so the result does not depend on how rows fall into batches.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,11 +35,14 @@ def _append_observers(folder: StreamFolder, staging: DataFrame, batch_id: int) -
     """Number the batch's new observers after the known ones, and return them all."""
     known = folder.read_before(OBSERVERS, dimensions.OBSERVER_TYPES, batch_id)
     newcomers = dimensions.observer_names(staging).join(known, "observer_name", "left_anti")
-    numbered = number_rows(newcomers, "observer_name", "observer_id", _next_id(known, "observer_id"))
+    first_id = _next_id(known, "observer_id")
+    numbered = number_rows(newcomers, "observer_name", "observer_id", first_id)
     return known.unionByName(folder.append(OBSERVERS, numbered, batch_id))
 
 
-def _append_facts(folder: StreamFolder, staging: DataFrame, observers: DataFrame, batch_id: int) -> None:
+def _append_facts(
+    folder: StreamFolder, staging: DataFrame, observers: DataFrame, batch_id: int
+) -> None:
     """Store the batch's facts. The log of loads tells the next free id without reading any."""
     first_id = _next_id(folder.read_before(LOADS, {"last_id": "long"}, batch_id), "last_id")
     facts = folder.append(FACTS, stamp_facts(admit_facts(staging), observers, first_id), batch_id)
@@ -61,10 +62,12 @@ def merge_into_star(staging: DataFrame, output: str, interval: str | None = None
             _append_facts(folder, batch, _append_observers(folder, named, batch_id), batch_id)
 
         def merge_species() -> None:
-            folder.upsert(SPECIES, dimensions.dim_species(named), dimensions.choose_species, batch_id)
+            candidates = dimensions.dim_species(named)
+            folder.upsert(SPECIES, candidates, dimensions.choose_species, batch_id)
 
         def merge_plots() -> None:
-            folder.upsert(PLOTS, dimensions.dim_plot(named), dimensions.choose_plots, batch_id)
+            candidates = dimensions.dim_plot(named)
+            folder.upsert(PLOTS, candidates, dimensions.choose_plots, batch_id)
 
         try:
             named.persist()

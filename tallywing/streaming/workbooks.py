@@ -44,11 +44,13 @@ def ingest_workbook_stream(
         with Scratch(batch.sparkSession) as scratch:
             blocks = scratch.store(workbooks.decode_workbooks(batch))
             folder.append(RAW, workbooks.raw_rows(blocks), batch_id)
-            workbooks.log_inventory(folder.append(SHEETS, workbooks.sheet_inventory(blocks), batch_id))
+            inventory = folder.append(SHEETS, workbooks.sheet_inventory(blocks), batch_id)
+        workbooks.log_inventory(inventory)
 
     return folder.start(files, write_batch, interval)
 
 
 def read_raw_rows(spark: SparkSession, output: str) -> DataFrame:
     """The aligned raw rows ingested so far."""
-    return StreamFolder(spark, output).read(RAW, _POSITION_TYPES | dict.fromkeys(RAW_COLUMNS, "string"))
+    types = _POSITION_TYPES | dict.fromkeys(RAW_COLUMNS, "string")
+    return StreamFolder(spark, output).read(RAW, types)

@@ -16,9 +16,7 @@ def orphan_counts(star: Star) -> DataFrame:
 
     One scan counts the facts per value of each key, and only those values are looked up.
     """
-    keys = {
-        check: F.col(star.keys[dimension]).cast("string") for check, dimension in ORPHAN_CHECKS.items()
-    }
+    keys = {check: F.col(star.keys[name]).cast("string") for check, name in ORPHAN_CHECKS.items()}
     used = star.facts.unpivot([], [key.alias(check) for check, key in keys.items()], "check", "key")
     known = stack(
         star.table(dimension).select(F.lit(check).alias("check"), keys[check].alias("key"))

@@ -54,6 +54,7 @@ class Warehouse:
             format="parquet",
             mode="overwrite",
             partitionBy=list(partition_by),
+            partitionOverwriteMode="static",
             path=subfolder(self.location, name),
         )
         return self.table(name)

@@ -99,7 +99,7 @@ def register_views(star: Star) -> None:
 
 
 def top_diverse_units(diversity: DataFrame, k: int = 10) -> DataFrame:
-    """The k rows of the diversity view with most species: a quick look at whether a load is sane."""
+    """The k rows of the diversity view with most species: a quick look at a fresh load."""
     keys = ["admin_unit_code", "habitat_source", "survey_year"]
     return top_k(diversity, "unique_species", keys, k).select(
         "place",

@@ -11,8 +11,9 @@ from tests.support.tables import COLUMNS
 
 _NBSP, _WIDE_SPACE = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"
 
-# The last two sort one way by code point and the other way by UTF-16 unit.
-_NAMES = ["Wren", "wren", " Wren", "", "Émeu, d'Or", "\N{FULLWIDTH LATIN SMALL LETTER A}", "\N{BIRD}"]
+_NAMES = ["Wren", "wren", " Wren", "", "Émeu, d'Or"]
+# These two sort one way by code point and the other way by UTF-16 unit.
+_NAMES += ["\N{FULLWIDTH LATIN SMALL LETTER A}", "\N{BIRD}"]
 
 _TEXT = {
     "admin_unit_code": ["OAKS", "PINE", "oaks", " OAKS", "OAKS\t", "", "ELMS", "LOST", "NANS"],
@@ -55,7 +56,8 @@ _WRITTEN = {
         *["2018-05-22", "5/22/2018", "05/22/2018", "2016-05-03", "12/1/2019", "2020-02-29"],
         *["2018-05-22 06:00:00", "2018-05-22T06", "5/22/2018 dawn", " 2018-11-04 ", "\t2018-06-01"],
         *["2019-02-29", "13/1/2018", "2018-5-22", "2018-05-222", "0000-01-01", "5/22/18", "2018"],
-        *["2014-12-31", "2031-01-01", "1500-03-01", "9999-12-31", "٢٠١٨-05-22", "2018-05-22\nx", ""],
+        *["2014-12-31", "2031-01-01", "1500-03-01", "9999-12-31", "٢٠١٨-05-22"],
+        *["2018-05-22\nx", ""],
     ],
     "int": [
         *["2018", "2", "2019.0", "+3", "-1", "1.00", " 2018 ", "2\t", "255", "256", "0007", "-0"],
@@ -160,7 +162,8 @@ def _workbooks(chance):
 
 
 def _exports(chance):
-    names = {f.header: f.name for f in CLEAN_FIELDS} | dict.fromkeys(words.DATE_HEADERS, "survey_date")
+    names = {f.header: f.name for f in CLEAN_FIELDS}
+    names |= dict.fromkeys(words.DATE_HEADERS, "survey_date")
 
     def export(header, line_end="\n"):
         rows = [_written_row(chance) for _ in range(40)]
@@ -208,7 +211,8 @@ def awkward_tables(seed=7):
     """Rows for every table of a data folder."""
     chance = random.Random(seed)
     forest, grassland, staged = (
-        _with_repeats(chance, [_written_row(chance) for _ in range(size)]) for size in (500, 400, 1500)
+        _with_repeats(chance, [_written_row(chance) for _ in range(size)])
+        for size in (500, 400, 1500)
     )
     return {
         "observations": _with_repeats(chance, [_typed_row(chance) for _ in range(1200)]),

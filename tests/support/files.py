@@ -23,7 +23,10 @@ def xlsx_from_xml(sheets, strings="", styles=BUILT_IN_STYLES, settings=""):
     tabs = "".join(f'<sheet name={quoteattr(tab)} r:id="t{n}"/>' for tab, n in numbers.items())
     links = [(f"t{n}", "worksheet", f"worksheets/sheet{n}.xml") for n in numbers.values()]
     links += [("a", "sharedStrings", "/xl/sharedStrings.xml"), ("b", "styles", "styles.xml")]
-    listed = "".join(f'<Relationship Id="{i}" Type="{_LINKS}/{k}" Target="{t}"/>' for i, k, t in links)
+    listed = "".join(
+        f'<Relationship Id="{link}" Type="{_LINKS}/{kind}" Target="{target}"/>'
+        for link, kind, target in links
+    )
     parts = {
         "workbook.xml": ("workbook", f"{settings}<sheets>{tabs}</sheets>"),
         "_rels/workbook.xml.rels": ("Relationships", listed),
@@ -35,7 +38,8 @@ def xlsx_from_xml(sheets, strings="", styles=BUILT_IN_STYLES, settings=""):
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, (root, body) in parts.items():
-            archive.writestr(f"xl/{name}", f'<{root} xmlns="{_MAIN}" xmlns:r="{_LINKS}">{body}</{root}>')
+            document = f'<{root} xmlns="{_MAIN}" xmlns:r="{_LINKS}">{body}</{root}>'
+            archive.writestr(f"xl/{name}", document)
     return content.getvalue()
 
 

@@ -5,7 +5,15 @@ from datetime import date
 
 import pytest
 
-from tallywing.analyses import conservation, diversity, environment, geography, overview, species, temporal
+from tallywing.analyses import (
+    conservation,
+    diversity,
+    environment,
+    geography,
+    overview,
+    species,
+    temporal,
+)
 from tallywing.analyses.selection import Selection, refresh_derived
 from tallywing.sources.parks import default_park_locations
 from tallywing.vocabulary import DISTURBANCE_LEVELS, UNKNOWN, WIND_LEVELS
@@ -113,7 +121,8 @@ def test_a_name_with_inconsistent_flags_counts_under_each_status(spark):
 def test_hotspots_reach_the_interpolated_percentile(spark):
     burdens = {"ANTI": 1, "CATO": 2, "CHOH": 3, "GWMP": 4, "HAFE": 10, "unplaced": 50}
     rows = [{"admin_unit_code": u, "at_risk": True} for u, n in burdens.items() for _ in range(n)]
-    hotspots = geography.conservation_hotspots(detections(spark, *rows), default_park_locations(spark))
+    locations = default_park_locations(spark)
+    hotspots = geography.conservation_hotspots(detections(spark, *rows), locations)
     assert dict(values(hotspots, "admin_unit_code", "threshold")) == pytest.approx(
         {"GWMP": 3.4, "HAFE": 3.4}
     )
@@ -122,11 +131,11 @@ def test_hotspots_reach_the_interpolated_percentile(spark):
 def test_one_species_range_shows_where_it_was_not_recorded(spark):
     anti, cato = {"admin_unit_code": "ANTI"}, {"admin_unit_code": "CATO"}
     lark = {"admin_unit_code": "CHOH", "common_name": "Lark"}
-    rows, locations = detections(spark, anti, anti | GRASSLAND, cato, lark), default_park_locations(spark)
+    rows = detections(spark, anti, anti | GRASSLAND, cato, lark)
 
     def range_map(habitat):
-        markers = geography.species_range(rows, locations, "Wren", habitat)
-        return values(markers.orderBy("admin_unit_code"), "observations", "habitats", "share_of_max")
+        markers = geography.species_range(rows, default_park_locations(spark), "Wren", habitat)
+        return values(markers.sort("admin_unit_code"), "observations", "habitats", "share_of_max")
 
     assert range_map(None) == [(2, "Forest + Grassland", 1), (1, "Forest", 0.5), (0, None, 0)]
     assert range_map("Grassland") == [(1, "Grassland", 1), (0, None, 0), (0, None, 0)]

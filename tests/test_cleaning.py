@@ -54,7 +54,10 @@ def test_the_first_record_of_a_sighting_survives_whole(spark):
 def test_forest_rows_are_never_marked_as_seen_before(spark):
     sheets = table(spark, "grassland_sheets", {"previously_obs": "True"})
     rows = combine_habitats(sheets.selectExpr("*", "'Stand 1' AS site_name"), sheets)
-    assert values(rows, "habitat_source", "previously_obs") == [("Forest", None), ("Grassland", "True")]
+    assert values(rows, "habitat_source", "previously_obs") == [
+        ("Forest", None),
+        ("Grassland", "True"),
+    ]
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,7 @@ from tallywing.cli import main
 from tallywing.plans.queries import workbooks_to_clean_csv
 from tallywing.sources.clean_csv import read_export
 from tallywing.streaming.workbooks import read_raw_rows
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, values
 from tests.support.tables import read_rows
 
 
@@ -56,7 +56,7 @@ def test_sql_sees_only_the_selection(home, capsys):
 def test_watching_the_inbox_catches_up_and_stops(spark, home):
     run("watch-workbooks", home / "inbox", home / "stream")
     sheets = spark.read.parquet(str(home / "prepared" / "report" / "sheets"))
-    assert read_raw_rows(spark, home / "stream").count() == sheets.groupBy().sum("data_rows").first()[0]
+    assert read_raw_rows(spark, home / "stream").count() == sum(values(sheets, "data_rows"))
 
 
 def test_a_query_can_be_saved(spark, tiny_data, tmp_path):

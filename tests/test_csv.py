@@ -157,9 +157,9 @@ def small_splits(spark):
 
 def test_large_files_give_the_same_rows_in_pieces(small_splits, tmp_path):
     notes = ["plain", 'two "quoted",\r\nlines', "many\n\nlines\n" * 300, '"\n"', ""]
-    records = [[str(visit), notes[visit % 5]] for visit in range(40)] + [["short"]]
-    (tmp_path / "a [1].csv").write_bytes(csv_text([["Visit", "Wind"], *records]).encode("utf-8-sig"))
-    swapped = [record[::-1] for record in [["Visit", "Wind"], *records]]
+    records = [["Visit", "Wind"], *[[visit, notes[visit % 5]] for visit in range(40)], ["short"]]
+    (tmp_path / "a [1].csv").write_bytes(csv_text(records).encode("utf-8-sig"))
+    swapped = [record[::-1] for record in records]
     (tmp_path / "b.csv").write_bytes(csv_text(swapped, "\r\n").encode())
     (tmp_path / "small.csv").write_text("Visit\n7\n")
 

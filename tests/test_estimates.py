@@ -67,12 +67,13 @@ def test_the_weather_correlation_matches_numpy(spark, any_data):
     peak = math.exp(math.lgamma((freedom + 1) / 2) - math.lgamma(freedom / 2))
     density = peak / math.sqrt(freedom * math.pi) * (1 + x * x / freedom) ** (-(freedom + 1) / 2)
     p = 1 - 2 * np.trapezoid(density, x)
-    expected = {"pearson_r": r, "t_statistic": t, "p_value": round(p, 4), "significant": bool(p < 0.05)}
-    assert found == pytest.approx(expected)
+    assert found.pop("significant") == (p < 0.05)
+    assert found == pytest.approx({"pearson_r": r, "t_statistic": t, "p_value": round(p, 4)})
 
 
 def test_observers_are_numbered_without_gaps(spark, any_data):
-    names = {(row["observer"] or "").strip(" ") for row in read_rows(any_data, "staging_rows")} - {""}
+    staged = read_rows(any_data, "staging_rows")
+    names = {(row["observer"] or "").strip(" ") for row in staged} - {""}
     observers = rows_of(dim_observer(spark, any_data))
     assert sorted(row["observer_name"] for row in observers) == sorted(names)
     assert sorted(row["observer_id"] for row in observers) == list(range(1, len(names) + 1))

@@ -14,12 +14,16 @@ from tallywing.functions.statistics import correlation_p_value
 
 def apply(spark, function, cases, kind="string"):
     """The function's result for each key of `cases`."""
-    rows = spark.range(1).select(F.explode(F.lit(list(cases)).cast(f"array<{kind}>")).alias("given"))
+    given = F.explode(F.lit(list(cases)).cast(f"array<{kind}>"))
+    rows = spark.range(1).select(given.alias("given"))
     return dict(zip(cases, (row[0] for row in rows.select(function(rows.given)).collect())))
 
 
 TEXT_CASES = {
-    "strip": (lambda _: text.strip("given"), {" a b\t": "a b", "\xa0a\r\n": "a", " ": "", None: None}),
+    "strip": (
+        lambda _: text.strip("given"),
+        {" a b\t": "a b", "\xa0a\r\n": "a", " ": "", None: None},
+    ),
     "trim_to_null": (text.trim_to_null, {" a ": "a", "\ta ": "\ta", "  ": None, None: None}),
     "leading_date": (
         parsing.leading_date,

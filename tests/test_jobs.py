@@ -43,8 +43,8 @@ def test_preparation_reports_and_a_rerun_replaces_only_its_own_output(spark, tmp
     stored_types = dict(spark.read.parquet(str(tmp_path / "clean")).dtypes)
     assert stored_types == {"row_id": "bigint"} | clean_types(CLEAN_COLUMNS)
     report = prepared.report
-    quality = values(report["quality"], "total_observations", "column_count", "peak_month", "peak_hour")
-    assert quality == [(2, 43, "May", 6)]
+    figures = ("total_observations", "column_count", "peak_month", "peak_hour")
+    assert values(report["quality"], *figures) == [(2, 43, "May", 6)]
     assert sorted(values(report["rows_per_sheet"], "row_count")) == [1, 3]
     assert values(report["rows_per_habitat"], "habitat_source", "observations") == [("Forest", 2)]
     assert ("visit", 2) in values(report["remaining_nulls"], "column_name", "null_count")
@@ -126,7 +126,8 @@ def test_report_tables_from_tallies_equal_those_from_detections(spark, awkward_d
 
 
 def test_dashboard_tables_from_tallies_equal_those_from_detections(spark, awkward_data, tmp_path):
-    observations, locations = (read_table(spark, awkward_data, n) for n in ("observations", "park_locations"))
+    observations = read_table(spark, awkward_data, "observations")
+    locations = read_table(spark, awkward_data, "park_locations")
     tables = dashboard.refresh_dashboard(observations, str(tmp_path), locations=locations)
     for name in (
         "filter_options",

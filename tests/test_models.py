@@ -71,7 +71,8 @@ def test_every_later_detection_is_scored(spark, any_data):
     days = Counter((row["plot_name"], row["survey_date"]) for row in later)
     risky = Counter((row["plot_name"], row["survey_date"]) for row in later if row["at_risk"])
     scores = queries.at_risk_classifier(spark, any_data).collect()
-    assert Counter(row[:4] for row in scores) == {(*day, n, risky[day]): 1 for day, n in days.items()}
+    once_each = {(*day, count, risky[day]): 1 for day, count in days.items()}
+    assert Counter(row[:4] for row in scores) == once_each
     assert all(0 < row.probability < 1 for row in scores)
 
 

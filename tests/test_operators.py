@@ -39,7 +39,7 @@ def test_quantiles_match_numpy(spark, groups):
 
 
 def test_quantiles_of_many_distinct_values_in_one_group(spark):
-    rows = spark.range(200_001).select(F.lit(None).cast("string").alias("key"), (F.col("id") / 8).alias("x"))
+    rows = spark.range(200_001).selectExpr("string(NULL) AS key", "id / 8 AS x")
     found = exact_quantiles(rows, "x", ["key"], {"q1": 0.25, "median": 0.5})
     assert values(found, "key", "q1", "median") == [(None, 6250.0, 12500.0)]
 
@@ -49,7 +49,8 @@ def test_quantiles_of_many_distinct_values_in_one_group(spark):
 def test_histogram_matches_numpy(spark, numbers):
     halves = [number / 2 for number in numbers]
     rows = frame(spark, key=["a"] * len(halves), x=halves)
-    found = values(binning.histogram(rows, "x", ["key"], 8).orderBy("bin_no"), "observations", "bin_low")
+    bins = binning.histogram(rows, "x", ["key"], 8).orderBy("bin_no")
+    found = values(bins, "observations", "bin_low")
     counts, edges = np.histogram(halves, 8)
     assert found == list(zip(counts.tolist(), edges.tolist()))
 
@@ -155,7 +156,9 @@ def test_a_tally_of_a_tally_counts_the_original_rows(spark):
 
 def test_asof_join_takes_one_whole_record(spark):
     rows = frame(spark, key=list("aaaaab"), at=[1, 2, 2, 9, None, 9])
-    records = frame(spark, key=list("aaaa"), at=[2, 2, 5, 10], version=[2, 1, 1, 1], x=[20, 21, None, 9])
+    records = frame(
+        spark, key=list("aaaa"), at=[2, 2, 5, 10], version=[2, 1, 1, 1], x=[20, 21, None, 9]
+    )
     joined = asof_join(rows, records, ["key"], "at", newest=["version"]).orderBy("key", "at")
     assert values(joined, "at", "version", "x") == [
         (None, None, None),

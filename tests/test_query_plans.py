@@ -64,14 +64,16 @@ def test_queries_that_use_a_tally_twice_scan_once(session, tiny_data, name):
 
 
 def test_a_selection_reaches_the_file_scan(session, tiny_data):
-    [pushed] = re.findall("PushedFilters: .*", plan_of(QUERIES["filter_observations"](session, tiny_data)))
+    plan = plan_of(QUERIES["filter_observations"](session, tiny_data))
+    [pushed] = re.findall("PushedFilters: .*", plan)
     assert "EqualTo(habitat_source,Forest)" in pushed
     assert "GreaterThanOrEqual(survey_date,2018-01-01)" in pushed
     assert "EqualTo(pif_watchlist_status,true)" in pushed
 
 
 def test_a_question_reads_only_the_staged_columns_that_it_needs(session, tiny_data):
-    [read] = re.findall("ReadSchema: struct<(.*)>", plan_of(QUERIES["flyover_pct"](session, tiny_data)))
+    plan = plan_of(QUERIES["flyover_pct"](session, tiny_data))
+    [read] = re.findall("ReadSchema: struct<(.*)>", plan)
     assert len(read.split(",")) == 8
 
 

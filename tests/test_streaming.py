@@ -22,7 +22,8 @@ class Inbox:
     def __init__(self, spark, parent, name):
         self._name, self._folder = name, parent / name
         self._folder.mkdir()
-        self.stream = watch_folder(spark, self._folder, table(spark, name).schema, files_per_batch=1)
+        schema = table(spark, name).schema
+        self.stream = watch_folder(spark, self._folder, schema, files_per_batch=1)
 
     def deliver(self, *rows):
         number = len(list(self._folder.iterdir()))
@@ -97,6 +98,8 @@ def test_the_first_occurrence_wins_even_when_it_arrives_last(spark, tmp_path, ru
         ("Grassland", 2, 1),
     ]
     assert untouched and untouched == sorted(output.glob("sightings/*2016*/*.parquet"))
+    with pytest.raises(ValueError, match="another grain"):
+        sightings.upsert_sightings(forest.stream, grassland.stream, str(output), grain="month")
 
 
 def test_the_star_grows_without_changing_ids(spark, tmp_path, run_with_a_stop):
@@ -138,7 +141,8 @@ def test_a_future_date_makes_no_other_detection_late(spark, tmp_path, run_with_a
     detections.deliver({}, {"survey_date": date(2918, 5, 22)})
     start().awaitTermination()
     assert figures() == [(1, 0, 1), (1, 0, 1)]
-    detections.deliver({}, {"scientific_name": "Avis rara", "at_risk": True}, {"scientific_name": None})
+    rarity = {"scientific_name": "Avis rara", "at_risk": True}
+    detections.deliver({}, rarity, {"scientific_name": None})
     run_with_a_stop(start)
     assert figures() == [(4, 1, 2), (1, 0, 1)]
 

@@ -54,7 +54,10 @@ def test_the_calendar_includes_both_ends(spark):
 def test_the_previous_year_is_the_last_one_with_data(spark):
     facts = star(spark, *[{"survey_date": "2016-05-01"}] * 3, *[{}] * 5)
     answer = questions.seasonal_yoy(facts).orderBy("calendar_year")
-    assert values(answer, "calendar_year", "prev_year", "yoy_change") == [(2016, None, None), (2018, 3, 2)]
+    assert values(answer, "calendar_year", "prev_year", "yoy_change") == [
+        (2016, None, None),
+        (2018, 3, 2),
+    ]
 
 
 def test_ties_share_a_rank(spark):

@@ -3,6 +3,7 @@
 import logging
 from collections import Counter
 from datetime import date, time
+from operator import itemgetter
 
 import pytest
 
@@ -62,7 +63,7 @@ def test_inventory_matches_a_plain_reader(spark, any_data):
 
 
 def test_export_equals_cleaning_the_plainly_read_rows_in_sql(spark, any_data):
-    raw = sorted(expected_rows(any_data), key=lambda row: [row[c] for c in workbooks.WORKBOOK_ORDER])
+    raw = sorted(expected_rows(any_data), key=itemgetter(*workbooks.WORKBOOK_ORDER))
     sheets = {"forest_sheets": [], "grassland_sheets": []}
     for row_id, row in enumerate(raw):
         name = f"{row['habitat_source'].lower()}_sheets"
@@ -111,7 +112,7 @@ def test_the_habitat_can_be_given_for_a_single_file(spark, tmp_path):
 
 
 def decode(spark, content, bytes_per_share=workbooks.BYTES_PER_SHARE):
-    file = {"workbook_id": 1, "file_name": "a.xlsx", "habitat_source": "Forest", "file_bytes": content}
+    file = {"workbook_id": 1, "habitat_source": "Forest", "file_bytes": content}
     return workbooks.decode_workbooks(table(spark, "workbooks", file), bytes_per_share)
 
 
