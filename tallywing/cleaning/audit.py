@@ -15,6 +15,13 @@ def sheet_counts(raw: DataFrame) -> DataFrame:
     return raw.groupBy("habitat_source", "source_sheet").agg(F.count("*").alias("row_count"))
 
 
+def habitat_counts(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Each habitat's rows before and after deduplication."""
+    before = raw.groupBy("habitat_source").agg(F.count("*").alias("rows_before"))
+    after = clean.groupBy("habitat_source").agg(F.count("*").alias("rows_after"))
+    return before.join(after, "habitat_source", "left").fillna(0)
+
+
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Per habitat: the date range, the fences, capped and missing readings, and sex values."""
     return (

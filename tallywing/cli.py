@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywing.analyses.selection import Selection
 from tallywing.catalogue import all_queries
+from tallywing.operators.profiling import describe_table
 from tallywing.plans import dashboard, exploration, ingest, load, prepare, workspace
 from tallywing.schema import CLEAN_COLUMNS
 from tallywing.session import build_session
@@ -83,7 +84,10 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL on a selection of the clean table, which it knows as bird_data."""
     observations = _observations(spark, args, ingest.load_dashboard_exports)
-    workspace.run_sql(observations, args.query, _selection(args)).rows.show(workspace.PREVIEW_ROWS)
+    answer = workspace.run_sql(observations, args.query, _selection(args))
+    answer.rows.show(args.rows)
+    if args.describe:
+        describe_table(answer.rows).show(answer.column_count, truncate=False)
 
 
 def _watch_workbooks(spark: SparkSession, args: Namespace) -> None:
@@ -153,6 +157,8 @@ def _parser() -> ArgumentParser:
     refreshing.add_argument("--locations", help="Parquet table of park coordinates")
     asking = command(_sql, "clean")
     asking.add_argument("query", nargs="?", help="without one, any 50 rows are shown")
+    asking.add_argument("--rows", type=int, default=workspace.PREVIEW_ROWS, help="rows to print")
+    asking.add_argument("--describe", action="store_true", help="list the answer's columns")
     for options in (exploring, refreshing, asking):
         options.add_argument("--csv", action="store_true", help="clean is a folder of CSV exports")
     for options in (refreshing, asking):

@@ -6,9 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywing.operators.tallies import WEIGHT, has_values, tally, with_values
+
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 32 << 20
-SALTS = 64
+
+# Any key outside the busiest thousand holds at most a thousandth of the rows, as does one salt
+# of a busy key.
+BUSY_KEYS = 1000
+SALTS = 1000
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -44,8 +50,8 @@ class Lookup:
 
     Spark cannot know the size of an aggregate in advance, so it would shuffle all the rows by
     a handful of keys before finding out that the lookup is tiny. A lookup is therefore measured
-    when it is made. If it is small, it is broadcast and the rows never move; if not, the join
-    is salted so that no key lands in a single task.
+    when it is made. If it is small, it is broadcast and the rows never move; if not, the
+    busiest keys are salted so that none of them lands in a single task.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS):
@@ -56,7 +62,18 @@ class Lookup:
         """Left-join the lookup's columns onto `rows`."""
         if self._small is not None:
             return rows.join(self._small, self._keys, "left")
+        return self._salted_join(rows)
+
+    def _salted_join(self, rows: DataFrame) -> DataFrame:
+        keys = self._keys
+        counts = tally(with_values(rows, *keys), *keys)
+        busiest = counts.orderBy(F.desc(WEIGHT), *keys).limit(BUSY_KEYS)
+        busy = F.broadcast(busiest.select(*keys, F.lit(True).alias("_busy")))
         # The input partition's number separates even identical rows, and a retry repeats it.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        copies = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies, [*self._keys, "_salt"], "left").drop("_salt")
+        salt = F.when(F.col("_busy") | ~has_values(*keys), F.spark_partition_id() % SALTS)
+        last_salt = F.when(F.col("_busy"), SALTS - 1).otherwise(0)
+        salted = rows.join(busy, keys, "left").withColumn("_salt", salt.otherwise(0))
+        copies = self._table.join(busy, keys, "left").withColumn(
+            "_salt", F.explode(F.sequence(F.lit(0), last_salt))
+        )
+        return salted.join(copies, [*keys, "_salt"], "left").drop("_busy", "_salt")

@@ -10,8 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywing.analyses.overview import dataset_overview, distribution
-from tallywing.cleaning.audit import sheet_counts
+from tallywing.analyses.overview import dataset_overview
+from tallywing.cleaning.audit import habitat_counts, sheet_counts
 from tallywing.cleaning.layout import SHEET_ORDER, combine_habitats
 from tallywing.cleaning.observations import clean_observations
 from tallywing.operators.profiling import null_profile
@@ -56,7 +56,7 @@ def _quality_report(raw: DataFrame, observations: DataFrame) -> Iterator[tuple[s
     yield "quality", dataset_overview(observations)
     yield "remaining_nulls", null_profile(observations)
     yield "rows_per_sheet", sheet_counts(raw)
-    yield "rows_per_habitat", distribution(observations, "habitat_source")
+    yield "rows_per_habitat", habitat_counts(raw, observations)
 
 
 def prepare(

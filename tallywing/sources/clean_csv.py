@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallywing.functions.numeric import finite
 from tallywing.functions.text import lookup
 from tallywing.schema import CLEAN_COLUMNS, CLEAN_FIELDS, EXPORT_HEADER, Field
+from tallywing.storage import check_replaceable
 from tallywing.vocabulary import EXPORT_FLAGS
 
 # A fixed line separator stops the reader from rewriting line breaks inside quoted notes.
@@ -31,6 +32,7 @@ def write_export(observations: DataFrame, folder: str) -> None:
 
     Flags are written True or False. Nulls, empty text and non-finite numbers are empty fields.
     """
+    check_replaceable(observations.sparkSession, folder)
     columns = [_as_exported(field).alias(field.header) for field in CLEAN_FIELDS]
     observations.select(columns).write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
         folder,

@@ -142,9 +142,9 @@ class _Workbook:
         return _serial_text(value, style, self._day_zero) if style else value
 
 
-def _column_index(reference: str) -> int:
+def _column_index(address: str) -> int:
     index = 0
-    for letter in reference.rstrip("0123456789"):
+    for letter in address.rstrip("0123456789"):
         index = index * 26 + ord(letter) - ord("A") + 1
     return index - 1
 

@@ -72,8 +72,19 @@ def create_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if `path` holds something other than a table that Spark wrote or began to write."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    _, spark_output = _locate(spark, subfolder(path, "{_SUCCESS,_temporary,part-*,*=*}"))
+    if not file_system.globStatus(spark_output) and file_system.listStatus(location):
+        raise FileExistsError(f"{path} is not the output of an earlier run, so it is left alone.")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` and return it as stored."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -16,6 +16,9 @@ BATCH = "batch_id"
 PERIOD = "period"
 GRAINS = ("day", "week", "month", "quarter", "year")
 
+# Recovery relies on the _SUCCESS file, which some clusters turn off.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class StreamFolder:
     """The output folder of one streaming job: its tables, its checkpoint and its pending writes."""
@@ -92,7 +95,7 @@ class StreamFolder:
 
     def _overwrite(self, table: str, rows: DataFrame, partitions: list[str], mode: str) -> None:
         """Replace the whole table ("static"), or the partitions that have rows ("dynamic")."""
-        writer = rows.write.option("partitionOverwriteMode", mode)
+        writer = rows.write.options(partitionOverwriteMode=mode, **_MARK_SUCCESS)
         writer.parquet(subfolder(self.folder, table), mode="overwrite", partitionBy=partitions)
 
     def _holds_batch(self, table: str, batch_id: int) -> bool:

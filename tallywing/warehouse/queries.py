@@ -19,8 +19,7 @@ def fact_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table, and return it with the name behind each fact's observer id."""
     warehouse = Warehouse.private(spark)
     warehouse.replace_facts(_star(spark, data_dir))
-    stored = warehouse.star()
-    return stored.join(stored.facts, OBSERVERS).select(facts.FACT_COLUMNS)
+    return warehouse.star().facts_with(OBSERVERS).select(facts.FACT_COLUMNS)
 
 
 def dim_species(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywing.operators.combine import Lookup
 from tallywing.sources.parks import default_parks
 from tallywing.storage import subfolder
 from tallywing.warehouse import dimensions
@@ -75,11 +76,18 @@ class Star:
         and a dimension have an attribute of the same name, that of `rows` stays.
         """
         for name in names:
-            key, dimension = self.keys[name], self.table(name)
-            attributes = [column for column in dimension.columns if column not in rows.columns]
-            rows = rows.join(dimension.select(key, *attributes), key)
+            rows = rows.join(self._attributes(name, rows), self.keys[name])
         return rows
 
+    def facts_with(self, name: str) -> DataFrame:
+        """Every single fact with one dimension's attributes, however uneven its keys are."""
+        return Lookup(self._attributes(name, self.facts), [self.keys[name]]).attach(self.facts)
+
+    def _attributes(self, name: str, rows: DataFrame) -> DataFrame:
+        dimension = self.table(name)
+        new_columns = [column for column in dimension.columns if column not in rows.columns]
+        return dimension.select(self.keys[name], *new_columns)
+
 
 def qualified(*parts: str) -> str:
     """A quoted SQL name such as `database`.`table`."""

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywing.storage import new_folder, run_together, subfolder
+from tallywing.storage import check_replaceable, new_folder, run_together, subfolder
 from tallywing.warehouse.facts import stamp_facts
 from tallywing.warehouse.star import DIMENSION_KEYS, FACTS, OBSERVERS, Star, qualified
 from tallywing.warehouse.views import publish_views
@@ -49,13 +49,15 @@ class Warehouse:
         The explicit path lets a rerun overwrite what a stopped run left behind, even when the
         catalog has never heard of the table.
         """
+        path = subfolder(self.location, name)
+        check_replaceable(self.spark, path)
         rows.write.saveAsTable(
             qualified(self.database, name),
             format="parquet",
             mode="overwrite",
             partitionBy=list(partition_by),
             partitionOverwriteMode="static",
-            path=subfolder(self.location, name),
+            path=path,
         )
         return self.table(name)
 

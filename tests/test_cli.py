@@ -48,9 +48,10 @@ def test_reports_run_on_the_table_or_the_export(home, capsys):
 
 def test_sql_sees_only_the_selection(home, capsys):
     question = "SELECT DISTINCT habitat_source FROM bird_data"
-    run("sql", home / "prepared" / "clean", question, "--habitats", "Grassland")
+    run("sql", home / "prepared" / "clean", question, "--describe", "--habitats", "Grassland")
     printed = capsys.readouterr().out
     assert "Grassland" in printed and "Forest" not in printed
+    assert "column_type" in printed
 
 
 def test_watching_the_inbox_catches_up_and_stops(spark, home):

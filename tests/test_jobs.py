@@ -46,7 +46,7 @@ def test_preparation_reports_and_a_rerun_replaces_only_its_own_output(spark, tmp
     figures = ("total_observations", "column_count", "peak_month", "peak_hour")
     assert values(report["quality"], *figures) == [(2, 43, "May", 6)]
     assert sorted(values(report["rows_per_sheet"], "row_count")) == [1, 3]
-    assert values(report["rows_per_habitat"], "habitat_source", "observations") == [("Forest", 2)]
+    assert sorted(report["rows_per_habitat"].collect()) == [("Forest", 3, 2), ("Grassland", 1, 0)]
     assert ("visit", 2) in values(report["remaining_nulls"], "column_name", "null_count")
     assert (tmp_path / "notes.txt").exists()
 

@@ -126,8 +126,9 @@ def test_levels_order_and_drop_but_add_nothing(spark):
 
 
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark):
-    rows = frame(spark, key=["hot"] * 50 + ["a", "b", None]).repartition(5)
-    lookup = frame(spark, key=["hot", "a", "unused"], x=[1, 2, 3])
+    rare = [str(number) for number in range(combine.BUSY_KEYS + 50)]
+    rows = frame(spark, key=["hot"] * 500 + rare + ["unknown", None]).repartition(5)
+    lookup = frame(spark, key=["hot", "unused", *rare], x=range(len(rare) + 2))
     assert combine.broadcast_if_small(lookup, max_rows=2) is None
     salted = combine.Lookup(lookup, ["key"], max_rows=2).attach(rows)
     assert_same_rows(rows_of(salted), rows_of(rows.join(lookup, "key", "left")))

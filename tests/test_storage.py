@@ -32,6 +32,17 @@ def test_scratch_tables_are_removed_even_when_the_job_fails(spark):
     assert storage.exists(spark, storage.shared_folder(spark))
 
 
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "empty").mkdir()
+    for rows in (3, 2):
+        assert storage.write_table(spark.range(rows), str(tmp_path / "empty")).count() == rows
+    (tmp_path / "notes.txt").write_text("not a table")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            storage.write_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "not a table"
+
+
 def test_a_failure_among_concurrent_actions_reaches_the_caller(spark):
     with pytest.raises(ZeroDivisionError):
         storage.run_together(spark, [spark.range(1).count, lambda: 1 / 0])
