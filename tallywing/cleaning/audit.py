@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.cleaning.observations import correct_readings
-from tallywing.cleaning.rules import filled_sex, parse_dates_times, parse_readings
+from tallywing.cleaning.observations import correct_readings, reading_statistics
+from tallywing.cleaning.rules import dates_and_times, filled_sex, readings
 from tallywing.functions.text import joined_set
 from tallywing.operators.tallies import WEIGHT, tally, total
 from tallywing.schema import CLEAN_COLUMNS, SIGHTING_KEY
@@ -25,7 +25,7 @@ def habitat_counts(raw: DataFrame, clean: DataFrame) -> DataFrame:
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Per habitat: the date range, the fences, capped and missing readings, and sex values."""
     return (
-        correct_readings(parse_readings(parse_dates_times(raw)))
+        correct_readings(raw.withColumns(dates_and_times() | readings()), *reading_statistics(raw))
         .groupBy("habitat_source")
         .agg(
             F.count("*").alias("row_count"),

@@ -27,10 +27,16 @@ def humidity_medians(parsed: DataFrame) -> Lookup:
     return Lookup(group_medians(parsed, "humidity", UNIT_HABITAT), UNIT_HABITAT)
 
 
-def correct_readings(parsed: DataFrame) -> DataFrame:
-    """Cap outlying temperatures and fill missing humidity."""
+def reading_statistics(raw: DataFrame) -> list[Lookup]:
+    """The temperature fences and the humidity medians of raw rows, computed side by side."""
+    readings = rules.readings()
+    parsed = raw.select(*UNIT_HABITAT, *readings).withColumns(readings)
     statistics = [partial(temperature_fences, parsed), partial(humidity_medians, parsed)]
-    fences, medians = run_together(parsed.sparkSession, statistics)
+    return run_together(raw.sparkSession, statistics)
+
+
+def correct_readings(parsed: DataFrame, fences: Lookup, medians: Lookup) -> DataFrame:
+    """Cap outlying temperatures and fill missing humidity."""
     return impute_median(cap_outliers(parsed, "temperature", fences), "humidity", medians)
 
 
@@ -45,11 +51,8 @@ def clean_observations(
     """
     position = [name for name in order if name not in CLEAN_COLUMNS]
     clean = (
-        raw.transform(rules.parse_dates_times)
-        .transform(rules.parse_readings)
-        .transform(rules.normalize_fields)
-        .transform(rules.label_conditions)
-        .transform(correct_readings)
+        raw.transform(rules.parse_text)
+        .transform(correct_readings, *reading_statistics(raw))
         .transform(rules.derive_calendar)
         .transform(rules.derive_risk)
         .select(*position, *CLEAN_COLUMNS)
@@ -59,7 +62,7 @@ def clean_observations(
 
 def sighting_keys(raw: DataFrame, order: Sequence[str] = SHEET_ORDER) -> DataFrame:
     """Each raw row's place in the reading `order`, and the values that identify its sighting."""
-    cleaned = rules.parse_dates_times(raw).withColumn("sex", rules.filled_sex())
+    cleaned = raw.withColumns(rules.dates_and_times() | {"sex": rules.filled_sex()})
     return cleaned.select(*order, *SIGHTING_KEY)
 
 

@@ -21,7 +21,7 @@ def sheet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dates_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's parsed date and times, with month, season and start hour."""
-    parsed = rules.parse_dates_times(align_layouts(spark, data_dir))
+    parsed = align_layouts(spark, data_dir).withColumns(rules.dates_and_times())
     return rules.derive_calendar(parsed).select(
         *SHEET_ORDER,
         "survey_date",
@@ -35,7 +35,7 @@ def parse_dates_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.parse_readings(align_layouts(spark, data_dir))
+    return align_layouts(spark, data_dir).withColumns(rules.readings())
 
 
 def cap_temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def impute_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's sex, typed flags and whole numbers, and whether it is at risk."""
-    normalized = rules.normalize_fields(align_layouts(spark, data_dir))
+    normalized = align_layouts(spark, data_dir).withColumns(rules.normalized_fields())
     return rules.derive_risk(normalized).select(
         *SHEET_ORDER,
         "sex",
@@ -79,7 +79,8 @@ def normalize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's standard labels for sky, distance, wind, disturbance and interval."""
-    return rules.label_conditions(align_layouts(spark, data_dir)).select(
+    labelled = align_layouts(spark, data_dir).withColumns(rules.condition_labels())
+    return labelled.select(
         *SHEET_ORDER,
         "sky_clean",
         "distance_clean",

@@ -1,7 +1,7 @@
 """The cleaning rules that look at one row at a time. None of them removes a row.
 
-The first four read text and are independent of each other, so Spark merges them into one
-projection. The `derive_` rules work on what those have parsed.
+Rules that read text come as columns by name, for `withColumns`. They are independent of each
+other, so any choice of them is one projection. The `derive_` steps work on what they parsed.
 """
 
 from functools import partial
@@ -17,16 +17,15 @@ from tallywing.functions.text import keyword_label, lookup, on_stripped, strip
 from tallywing.schema import RECORDED_FIELDS
 
 
-def parse_dates_times(raw: DataFrame) -> DataFrame:
-    """Parse the survey's date, and bring its start and end to HH:mm:ss."""
+def dates_and_times() -> dict[str, Column]:
+    """The survey's date, and its start and end as HH:mm:ss."""
     times = {name: on_stripped(name, clock_time) for name in ("start_time", "end_time")}
-    return raw.withColumns({"survey_date": leading_date(strip("survey_date")), **times})
+    return {"survey_date": leading_date(strip("survey_date")), **times}
 
 
-def parse_readings(raw: DataFrame) -> DataFrame:
-    """Parse temperature and humidity, as yet unrounded."""
-    measures = ("temperature", "humidity")
-    return raw.withColumns({name: on_stripped(name, finite_number) for name in measures})
+def readings() -> dict[str, Column]:
+    """Temperature and humidity as numbers, as yet unrounded."""
+    return {name: on_stripped(name, finite_number) for name in ("temperature", "humidity")}
 
 
 def filled_sex() -> Column:
@@ -34,33 +33,36 @@ def filled_sex() -> Column:
     return F.coalesce(strip("sex"), F.lit(words.UNDETERMINED))
 
 
-def normalize_fields(raw: DataFrame) -> DataFrame:
-    """Type the flags and whole numbers, and fill in the sex."""
+def normalized_fields() -> dict[str, Column]:
+    """The typed flags and whole numbers, and the filled-in sex."""
     typed = {"sex": filled_sex()}
     for name, _, kind in RECORDED_FIELDS:
         if kind == "boolean":
             typed[name] = flag(F.col(name), words.SHEET_FLAGS)
         elif kind in ("int", "bigint"):
             typed[name] = on_stripped(name, partial(whole_number, kind=kind))
-    return raw.withColumns(typed)
+    return typed
 
 
-def label_conditions(raw: DataFrame) -> DataFrame:
-    """Add standard labels for the sky, distance, wind, disturbance and interval as written."""
+def condition_labels() -> dict[str, Column]:
+    """Standard labels for the sky, distance, wind, disturbance and interval as written."""
     distance = strip("distance")
+    wind = keyword_label("wind", words.WIND_KEYWORDS, words.UNKNOWN, words.STRONG_WIND)
+    level = keyword_label("disturbance", words.DISTURBANCE_KEYWORDS, words.UNKNOWN, words.OTHER)
+    return {
+        "sky_clean": lookup(strip("sky"), words.SKY_LABELS, words.OTHER),
+        "distance_clean": distance,
+        "distance_rank": lookup(distance, words.DISTANCE_RANKS),
+        "wind_category": wind,
+        "disturbance_level": level,
+        "interval_mid_min": lookup(strip("interval_length"), words.INTERVAL_MIDPOINTS),
+    }
+
+
+def parse_text(raw: DataFrame) -> DataFrame:
+    """Apply all the rules that read text."""
     return raw.withColumns(
-        {
-            "sky_clean": lookup(strip("sky"), words.SKY_LABELS, words.OTHER),
-            "distance_clean": distance,
-            "distance_rank": lookup(distance, words.DISTANCE_RANKS),
-            "wind_category": keyword_label(
-                "wind", words.WIND_KEYWORDS, words.UNKNOWN, words.STRONG_WIND
-            ),
-            "disturbance_level": keyword_label(
-                "disturbance", words.DISTURBANCE_KEYWORDS, words.UNKNOWN, words.OTHER
-            ),
-            "interval_mid_min": lookup(strip("interval_length"), words.INTERVAL_MIDPOINTS),
-        }
+        dates_and_times() | readings() | normalized_fields() | condition_labels()
     )
 
 

@@ -29,10 +29,10 @@ def ingest_workbooks(
     listed in `<output>/report/sheets` and do not fail the job.
     """
     files = workbooks.workbook_files(spark, source, habitat)
-    blocks = write_table(workbooks.decode_workbooks(files), subfolder(output, "decoded"))
-    inventory = write_table(workbooks.sheet_inventory(blocks), subfolder(output, REPORT, "sheets"))
+    decoded = write_table(workbooks.decode_workbooks(files), subfolder(output, "decoded"))
+    inventory = write_table(workbooks.sheet_inventory(decoded), subfolder(output, REPORT, "sheets"))
     workbooks.log_inventory(inventory)
-    return Delivery(workbooks.raw_rows(blocks), inventory)
+    return Delivery(workbooks.raw_rows(decoded), inventory)
 
 
 def _account_for(files: DataFrame, accepted: Column, output: str) -> DataFrame:

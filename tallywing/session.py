@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A detection takes about ten bytes in Parquet, so a small file still holds many rows.
     "spark.sql.files.openCostInBytes": "256k",
+    # Reports run dozens of short queries, which should not recompile each other's code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression doubles the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

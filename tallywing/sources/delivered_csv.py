@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywing.functions.parsing import finite_number, flag, leading_date, whole_number
-from tallywing.functions.text import on_stripped
+from tallywing.functions.text import empty_to_null, on_stripped
 from tallywing.operators.combine import Lookup, stack
 from tallywing.schema import CLEAN_FIELDS, CONSERVATION_FLAGS, EXPORT_HEADER, Field
 from tallywing.sources.files import HeaderBinding, is_packed, number_files, scan_folder
@@ -67,11 +67,11 @@ def export_files(
 
 def split_files(texts: DataFrame) -> DataFrame:
     """Split each `file_text` into a `header` and its `records`. Blank lines are no records."""
-    lines = F.col("lines")
+    lines, first_line = F.col("lines"), empty_to_null(F.regexp_extract("file_text", _RECORD, 1))
     return texts.withColumn("lines", F.regexp_extract_all("file_text", F.lit(_RECORD))).select(
         "file_id",
         "file_name",
-        F.coalesce(_fields(F.get(lines, 0)), F.array()).alias("header"),
+        F.coalesce(_fields(first_line), F.array()).alias("header"),
         F.slice(lines, 2, F.size(lines)).alias("records"),
     )
 

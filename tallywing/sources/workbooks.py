@@ -1,8 +1,8 @@
 """Field workbooks: XLSX files with one tab per park, in a forest or a grassland layout.
 
-Reading has three stages, each a DataFrame. *Files* hold the bytes. *Blocks* hold the text cells
-of up to a few thousand rows of a sheet. From the blocks come both the *raw rows* and the
-*inventory*, so a job that needs the two stores the blocks and unzips each file once.
+Reading has three stages, each a DataFrame. *Files* hold the bytes. *Decoded* rows hold the cells
+of each data row, and placeholders for empty sheets and damaged files. From those come both the
+*raw rows* and the *inventory*, so a job that needs the two stores them and unzips each file once.
 """
 
 import logging
@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallywing.cleaning.layout import drop_forest_resightings
 from tallywing.functions.text import first_match, lookup
 from tallywing.operators.combine import broadcast_if_small
-from tallywing.schema import RECORDED_FIELDS
+from tallywing.operators.tallies import with_values
+from tallywing.schema import RAW_COLUMNS, RECORDED_FIELDS
 from tallywing.sources import xlsx
 from tallywing.sources.files import HeaderBinding, is_packed, number_files, scan_folder
 from tallywing.vocabulary import HABITATS
@@ -34,6 +35,7 @@ MAX_SHARES = 16
 
 LOADED, EMPTY, UNREADABLE = "loaded", "empty", "unreadable"
 
+_SHEET = ["workbook_id", "file_name", "sheet_no", "habitat_source", "source_sheet"]
 _BINDING = HeaderBinding(
     {field.name: [field.header] for field in RECORDED_FIELDS}
     | {"taxon_code": ["TaxonCode", "NPSTaxonCode"]}
@@ -63,7 +65,7 @@ def _last_habitat_in(path: Column) -> Column:
 
 
 def decode_workbooks(files: DataFrame, bytes_per_share: int = BYTES_PER_SHARE) -> DataFrame:
-    """Unzip workbook files into blocks of sheet rows. A damaged file never fails the job.
+    """Unzip workbook files into rows bound by their headers. A damaged file never fails the job.
 
     Unzipping costs a hundred times more than moving the zipped bytes, so the files are first
     dealt evenly over the cluster, and a large one goes to several tasks that share its sheets.
@@ -76,43 +78,36 @@ def decode_workbooks(files: DataFrame, bytes_per_share: int = BYTES_PER_SHARE) -
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
         .repartition(tasks, "workbook_id", "share")
         .mapInArrow(xlsx.decode_batches, from_arrow_schema(xlsx.BLOCK_SCHEMA))
+        .withColumn("positions", _BINDING.positions(F.col("header")))
+        .select("*", F.inline_outer("rows"))
+        .select(*_SHEET, "problem", "row_no", *_BINDING.columns("cells", "positions"))
     )
 
 
-def raw_rows(blocks: DataFrame) -> DataFrame:
+def raw_rows(decoded: DataFrame) -> DataFrame:
     """Every data row as the 32 aligned text columns, after its workbook, sheet and row number.
 
     A file that is damaged anywhere gives no rows at all.
     """
-    damaged = blocks.where(F.isnotnull("problem")).select("workbook_id")
+    damaged = with_values(decoded, "problem").select("workbook_id")
     return (
-        blocks.join(broadcast_if_small(damaged) or damaged, "workbook_id", "left_anti")
-        .withColumn("positions", _BINDING.positions(F.col("header")))
-        .select("*", F.inline("rows"))
-        .select(
-            "workbook_id",
-            "sheet_no",
-            "row_no",
-            *_BINDING.columns("cells", "positions"),
-            "habitat_source",
-            "source_sheet",
-        )
+        with_values(decoded, "row_no")
+        .join(broadcast_if_small(damaged) or damaged, "workbook_id", "left_anti")
+        .select("workbook_id", "sheet_no", "row_no", *RAW_COLUMNS)
         .transform(drop_forest_resightings)
     )
 
 
-def sheet_inventory(blocks: DataFrame) -> DataFrame:
+def sheet_inventory(decoded: DataFrame) -> DataFrame:
     """Every sheet with its `data_rows` and `status`; an unreadable file appears as sheet 0."""
-    sheet = ["workbook_id", "file_name", "sheet_no", "habitat_source", "source_sheet"]
     is_problem = F.isnotnull("problem")
     status = first_match([(is_problem, UNREADABLE), (F.col("data_rows") == 0, EMPTY)], LOADED)
     return (
-        blocks.select(*sheet, "problem", F.size("rows.row_no").alias("data_rows"))
-        .withColumn("is_damaged", F.bool_or(is_problem).over(Window.partitionBy("workbook_id")))
-        .where(is_problem | ~F.col("is_damaged"))
-        .groupBy(*sheet)
-        .agg(F.sum("data_rows").alias("data_rows"), F.min("problem").alias("problem"))
-        .withColumn("status", status)
+        decoded.groupBy(*_SHEET, "problem")
+        .agg(F.count("row_no").alias("data_rows"))
+        .withColumn("first_problem", F.min("problem").over(Window.partitionBy("workbook_id")))
+        .where(F.col("problem").eqNullSafe(F.col("first_problem")))
+        .select(*_SHEET, "data_rows", status.alias("status"), "problem")
     )
 
 

@@ -42,9 +42,9 @@ def ingest_workbook_stream(
         if "content" in batch.columns:
             batch = workbooks.identify_workbooks(batch, first_id=batch_id * _IDS_PER_BATCH + 1)
         with Scratch(batch.sparkSession) as scratch:
-            blocks = scratch.store(workbooks.decode_workbooks(batch))
-            folder.append(RAW, workbooks.raw_rows(blocks), batch_id)
-            inventory = folder.append(SHEETS, workbooks.sheet_inventory(blocks), batch_id)
+            decoded = scratch.store(workbooks.decode_workbooks(batch))
+            folder.append(RAW, workbooks.raw_rows(decoded), batch_id)
+            inventory = folder.append(SHEETS, workbooks.sheet_inventory(decoded), batch_id)
         workbooks.log_inventory(inventory)
 
     return folder.start(files, write_batch, interval)

@@ -5,7 +5,7 @@ import pytest
 from tallywing.cleaning.audit import cleaning_audit, dedup_audit
 from tallywing.cleaning.layout import combine_habitats
 from tallywing.cleaning.observations import clean_observations
-from tallywing.cleaning.rules import label_conditions
+from tallywing.cleaning.rules import condition_labels
 from tests.support.compare import values
 from tests.support.tables import table
 
@@ -79,4 +79,4 @@ def test_forest_rows_are_never_marked_as_seen_before(spark):
 )
 def test_conditions_get_standard_labels(spark, written, label, cases):
     rows = table(spark, "forest_sheets", *[{written: text} for text in cases])
-    assert dict(values(label_conditions(rows), written, label)) == cases
+    assert dict(values(rows.withColumns(condition_labels()), written, label)) == cases

@@ -7,7 +7,7 @@ import pytest
 
 from tallywing.analyses import queries as analyses
 from tallywing.cleaning import queries as cleaning
-from tallywing.cleaning.rules import parse_readings
+from tallywing.cleaning import rules
 from tallywing.schema import SURVEY_KEY
 from tallywing.warehouse.queries import dim_observer
 from tests.support.compare import rows_of, values
@@ -32,7 +32,7 @@ def test_sketched_counts_are_within_five_percent(spark, any_data):
 
 
 def test_sketched_quartiles_are_within_a_thousandth_of_their_rank(spark, any_data):
-    rows = parse_readings(cleaning.align_layouts(spark, any_data))
+    rows = cleaning.align_layouts(spark, any_data).withColumns(rules.readings())
     readings = {}
     for habitat, value in values(rows, "habitat_source", "temperature"):
         if value is not None:

@@ -118,9 +118,9 @@ def decode(spark, content, bytes_per_share=workbooks.BYTES_PER_SHARE):
 
 def test_a_sheet_longer_than_a_block_stays_whole(spark):
     count = 2 * ROWS_PER_BLOCK + 1
-    blocks = decode(spark, xlsx({"OAKS": [["Visit"], *[[n] for n in range(count)]]}))
-    assert values(workbooks.sheet_inventory(blocks), "data_rows") == [count]
-    visits = values(workbooks.raw_rows(blocks).orderBy("row_no"), "visit")
+    decoded = decode(spark, xlsx({"OAKS": [["Visit"], *[[n] for n in range(count)]]}))
+    assert values(workbooks.sheet_inventory(decoded), "data_rows") == [count]
+    visits = values(workbooks.raw_rows(decoded).orderBy("row_no"), "visit")
     assert visits == [str(n) for n in range(count)]
 
 
@@ -134,9 +134,9 @@ def test_sharing_sheets_between_tasks_changes_nothing(spark, awkward_data):
 def test_one_damaged_sheet_makes_the_whole_file_unreadable(spark, bytes_per_share):
     # Made up for the test: the XML of two tabs breaks off.
     sheets = {"OAKS": '<row r="2"><c r="A2"><v>1</v></c></row>', "PINE": "<row><c>", "ELMS": "<"}
-    blocks = decode(spark, xlsx_from_xml(sheets), bytes_per_share)
-    assert workbooks.raw_rows(blocks).count() == 0
-    assert values(workbooks.sheet_inventory(blocks), "sheet_no", "status") == [(0, "unreadable")]
+    decoded = decode(spark, xlsx_from_xml(sheets), bytes_per_share)
+    assert workbooks.raw_rows(decoded).count() == 0
+    assert values(workbooks.sheet_inventory(decoded), "sheet_no", "status") == [(0, "unreadable")]
 
 
 CUSTOM_STYLES = """
