@@ -14,7 +14,7 @@ from tallywing.schema import CLEAN_COLUMNS
 from tallywing.session import build_session
 from tallywing.storage import materialize, new_folder
 from tallywing.streaming import activity, sightings
-from tallywing.streaming.inbox import watch_folder
+from tallywing.streaming.inbox import FILES_PER_BATCH, watch_folder
 from tallywing.streaming.warehouse import merge_into_star
 from tallywing.streaming.workbooks import ingest_workbook_stream, watch_workbooks
 from tallywing.warehouse.star import Star
@@ -97,8 +97,7 @@ def _watch_workbooks(spark: SparkSession, args: Namespace) -> None:
 
 
 def _deliveries(spark: SparkSession, folder: str, args: Namespace) -> DataFrame:
-    schema = spark.read.parquet(folder, recursiveFileLookup=True).schema
-    return watch_folder(spark, folder, schema, args.files_per_batch)
+    return watch_folder(spark, folder, spark.read.parquet(folder).schema, args.files_per_batch)
 
 
 def _watch_sheets(spark: SparkSession, args: Namespace) -> None:
@@ -175,7 +174,7 @@ def _parser() -> ArgumentParser:
         command(_watch_activity, "inbox", "output"),
     ):
         options.add_argument("--interval", help='such as "5 minutes"; else catch up and stop')
-        options.add_argument("--files-per-batch", type=int, default=10_000)
+        options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     queries = all_queries()
     querying = command(_query)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tallywing.operators.profiling import row_counts
 from tallywing.plans.ingest import REPORT, stage_exports
 from tallywing.plans.prepare import prepare_sheets
+from tallywing.schema import CLEAN_COLUMNS
 from tallywing.sources.clean_csv import read_export
 from tallywing.storage import Scratch, subfolder, write_tables
 from tallywing.warehouse.integrity import orphan_counts, table_row_counts
@@ -30,6 +31,8 @@ class Load:
 
 def rebuild(staging: DataFrame, warehouse: Warehouse, parks: DataFrame | None = None) -> Load:
     """Replace the whole star with what `staging` holds, publish the views and verify the result."""
+    if missing := [name for name in CLEAN_COLUMNS if name not in staging.columns]:
+        raise ValueError(f"Nothing was replaced, because the staging table lacks {missing}.")
     warehouse.replace_star(Star.from_staging(staging, parks))
     stored = warehouse.star()
     checks = {

@@ -1,25 +1,27 @@
 """Streams of delivered Parquet files, live or replayed from an archive."""
 
 import math
-import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallywing.storage import new_folder, write_table
+from tallywing.storage import new_folder
+
+FILES_PER_BATCH = 10_000
 
 # By default a stream ignores files that are a week older than its newest, as copies can be.
 ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder or below it."""
-    reader = spark.readStream.schema(schema).options(**ANY_AGE, recursiveFileLookup=True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Stream the files of a Parquet table, partitioned or not, as they arrive."""
+    reader = spark.readStream.schema(schema).options(**ANY_AGE, maxFilesPerTrigger=files_per_batch)
     return reader.parquet(str(folder))
 
 
@@ -28,13 +30,14 @@ def replay(
 ) -> DataFrame:
     """Stream every row of a stored table in about that many batches, to backfill a job.
 
-    A table is read in place. Only one with fewer files than batches is first dealt into more.
+    A table is read in place. Only one with fewer files than batches is first cut into more.
     """
     archive = spark.read.parquet(path).select(*columns)
     files = archive.inputFiles()
-    # Watching a folder would lose the columns of a partitioned table that are directory names.
-    if len(files) < batches or len({posixpath.dirname(file) for file in files}) > 1:
+    if len(files) < max(batches, 2):
         path = new_folder(spark, "replay")
-        parts = batches * math.ceil(spark.sparkContext.defaultParallelism / batches)
-        files = write_table(archive.repartition(parts), path).inputFiles()
-    return watch_folder(spark, path, archive.schema, math.ceil(len(files) / batches))
+        rows_per_file = archive.count() // (batches * spark.sparkContext.defaultParallelism) + 1
+        archive.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        files = spark.read.schema(archive.schema).parquet(path).inputFiles()
+    stream = watch_folder(spark, path, archive.schema, math.ceil(len(files) / batches))
+    return stream.select(archive.columns)

@@ -70,7 +70,7 @@ def merge_into_star(staging: DataFrame, output: str, interval: str | None = None
             folder.upsert(PLOTS, candidates, dimensions.choose_plots, batch_id)
 
         try:
-            named.persist()
+            named.persist().count()
             run_together(batch.sparkSession, [load_facts, merge_species, merge_plots])
         finally:
             named.unpersist()

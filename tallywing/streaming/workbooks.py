@@ -7,7 +7,7 @@ from tallywing.schema import RAW_COLUMNS
 from tallywing.sources import workbooks
 from tallywing.sources.files import LOOSE_FILE_SCHEMA, listing_options
 from tallywing.storage import Scratch
-from tallywing.streaming.inbox import ANY_AGE
+from tallywing.streaming.inbox import ANY_AGE, FILES_PER_BATCH
 from tallywing.streaming.sinks import StreamFolder
 
 RAW = "raw"
@@ -19,7 +19,9 @@ _POSITION_TYPES = {"workbook_id": "long", "sheet_no": "int", "row_no": "int"}
 _IDS_PER_BATCH = 1 << 32
 
 
-def watch_workbooks(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+def watch_workbooks(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream the XLSX files that arrive in a folder. Each path must name its habitat."""
     return (
         spark.readStream.format("binaryFile")

@@ -76,6 +76,13 @@ def test_loading_twice_doubles_nothing(loaded):
     assert second.report["richest_units"].count() == 10
 
 
+def test_an_incomplete_staging_table_replaces_nothing(spark, loaded):
+    warehouse, first, _ = loaded
+    with pytest.raises(ValueError, match="lacks.*at_risk"):
+        load.rebuild(table(spark, "staging_rows", {}).drop("at_risk"), warehouse)
+    assert warehouse.table(FACTS).count() == first.row_counts[FACTS]
+
+
 def test_stored_facts_have_ids_and_load_times(loaded):
     warehouse, first, _ = loaded
     facts = Star.from_folder(warehouse.spark, warehouse.location).facts

@@ -102,6 +102,30 @@ def test_the_first_occurrence_wins_even_when_it_arrives_last(spark, tmp_path, ru
         sightings.upsert_sightings(forest.stream, grassland.stream, str(output), grain="month")
 
 
+def test_a_batch_that_stops_while_publishing_is_finished_on_resume(spark, tmp_path, monkeypatch):
+    forest, grassland = (Inbox(spark, tmp_path, f"{h}_sheets") for h in ("forest", "grassland"))
+    output, overwrite = str(tmp_path / "out"), StreamFolder._overwrite
+
+    def run():
+        sightings.upsert_sightings(forest.stream, grassland.stream, output).awaitTermination()
+
+    def publish_half(folder, name, rows, *how):
+        if name != sightings.SIGHTINGS:
+            return overwrite(folder, name, rows, *how)
+        overwrite(folder, name, rows.where("year(survey_date) = 2016"), *how)
+        raise RuntimeError("stopped by the test")
+
+    forest.deliver({}, {"survey_date": "2016-06-01"})
+    run()
+    grassland.deliver({}, {"survey_date": "2016-06-01"})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StreamFolder, "_overwrite", publish_half)
+        run()
+    assert sorted(values(sightings.read_sightings(spark, output), "copies")) == [1, 2]
+    run()
+    assert values(sightings.read_sightings(spark, output), "copies") == [2, 2]
+
+
 def test_the_star_grows_without_changing_ids(spark, tmp_path, run_with_a_stop):
     staging, output = Inbox(spark, tmp_path, "staging_rows"), str(tmp_path / "out")
 
