@@ -17,7 +17,7 @@ from tallywing.operators.ranking import top_k, with_place
 from tallywing.operators.tallies import WEIGHT, tally, total, with_values
 from tallywing.schema import SURVEY_KEY, UNIT_HABITAT
 
-# Added to each share before its logarithm is taken, as in the published figures.
+# Added to each share before its logarithm is taken; one species alone gives about -1e-12.
 SHANNON_OFFSET = 1e-12
 
 

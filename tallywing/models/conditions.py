@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallywing import vocabulary as words
 from tallywing.functions.numeric import finite
 from tallywing.functions.text import level_number
+from tallywing.storage import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -115,23 +116,17 @@ def _terms() -> dict[str, Column]:
 
 def fit(encoded: DataFrame, label: Column, family: str, default: float) -> ConditionModel:
     """Fit a "binomial" or "poisson" model; without training rows it predicts `default`."""
-    terms = _terms()
-    cases = (
-        encoded.groupBy(*CONDITIONS)
-        .agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
-        .select(array_to_vector(F.array(*terms.values())).alias("features"), "label", "weight")
-        .persist()
-    )
-    try:
+    grouped = encoded.groupBy(*CONDITIONS)
+    with Scratch(encoded.sparkSession) as scratch:
+        cases = scratch.store(grouped.agg(F.avg(label).alias("label"), F.count("*").alias("rows")))
         rows, label_sum, varies = cases.agg(
-            F.sum("weight"), F.sum(cases.label * cases.weight), F.min("label") < F.max("label")
+            F.sum("rows"), F.sum(cases.label * cases.rows), F.min("label") < F.max("label")
         ).first()
         if not varies:
             return ConditionModel(family, label_sum / rows if rows else default)
+        terms = _terms()
         regression = GeneralizedLinearRegression(
-            family=family, weightCol="weight", regParam=PRIOR_ROWS / rows, tol=1e-4
-        ).fit(cases)
-    finally:
-        cases.unpersist()
+            family=family, weightCol="rows", regParam=PRIOR_ROWS / rows, tol=1e-4
+        ).fit(cases.withColumn("features", array_to_vector(F.array(*terms.values()))))
     coefficients = dict(zip(terms, regression.coefficients.toArray().tolist()))
     return ConditionModel(family, label_sum / rows, regression.intercept, coefficients)

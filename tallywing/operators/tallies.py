@@ -3,8 +3,8 @@
 A tally is a table in which each line stands for `WEIGHT` detections. Tallying is a plain hash
 aggregation, so it shrinks the data inside each task, however skewed the keys. Analyses tally
 first and take their distinct counts, which Spark would otherwise compute by multiplying every
-input row, from the small result. They also accept a tally in place of the detections, which
-lets a report scan the archive once for many tables.
+input row, from the small result. An analysis that counts only through `total` also accepts a
+tally in place of the detections, which lets a report scan the archive once for many tables.
 """
 
 import operator

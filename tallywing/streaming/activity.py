@@ -4,6 +4,9 @@ This is a streaming aggregation. Its state has one entry per day, park and habit
 counts and a species list, so it grows with the calendar and not with the detections.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +16,7 @@ from tallywing.schema import UNIT_HABITAT, clean_types
 from tallywing.streaming.sinks import PERIOD, StreamFolder, period_of
 
 DAILY_ACTIVITY = "daily_activity"
+MAX_STATE_PARTITIONS = 128
 
 _KEY = ["survey_date", *UNIT_HABITAT]
 INPUT_COLUMNS = [*_KEY, "at_risk", "scientific_name"]
@@ -37,6 +41,22 @@ def _latest(figures: DataFrame) -> DataFrame:
     return figures.groupBy(*_KEY, PERIOD).agg(*[F.max(name).alias(name) for name in _FIGURES])
 
 
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps one state store per shuffle partition of the session that starts it.
+
+    That setting is sized for detections; this state is far too small to be worth as many.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set(setting, min(int(usual), cores, MAX_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def track_daily_activity(
     observations: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -47,7 +67,8 @@ def track_daily_activity(
         changes = figures.withColumn(PERIOD, period_of(F.col("survey_date"), "year"))
         folder.upsert(DAILY_ACTIVITY, changes, _latest, batch_id)
 
-    return folder.start(daily_activity(observations), write_batch, interval, mode="update")
+    with _few_state_partitions(observations.sparkSession):
+        return folder.start(daily_activity(observations), write_batch, interval, mode="update")
 
 
 def read_daily_activity(spark: SparkSession, output: str) -> DataFrame:
