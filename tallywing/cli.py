@@ -15,6 +15,7 @@ from tallywing.session import build_session
 from tallywing.storage import materialize, new_folder
 from tallywing.streaming import activity, sightings
 from tallywing.streaming.inbox import FILES_PER_BATCH, watch_folder
+from tallywing.streaming.sinks import GRAINS
 from tallywing.streaming.warehouse import merge_into_star
 from tallywing.streaming.workbooks import ingest_workbook_stream, watch_workbooks
 from tallywing.warehouse.star import Star
@@ -103,7 +104,7 @@ def _deliveries(spark: SparkSession, folder: str, args: Namespace) -> DataFrame:
 def _watch_sheets(spark: SparkSession, args: Namespace) -> None:
     """Merge newly delivered sheet rows into the table of sightings."""
     streams = _deliveries(spark, args.forest, args), _deliveries(spark, args.grassland, args)
-    sightings.upsert_sightings(*streams, args.output, interval=args.interval).awaitTermination()
+    sightings.upsert_sightings(*streams, args.output, args.grain, args.interval).awaitTermination()
 
 
 def _watch_staging(spark: SparkSession, args: Namespace) -> None:
@@ -167,9 +168,11 @@ def _parser() -> ArgumentParser:
         options.add_argument("--species", nargs="*", default=())
         options.add_argument("--at-risk-only", action="store_true")
 
+    merging = command(_watch_sheets, "forest", "grassland", "output")
+    merging.add_argument("--grain", choices=GRAINS, default="day", help="span of one partition")
     for options in (
+        merging,
         command(_watch_workbooks, "inbox", "output"),
-        command(_watch_sheets, "forest", "grassland", "output"),
         command(_watch_staging, "inbox", "output"),
         command(_watch_activity, "inbox", "output"),
     ):

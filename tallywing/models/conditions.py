@@ -95,7 +95,7 @@ def encode_conditions(rows: DataFrame) -> DataFrame:
     """
     codes = {name: level_number(F.col(name), values) for name, values in CATEGORIES.items()}
     for name, (low, high, step) in SCALES.items():
-        value = finite(F.col(name))
+        value = finite(F.col(name).cast("double"))
         clamped = F.when(value < low, low).when(value > high, high).otherwise(value)
         codes[name] = F.rint((clamped - low) / step).cast("int")
     return rows.withColumns(codes)

@@ -5,6 +5,7 @@ sent along with the task.
 """
 
 import io
+import lzma
 import math
 import posixpath
 import re
@@ -34,14 +35,18 @@ BLOCK_SCHEMA = pa.schema(
     }
 )
 
+# The size of a sheet. An address beyond it is damage.
+_MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
+
 # Built-in number formats that show a date or a time of day (ECMA-376, part 1, 18.8.30).
 _DATE_FORMATS = {14, 15, 16, 17, 22}
 _TIME_FORMATS = {18, 19, 20, 21, 45, 46, 47}
 
-# What zipfile, zlib and the XML parser raise on a damaged file.
+# What zipfile, its codecs and the XML parser raise on a damaged file.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
@@ -116,6 +121,8 @@ class _Workbook:
             if row.tag != row_tag:
                 continue
             row_no, cells = int(row.get("r", row_no + 1)), []
+            if not 0 < row_no <= _MAX_ROWS:
+                raise ValueError(f"row {row_no} lies outside the sheet")
             for cell in row.findall(self._tag["c"]):
                 if (skipped := _column_index(cell.get("r", "")) - len(cells)) > 0:
                     cells += [None] * skipped
@@ -146,6 +153,8 @@ def _column_index(address: str) -> int:
     index = 0
     for letter in address.rstrip("0123456789"):
         index = index * 26 + ord(letter) - ord("A") + 1
+    if index > _MAX_COLUMNS:
+        raise ValueError(f"cell {address} lies outside the sheet")
     return index - 1
 
 

@@ -7,7 +7,7 @@ from tallywing.plans.queries import workbooks_to_clean_csv
 from tallywing.sources.clean_csv import read_export
 from tallywing.streaming.workbooks import read_raw_rows
 from tests.support.compare import assert_same_rows, rows_of, values
-from tests.support.tables import read_rows
+from tests.support.tables import read_rows, table
 
 
 def run(*arguments):
@@ -60,6 +60,22 @@ def test_watching_the_inbox_catches_up_and_stops(spark, home):
     assert read_raw_rows(spark, home / "stream").count() == sum(values(sheets, "data_rows"))
 
 
+@pytest.mark.parametrize(
+    ("command", "inputs", "written"),
+    [
+        ("prepare-sheets", ["forest_sheets", "grassland_sheets"], "clean"),
+        ("watch-sheets", ["forest_sheets", "grassland_sheets"], "sightings"),
+        ("watch-staging", ["staging_rows"], "fact_observations"),
+        ("watch-activity", ["observations"], "daily_activity"),
+    ],
+)
+def test_jobs_on_parquet_folders(spark, tmp_path, command, inputs, written):
+    for name in inputs:
+        table(spark, name, {}).write.parquet(str(tmp_path / name))
+    run(command, *[tmp_path / name for name in inputs], tmp_path / "out")
+    assert spark.read.parquet(str(tmp_path / "out" / written)).count() == 1
+
+
 def test_a_query_can_be_saved(spark, tiny_data, tmp_path):
     run("query", "top_species", tiny_data, "--output", tmp_path / "top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 20

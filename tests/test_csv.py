@@ -4,6 +4,7 @@ import logging
 import math
 import re
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 
@@ -147,6 +148,18 @@ def test_a_folder_of_different_layouts_is_bound_by_name(spark, tmp_path, caplog)
     assert "2 records read, 1 skipped, 1 files refused" in caplog.text
 
 
+def test_every_short_mix_of_special_characters_survives(spark, tmp_path):
+    alphabet = 'a ,"\r\n\\#\N{BYTE ORDER MARK}'
+    notes = ["".join(letters) for size in range(1, 5) for letters in product(alphabet, repeat=size)]
+    rows = [{"visit": n, "admin_unit_code": note, "wind": note} for n, note in enumerate(notes)]
+    observations = table(spark, "observations", *rows)
+    write_export(observations, str(tmp_path))
+
+    delivered = delivered_csv.clean_rows(delivered_csv.export_files(spark, str(tmp_path)))
+    for read_back in (read_export(spark, str(tmp_path)), delivered.drop("file_id")):
+        assert_same_rows(rows_of(read_back), rows_of(observations))
+
+
 @pytest.fixture
 def small_splits(spark):
     """A session that cuts files every few records, often in the middle of a quoted note."""

@@ -118,6 +118,15 @@ def test_neither_species_nor_later_labels_inform_a_score(spark, tiny_data):
     assert after == pytest.approx(before)
 
 
+def test_absurd_readings_count_as_the_end_of_their_range(spark):
+    history = [{"start_hour": hour, "at_risk": hour < 7} for hour in (5, 6, 7, 8)]
+    absurd = LATER | {"plot_name": "A", "start_hour": -(2**31), "temperature": 1e308}
+    extreme = LATER | {"plot_name": "B", "start_hour": 3, "temperature": 45.0}
+    forecast = forecast_risk(table(spark, "observations", *history, absurd, extreme))
+    first, second = values(forecast.predictions, "probability")
+    assert first == second > 0.5
+
+
 def test_without_training_rows_the_risk_is_even(spark):
     forecast = forecast_risk(table(spark, "observations", LATER, {"survey_date": None}))
     assert values(forecast.predictions, "observations", "probability") == [(1, 0.5)]

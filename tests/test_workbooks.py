@@ -139,6 +139,27 @@ def test_one_damaged_sheet_makes_the_whole_file_unreadable(spark, bytes_per_shar
     assert values(workbooks.sheet_inventory(decoded), "sheet_no", "status") == [(0, "unreadable")]
 
 
+def test_no_kind_of_damage_fails_the_job(spark):
+    # Made up for the test: each byte of a workbook spoilt in turn, and addresses off the sheet.
+    sound = xlsx({"OAKS": [["Sex", "Date"], ["Male", date(2018, 5, 22)]]})
+    contents = [
+        sound[:at] + bytes([byte]) + sound[at + 1 :]
+        for at in range(len(sound))
+        for byte in (0, 1, 12, 14, 255)
+    ]
+    for row, cell in (("99999999999", "A2"), ("2", "ZZZZZZZZZZZZ2")):
+        contents.append(xlsx_from_xml({"A": f'<row r="{row}"><c r="{cell}"><v>1</v></c></row>'}))
+    files = [
+        {"workbook_id": number, "habitat_source": "Forest", "file_bytes": content}
+        for number, content in enumerate(contents)
+    ]
+    decoded = workbooks.decode_workbooks(table(spark, "workbooks", *files))
+    outcomes = values(workbooks.sheet_inventory(decoded).sort("workbook_id"), "status")
+    assert len(outcomes) == len(files)
+    assert outcomes[-2:] == ["unreadable"] * 2
+    assert set(outcomes) == {"loaded", "unreadable"}
+
+
 CUSTOM_STYLES = """
     <numFmts>
         <numFmt numFmtId="164" formatCode="dd\\.mm\\.yyyy"/>
