@@ -16,6 +16,8 @@ BATCH = "batch_id"
 PERIOD = "period"
 GRAINS = ("day", "week", "month", "quarter", "year")
 
+_PENDING = "pending"
+
 # Recovery relies on the _SUCCESS file, which some clusters turn off.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -79,29 +81,31 @@ class StreamFolder:
         replayed batch that finds them complete only publishes them again, so it never merges
         into a table that already holds part of it.
         """
-        pending, types = subfolder("pending", table), dict(changes.dtypes)
+        pending, types = subfolder(_PENDING, table), dict(changes.dtypes)
         partitions = [PERIOD] if PERIOD in types else []
         stored = self.read(table, types)
         try:
             if partitions:
                 periods = changes.persist().select(PERIOD).distinct().collect()
                 stored = stored.where(F.col(PERIOD).isin([row[PERIOD] for row in periods]))
-            if not self._holds_batch(pending, batch_id):
+            if not self.is_merged(table, batch_id):
                 merged = merge(changes.unionByName(stored)).withColumn(BATCH, F.lit(batch_id))
                 self._overwrite(pending, merged, [BATCH], "static")
         finally:
             changes.unpersist()
         self._overwrite(table, self.read(pending, types), partitions, "dynamic")
 
+    def is_merged(self, table: str, batch_id: int) -> bool:
+        """Whether an attempt at this batch finished merging, and so may have begun to publish."""
+        pending = subfolder(self.folder, _PENDING, table)
+        marks = (f"{BATCH}={batch_id}", "_SUCCESS")
+        return all(exists(self.spark, subfolder(pending, mark)) for mark in marks)
+
     def _overwrite(self, table: str, rows: DataFrame, partitions: list[str], mode: str) -> None:
         """Replace the whole table ("static"), or the partitions that have rows ("dynamic")."""
         writer = rows.write.options(partitionOverwriteMode=mode, **_MARK_SUCCESS)
         writer.parquet(subfolder(self.folder, table), mode="overwrite", partitionBy=partitions)
 
-    def _holds_batch(self, table: str, batch_id: int) -> bool:
-        marks = (f"{BATCH}={batch_id}", "_SUCCESS")
-        return all(exists(self.spark, subfolder(self.folder, table, mark)) for mark in marks)
-
 
 def period_of(day: Column, grain: str) -> Column:
     """The partition of a date: the first day of its period, for one of the `GRAINS`."""

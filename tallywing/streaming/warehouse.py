@@ -4,6 +4,8 @@ Facts and observers are only ever appended. Species and plots are merged by the
 candidate as in a full load, so the result does not depend on how rows fall into batches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,11 +13,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywing.operators.ranking import number_rows
 from tallywing.schema import clean_types
 from tallywing.sources.parks import default_parks
-from tallywing.storage import run_together
+from tallywing.storage import Scratch, run_together
 from tallywing.streaming.sinks import StreamFolder
 from tallywing.warehouse import dimensions
 from tallywing.warehouse.facts import STORED_FACT_TYPES, admit_facts, stamp_facts
-from tallywing.warehouse.star import CALENDAR, FACTS, OBSERVERS, PLOTS, SPECIES, UNITS, Star
+from tallywing.warehouse.star import (
+    CALENDAR,
+    DIMENSION_KEYS,
+    FACTS,
+    OBSERVERS,
+    PLOTS,
+    SPECIES,
+    UNITS,
+    Star,
+)
 
 LOADS = "loads"
 
@@ -26,6 +37,12 @@ _STORED_TYPES = {
     OBSERVERS: dimensions.OBSERVER_TYPES,
 }
 
+# How each merged dimension gets its candidates from staged rows, and chooses among them.
+_MERGED = {
+    SPECIES: (dimensions.dim_species, dimensions.choose_species),
+    PLOTS: (dimensions.dim_plot, dimensions.choose_plots),
+}
+
 
 def _next_id(earlier: DataFrame, column: str) -> int:
     return (earlier.agg(F.max(column)).first()[0] or 0) + 1
@@ -50,6 +67,18 @@ def _append_facts(
     folder.append(LOADS, load, batch_id)
 
 
+def _merge_dimension(folder: StreamFolder, name: str, staging: DataFrame, batch_id: int) -> None:
+    """Merge the batch's candidates. Most batches revisit known plots, and then write nothing."""
+    derive, choose = _MERGED[name]
+    with Scratch(staging.sparkSession) as scratch:
+        candidates = scratch.store(derive(staging))
+        stored = folder.read(name, _STORED_TYPES[name])
+        rivals = stored.join(candidates, DIMENSION_KEYS[name], "left_semi")
+        winners = choose(rivals.unionByName(candidates))
+        if folder.is_merged(name, batch_id) or not winners.subtract(rivals).isEmpty():
+            folder.upsert(name, candidates, choose, batch_id)
+
+
 def merge_into_star(staging: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Load a stream of staged rows into the star under `output`."""
     folder = StreamFolder(staging.sparkSession, output)
@@ -61,17 +90,10 @@ def merge_into_star(staging: DataFrame, output: str, interval: str | None = None
         def load_facts() -> None:
             _append_facts(folder, batch, _append_observers(folder, named, batch_id), batch_id)
 
-        def merge_species() -> None:
-            candidates = dimensions.dim_species(named)
-            folder.upsert(SPECIES, candidates, dimensions.choose_species, batch_id)
-
-        def merge_plots() -> None:
-            candidates = dimensions.dim_plot(named)
-            folder.upsert(PLOTS, candidates, dimensions.choose_plots, batch_id)
-
+        merges = [partial(_merge_dimension, folder, name, named, batch_id) for name in _MERGED]
         try:
             named.persist().count()
-            run_together(batch.sparkSession, [load_facts, merge_species, merge_plots])
+            run_together(batch.sparkSession, [load_facts, *merges])
         finally:
             named.unpersist()
 

@@ -10,8 +10,8 @@ from tallywing.streaming import activity, sightings, warehouse, workbooks
 from tallywing.streaming.inbox import replay, watch_folder
 from tallywing.streaming.sinks import StreamFolder
 from tallywing.warehouse.integrity import orphan_counts
-from tallywing.warehouse.star import OBSERVERS, PLOTS, SPECIES
-from tests.support.compare import values
+from tallywing.warehouse.star import OBSERVERS, PLOTS, SPECIES, Star
+from tests.support.compare import assert_same_rows, rows_of, values
 from tests.support.files import xlsx
 from tests.support.tables import arrow_table, table
 
@@ -151,6 +151,26 @@ def test_the_star_grows_without_changing_ids(spark, tmp_path, run_with_a_stop):
     assert values(star.table(SPECIES), "common_name") == ["Early Wren"]
     assert values(star.table(PLOTS), "plot_name") == ["OAKS-1"]
 
+    staging.deliver({"location_type": "Grassland"})
+    start().awaitTermination()
+    revisited = warehouse.read_star(spark, output)
+    assert revisited.facts.count() == 6
+    for name in (SPECIES, PLOTS):
+        assert revisited.table(name).inputFiles() == star.table(name).inputFiles()
+
+
+def test_the_streamed_star_equals_the_fully_loaded_one(spark, awkward_data, tmp_path):
+    path = f"{awkward_data}/staging_rows.parquet"
+    warehouse.merge_into_star(replay(spark, path, batches=4), str(tmp_path)).awaitTermination()
+    streamed = warehouse.read_star(spark, str(tmp_path))
+    whole = Star.from_staging(spark.read.parquet(path))
+
+    facts = streamed.facts_with(OBSERVERS)
+    assert_same_rows(rows_of(facts.select(whole.facts.columns)), rows_of(whole.facts))
+    assert len(set(values(facts, "observation_id"))) == facts.count()
+    for name in (SPECIES, PLOTS):
+        assert_same_rows(rows_of(streamed.table(name)), rows_of(whole.table(name)))
+
 
 def test_a_future_date_makes_no_other_detection_late(spark, tmp_path, run_with_a_stop):
     detections, output = Inbox(spark, tmp_path, "observations"), str(tmp_path / "out")
