@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tallywing.operators.tallies import WEIGHT, has_values, tally, with_values
 
@@ -34,6 +35,24 @@ def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     return rows.withColumn("_summary", packed).select(*rows.columns, "_summary.*")
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    size = F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        size = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        size = sum((_value_bytes(value[field.name], field.dataType) for field in kind), size)
+    elif isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda item: _value_bytes(item, kind.elementType))
+        size = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, item: total + item)
+    return F.coalesce(size, F.lit(0)).cast("long") + 8
+
+
+def table_bytes(table: DataFrame) -> int:
+    """About how large a table is in memory, measured on the executors."""
+    row_bytes = sum(_value_bytes(table[field.name], field.dataType) for field in table.schema)
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
     """Compute `lookup` now and mark it for broadcast; None if it turns out too large.
 
