@@ -88,6 +88,17 @@ def attach(
     return rows.join(F.broadcast(stored) if small else stored.hint("merge"), keys, how)
 
 
+def join_by_document(docs: DataFrame, stored: DataFrame, how: str = "left") -> DataFrame:
+    """Join a stored table with a row for some or all documents onto them, by `doc_id`.
+
+    Such a table grows with the corpus, so it is never broadcast. An inner join first narrows the
+    documents down by id alone, so that a few wanted texts do not cost a shuffle of all.
+    """
+    if how == "inner":
+        docs = attach(docs, stored.select("doc_id"), "doc_id", "left_semi")
+    return docs.join(stored.hint("merge"), "doc_id", how)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of steps whose results are stored.
 

@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import blocks, flat_bytes
-from tallywing.llm.corpus import attach, documents
+from tallywing.llm.arrays import blocks
+from tallywing.llm.corpus import documents, join_by_document
 from tallywing.llm.round_robin import DeficitRoundRobin
-from tallywing.llm.tokens import ID_TYPE, tokenize
+from tallywing.llm.tokens import ID_TYPE, decompress_ids, tokenize
 from tallywing.storage import materialize
 
 _PIECES = (
@@ -74,13 +74,13 @@ def _queue_places(tokens: DataFrame, sources: list[str], seed: int) -> DataFrame
 
 
 def _cut(order: DeficitRoundRobin, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "ids"):
+    for block in blocks(batches, "compressed_ids"):
         docs, starts, lengths, positions = order.cut(
             *[block[name].to_numpy() for name in ("queue", "ahead", "doc_tokens")]
         )
         # The pieces follow one another through the block's ids, which need not be copied.
         offsets = (np.r_[0, np.cumsum(lengths)] * ID_TYPE.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(flat_bytes(block["ids"])[0])]
+        buffers = [None, *map(pa.py_buffer, (offsets, decompress_ids(block["compressed_ids"])))]
         yield pa.record_batch(
             {
                 **{name: block[name].take(docs) for name in ("doc_id", "source", "doc_tokens")},
@@ -105,7 +105,7 @@ def pack_documents(
     """Cut all documents into pieces that fill sequences of `window` tokens; only the last is short.
 
     A piece has its document's `doc_id`, `source` and `doc_tokens`, its `start` and `length` in
-    the document, its `sequence_id` and `offset` there, and its `ids` as `tokenize` stores them.
+    the document, its `sequence_id` and `offset` there, and its `ids` as little-endian uint32.
 
     `targets` gives sources their share of every sequence, for as long as they have tokens. All
     other sources, and a null or missing `source`, share one queue and what is left of 1. Without
@@ -118,7 +118,7 @@ def pack_documents(
     docs = documents(docs, source="source" if "source" in docs.columns else F.lit(None))
     tokens = materialize(tokenize(docs, tokenizer_file, end_id))
     sources, totals, weights = _queues(tokens, targets, max_queues)
-    queued = attach(tokens, materialize(_queue_places(tokens, sources, seed)), "doc_id")
+    queued = join_by_document(tokens, materialize(_queue_places(tokens, sources, seed)))
     return queued.mapInArrow(partial(_cut, DeficitRoundRobin(totals, weights, window)), _PIECES)
 
 
@@ -126,7 +126,7 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
     """`sequence_id`, `n_tokens` and `ids`, padded to `window` unless at a power of two already."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     ids = F.aggregate(in_order, F.lit(b""), lambda joined, piece: F.concat(joined, piece["ids"]))
-    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ids.alias("ids"))
-    size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(window)
-    padding = F.lit(np.array([pad_id], ID_TYPE).tobytes())
-    return sequences.withColumn("ids", F.rpad("ids", (size * ID_TYPE.itemsize).cast("int"), padding))
+    n_tokens = F.sum("length")
+    size = F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(window).cast("int")
+    padded = F.rpad(ids, size * ID_TYPE.itemsize, F.lit(np.array([pad_id], ID_TYPE).tobytes()))
+    return pieces.groupBy("sequence_id").agg(n_tokens.alias("n_tokens"), padded.alias("ids"))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywing.llm.corpus import attach, bind, documents
+from tallywing.llm.corpus import attach, bind, documents, join_by_document
 from tallywing.storage import Scratch, materialize, new_folder, write_table
 
 # Words are runs of ASCII letters and digits and of any characters beyond ASCII.
@@ -91,10 +91,11 @@ class PositionalIndex:
             return attach(self.postings, terms, "term").select("phrase_id", "doc_id", start)
 
         starts = shifted(1, "start").withColumn("cell", F.floor(F.col("start") / _CELL))
+        keys = ("phrase_id", "doc_id", "cell")
         for rarity in range(2, count + 1):
             cells = F.sequence(*[F.floor((F.col("near") + step) / _CELL) for step in (-slop, slop)])
             other = shifted(rarity, "near").withColumn("cell", F.explode(cells))
-            same = [F.col(f"a.{key}") == F.col(f"b.{key}") for key in ("phrase_id", "doc_id", "cell")]
+            same = [F.col(f"a.{key}") == F.col(f"b.{key}") for key in keys]
             close = F.abs(F.col("start") - F.col("near")) <= slop
             starts = starts.alias("a").join(other.alias("b"), [*same, close], "left_semi")
         return starts.drop("cell")
@@ -114,7 +115,7 @@ class PositionalIndex:
             listed = F.collect_list(F.struct("phrase_id", "start", "words")).alias("candidates")
             candidates = scratch.store(candidates.groupBy("doc_id").agg(listed))
             matches = bind(index_words(F.col("text")), lambda words: _verified(words, slop))
-            nominated = attach(self.docs, candidates, "doc_id")
+            nominated = join_by_document(self.docs, candidates, "inner")
             return materialize(nominated.select("doc_id", F.inline(matches)))
 
 

@@ -1,11 +1,11 @@
-"""Removing a host's boilerplate by cross-document line frequency, and rejecting what is too poor."""
+"""Removing a host's boilerplate by cross-document line frequency, and rejecting poor texts."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.corpus import attach, documents, without_lines
+from tallywing.llm.corpus import attach, documents, join_by_document, without_lines
 from tallywing.llm.text_counts import count_text
 from tallywing.storage import Scratch, materialize
 
@@ -51,9 +51,9 @@ def _boilerplate_lines(docs: DataFrame, limits: LineLimits, scratch: Scratch) ->
     is_common, may_be_share = n > limits.max_documents, n >= limits.min_documents
     counts, hosts = scratch.store_all(counts.where(is_common | may_be_share), hosts)
     is_share = may_be_share & (n > limits.max_host_share * F.col("host_documents"))
-    frequent = scratch.store(attach(counts, hosts, "host").where(is_common | is_share).select("key"))
+    frequent = attach(counts, hosts, "host").where(is_common | is_share).select("key")
     lines = hashed.select("doc_id", F.posexplode("keys").alias("line_no", "key")).dropna()
-    removed = attach(lines, frequent, "key", "left_semi").groupBy("doc_id")
+    removed = attach(lines, scratch.store(frequent), "key", "left_semi").groupBy("doc_id")
     return removed.agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines"))
 
 
@@ -69,7 +69,7 @@ def remove_boilerplate(
     docs = documents(docs, host=host)
     with Scratch(docs.sparkSession) as scratch:
         removed = materialize(_boilerplate_lines(docs, limits, scratch))
-    cleaned = attach(docs.drop("host"), removed, "doc_id", "left").withColumn(
+    cleaned = join_by_document(docs.drop("host"), removed).withColumn(
         "kept_text", without_lines(F.col("text"), F.col("removed_lines"))
     )
     needed = F.greatest(F.lit(limits.min_kept_chars), limits.min_kept_share * F.length("text"))

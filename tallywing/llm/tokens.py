@@ -7,10 +7,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallywing.llm.arrays import blocks, split_words
+from tallywing.llm.arrays import as_bytes, blocks, split_words
 
 ID_TYPE = np.dtype("<u4")
 
@@ -60,23 +61,40 @@ class _Encoder:
         return pc.binary_join(by_text, b"")
 
 
+def _compress_ids(ids: bytes, compressor: zstandard.ZstdCompressor) -> bytes:
+    """Byte positions go one after the other, which leaves the ids smaller than their text."""
+    planes = np.frombuffer(ids, np.uint8).reshape(-1, ID_TYPE.itemsize).T
+    return compressor.compress(planes.tobytes())
+
+
+def decompress_ids(compressed: pa.Array) -> np.ndarray:
+    """The ids of several documents, end to end."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    planes = [
+        np.frombuffer(decompress(value), np.uint8).reshape(ID_TYPE.itemsize, -1)
+        for value in as_bytes(compressed)
+    ]
+    return np.stack(np.hstack(planes), axis=1).view(ID_TYPE).ravel()
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Replace a `text` that is never null by `ids`, ending in `end_id`, and `doc_tokens`.
+    """Replace a `text` that is never null by its `doc_tokens` and `compressed_ids`.
 
-    Ids are little-endian unsigned 32-bit integers in one binary value. The tokenizer file is
-    read where the job is submitted, so executors need no copy of it.
+    The ids end in `end_id`; `decompress_ids` gives them back. The tokenizer file is read where
+    the job is submitted, so executors need no copy of it.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder, compressor = None, zstandard.ZstdCompressor(level=1)
         for block in blocks(batches):
             encoder = encoder or _Encoder(definition.value)
-            ids = pc.binary_join_element_wise(encoder.encode(block["text"]), end, b"")
-            counts = pc.divide(pc.binary_length(ids).cast(pa.int64()), ID_TYPE.itemsize)
-            others = block.drop_columns("text")
-            yield others.append_column("ids", ids).append_column("doc_tokens", counts)
+            each = [ids + end for ids in as_bytes(encoder.encode(block["text"]))]
+            counts = pa.array([len(ids) // ID_TYPE.itemsize for ids in each])
+            compressed = pa.array([_compress_ids(ids, compressor) for ids in each])
+            others = block.drop_columns("text").append_column("doc_tokens", counts)
+            yield others.append_column("compressed_ids", compressed)
 
-    schema = f"{docs.drop('text').schema.toDDL()}, ids binary, doc_tokens long"
+    schema = f"{docs.drop('text').schema.toDDL()}, doc_tokens long, compressed_ids binary"
     return docs.mapInArrow(encode, schema)
