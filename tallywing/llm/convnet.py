@@ -35,6 +35,7 @@ class Design(NamedTuple):
     batch_size: int = 32
     learning_rate: float = 0.02
     embedding_rate: float = 0.02
+    initial_noise: float = 0.1
     word_dropout: float = 0.05
     seed: int = 0
 
@@ -130,22 +131,21 @@ def gradients(
     )
 
 
-def _evidence(examples: Sequence[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
+def _evidence(seen: np.ndarray, chance: float) -> np.ndarray:
     """How surely each bucket marks label 1, from 0 (no more than chance) to 1.
 
     It is the lower Wilson bound on the share of label 1 among the texts with that bucket, so
     a word seen once or twice counts for little.
     """
-    seen = np.zeros((2, buckets), np.float32)
-    for example, label in zip(examples, labels):
-        seen[label, example.ravel()] += 1
     z, total = 3.0, seen.sum(axis=0)
     spread = z * np.sqrt(seen[0] * seen[1] / total.clip(1) + z * z / 4)
-    bound, chance = (seen[1] + z * z / 2 - spread) / (total + z * z), labels.mean()
+    bound = (seen[1] + z * z / 2 - spread) / (total + z * z)
     return ((bound - chance) / max(1 - chance, 1e-6)).clip(0)
 
 
-def _initial(design: Design, prior: float, random: np.random.Generator) -> tuple[Network, np.ndarray]:
+def _initial(
+    design: Design, prior: float, random: np.random.Generator
+) -> tuple[Network, np.ndarray]:
     """A network that answers `prior` for every text, and the mask of its filters' live weights."""
     widths = np.repeat(design.widths, design.filters_per_width)
     mask = np.arange(widths.max() * design.dimensions) < widths[:, None] * design.dimensions
@@ -167,13 +167,19 @@ def train(
 
     Max pooling learns only from the windows that already win, so a rare telling word in a long
     text could go unnoticed for long. One dimension therefore starts at each bucket's evidence.
+    The others start with noise in proportion to its frequency, so unseen words stay neutral.
     Without examples of both labels, every text gets the smoothed share of label 1.
     """
     random = np.random.default_rng(design.seed)
     network, mask = _initial(design, (labels @ weights + 0.1) / (weights.sum() + 1), random)
     if len(set(labels)) < 2:
         return network
-    network.embeddings[:, 0] = _evidence(examples, labels, design.buckets)
+    seen = np.zeros((2, design.buckets), np.float32)
+    for example, label in zip(examples, labels):
+        seen[label, example.ravel()] += 1
+    noise = random.standard_normal(network.embeddings.shape, np.float32)
+    network.embeddings[:] = design.initial_noise * noise * seen.sum(axis=0)[:, None] / len(examples)
+    network.embeddings[:, 0] = _evidence(seen, labels.mean())
     weights = weights / weights.mean()
     row_energy = np.full(design.buckets, 1e-2, np.float32)
     moments = [(np.zeros_like(value), np.zeros_like(value)) for value in network[1:]]
