@@ -33,7 +33,8 @@ def benchmark_matches(
     windows = materialize(benchmark_windows(benchmark, window))
     matches = index.search(windows.select("phrase_id", "words").distinct(), slop)
     items = windows.select("phrase_id", "item_id", F.size("words").alias("length"))
-    return attach(matches, items, "phrase_id").select("doc_id", "item_id", "start", "length", "exact")
+    matches = attach(matches, items, "phrase_id")
+    return matches.select("doc_id", "item_id", "start", "length", "exact")
 
 
 def find_contamination(

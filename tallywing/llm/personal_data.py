@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallywing.functions.text import first_match
 from tallywing.llm.corpus import attach, bind, documents
 from tallywing.storage import Scratch, materialize
 
@@ -100,8 +101,8 @@ def _matches(docs: DataFrame) -> DataFrame:
         .repartition("doc_id")
     )
     in_order = Window.partitionBy("doc_id", "kind").orderBy("number")
-    is_valid = F.coalesce(
-        *[F.when(F.col("kind") == kind, rule.is_valid(F.col("value"))) for kind, rule in formats.items()]
+    is_valid = first_match(
+        (F.col("kind") == kind, rule.is_valid(F.col("value"))) for kind, rule in formats.items()
     )
     placed = matches.withColumn("end", F.sum("advance").over(in_order)).where(is_valid)
     return placed.withColumn("start", F.col("end") - F.length("value")).drop("number", "advance")
@@ -151,7 +152,8 @@ def _trusted_patterns(edges: DataFrame, beliefs: DataFrame, min_confidence: floa
     weighed = weighed.agg(F.sum("confidence").alias("belief"), F.count("*").alias("values"))
     values = F.sum("values").over(Window.partitionBy("pattern"))
     confidence = F.round(F.col("belief") / (values + DOUBT), 9).alias("confidence")
-    return weighed.select("pattern", "kind", confidence).where(F.col("confidence") >= min_confidence)
+    scored = weighed.select("pattern", "kind", confidence)
+    return scored.where(F.col("confidence") >= min_confidence)
 
 
 def _strongest(beliefs: DataFrame) -> DataFrame:

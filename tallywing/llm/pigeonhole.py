@@ -104,8 +104,8 @@ def estimate_costs(
         at_distance = np.eye(len(distances), 1)
         for _ in _pieces(partition):
             table, values = next(pieces)
-            own = table[:, values]
-            at_distance = [sum(at_distance[d - e] * own[e] for e in range(d + 1)) for d in distances]
+            own, before = table[:, values], at_distance
+            at_distance = [sum(before[d - e] * own[e] for e in range(d + 1)) for d in distances]
         probes = np.array([float(_probe_count(len(partition), d)) for d in distances])
         costs[number, 1:] = indexed * np.cumsum(at_distance, axis=0) + PROBE_COST * probes[:, None]
     return costs

@@ -95,7 +95,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, is_seed = read_table(spark, data_dir, "documents"), ~F.col("discovered")
     kind = F.when(is_seed, F.col("kind")).otherwise(F.concat(F.lit("likely_"), "kind"))
     rank = F.array_position(F.lit(list(FORMATS)), F.col("kind"))
-    span = F.struct("discovered", rank, "start", F.concat_ws(":", kind, "start", "end").alias("text"))
+    text = F.concat_ws(":", kind, "start", "end").alias("text")
+    span = F.struct("discovered", rank, "start", text)
 
     def listed(condition: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.when(condition, span)))["text"], ",")

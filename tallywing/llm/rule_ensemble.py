@@ -105,8 +105,9 @@ def tree_paths(
         bins[name] = np.searchsorted(np.unique(cuts), values)
 
     def grow(rows: np.ndarray, path: Rule, names: Sequence[str]) -> Iterator[Rule]:
+        derivatives = slope[rows], curvature[rows]
         splits = [
-            (*_best_split(features[name][rows], bins[name][rows], slope[rows], curvature[rows]), name)
+            (*_best_split(features[name][rows], bins[name][rows], *derivatives), name)
             for name in (names if len(path) < depth else [])
         ]
         gain, threshold, name = max(splits, default=(0, 0, ""))

@@ -66,8 +66,8 @@ class _Document:
         edges = np.flatnonzero(np.frombuffer(b" %b " % self._text, np.uint8) == ord(" "))
         ends = np.searchsorted(edges, list(self._words_ending_at))
         starts = ends - list(self._words_ending_at.values())
-        depth = np.cumsum(np.bincount(starts, None, len(edges)) - np.bincount(ends, None, len(edges)))
-        turns = np.flatnonzero(np.diff(depth > 0, prepend=False))
+        opened, closed = (np.bincount(places, minlength=len(edges)) for places in (starts, ends))
+        turns = np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False))
         staying = np.r_[0, turns, self.n_words].reshape(-1, 2)
         parts = [self._text[edges[start] : edges[end] - 1] for start, end in staying if start < end]
         return b" ".join(parts), list(zip(turns[::2].tolist(), turns[1::2].tolist()))
