@@ -49,18 +49,6 @@ def documents(docs: DataFrame, **attributes: Column | str) -> DataFrame:
     )
 
 
-def fold(folds: int) -> Column:
-    """A document's fold for held-out evaluation, the same in every run and every tool."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
-
-
-def binary_labels(labels: DataFrame, column: str) -> DataFrame:
-    """`doc_id` and `label` (0 or 1). Nulls are no labels; of conflicting labels, 1 holds."""
-    label = (F.col(column).cast("int") != 0).cast("int")
-    given = labels.select(F.col("doc_id").cast("long"), label.alias("label")).dropna()
-    return given.groupBy("doc_id").agg(F.max("label").alias("label"))
-
-
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once even where `use` reads it inside a lambda."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.corpus import binary_labels, documents
+from tallywing.llm.corpus import documents
+from tallywing.llm.labels import binary_labels, draw_sample
 from tallywing.llm.rule_ensemble import RuleEnsemble, fit_rules
 from tallywing.llm.text_counts import count_text
 from tallywing.storage import materialize
@@ -45,7 +46,7 @@ def fit_quality_rules(
 ) -> RuleEnsemble:
     """Fit rules to at most `max_examples` documents with a `quality` label, drawn by id hash."""
     labelled = statistics.join(binary_labels(labels, "quality"), "doc_id")
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).toArrow()
+    sample = draw_sample(labelled, labelled.count(), max_examples).toArrow()
     features = {name: sample[name].to_numpy().astype(float) for name in STATISTICS}
     return fit_rules(features, sample["label"].to_numpy())
 

@@ -9,9 +9,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.llm.corpus import fold
 from tallywing.llm.decontamination import find_contamination
 from tallywing.llm.katz import fit_katz
+from tallywing.llm.labels import fold
 from tallywing.llm.line_dedup import deduplicate_lines
 from tallywing.llm.lm_scoring import score_documents
 from tallywing.llm.packing import pack_documents

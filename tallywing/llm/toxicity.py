@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallywing.llm.arrays import blocks
 from tallywing.llm.convnet import HASHES_PER_WORD, Design, Network, hash_words, predict, train
-from tallywing.llm.corpus import attach, binary_labels, documents
+from tallywing.llm.corpus import attach, documents
+from tallywing.llm.labels import binary_labels, draw_sample
 from tallywing.storage import Scratch, materialize
 
 DEFAULT_THRESHOLD = 0.5
@@ -18,14 +19,15 @@ THRESHOLD_STEPS = 100
 _BLOCK_BYTES = 1 << 20
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _sample(
+    docs: DataFrame, labels: DataFrame, available: dict[int, int], max_examples: int
+) -> DataFrame:
     """Up to half of `max_examples` texts of each label, in a fixed random order by `draw`."""
-    drawn = labels.withColumn("draw", F.xxhash64("doc_id"))
     clean, toxic = (
-        drawn.where(F.col("label") == label).orderBy("draw").limit(max_examples // 2)
+        draw_sample(labels.where(f"label = {label}"), available.get(label, 0), max_examples // 2)
         for label in (0, 1)
     )
-    chosen = clean.union(toxic).withColumn("draw", F.xxhash64("draw"))
+    chosen = clean.union(toxic).withColumn("draw", F.xxhash64("doc_id", "label"))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
@@ -42,7 +44,7 @@ def _fit(
     with Scratch(docs.sparkSession) as scratch:
         labels = scratch.store(labels.join(docs, "doc_id", "left_semi"))
         available = dict(labels.groupBy("label").count().collect())
-        sample = scratch.store(_sample(docs, labels, max_examples))
+        sample = scratch.store(_sample(docs, labels, available, max_examples))
         sizes = sample.select("draw", F.octet_length("text")).toArrow().sort_by("draw")
         fitting = np.searchsorted(np.cumsum(sizes[1].to_numpy()), max_example_bytes, "right")
         if fitting < len(sizes):
