@@ -183,7 +183,8 @@ def find_personal_data(
         formatted = mentions.where(F.col("kind") != _UNKNOWN).withColumn("confidence", F.lit(1.0))
         seeds = formatted.select("value", "kind", "confidence")
         if known_values is not None:
-            seeds = seeds.union(known_values.select("value", "kind", F.lit(1.0)).dropna())
+            known = known_values.select("value", "kind").dropna()
+            seeds = seeds.union(known.withColumn("confidence", F.lit(1.0)))
         edges = mentions.select("value", F.explode("patterns").alias("pattern")).distinct()
         edges, seeds = scratch.store_all(edges, _strongest(seeds))
 
