@@ -11,7 +11,13 @@ columns are carried along untouched, whatever their names and nulls.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.llm.corpus import attach, one_row_per_document, release_shuffles, without_lines
+from tallywing.llm.corpus import (
+    attach,
+    join_by_document,
+    one_row_per_document,
+    release_shuffles,
+    without_lines,
+)
 from tallywing.llm.decontamination import find_contamination
 from tallywing.llm.line_dedup import deduplicate_lines
 from tallywing.llm.queries import (
@@ -46,7 +52,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     emptied = (F.col("n_removed") == F.col("n_lines")).alias("emptied")
     edits = materialize(changed.select("doc_id", F.col("removed.line_no").alias("lines"), emptied))
     rows = one_row_per_document(docs).select("doc_id", F.struct("*").alias("row"))
-    rows = attach(rows, edits, "doc_id", "left").where(~F.col("emptied").eqNullSafe(True))
+    rows = join_by_document(rows, edits).where(~F.col("emptied").eqNullSafe(True))
     text = without_lines(F.col("row.text"), F.col("lines"))
     edited = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:

@@ -20,7 +20,7 @@ _PIECES = (
 )
 
 _DOCUMENTS_PER_RANGE = 50_000
-_MIN_RANGE_BITS = 6
+_MIN_RANGE_BITS = 10
 
 # The weight of a queue that was given no share: it waits until the others have run dry.
 _LAST_IN_LINE = 1e-12
