@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -47,21 +47,33 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     return F.coalesce(size, F.lit(0)).cast("long") + 8
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    return sum(_value_bytes(table[field.name], field.dataType) for field in table.schema)
+
+
 def table_bytes(table: DataFrame) -> int:
     """About how large a table is in memory, measured on the executors."""
-    row_bytes = sum(_value_bytes(table[field.name], field.dataType) for field in table.schema)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return table.agg(F.sum(_row_bytes(table))).first()[0] or 0
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
     """Compute `lookup` now and mark it for broadcast; None if it turns out too large.
 
-    No more than the limit is ever fetched.
+    Rows and bytes are counted on an executor, which sends either the whole lookup or one row.
     """
-    fetched = lookup.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows or fetched.nbytes > MAX_BROADCAST_BYTES:
+    head, everything = lookup.limit(max_rows + 1), Window.partitionBy()
+    rows, size = F.count("*").over(everything), F.sum(_row_bytes(head)).over(everything)
+    measured = head.withColumns(
+        {
+            "_fits": (rows <= max_rows) & (size <= MAX_BROADCAST_BYTES),
+            "_place": F.row_number().over(everything.orderBy(F.lit(0))),
+        }
+    )
+    fetched = measured.where("_fits OR _place = 1").drop("_place").toArrow()
+    if fetched.num_rows and not fetched["_fits"][0].as_py():
         return None
-    return F.broadcast(lookup.sparkSession.createDataFrame(fetched, lookup.schema))
+    whole = fetched.drop_columns("_fits")
+    return F.broadcast(lookup.sparkSession.createDataFrame(whole, lookup.schema))
 
 
 class Lookup:
