@@ -76,11 +76,19 @@ def describe_readings(rows: DataFrame, measure: str, by: Sequence[str]) -> DataF
     readings = tally(with_values(rows, *by), *by, tenths(F.col(measure)).alias("tenths"))
     value, weight = F.col("tenths"), F.col(WEIGHT)
     count = total(value.isNotNull())
-    n, linear, squares = count.cast("double"), F.sum(weight * value), F.sum(weight * value * value)
-    moments = readings.groupBy(*by).agg(
+    # Squares are taken around the mean, rounded so that they stay exact. Squares of the readings
+    # themselves would cancel where these are large and close together.
+    group = Window.partitionBy(*by)
+    in_group = F.sum(F.when(value.isNotNull(), weight)).over(group)
+    centre = F.rint(F.sum(weight * value).over(group) / in_group)
+    n, offset = count.cast("double"), F.col("offset")
+    linear, squares = F.sum(weight * offset), F.sum(weight * offset * offset)
+    spread = F.greatest(n * squares - linear * linear, F.lit(0.0))
+    centred = readings.withColumn("offset", value - centre)
+    moments = centred.groupBy(*by).agg(
         count.alias("readings"),
-        mean_of_tenths(linear, count).alias("mean"),
-        F.sqrt(F.abs(F.try_divide(n * squares - linear * linear, n * (n - 1)))).alias("std"),
+        mean_of_tenths(F.sum(weight * value), count).alias("mean"),
+        F.sqrt(F.try_divide(spread, n * (n - 1))).alias("std"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
     )
