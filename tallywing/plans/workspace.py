@@ -1,6 +1,7 @@
 """The SQL workspace: a trusted user's own Spark SQL on the selected detections."""
 
 import logging
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tallywing.analyses.selection import EVERYTHING, Selection
 from tallywing.operators.profiling import numeric_columns, preview
-from tallywing.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
 VIEW = "bird_data"
 PREVIEW_ROWS = 50
 
+# A statement is tied to its tables when it is analysed, so the view need only hold until then.
+_BINDING = threading.Lock()
+
 SAMPLE_QUESTION = f"""
     SELECT common_name, count(*) AS obs
     FROM {VIEW}
@@ -40,14 +43,15 @@ def run_sql(
 ) -> Answer:
     """Offer the selection as the view `bird_data` and run `sql`, or preview it without any.
 
-    The statement runs once, with the session's full rights; its errors reach the caller.
+    The statement has the session's full rights, and its errors reach the caller. The answer is
+    counted but not stored: its rows are lazy, so later filters still reach the scan. Callers on
+    several threads each get their own selection.
     """
     selected = selection.apply(observations).withColumn("observation_date", F.col("survey_date"))
-    selected.createOrReplaceTempView(VIEW)
     has_question = bool(sql and sql.strip())
-    rows = checkpoint(
-        selected.sparkSession.sql(sql) if has_question else preview(selected, PREVIEW_ROWS)
-    )
+    with _BINDING:
+        selected.createOrReplaceTempView(VIEW)
+        rows = selected.sparkSession.sql(sql) if has_question else preview(selected, PREVIEW_ROWS)
     answer = Answer(rows, rows.count(), len(rows.columns), numeric_columns(rows), selected.dtypes)
     log.info(
         "%d rows, %d columns; numeric: %s",
