@@ -1,11 +1,14 @@
 """Accounts of what cleaning finds and changes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.cleaning.observations import correct_readings, reading_statistics
 from tallywing.cleaning.rules import dates_and_times, filled_sex, readings
-from tallywing.functions.text import joined_set
+from tallywing.functions.parsing import DATE_FORMATS, date_in_format, without_time
+from tallywing.functions.text import first_match, joined_set, strip
 from tallywing.operators.tallies import WEIGHT, tally, total
 from tallywing.schema import CLEAN_COLUMNS, SIGHTING_KEY
 
@@ -42,6 +45,32 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def date_format_audit(raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """Per habitat and tab, how many dates each format reads, and how many none does.
+
+    A date goes to the first format that reads it, as in cleaning. It is among `ambiguous_rows`
+    if a later format reads it as another day, as M/d/yyyy and d/M/yyyy do with 5/4/2020. Each
+    distinct text of a tab is parsed once.
+    """
+    sheet, text = ["habitat_source", "source_sheet"], F.col("text")
+    readings = F.array(*[date_in_format(without_time(text), name) for name in date_formats])
+    matches = [(F.col("readings")[at].isNotNull(), name) for at, name in enumerate(date_formats)]
+    outcome = first_match([*matches, (text != "", "unreadable")], "missing")
+    days = F.array_distinct(F.array_compact("readings"))
+    return (
+        tally(raw, *sheet, "survey_date")
+        .withColumn("text", strip("survey_date"))
+        .withColumn("readings", readings)
+        .groupBy(*sheet, outcome.alias("date_format"))
+        .agg(
+            total().alias("row_count"),
+            total(F.size(days) > 1).alias("ambiguous_rows"),
+            F.min(F.get(days, 0)).alias("first_date"),
+            F.max(F.get(days, 0)).alias("last_date"),
+        )
+    )
+
+
 def dedup_audit(clean: DataFrame) -> DataFrame:
     """One row: how many clean rows remain without exact repeats, and without repeated sightings."""
     sightings = (

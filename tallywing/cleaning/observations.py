@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tallywing.cleaning import rules
 from tallywing.cleaning.layout import SHEET_ORDER
 from tallywing.cleaning.readings import cap_outliers, group_medians, impute_median, outlier_fences
+from tallywing.functions.parsing import DATE_FORMATS
 from tallywing.operators.combine import Lookup
 from tallywing.operators.dedup import count_copies, keep_first
 from tallywing.schema import CLEAN_COLUMNS, SIGHTING_KEY, UNIT_HABITAT
@@ -40,32 +41,46 @@ def correct_readings(parsed: DataFrame, fences: Lookup, medians: Lookup) -> Data
     return impute_median(cap_outliers(parsed, "temperature", fences), "humidity", medians)
 
 
-def clean_observations(
-    raw: DataFrame, order: Sequence[str] = SHEET_ORDER, dedup: bool = True
-) -> DataFrame:
-    """Turn aligned raw rows into the 43 clean columns, led by the columns of their `order`.
+def apply_rules(raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """Every raw row cleaned, with `capped` and `imputed` marking the readings that changed.
 
-    With `dedup`, only the first row of each sighting is kept. Fences and medians always come
-    from all rows; they are computed when this is called, each from a scan of its own few
-    columns. The rows themselves are shuffled once, for deduplication, or not at all.
+    Fences and medians come from all rows. They are computed when this is called, each from a
+    scan of its own few columns.
     """
-    position = [name for name in order if name not in CLEAN_COLUMNS]
-    clean = (
-        raw.transform(rules.parse_text)
+    return (
+        rules.parse_text(raw, date_formats)
         .transform(correct_readings, *reading_statistics(raw))
         .transform(rules.derive_calendar)
         .transform(rules.derive_risk)
-        .select(*position, *CLEAN_COLUMNS)
     )
+
+
+def clean_observations(
+    raw: DataFrame,
+    order: Sequence[str] = SHEET_ORDER,
+    dedup: bool = True,
+    date_formats: Sequence[str] = DATE_FORMATS,
+) -> DataFrame:
+    """Turn aligned raw rows into the 43 clean columns, led by the columns of their `order`.
+
+    With `dedup`, only the first row of each sighting is kept, after all rows have counted
+    towards fences and medians. The rows are shuffled once, for deduplication, or not at all.
+    """
+    position = [name for name in order if name not in CLEAN_COLUMNS]
+    clean = apply_rules(raw, date_formats).select(*position, *CLEAN_COLUMNS)
     return keep_first(clean, SIGHTING_KEY, order) if dedup else clean
 
 
-def sighting_keys(raw: DataFrame, order: Sequence[str] = SHEET_ORDER) -> DataFrame:
+def sighting_keys(
+    raw: DataFrame, order: Sequence[str] = SHEET_ORDER, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Each raw row's place in the reading `order`, and the values that identify its sighting."""
-    cleaned = raw.withColumns(rules.dates_and_times() | {"sex": rules.filled_sex()})
+    cleaned = raw.withColumns(rules.dates_and_times(date_formats) | {"sex": rules.filled_sex()})
     return cleaned.select(*order, *SIGHTING_KEY)
 
 
-def count_sightings(raw: DataFrame, order: Sequence[str] = SHEET_ORDER) -> DataFrame:
+def count_sightings(
+    raw: DataFrame, order: Sequence[str] = SHEET_ORDER, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Each sighting among raw rows, with where it first occurs and its number of `copies`."""
-    return count_copies(sighting_keys(raw, order), SIGHTING_KEY, order)
+    return count_copies(sighting_keys(raw, order, date_formats), SIGHTING_KEY, order)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywing.cleaning import audit, observations, readings, rules
 from tallywing.cleaning.layout import SHEET_ORDER, combine_habitats
+from tallywing.functions.parsing import DATE_FORMATS
 from tallywing.operators.dedup import drop_exact_repeats
 from tallywing.schema import CONSERVATION_FLAGS
 from tallywing.sources.tables import read_sheets
@@ -34,6 +35,12 @@ def parse_dates_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which format reads each tab's dates, with day-first and year-first ones allowed as well."""
+    formats = (*DATE_FORMATS, "d/M/yyyy", "yyyy/MM/dd")
+    return audit.date_format_audit(align_layouts(spark, data_dir), formats)
+
+
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return align_layouts(spark, data_dir).withColumns(rules.readings())
 

@@ -4,6 +4,7 @@ Rules that read text come as columns by name, for `withColumns`. They are indepe
 other, so any choice of them is one projection. The `derive_` steps work on what they parsed.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +13,22 @@ from pyspark.sql import functions as F
 from tallywing import vocabulary as words
 from tallywing.functions.calendar import season, short_month_name
 from tallywing.functions.flags import on_either_list
-from tallywing.functions.parsing import clock_time, finite_number, flag, leading_date, whole_number
+from tallywing.functions.parsing import (
+    DATE_FORMATS,
+    clock_time,
+    finite_number,
+    flag,
+    leading_date,
+    whole_number,
+)
 from tallywing.functions.text import keyword_label, lookup, on_stripped, strip
 from tallywing.schema import RECORDED_FIELDS
 
 
-def dates_and_times() -> dict[str, Column]:
-    """The survey's date, and its start and end as HH:mm:ss."""
+def dates_and_times(date_formats: Sequence[str] = DATE_FORMATS) -> dict[str, Column]:
+    """The survey's date by the first format that reads it, and its start and end as HH:mm:ss."""
     times = {name: on_stripped(name, clock_time) for name in ("start_time", "end_time")}
-    return {"survey_date": leading_date(strip("survey_date")), **times}
+    return {"survey_date": leading_date(strip("survey_date"), date_formats), **times}
 
 
 def readings() -> dict[str, Column]:
@@ -59,10 +67,10 @@ def condition_labels() -> dict[str, Column]:
     }
 
 
-def parse_text(raw: DataFrame) -> DataFrame:
+def parse_text(raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Apply all the rules that read text."""
     return raw.withColumns(
-        dates_and_times() | readings() | normalized_fields() | condition_labels()
+        dates_and_times(date_formats) | readings() | normalized_fields() | condition_labels()
     )
 
 

@@ -5,7 +5,8 @@ number), so every cast here is guarded by the exact shape that it may take. Call
 padding first.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from tallywing.functions.numeric import finite
 from tallywing.functions.text import lookup, once
 from tallywing.vocabulary import EXPORT_FLAGS
 
-_YEAR = r"(?!0000)\d{4}"
-_ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
-_US_DATE = rf"(\d\d?)/(\d\d?)/({_YEAR})"
+DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
+
+# The digits that each part of a date format stands for.
+_DATE_PARTS = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d\d", "M": r"\d\d?", "dd": r"\d\d", "d": r"\d\d?"}
 _PADDED_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _TIME = r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
 _WHOLE = r"[+-]?\d+(?:\.0+)?"
@@ -28,18 +30,36 @@ def _has_shape(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-def plain_date(text: Column) -> Column:
-    """A real date written yyyy-MM-dd or M/d/yyyy, with nothing after it."""
-    return (
-        F.when(_has_shape(text, _ISO_DATE), text)
-        .when(_has_shape(text, _US_DATE), F.regexp_replace(text, _US_DATE, "$3-$1-$2"))
-        .try_cast("date")
-    )
+def date_in_format(text: Column, date_format: str) -> Column:
+    """A real date written in exactly one format, such as d.M.yyyy.
+
+    A format has yyyy, M or MM, and d or dd, in any order, with or without punctuation between.
+    """
+    pieces = re.findall(r"y+|M+|d+|.", date_format, re.DOTALL)
+    order = [piece[0] for piece in pieces if piece in _DATE_PARTS]
+    others = "".join(piece for piece in pieces if piece not in _DATE_PARTS)
+    if sorted(order) != sorted("yMd") or re.search(r"[\sA-Za-z0-9]", others):
+        raise ValueError(f"{date_format!r} is not yyyy, M or MM and d or dd with punctuation.")
+    pattern = "".join(f"({_DATE_PARTS[p]})" if p in _DATE_PARTS else re.escape(p) for p in pieces)
+    groups = "-".join(f"${order.index(part) + 1}" for part in "yMd")
+    is_iso = re.fullmatch("y+-M+-d+", date_format)
+    iso = text if is_iso else F.regexp_replace(text, rf"\A{pattern}\z", groups)
+    return F.when(_has_shape(text, pattern), iso).try_cast("date")
+
+
+def plain_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """The date that the first of the `formats` to give a real one reads, with nothing after it."""
+    return F.coalesce(*[date_in_format(text, date_format) for date_format in formats])
+
+
+def without_time(text: Column) -> Column:
+    """Text up to its first space or T, which is where a time of day would begin."""
+    return F.substring_index(F.substring_index(text, " ", 1), "T", 1)
 
 
-def leading_date(text: Column) -> Column:
+def leading_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """Like `plain_date`, ignoring whatever follows a space or a T, such as a time of day."""
-    return once(F.substring_index(F.substring_index(text, " ", 1), "T", 1), plain_date)
+    return once(without_time(text), lambda day: plain_date(day, formats))
 
 
 def is_clock_time(text: Column) -> Column:

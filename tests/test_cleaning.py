@@ -1,8 +1,10 @@
 """Worked examples of the cleaning rules."""
 
+from datetime import date
+
 import pytest
 
-from tallywing.cleaning.audit import cleaning_audit, dedup_audit
+from tallywing.cleaning.audit import cleaning_audit, date_format_audit, dedup_audit
 from tallywing.cleaning.layout import combine_habitats
 from tallywing.cleaning.observations import clean_observations
 from tallywing.cleaning.rules import condition_labels
@@ -80,3 +82,22 @@ def test_forest_rows_are_never_marked_as_seen_before(spark):
 def test_conditions_get_standard_labels(spark, written, label, cases):
     rows = table(spark, "forest_sheets", *[{written: text} for text in cases])
     assert dict(values(rows.withColumns(condition_labels()), written, label)) == cases
+
+
+def test_the_callers_date_formats_are_tried_in_order_and_audited(spark):
+    written = ["5/4/2020", "5/5/2020 06:00", "13/4/2020", "\xa020200102", "2020/01/02", " ", None]
+    rows = raw(spark, [{"survey_date": text} for text in written])
+    formats = ["M/d/yyyy", "d/M/yyyy", "yyyyMMdd"]
+    days = [date(2020, 5, 4), date(2020, 5, 5), date(2020, 4, 13), date(2020, 1, 2)]
+    clean = clean_observations(rows, dedup=False, date_formats=formats).orderBy("row_id")
+    assert values(clean, "survey_date") == [*days, None, None, None]
+    assert sorted(row[2:] for row in date_format_audit(rows, formats).collect()) == [
+        ("M/d/yyyy", 2, 1, days[0], days[1]),
+        ("d/M/yyyy", 1, 0, days[2], days[2]),
+        ("missing", 2, 0, None, None),
+        ("unreadable", 1, 0, None, None),
+        ("yyyyMMdd", 1, 0, days[3], days[3]),
+    ]
+    for unsupported in ("d MMM yyyy", "M/d/yy", "yyyy-MM"):
+        with pytest.raises(ValueError, match=unsupported):
+            date_format_audit(rows, [unsupported])
