@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywing.analyses.selection import Selection
 from tallywing.catalogue import all_queries
+from tallywing.functions.parsing import DATE_FORMATS
 from tallywing.operators.profiling import describe_table
-from tallywing.plans import dashboard, exploration, ingest, load, prepare, workspace
+from tallywing.plans import dashboard, delivery, exploration, ingest, load, prepare, workspace
 from tallywing.schema import CLEAN_COLUMNS
 from tallywing.session import build_session
 from tallywing.storage import materialize, new_folder
 from tallywing.streaming import activity, sightings
 from tallywing.streaming.inbox import FILES_PER_BATCH, watch_folder
-from tallywing.streaming.sinks import GRAINS
 from tallywing.streaming.warehouse import merge_into_star
-from tallywing.streaming.workbooks import ingest_workbook_stream, watch_workbooks
+from tallywing.streaming.workbooks import watch_workbooks
+from tallywing.vocabulary import HABITATS
 from tallywing.warehouse.star import Star
 from tallywing.warehouse.store import Warehouse
 
@@ -39,19 +40,36 @@ def _selection(args: Namespace) -> Selection:
     return Selection(args.units, args.habitats, args.years, args.species, args.at_risk_only)
 
 
+def _habitats(args: Namespace) -> list[tuple[str, str]]:
+    return [(path, habitat) for habitat in HABITATS for path in getattr(args, habitat.lower())]
+
+
+def _workbook_sources(args: Namespace) -> list[tuple[str, str | None]]:
+    """The folder, then the paths whose habitat is stated; those may lie in it or elsewhere."""
+    return list(({args.workbooks: None} | dict(_habitats(args))).items())
+
+
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Clean a folder of workbooks into a table, a quality report and a CSV export."""
-    prepared = prepare.prepare_workbooks(spark, args.workbooks, args.output, not args.keep_repeats)
+    sources, dedup = _workbook_sources(args), not args.keep_repeats
+    prepared = prepare.prepare_workbooks(spark, sources, args.output, dedup, args.date_formats)
     prepared.report["quality"].show(truncate=False, vertical=True)
 
 
 def _prepare_sheets(spark: SparkSession, args: Namespace) -> None:
     """The same as prepare, from two Parquet tables of rows taken out of the workbooks."""
     sheets = spark.read.parquet(args.forest), spark.read.parquet(args.grassland)
-    prepared = prepare.prepare_sheets(*sheets, args.output, not args.keep_repeats)
+    dedup = not args.keep_repeats
+    prepared = prepare.prepare_sheets(*sheets, args.output, dedup, args.date_formats)
     prepared.report["quality"].show(truncate=False, vertical=True)
 
 
+def _deliver(spark: SparkSession, args: Namespace) -> None:
+    """Clean a folder of workbooks and tell for each file what became of its rows."""
+    audit = delivery.audit_delivery(spark, _workbook_sources(args), args.output, args.date_formats)
+    audit.account.orderBy("workbook_id").show(truncate=False)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Rebuild and verify the star schema from a folder of CSV exports."""
     warehouse = Warehouse(spark, args.database, args.location)
@@ -93,8 +111,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _watch_workbooks(spark: SparkSession, args: Namespace) -> None:
     """Append the rows of newly delivered workbooks to the raw table."""
-    files = watch_workbooks(spark, args.inbox, args.files_per_batch)
-    ingest_workbook_stream(files, args.output, args.interval).awaitTermination()
+    timing = args.interval, args.files_per_batch
+    watch_workbooks(spark, args.inbox, args.output, _habitats(args), *timing).awaitTermination()
 
 
 def _deliveries(spark: SparkSession, folder: str, args: Namespace) -> DataFrame:
@@ -104,7 +122,8 @@ def _deliveries(spark: SparkSession, folder: str, args: Namespace) -> DataFrame:
 def _watch_sheets(spark: SparkSession, args: Namespace) -> None:
     """Merge newly delivered sheet rows into the table of sightings."""
     streams = _deliveries(spark, args.forest, args), _deliveries(spark, args.grassland, args)
-    sightings.upsert_sightings(*streams, args.output, args.grain, args.interval).awaitTermination()
+    job = sightings.upsert_sightings(*streams, args.output, args.interval, args.date_formats)
+    job.awaitTermination()
 
 
 def _watch_staging(spark: SparkSession, args: Namespace) -> None:
@@ -116,7 +135,8 @@ def _watch_staging(spark: SparkSession, args: Namespace) -> None:
 def _watch_activity(spark: SparkSession, args: Namespace) -> None:
     """Update the daily figures per park and habitat with newly delivered detections."""
     detections = _deliveries(spark, args.inbox, args)
-    activity.track_daily_activity(detections, args.output, args.interval).awaitTermination()
+    settings = args.interval, args.state_partitions
+    activity.track_daily_activity(detections, args.output, *settings).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -141,10 +161,10 @@ def _parser() -> ArgumentParser:
             options.add_argument(path)
         return options
 
-    for options in (
-        command(_prepare, "workbooks", "output"),
-        command(_prepare_sheets, "forest", "grassland", "output"),
-    ):
+    preparing = command(_prepare, "workbooks", "output")
+    preparing_sheets = command(_prepare_sheets, "forest", "grassland", "output")
+    delivering = command(_deliver, "workbooks", "output")
+    for options in (preparing, preparing_sheets):
         options.add_argument("--keep-repeats", action="store_true", help="do not deduplicate")
 
     loading = command(_load, "exports", "database")
@@ -168,17 +188,22 @@ def _parser() -> ArgumentParser:
         options.add_argument("--species", nargs="*", default=())
         options.add_argument("--at-risk-only", action="store_true")
 
+    watching = command(_watch_workbooks, "inbox", "output")
     merging = command(_watch_sheets, "forest", "grassland", "output")
-    merging.add_argument("--grain", choices=GRAINS, default="day", help="span of one partition")
-    for options in (
-        merging,
-        command(_watch_workbooks, "inbox", "output"),
-        command(_watch_staging, "inbox", "output"),
-        command(_watch_activity, "inbox", "output"),
-    ):
+    tracking = command(_watch_activity, "inbox", "output")
+    tracking.add_argument("--state-partitions", type=int, default=activity.STATE_PARTITIONS)
+    for options in (watching, merging, tracking, command(_watch_staging, "inbox", "output")):
         options.add_argument("--interval", help='such as "5 minutes"; else catch up and stop')
         options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
+    for options in (preparing, delivering, watching):
+        for habitat in map(str.lower, HABITATS):
+            meaning = f"files or folders of {habitat} workbooks, whatever their names say"
+            options.add_argument(f"--{habitat}", nargs="+", default=[], help=meaning)
+    for options in (preparing, preparing_sheets, delivering, merging):
+        meaning = "formats to try in order, such as yyyy-MM-dd d.M.yyyy"
+        options.add_argument("--date-formats", nargs="+", default=DATE_FORMATS, help=meaning)
+
     queries = all_queries()
     querying = command(_query)
     querying.add_argument("name", choices=queries, metavar="name")

@@ -1,16 +1,21 @@
 """Taking in delivered files, with an account of what could not be used."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywing.analyses.selection import refresh_derived
 from tallywing.sources import delivered_csv, workbooks
-from tallywing.storage import subfolder, write_table
+from tallywing.sources.csv_records import Blocks
+from tallywing.storage import Scratch, subfolder, write_table
 
 REPORT = "report"
 
+_bind_exactly = partial(delivered_csv.bind_records, header_names=delivered_csv.HEADER_NAMES)
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -20,48 +25,69 @@ class Delivery:
     account: DataFrame
 
 
-def ingest_workbooks(
-    spark: SparkSession, source: str, output: str, habitat: str | None = None
-) -> Delivery:
-    """Decode the workbooks at `source` into aligned raw rows.
+def ingest_workbooks(spark: SparkSession, sources: workbooks.Sources, output: str) -> Delivery:
+    """Decode workbooks into aligned raw rows; `sources` is a path, or paths with their habitats.
 
     Each file is unzipped once, into `<output>/decoded`. Empty sheets and unreadable files are
     listed in `<output>/report/sheets` and do not fail the job.
     """
-    files = workbooks.workbook_files(spark, source, habitat)
+    files = workbooks.workbook_files(spark, sources)
     decoded = write_table(workbooks.decode_workbooks(files), subfolder(output, "decoded"))
     inventory = write_table(workbooks.sheet_inventory(decoded), subfolder(output, REPORT, "sheets"))
     workbooks.log_inventory(inventory)
     return Delivery(workbooks.raw_rows(decoded), inventory)
 
 
-def _account_for(files: DataFrame, accepted: Column, output: str) -> DataFrame:
-    """Store each file's header, verdict and skipped records in `<output>/report/files`."""
-    checks = delivered_csv.check_files(files).withColumn("accepted", accepted)
-    stored = write_table(checks, subfolder(output, REPORT, "files"))
-    delivered_csv.log_checks(stored)
-    return stored
+def _ingest_exports(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    limits: Blocks,
+    accepted: Column,
+    bind: Callable[[DataFrame], DataFrame] = _bind_exactly,
+) -> Delivery:
+    """The text rows of the files whose header is `accepted`.
 
+    Each record is split once, into `<output>/records`. Each file's header, verdict and skipped
+    records are in `<output>/report/files`.
+    """
+    with Scratch(spark) as scratch:
+        blocks = delivered_csv.export_blocks(spark, source, scratch, limits)
+        bound = bind(blocks.withColumn("accepted", accepted))
+        records = write_table(bound, subfolder(output, "records"))
+    checks = delivered_csv.check_files(records).withColumn("accepted", accepted)
+    account = write_table(checks, subfolder(output, REPORT, "files"))
+    delivered_csv.log_checks(account)
+    return Delivery(delivered_csv.good_rows(records.where("accepted")), account)
+
+
+def reload_exports(
+    spark: SparkSession, source: str, output: str, limits: Blocks = Blocks()
+) -> Delivery:
+    """Reload the CSV exports at `source` with their declared types, recomputing nothing.
 
-def reload_exports(spark: SparkSession, source: str, output: str) -> Delivery:
-    """Reload the CSV exports at `source` with their declared types, recomputing nothing."""
-    files = delivered_csv.export_files(spark, source)
-    return Delivery(delivered_csv.clean_rows(files), _account_for(files, F.lit(True), output))
+    The rows are led by their `file_id`. Columns that a file lacks are null.
+    """
+    text = _ingest_exports(spark, source, output, limits, F.lit(True))
+    return Delivery(delivered_csv.restore_types(text.rows), text.account)
 
 
-def stage_exports(spark: SparkSession, source: str, output: str) -> Delivery:
+def stage_exports(
+    spark: SparkSession, source: str, output: str, limits: Blocks = Blocks()
+) -> Delivery:
     """Read the CSV exports at `source` as 43 text columns, refusing files that lack any."""
-    files = delivered_csv.export_files(spark, source)
-    account = _account_for(files, delivered_csv.has_all_columns(), output)
-    return Delivery(delivered_csv.staging_rows(files), account)
+    text = _ingest_exports(spark, source, output, limits, delivered_csv.has_all_columns())
+    return Delivery(text.rows.drop("file_id"), text.account)
 
 
-def load_dashboard_exports(spark: SparkSession, source: str, output: str) -> Delivery:
+def load_dashboard_exports(
+    spark: SparkSession, source: str, output: str, limits: Blocks = Blocks()
+) -> Delivery:
     """Load hand-edited CSV exports, recomputing year, month and risk, which may be stale.
 
     Files without a date column are refused; the account lists the columns they do have.
     """
-    files = delivered_csv.export_files(spark, source)
-    account = _account_for(files, delivered_csv.has_date_column(), output)
-    rows = refresh_derived(delivered_csv.dated_rows(files))
-    return Delivery(rows.withColumn("observation_date", F.col("survey_date")), account)
+    dated, bind = delivered_csv.has_date_column(), delivered_csv.bind_drifting_records
+    text = _ingest_exports(spark, source, output, limits, dated, bind)
+    rows = refresh_derived(delivered_csv.restore_types(text.rows))
+    return Delivery(rows.withColumn("observation_date", F.col("survey_date")), text.account)

@@ -14,11 +14,12 @@ from tallywing.analyses.overview import dataset_overview
 from tallywing.cleaning.audit import habitat_counts, sheet_counts
 from tallywing.cleaning.layout import SHEET_ORDER, combine_habitats
 from tallywing.cleaning.observations import clean_observations
+from tallywing.functions.parsing import DATE_FORMATS
 from tallywing.operators.profiling import null_profile
 from tallywing.plans.ingest import REPORT, ingest_workbooks
 from tallywing.schema import CLEAN_COLUMNS
 from tallywing.sources.clean_csv import write_export
-from tallywing.sources.workbooks import WORKBOOK_ORDER
+from tallywing.sources.workbooks import WORKBOOK_ORDER, Sources
 from tallywing.storage import run_together, subfolder, write_table, write_tables
 
 log = logging.getLogger(__name__)
@@ -43,10 +44,15 @@ class Preparation:
 
 
 def store_clean_table(
-    raw: DataFrame, output: str, order: Sequence[str] = SHEET_ORDER, dedup: bool = True
+    raw: DataFrame,
+    output: str,
+    order: Sequence[str] = SHEET_ORDER,
+    dedup: bool = True,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> CleanTable:
     """Clean aligned raw rows into `<output>/clean`."""
-    stored = write_table(clean_observations(raw, order, dedup), subfolder(output, "clean"))
+    clean = clean_observations(raw, order, dedup, date_formats)
+    stored = write_table(clean, subfolder(output, "clean"))
     before, after = run_together(raw.sparkSession, [raw.count, stored.count])
     log.info("%d rows before deduplication, %d after", before, after)
     return CleanTable(stored, before, after)
@@ -60,11 +66,15 @@ def _quality_report(raw: DataFrame, observations: DataFrame) -> Iterator[tuple[s
 
 
 def prepare(
-    raw: DataFrame, output: str, order: Sequence[str] = SHEET_ORDER, dedup: bool = True
+    raw: DataFrame,
+    output: str,
+    order: Sequence[str] = SHEET_ORDER,
+    dedup: bool = True,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> Preparation:
     """Clean aligned raw rows once, then export and report from the stored table."""
     spark = raw.sparkSession
-    clean = store_clean_table(raw, output, order, dedup)
+    clean = store_clean_table(raw, output, order, dedup, date_formats)
     observations, export = clean.rows.select(CLEAN_COLUMNS), subfolder(output, "export")
     tables, report_folder = _quality_report(raw, observations), subfolder(output, REPORT)
     _, report = run_together(
@@ -78,17 +88,25 @@ def prepare(
 
 
 def prepare_sheets(
-    forest: DataFrame, grassland: DataFrame, output: str, dedup: bool = True
+    forest: DataFrame,
+    grassland: DataFrame,
+    output: str,
+    dedup: bool = True,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> Preparation:
     """Run the preparation job on rows already taken out of each habitat's workbooks."""
-    return prepare(combine_habitats(forest, grassland), output, SHEET_ORDER, dedup)
+    return prepare(combine_habitats(forest, grassland), output, SHEET_ORDER, dedup, date_formats)
 
 
 def prepare_workbooks(
-    spark: SparkSession, source: str, output: str, dedup: bool = True
+    spark: SparkSession,
+    sources: Sources,
+    output: str,
+    dedup: bool = True,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> Preparation:
-    """Run the preparation job on the workbooks in a folder or in a packed table of files."""
-    delivery = ingest_workbooks(spark, source, output)
-    prepared = prepare(delivery.rows, output, WORKBOOK_ORDER, dedup)
+    """Run the preparation job on workbooks: one path, or paths that come with their habitats."""
+    delivery = ingest_workbooks(spark, sources, output)
+    prepared = prepare(delivery.rows, output, WORKBOOK_ORDER, dedup, date_formats)
     prepared.report["sheets"] = delivery.account
     return prepared

@@ -1,8 +1,9 @@
 """Clean exports that come back from other people, with drifting headers and damaged records.
 
 Spark's CSV reader binds all files of a folder to one header by position, which would silently
-shift the columns of any file that differs. Here each file is a row, split into records and
-fields by JVM expressions and bound by its own header, so any mix of layouts is one scan.
+shift the columns of any file that differs. Here every block of records carries its file's header
+and is bound by it, so any mix of layouts is one scan. Each record is split into fields once; the
+rows and the account of the files both come from those *bound* records.
 """
 
 import logging
@@ -13,67 +14,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywing.functions.parsing import finite_number, flag, leading_date, whole_number
-from tallywing.functions.text import empty_to_null, on_stripped
-from tallywing.operators.combine import Lookup, stack
-from tallywing.schema import CLEAN_FIELDS, CONSERVATION_FLAGS, EXPORT_HEADER, Field
-from tallywing.sources.files import HeaderBinding, is_packed, number_files, scan_folder
-from tallywing.sources.large_csv import read_pieces
-from tallywing.sources.tables import spread
+from tallywing.functions.text import on_stripped
+from tallywing.schema import CLEAN_COLUMNS, CLEAN_FIELDS, CONSERVATION_FLAGS, EXPORT_HEADER, Field
+from tallywing.sources.csv_records import Blocks, fields, loose_blocks, packed_blocks
+from tallywing.sources.files import HeaderBinding, is_packed
+from tallywing.sources.folders import Listing, list_files
+from tallywing.storage import Scratch
 from tallywing.vocabulary import DATE_HEADERS
 
 log = logging.getLogger(__name__)
 
-WHOLE_FILE_BYTES = 128 << 20
+HEADER_NAMES = {field.name: [field.header] for field in CLEAN_FIELDS}
 
-# RFC 4180. The quantifiers are possessive, so matching is linear however long a note is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_RECORD = rf"(?:\A\uFEFF)?+((?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)"
+GOOD, MISFIT, BROKEN = "good", "misfit", "broken"
 
-_HEADER_NAMES = {field.name: [field.header] for field in CLEAN_FIELDS}
 
-
-def _unquote(field: Column) -> Column:
-    """Drop the quotes around a quoted field and halve the doubled ones inside it."""
-    inside = F.regexp_replace(field, r'\A"|"("?)', "$1")
-    return F.when(field.startswith('"'), inside).otherwise(field)
-
-
-def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-
-
-def _fields(record: Column) -> Column:
-    return F.transform(_raw_fields(record), _unquote)
-
-
-def export_files(
-    spark: SparkSession, source: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+def export_blocks(
+    spark: SparkSession, source: str, scratch: Scratch, limits: Blocks = Blocks()
 ) -> DataFrame:
-    """The exports at `source`, a folder or a packed Parquet table of files, split into records.
-
-    A loose file of more than `whole_file_bytes` comes as several rows with the same `file_id`.
-    """
+    """The exports at `source`, a folder, one file or a packed table of files, as record blocks."""
     if is_packed(source):
-        return split_files(spread(spark.read.parquet(str(source))))
-    scan = scan_folder(spark, source, "csv").withColumn("uri", F.col("_metadata.file_path"))
-    files = number_files(scan, "file_id").withColumnRenamed("path", "file_name")
-    is_large = F.col("length") > whole_file_bytes
-    texts = [files.where(~is_large).withColumn("file_text", F.col("content").cast("string"))]
-    if not scan.where(is_large).isEmpty():
-        identities = Lookup(files.where(is_large).select("uri", "file_id", "file_name"), ["uri"])
-        texts.append(identities.attach(read_pieces(spark, source, whole_file_bytes)))
-    return split_files(stack(texts))
-
-
-def split_files(texts: DataFrame) -> DataFrame:
-    """Split each `file_text` into a `header` and its `records`. Blank lines are no records."""
-    lines, first_line = F.col("lines"), empty_to_null(F.regexp_extract("file_text", _RECORD, 1))
-    return texts.withColumn("lines", F.regexp_extract_all("file_text", F.lit(_RECORD))).select(
-        "file_id",
-        "file_name",
-        F.coalesce(_fields(first_line), F.array()).alias("header"),
-        F.slice(lines, 2, F.size(lines)).alias("records"),
-    )
+        return packed_blocks(spark.read.parquet(str(source)), limits)
+    listing = Listing(spark, [source], list_files(spark, source, "csv"), "csv")
+    return loose_blocks(listing, limits, scratch)
 
 
 def missing_columns() -> Column:
@@ -91,15 +54,70 @@ def has_date_column() -> Column:
     return F.arrays_overlap("header", F.lit(list(DATE_HEADERS)))
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """Per file: how its header differs from the expected one, and how many records fit it."""
-    header, expected = F.col("header"), F.lit(EXPORT_HEADER)
-    extra = F.filter(header, lambda name: ~F.array_contains(expected, name))
-    fitting = F.filter("records", lambda record: F.size(_raw_fields(record)) == F.size(header))
-    counts = files.groupBy("file_id", "file_name", header).agg(
-        F.sum(F.size(fitting)).alias("good_records"), F.sum(F.size("records")).alias("records")
+def bind_records(blocks: DataFrame, header_names: Mapping[str, list[str]]) -> DataFrame:
+    """One row per record: `file_id`, its `status`, and if it fits its header the named columns.
+
+    A block without records gives one row without a status. `file_name` and `header` stand on the
+    first row of each block only, and any further columns of the blocks on all.
+    """
+    binding, values = HeaderBinding(header_names), F.col("fields")
+    fits = F.size(values) == F.size("header")
+    status = F.when(fits, GOOD).when(values.isNotNull(), MISFIT).when(F.isnotnull("number"), BROKEN)
+    is_first = F.coalesce(F.col("number") == 0, F.lit(True))
+    # Exploding a single value computes it once, however many expressions then read it.
+    return (
+        blocks.withColumn("positions", binding.positions(F.col("header")))
+        .select("*", F.posexplode_outer("records").alias("number", "record"))
+        .withColumn("fields", F.explode(F.array(fields(F.col("record")))))
+        .select(
+            *[name for name in blocks.columns if name not in ("file_name", "header", "records")],
+            *[F.when(is_first, F.col(name)).alias(name) for name in ("file_name", "header")],
+            status.alias("status"),
+            *binding.columns("fields", "positions"),
+        )
+    )
+
+
+def bind_drifting_records(blocks: DataFrame) -> DataFrame:
+    """Like `bind_records` for the 43 columns, making the best of drift.
+
+    The date column may go by any of its known names. A file without the column for a
+    conservation list is taken to have no species on that list.
+    """
+    defaults = {
+        f"{name}_default": F.when(~F.array_contains("header", HEADER_NAMES[name][0]), "False")
+        for name in CONSERVATION_FLAGS
+    }
+    return (
+        bind_records(blocks.withColumns(defaults), HEADER_NAMES | {"survey_date": [*DATE_HEADERS]})
+        .withColumns({name: F.coalesce(name, f"{name}_default") for name in CONSERVATION_FLAGS})
+        .drop(*defaults)
     )
-    return counts.select(
+
+
+def good_rows(records: DataFrame) -> DataFrame:
+    """`file_id` and the 43 text columns of the bound records that fit their header."""
+    return records.where(F.col("status") == GOOD).select("file_id", *CLEAN_COLUMNS)
+
+
+def check_files(records: DataFrame) -> DataFrame:
+    """Per file: how its header differs from the expected one, and how many records fit it.
+
+    `broken_records` are among the bad ones. Each may have swallowed many lines.
+    """
+    header, expected, status = F.col("header"), F.lit(EXPORT_HEADER), F.col("status")
+    extra = F.filter(header, lambda name: ~F.array_contains(expected, name))
+    counts = {
+        "good_records": F.count_if(status == GOOD),
+        "bad_records": F.count_if(status != GOOD),
+        "broken_records": F.count_if(status == BROKEN),
+    }
+    parts = records.groupBy("file_id", "file_name", header)
+    files = parts.agg(*[count.alias(name) for name, count in counts.items()]).groupBy("file_id")
+    return files.agg(
+        *[F.max(name).alias(name) for name in ("file_name", "header")],
+        *[F.sum(name).alias(name) for name in counts],
+    ).select(
         "file_id",
         "file_name",
         header,
@@ -107,8 +125,7 @@ def check_files(files: DataFrame) -> DataFrame:
         F.array_join(missing_columns(), ",").alias("missing_columns"),
         F.array_join(extra, ",").alias("extra_columns"),
         (header == expected).alias("in_order"),
-        "good_records",
-        (F.col("records") - F.col("good_records")).alias("bad_records"),
+        *counts,
     )
 
 
@@ -119,26 +136,10 @@ def log_checks(checks: DataFrame) -> None:
         F.coalesce(F.sum(F.when(accepted, F.col(name))), F.lit(0))
         for name in ("good_records", "bad_records")
     )
-    counts = checks.agg(read, skipped, F.count_if(~accepted)).first()
+    is_damaged = (F.col("broken_records") > 0) | (F.col("column_count") == 0)
+    counts = checks.agg(read, skipped, F.count_if(~accepted), F.count_if(is_damaged)).first()
     level = logging.WARNING if any(counts[1:]) else logging.INFO
-    log.log(level, "%d records read, %d skipped, %d files refused", *counts)
-
-
-def _text_rows(
-    files: DataFrame, header_names: Mapping[str, list[str]], *carried: str
-) -> DataFrame:
-    """The named columns of each record that has as many fields as its header."""
-    binding = HeaderBinding(header_names)
-    # Exploding zero or one candidates splits each record once; a filter would split it twice.
-    if_fitting = F.filter(
-        F.array(_fields(F.col("record"))), lambda fields: F.size(fields) == F.col("width")
-    )
-    return (
-        files.withColumns({"width": F.size("header"), "positions": binding.positions(files.header)})
-        .withColumn("record", F.explode_outer("records"))
-        .withColumn("fields", F.explode(if_fitting))
-        .select(*carried, *binding.columns("fields", "positions"))
-    )
+    log.log(level, "%d records read, %d skipped, %d files refused, %d empty or damaged", *counts)
 
 
 def _typed(field: Field) -> Column:
@@ -152,36 +153,3 @@ def restore_types(text_rows: DataFrame) -> DataFrame:
     """Give the 43 text columns their declared types; values that do not fit become null."""
     typed = [field for field in CLEAN_FIELDS if field.type != "string"]
     return text_rows.withColumns({field.name: _typed(field) for field in typed})
-
-
-def staging_rows(files: DataFrame) -> DataFrame:
-    """The 43 columns as text, from the files that have them all."""
-    return _text_rows(files.where(has_all_columns()), _HEADER_NAMES)
-
-
-def clean_rows(files: DataFrame) -> DataFrame:
-    """`file_id` and the 43 typed columns as the files state them; absent columns are null."""
-    return restore_types(_text_rows(files, _HEADER_NAMES, "file_id"))
-
-
-def dated_rows(files: DataFrame) -> DataFrame:
-    """Like `clean_rows`, making the best of drift.
-
-    The date column may go by any of its known names, and files without one give no rows. A
-    file without the column for a conservation list is taken to have no species on that list.
-    """
-    defaults = {
-        f"{name}_default": F.when(~F.array_contains("header", _HEADER_NAMES[name][0]), False)
-        for name in CONSERVATION_FLAGS
-    }
-    text_rows = _text_rows(
-        files.where(has_date_column()).withColumns(defaults),
-        _HEADER_NAMES | {"survey_date": list(DATE_HEADERS)},
-        "file_id",
-        *defaults,
-    )
-    return (
-        restore_types(text_rows)
-        .withColumns({name: F.coalesce(name, f"{name}_default") for name in CONSERVATION_FLAGS})
-        .drop(*defaults)
-    )

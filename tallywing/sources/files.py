@@ -6,37 +6,15 @@ open, packed into a Parquet table with one file per row. Readers take both.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallywing.operators.combine import broadcast_if_small
-
-LOOSE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
 
 def is_packed(source: str) -> bool:
     """Whether a path names a Parquet table of files, as opposed to loose files."""
     return str(source).rstrip("/").endswith(".parquet")
 
 
-def listing_options(extension: str) -> dict[str, str]:
-    """Reader options that find all files with an extension, in any case and any subfolder."""
-    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
-    return {"pathGlobFilter": f"*.{any_case}", "recursiveFileLookup": "true"}
-
-
-def scan_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The `path`, `length` and `content` of a folder's files. Executors read the contents."""
-    return spark.read.format("binaryFile").options(**listing_options(extension)).load(str(folder))
-
-
-def number_files(files: DataFrame, number: str, start: int = 1) -> DataFrame:
-    """Number scanned files in path order. Only the paths are sorted, never the contents."""
-    position = F.row_number().over(Window.orderBy("path")).cast("long") + (start - 1)
-    numbers = files.select("path", position.alias(number))
-    return files.join(broadcast_if_small(numbers) or numbers, "path")
-
-
 class HeaderBinding:
     """Finds named columns in files that each have their own header.
 
@@ -50,6 +28,7 @@ class HeaderBinding:
     def positions(self, header: Column) -> Column:
         """An array with each column's index in the header, or -1 where it is absent."""
         wanted = F.lit([list(names) for names in self._header_names.values()])
+        wanted = wanted.cast("array<array<string>>")
 
         def position(names: Column) -> Column:
             present = F.get(F.array_intersect(names, header), 0)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywing.sources import delivered_csv, workbooks
-from tallywing.sources.tables import table_path
+from tallywing.sources.csv_records import Blocks, packed_blocks
+from tallywing.sources.tables import read_table, table_path
 
 
 def sheet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,5 +15,6 @@ def sheet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV export held against the 43 expected columns, before anything is loaded from it."""
-    files = delivered_csv.export_files(spark, table_path(data_dir, "export_files"))
-    return delivered_csv.check_files(files).drop("file_name", "header")
+    blocks = packed_blocks(read_table(spark, data_dir, "export_files"), Blocks())
+    checks = delivered_csv.check_files(delivered_csv.bind_records(blocks, {}))
+    return checks.drop("file_name", "header", "broken_records")

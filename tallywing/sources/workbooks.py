@@ -6,6 +6,8 @@ of each data row, and placeholders for empty sheets and damaged files. From thos
 """
 
 import logging
+from collections.abc import Sequence
+from os import PathLike
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallywing.cleaning.layout import drop_forest_resightings
-from tallywing.functions.text import first_match, lookup
+from tallywing.functions.text import first_match
 from tallywing.operators.combine import broadcast_if_small
 from tallywing.operators.tallies import with_values
 from tallywing.schema import RAW_COLUMNS, RECORDED_FIELDS
 from tallywing.sources import xlsx
-from tallywing.sources.files import HeaderBinding, is_packed, number_files, scan_folder
+from tallywing.sources.files import HeaderBinding, is_packed
+from tallywing.sources.folders import LOOSE_FILE_SCHEMA, Listing, list_files
 from tallywing.vocabulary import HABITATS
 
 log = logging.getLogger(__name__)
@@ -29,12 +32,15 @@ cloudpickle.register_pickle_by_value(xlsx)
 # Reading order, which decides the first of repeated sightings.
 WORKBOOK_ORDER = ["habitat_source", "workbook_id", "sheet_no", "row_no"]
 
-# A workbook's sheets are shared between tasks, one for each megabyte of the file.
+# A workbook's sheets are shared between tasks, at most one for each megabyte of the file.
 BYTES_PER_SHARE = 1 << 20
 MAX_SHARES = 16
 
 LOADED, EMPTY, UNREADABLE = "loaded", "empty", "unreadable"
 
+# One path, or several paths that each come with their habitat.
+Sources = str | PathLike | Sequence[tuple[str | PathLike, str | None]]
+
 _SHEET = ["workbook_id", "file_name", "sheet_no", "habitat_source", "source_sheet"]
 _BINDING = HeaderBinding(
     {field.name: [field.header] for field in RECORDED_FIELDS}
@@ -42,26 +48,53 @@ _BINDING = HeaderBinding(
 )
 
 
-def workbook_files(spark: SparkSession, source: str, habitat: str | None = None) -> DataFrame:
-    """The workbooks at `source`: a folder, a single file or a packed Parquet table of files."""
-    if is_packed(source):
-        return spark.read.parquet(str(source))
-    return identify_workbooks(scan_folder(spark, source, "xlsx"), habitat)
+def stated_habitats(sources: Sources) -> list[tuple[str, str | None]]:
+    """Each path with the habitat stated for it, if any. Fails on a habitat that does not exist."""
+    pairs = [(sources, None)] if isinstance(sources, str | PathLike) else sources
+    if unknown := {habitat for _, habitat in pairs} - {*HABITATS, None}:
+        raise ValueError(f"A habitat must be one of {HABITATS}, not {sorted(unknown)}.")
+    return [(str(path), habitat) for path, habitat in pairs]
 
 
-def identify_workbooks(scan: DataFrame, habitat: str | None = None, first_id: int = 1) -> DataFrame:
-    """Number loose files in path order; without `habitat`, each path must name its own."""
-    return number_files(scan, "workbook_id", first_id).select(
-        "workbook_id",
-        F.col("path").alias("file_name"),
-        (F.lit(habitat) if habitat else _last_habitat_in(F.col("path"))).alias("habitat_source"),
-        F.col("content").alias("file_bytes"),
-    )
+def habitat_named_in(path: Column) -> Column:
+    """The habitat that a path names, in any case; null if it names none, or both."""
+    named = F.filter(F.lit(list(HABITATS)), lambda name: F.lower(path).contains(F.lower(name)))
+    return F.when(F.size(named) == 1, named[0])
 
 
-def _last_habitat_in(path: Column) -> Column:
-    words = {habitat.lower(): habitat for habitat in HABITATS}
-    return lookup(F.regexp_extract(F.lower(path), f".*({'|'.join(words)})", 1), words)
+def workbook_files(spark: SparkSession, sources: Sources) -> DataFrame:
+    """The workbooks of a packed Parquet table of files, or of folders and single files.
+
+    Loose files are numbered in the order of `sources`, and within a folder by path. A file that
+    two sources cover counts once, under the later one's habitat. Where no habitat is stated,
+    the file's path below its source must name exactly one, or the file is reported as unreadable.
+    """
+    stated = stated_habitats(sources)
+    if len(stated) == 1 and is_packed(stated[0][0]):
+        [(path, habitat)] = stated
+        packed = spark.read.parquet(path)
+        return packed.withColumn("habitat_source", F.lit(habitat)) if habitat else packed
+    found = {
+        file.path: (file, habitat)
+        for path, habitat in stated
+        for file in list_files(spark, path, "xlsx")
+    }
+    files, habitats = [file for file, _ in found.values()], [name for _, name in found.values()]
+    listing = Listing(spark, [path for path, _ in stated], files, "xlsx")
+    listed = listing.table("workbook_id", below=[file.below for file in files], stated=habitats)
+    contents = listing.scan("binaryFile", LOOSE_FILE_SCHEMA).select("path", "content")
+    filled = contents.toDF("scanned", "file_bytes").join(listed, "scanned")
+    empty = listed.where("length = 0").withColumn("file_bytes", F.lit(b""))
+    habitat = F.coalesce("stated", habitat_named_in(F.col("below"))).alias("habitat_source")
+    return filled.unionByName(empty).select("workbook_id", "file_name", habitat, "file_bytes")
+
+
+def _shares(bytes_per_share: int) -> Column:
+    """How many tasks share a file: no more than it has sheets. A zip names each part twice."""
+    by_size = F.least(F.floor(F.length("file_bytes") / bytes_per_share) + 1, F.lit(MAX_SHARES))
+    names = F.regexp_count(F.decode("file_bytes", "ISO-8859-1"), F.lit(r"worksheets/\w+\.xml"))
+    sheets = F.greatest(F.floor(names / 2), F.lit(1))
+    return F.when(by_size > 1, F.least(by_size, sheets)).otherwise(1)
 
 
 def decode_workbooks(files: DataFrame, bytes_per_share: int = BYTES_PER_SHARE) -> DataFrame:
@@ -70,11 +103,10 @@ def decode_workbooks(files: DataFrame, bytes_per_share: int = BYTES_PER_SHARE) -
     Unzipping costs a hundred times more than moving the zipped bytes, so the files are first
     dealt evenly over the cluster, and a large one goes to several tasks that share its sheets.
     """
-    shares = F.least(F.floor(F.length("file_bytes") / bytes_per_share) + 1, F.lit(MAX_SHARES))
     tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
     return (
         files.select("workbook_id", "file_name", "habitat_source", "file_bytes")
-        .withColumn("shares", shares)
+        .withColumn("shares", _shares(bytes_per_share))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
         .repartition(tasks, "workbook_id", "share")
         .mapInArrow(xlsx.decode_batches, from_arrow_schema(xlsx.BLOCK_SCHEMA))

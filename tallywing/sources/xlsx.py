@@ -71,7 +71,7 @@ def _blocks_or_problem(file: dict) -> Iterator[dict]:
     """The blocks of this task's `share` of the sheets; on damage, one naming the `problem`."""
     try:
         if file["habitat_source"] is None:
-            raise ValueError("its path does not name a habitat")
+            raise ValueError("no habitat was stated, and its path names none or both")
         yield from _Workbook(file["file_bytes"]).blocks(file["share"], file["shares"])
     except _DAMAGE as error:
         yield {"sheet_no": 0, "rows": [], "problem": repr(error)}
@@ -104,8 +104,9 @@ class _Workbook:
         return self._xml(self._parts[kind]) if kind in self._parts else ElementTree.Element(kind)
 
     def blocks(self, share: int, shares: int) -> Iterator[dict]:
-        tabs = enumerate(self._book.iterfind("{*}sheets/{*}sheet"), 1)
-        for sheet_no, tab in islice(tabs, share, None, shares):
+        if not (tabs := self._book.findall("{*}sheets/{*}sheet")):
+            raise ValueError("it has no sheets")
+        for sheet_no, tab in islice(enumerate(tabs, 1), share, None, shares):
             attributes = {key.rpartition("}")[2]: value for key, value in tab.items()}
             rows = self._rows(self._parts[attributes["id"]])
             top = list(islice(rows, 1))

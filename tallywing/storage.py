@@ -46,38 +46,30 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return subfolder(shared_folder(spark), f"tallywing-{label}-{uuid.uuid4().hex}")
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder. Unlike Parquet, this takes any schema."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """A path's Hadoop file system, and the path as that knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any file system that Spark can reach."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
-def create_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder unless it exists."""
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path as an absolute URI, the way Spark reports the files that it reads."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Fail if `path` holds something other than a table that Spark wrote or began to write."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return
-    _, spark_output = _locate(spark, subfolder(path, "{_SUCCESS,_temporary,part-*,*=*}"))
+    _, spark_output = locate(spark, subfolder(path, "{_SUCCESS,_temporary,part-*,*=*}"))
     if not file_system.globStatus(spark_output) and file_system.listStatus(location):
         raise FileExistsError(f"{path} is not the output of an earlier run, so it is left alone.")
 
@@ -123,7 +115,7 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        file_system, location = _locate(self._spark, self._folder)
+        file_system, location = locate(self._spark, self._folder)
         file_system.delete(location, True)
 
     def store(self, rows: DataFrame) -> DataFrame:

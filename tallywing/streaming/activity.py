@@ -4,8 +4,7 @@ This is a streaming aggregation. Its state has one entry per day, park and habit
 counts and a species list, so it grows with the calendar and not with the detections.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywing.operators.tallies import with_values
 from tallywing.schema import UNIT_HABITAT, clean_types
-from tallywing.streaming.sinks import PERIOD, StreamFolder, period_of
+from tallywing.streaming.sinks import MergedTable, StreamFolder
 
 DAILY_ACTIVITY = "daily_activity"
-MAX_STATE_PARTITIONS = 128
+
+# Ten years of forty parks in two habitats are under 300,000 entries of state.
+STATE_PARTITIONS = 8
 
 _KEY = ["survey_date", *UNIT_HABITAT]
 INPUT_COLUMNS = [*_KEY, "at_risk", "scientific_name"]
@@ -38,40 +39,46 @@ def daily_activity(observations: DataFrame) -> DataFrame:
 
 def _latest(figures: DataFrame) -> DataFrame:
     """A day's figures never fall, so the highest are the latest."""
-    return figures.groupBy(*_KEY, PERIOD).agg(*[F.max(name).alias(name) for name in _FIGURES])
-
+    return figures.groupBy(*_KEY).agg(*[F.max(name).alias(name) for name in _FIGURES])
 
-@contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps one state store per shuffle partition of the session that starts it.
 
-    That setting is sized for detections; this state is far too small to be worth as many.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    cores = spark.sparkContext.defaultParallelism
-    spark.conf.set(setting, min(int(usual), cores, MAX_STATE_PARTITIONS))
+def _table(folder: StreamFolder) -> MergedTable:
+    types = clean_types(_KEY) | dict.fromkeys(_FIGURES, "long")
+    return MergedTable(folder, DAILY_ACTIVITY, types, _latest, sorted_by="survey_date")
+
+
+def _in_own_session(stream: DataFrame, shuffle_partitions: int) -> DataFrame:
+    """The same stream in a new session that differs from its own in this one setting."""
+    spark, own = stream.sparkSession, stream.sparkSession.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+    view = f"tallywing_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(setting, usual)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def track_daily_activity(
-    observations: DataFrame, output: str, interval: str | None = None
+    observations: DataFrame,
+    output: str,
+    interval: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
-    """After each batch, upsert the days that it changed into `<output>/daily_activity`."""
-    folder = StreamFolder(observations.sparkSession, output)
+    """After each batch, upsert the days that it changed into `<output>/daily_activity`.
 
-    def write_batch(figures: DataFrame, batch_id: int) -> None:
-        changes = figures.withColumn(PERIOD, period_of(F.col("survey_date"), "year"))
-        folder.upsert(DAILY_ACTIVITY, changes, _latest, batch_id)
-
-    with _few_state_partitions(observations.sparkSession):
-        return folder.start(daily_activity(observations), write_batch, interval, mode="update")
+    The state is kept in `state_partitions` stores; the first run fixes that number for good.
+    Detections are reduced in the scanning tasks, so it need not grow with them. The query runs
+    in a session of its own and leaves the caller's settings alone.
+    """
+    observations = _in_own_session(observations, state_partitions)
+    folder = StreamFolder(observations.sparkSession, output)
+    return folder.start(daily_activity(observations), _table(folder).upsert, interval, "update")
 
 
 def read_daily_activity(spark: SparkSession, output: str) -> DataFrame:
     """The figures as of the last finished batch."""
-    types = clean_types(_KEY) | dict.fromkeys(_FIGURES, "long")
-    return StreamFolder(spark, output).read(DAILY_ACTIVITY, types)
+    return _table(StreamFolder(spark, output)).read()

@@ -25,6 +25,11 @@ def watch_folder(
     return reader.parquet(str(folder))
 
 
+def _file_count(table: DataFrame) -> int:
+    """Counted in the JVM, so that the names of a large archive's files are never copied."""
+    return len(table._jdf.inputFiles())
+
+
 def replay(
     spark: SparkSession, path: str, batches: int, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
@@ -33,11 +38,11 @@ def replay(
     A table is read in place. Only one with fewer files than batches is first cut into more.
     """
     archive = spark.read.parquet(path).select(*columns)
-    files = archive.inputFiles()
-    if len(files) < max(batches, 2):
+    files = _file_count(archive)
+    if files < max(batches, 2):
         path = new_folder(spark, "replay")
         rows_per_file = archive.count() // (batches * spark.sparkContext.defaultParallelism) + 1
         archive.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        files = spark.read.schema(archive.schema).parquet(path).inputFiles()
-    stream = watch_folder(spark, path, archive.schema, math.ceil(len(files) / batches))
+        files = _file_count(spark.read.schema(archive.schema).parquet(path))
+    stream = watch_folder(spark, path, archive.schema, math.ceil(files / batches))
     return stream.select(archive.columns)

@@ -1,53 +1,47 @@
 """Keeping the deduplicated sightings current while rows arrive late, twice and out of order.
 
-There are nearly as many sightings as rows, far too many for streaming state, so the stored
-table is the state. A sighting's date is part of its key, so all of its copies meet in the same
-period of the table, and a batch rewrites only the periods in which it has rows.
+There are nearly as many sightings as rows, far too many for streaming state, so the stored table
+is the state. First occurrences and numbers of copies merge in any order, so a batch stores just
+its own sightings and never reads the table.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywing.cleaning.layout import SHEET_ORDER, combine_habitats
 from tallywing.cleaning.observations import sighting_keys
+from tallywing.functions.parsing import DATE_FORMATS
 from tallywing.operators.dedup import count_copies
 from tallywing.schema import SIGHTING_KEY, clean_types
-from tallywing.streaming.sinks import PERIOD, StreamFolder, period_of
+from tallywing.streaming.sinks import MergedTable, StreamFolder
 
 SIGHTINGS = "sightings"
 
 _TYPES = {"habitat_source": "string", "row_id": "long", **clean_types(SIGHTING_KEY)}
+_TYPES["copies"] = "long"
 
 
-def _merge(sightings: DataFrame) -> DataFrame:
-    return count_copies(sightings, [*SIGHTING_KEY, PERIOD], SHEET_ORDER)
+def _table(folder: StreamFolder) -> MergedTable:
+    merge = partial(count_copies, keys=SIGHTING_KEY, order=SHEET_ORDER)
+    return MergedTable(folder, SIGHTINGS, _TYPES, merge, sorted_by="survey_date")
 
 
 def upsert_sightings(
     forest: DataFrame,
     grassland: DataFrame,
     output: str,
-    grain: str = "day",
     interval: str | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> StreamingQuery:
-    """Merge both habitats' streams of sheet rows into `<output>/sightings`.
-
-    Live deliveries concern a few days, so by default a period is one day. A coarser `grain`
-    makes fewer files where every batch spans the calendar. It is fixed by the first run.
-    """
+    """Merge both habitats' streams of sheet rows into `<output>/sightings`."""
     folder = StreamFolder(forest.sparkSession, output)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folder.upsert(SIGHTINGS, batch, _merge, batch_id)
-
-    rows = sighting_keys(combine_habitats(forest, grassland)).withColumns(
-        {"copies": F.lit(1).cast("long"), PERIOD: period_of(F.col("survey_date"), grain)}
-    )
-    folder.pin("grain", grain)
-    return folder.start(rows, write_batch, interval)
+    rows = sighting_keys(combine_habitats(forest, grassland), SHEET_ORDER, date_formats)
+    return folder.start(rows, _table(folder).upsert, interval)
 
 
 def read_sightings(spark: SparkSession, output: str) -> DataFrame:
     """Each sighting so far, with where it first occurs and its number of `copies`."""
-    return StreamFolder(spark, output).read(SIGHTINGS, _TYPES | {"copies": "long"})
+    return _table(StreamFolder(spark, output)).read()

@@ -1,40 +1,37 @@
 """Exactly-once writes from `foreachBatch`.
 
-After a stop, Spark hands the last batch over again under the same id. Both kinds of write here
-leave a table the same whether a batch is written once, twice, or half and then again.
+After a stop, Spark hands the last batch over again under the same id. Both kinds of table here,
+appended and merged, end up the same whether a batch is written once, twice, or half and then again.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywing.storage import create_folder, exists, subfolder, write_table
+from tallywing.storage import exists, locate, subfolder, write_table
 
 BATCH = "batch_id"
-PERIOD = "period"
-GRAINS = ("day", "week", "month", "quarter", "year")
 
-_PENDING = "pending"
+SEGMENTS_PER_TIER = 8
 
-# Recovery relies on the _SUCCESS file, which some clusters turn off.
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_COMMITTED = "_COMMITTED"
+
+
+def _read(spark: SparkSession, paths: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+    reader = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in types.items()))
+    return reader.parquet(*paths).select(*types)
 
 
 class StreamFolder:
-    """The output folder of one streaming job: its tables, its checkpoint and its pending writes."""
+    """The output folder of one streaming job: its tables and its checkpoint."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder)
 
-    def pin(self, setting: str, value: str) -> None:
-        """Record a setting that stored tables depend on; fail if an earlier run chose another."""
-        recorded = subfolder(self.folder, "settings", setting)
-        if exists(self.spark, recorded) and not exists(self.spark, subfolder(recorded, value)):
-            raise ValueError(f"{self.folder} was started with another {setting} than {value!r}.")
-        create_folder(self.spark, subfolder(recorded, value))
-
     def start(
         self,
         stream: DataFrame,
@@ -53,11 +50,9 @@ class StreamFolder:
         )
 
     def read(self, table: str, types: Mapping[str, str]) -> DataFrame:
-        """The given columns of a table, which is empty until a batch has written to it."""
+        """The given columns of an appended table, which is empty until a batch writes to it."""
         path = subfolder(self.folder, table)
-        reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in types.items()))
-        rows = reader.parquet(path) if exists(self.spark, path) else reader.parquet()
-        return rows.select(*types)
+        return _read(self.spark, [path] if exists(self.spark, path) else [], types)
 
     def read_before(self, table: str, types: Mapping[str, str], batch_id: int) -> DataFrame:
         """What earlier batches appended, whatever a stopped attempt at this one left behind."""
@@ -67,49 +62,95 @@ class StreamFolder:
         """Add rows as the batch's own partition of a table, and return them as stored."""
         return write_table(rows, subfolder(self.folder, table, f"{BATCH}={batch_id}"))
 
-    def upsert(
+
+class _Segment(NamedTuple):
+    """The merged changes of batches `first` to `last`, compacted `tier` times."""
+
+    first: int
+    last: int
+    tier: int
+
+
+class MergedTable:
+    """A table of one row per key, stored as segments that are merged when it is read.
+
+    A batch writes only its own changes, as a new segment that counts once it has a commit marker.
+    When `SEGMENTS_PER_TIER` segments of one tier have gathered they are compacted into one of the
+    next, so both the segments to read and the rewrites of a row grow only with the logarithm of
+    the number of batches. `merge` reduces stacked rows to one per key; its result must not depend
+    on how the rows were grouped before.
+    """
+
+    def __init__(
         self,
-        table: str,
-        changes: DataFrame,
+        folder: StreamFolder,
+        name: str,
+        types: Mapping[str, str],
         merge: Callable[[DataFrame], DataFrame],
-        batch_id: int,
-    ) -> None:
-        """Replace stored rows by `merge` of them and the changes, stacked.
-
-        If the changes have a `period` column, the table is partitioned by it, and only the
-        periods that change are read and rewritten. The merged rows are first written aside. A
-        replayed batch that finds them complete only publishes them again, so it never merges
-        into a table that already holds part of it.
+        sorted_by: str,
+    ):
+        self._spark, self._folder = folder.spark, subfolder(folder.folder, name)
+        self._types, self._merge, self._sorted_by = types, merge, sorted_by
+        self._written: set[_Segment] = set()
+
+    def versions(self) -> DataFrame:
+        """The rows of all segments, unmerged, for a caller who narrows them down first."""
+        return self._rows(self._live())
+
+    def read(self) -> DataFrame:
+        """The table as of the last committed batch."""
+        live = self._live()
+        return self._merge(self._rows(live)) if len(live) > 1 else self._rows(live)
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch's changes, unless an earlier attempt at the batch committed them."""
+        live = self._live()
+        if not live or live[-1].last < batch_id:
+            live.append(self._commit(_Segment(batch_id, batch_id, 0), changes))
+        else:
+            # A stateful query saves its state only while its batch is being read.
+            changes.write.format("noop").mode("overwrite").save()
+        while len(full := [s for s in live if s.tier == live[-1].tier]) >= SEGMENTS_PER_TIER:
+            merged = _Segment(full[0].first, full[-1].last, full[-1].tier + 1)
+            if merged.tier == 1:
+                self._remove_superseded(live)
+            live[-len(full) :] = [self._commit(merged, self._rows(full))]
+
+    def _path(self, segment: _Segment) -> str:
+        return subfolder(self._folder, "batches-{}-{}-tier-{}".format(*segment))
+
+    def _rows(self, segments: Sequence[_Segment]) -> DataFrame:
+        return _read(self._spark, [self._path(segment) for segment in segments], self._types)
+
+    def _live(self) -> list[_Segment]:
+        """The committed segments that no compacted one covers, oldest first."""
+        if not exists(self._spark, self._folder):
+            return []
+        file_system, location = locate(self._spark, self._folder)
+        names = [status.getPath().getName() for status in file_system.listStatus(location)]
+        matches = [re.fullmatch(r"batches-(\d+)-(\d+)-tier-(\d+)", name) for name in names]
+        segments = [_Segment(*map(int, match.groups())) for match in matches if match]
+        live: list[_Segment] = []
+        for segment in sorted(segments, key=lambda segment: (segment.first, -segment.tier)):
+            is_covered = live and segment.last <= live[-1].last
+            if not is_covered and exists(self._spark, subfolder(self._path(segment), _COMMITTED)):
+                live.append(segment)
+        return live
+
+    def _commit(self, segment: _Segment, rows: DataFrame) -> _Segment:
+        merged = self._merge(rows).select(*self._types).sortWithinPartitions(self._sorted_by)
+        write_table(merged, self._path(segment))
+        file_system, marker = locate(self._spark, subfolder(self._path(segment), _COMMITTED))
+        file_system.create(marker).close()
+        self._written.add(segment)
+        return segment
+
+    def _remove_superseded(self, live: Sequence[_Segment]) -> None:
+        """Remove this run's own segments that an earlier compaction replaced.
+
+        Waiting for the next compaction gives readers who had already listed them time to finish.
         """
-        pending, types = subfolder(_PENDING, table), dict(changes.dtypes)
-        partitions = [PERIOD] if PERIOD in types else []
-        stored = self.read(table, types)
-        try:
-            if partitions:
-                periods = changes.persist().select(PERIOD).distinct().collect()
-                stored = stored.where(F.col(PERIOD).isin([row[PERIOD] for row in periods]))
-            if not self.is_merged(table, batch_id):
-                merged = merge(changes.unionByName(stored)).withColumn(BATCH, F.lit(batch_id))
-                self._overwrite(pending, merged, [BATCH], "static")
-        finally:
-            changes.unpersist()
-        self._overwrite(table, self.read(pending, types), partitions, "dynamic")
-
-    def is_merged(self, table: str, batch_id: int) -> bool:
-        """Whether an attempt at this batch finished merging, and so may have begun to publish."""
-        pending = subfolder(self.folder, _PENDING, table)
-        marks = (f"{BATCH}={batch_id}", "_SUCCESS")
-        return all(exists(self.spark, subfolder(pending, mark)) for mark in marks)
-
-    def _overwrite(self, table: str, rows: DataFrame, partitions: list[str], mode: str) -> None:
-        """Replace the whole table ("static"), or the partitions that have rows ("dynamic")."""
-        writer = rows.write.options(partitionOverwriteMode=mode, **_MARK_SUCCESS)
-        writer.parquet(subfolder(self.folder, table), mode="overwrite", partitionBy=partitions)
-
-
-def period_of(day: Column, grain: str) -> Column:
-    """The partition of a date: the first day of its period, for one of the `GRAINS`."""
-    if grain not in GRAINS:
-        raise ValueError(f"The grain must be one of {GRAINS}, not {grain!r}.")
-    first_day = day if grain == "day" else F.trunc(day, grain)
-    return F.coalesce(first_day.cast("string"), F.lit("undated"))
+        for segment in self._written - set(live):
+            file_system, location = locate(self._spark, self._path(segment))
+            file_system.delete(location, True)
+            self._written.remove(segment)

@@ -14,7 +14,7 @@ from tallywing.operators.ranking import number_rows
 from tallywing.schema import clean_types
 from tallywing.sources.parks import default_parks
 from tallywing.storage import Scratch, run_together
-from tallywing.streaming.sinks import StreamFolder
+from tallywing.streaming.sinks import MergedTable, StreamFolder
 from tallywing.warehouse import dimensions
 from tallywing.warehouse.facts import STORED_FACT_TYPES, admit_facts, stamp_facts
 from tallywing.warehouse.star import (
@@ -67,21 +67,26 @@ def _append_facts(
     folder.append(LOADS, load, batch_id)
 
 
-def _merge_dimension(folder: StreamFolder, name: str, staging: DataFrame, batch_id: int) -> None:
-    """Merge the batch's candidates. Most batches revisit known plots, and then write nothing."""
+def _dimension(folder: StreamFolder, name: str) -> MergedTable:
+    _, choose = _MERGED[name]
+    return MergedTable(folder, name, _STORED_TYPES[name], choose, sorted_by=DIMENSION_KEYS[name])
+
+
+def _merge_dimension(name: str, table: MergedTable, staging: DataFrame, batch_id: int) -> None:
+    """Store the candidates that are new or beat the stored row. Most batches have none."""
     derive, choose = _MERGED[name]
     with Scratch(staging.sparkSession) as scratch:
         candidates = scratch.store(derive(staging))
-        stored = folder.read(name, _STORED_TYPES[name])
-        rivals = stored.join(candidates, DIMENSION_KEYS[name], "left_semi")
-        winners = choose(rivals.unionByName(candidates))
-        if folder.is_merged(name, batch_id) or not winners.subtract(rivals).isEmpty():
-            folder.upsert(name, candidates, choose, batch_id)
+        rivals = table.versions().join(candidates, DIMENSION_KEYS[name], "left_semi")
+        changes = choose(rivals.unionByName(candidates)).subtract(rivals)
+        if not changes.isEmpty():
+            table.upsert(changes, batch_id)
 
 
 def merge_into_star(staging: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Load a stream of staged rows into the star under `output`."""
     folder = StreamFolder(staging.sparkSession, output)
+    tables = {name: _dimension(folder, name) for name in _MERGED}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Every use of a batch reads all of its columns, so the three dimensions share one.
@@ -90,7 +95,7 @@ def merge_into_star(staging: DataFrame, output: str, interval: str | None = None
         def load_facts() -> None:
             _append_facts(folder, batch, _append_observers(folder, named, batch_id), batch_id)
 
-        merges = [partial(_merge_dimension, folder, name, named, batch_id) for name in _MERGED]
+        merges = [partial(_merge_dimension, *entry, named, batch_id) for entry in tables.items()]
         try:
             named.persist().count()
             run_together(batch.sparkSession, [load_facts, *merges])
@@ -109,6 +114,8 @@ def read_star(spark: SparkSession, output: str, parks: DataFrame | None = None)
             return dimensions.dim_admin_unit(default_parks(spark) if parks is None else parks)
         if name == CALENDAR:
             return dimensions.dim_date(spark)
+        if name in _MERGED:
+            return _dimension(folder, name).read()
         return folder.read(name, _STORED_TYPES[name])
 
     return Star(open_table)

@@ -1,55 +1,113 @@
 """Ingesting workbooks as they are delivered."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallywing.operators.ranking import number_rows
 from tallywing.schema import RAW_COLUMNS
 from tallywing.sources import workbooks
-from tallywing.sources.files import LOOSE_FILE_SCHEMA, listing_options
-from tallywing.storage import Scratch
+from tallywing.sources.folders import LOOSE_FILE_SCHEMA, list_files, listing_options
+from tallywing.storage import Scratch, full_path, subfolder, write_table
 from tallywing.streaming.inbox import ANY_AGE, FILES_PER_BATCH
 from tallywing.streaming.sinks import StreamFolder
 
+log = logging.getLogger(__name__)
+
 RAW = "raw"
 SHEETS = "sheets"
+UNREAD = "unread"
 
 _POSITION_TYPES = {"workbook_id": "long", "sheet_no": "int", "row_no": "int"}
 
-# Loose files are numbered by batch, then by path, so ids follow the order of delivery.
+# Loose files are numbered by batch, so ids follow the order of delivery.
 _IDS_PER_BATCH = 1 << 32
 
 
-def watch_workbooks(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """Stream the XLSX files that arrive in a folder. Each path must name its habitat."""
-    return (
-        spark.readStream.format("binaryFile")
-        .schema(LOOSE_FILE_SCHEMA)
-        .options(**listing_options("xlsx"), **ANY_AGE, maxFilesPerTrigger=files_per_batch)
-        .load(str(folder))
-    )
+def _appender(folder: StreamFolder) -> Callable[[DataFrame, int], None]:
+    def append(files: DataFrame, batch_id: int) -> None:
+        with Scratch(files.sparkSession) as scratch:
+            decoded = scratch.store(workbooks.decode_workbooks(files))
+            folder.append(RAW, workbooks.raw_rows(decoded), batch_id)
+            inventory = folder.append(SHEETS, workbooks.sheet_inventory(decoded), batch_id)
+        workbooks.log_inventory(inventory)
+
+    return append
 
 
 def ingest_workbook_stream(
     files: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the rows of arriving workbooks, loose or packed, to `<output>/raw`.
+    """Append the rows of a stream of packed workbooks to `<output>/raw`.
 
     `<output>/sheets` accounts for every sheet and for each file that was unreadable.
     """
     folder = StreamFolder(files.sparkSession, output)
+    return folder.start(files, _appender(folder), interval)
+
+
+def _habitat(spark: SparkSession, inbox: str, habitats: Sequence[tuple[str, str]]) -> Column:
+    path = F.col("path")
+    below = F.substr(path, F.lit(len(full_path(spark, inbox)) + 1))
+    stated = [
+        F.when(F.concat(path, F.lit("/")).startswith(f"{full_path(spark, source)}/"), habitat)
+        for source, habitat in reversed(workbooks.stated_habitats(habitats))
+    ]
+    return F.coalesce(*stated, workbooks.habitat_named_in(below))
+
+
+def _report_unread(folder: StreamFolder, inbox: str) -> None:
+    files = list_files(folder.spark, inbox, "xlsx")
+    listed = folder.spark.createDataFrame(files, "file_name string, below string, length long")
+    taken = folder.read(SHEETS, {"file_name": "string"})
+    unread = listed.drop("below").join(taken, "file_name", "left_anti")
+    if count := write_table(unread, subfolder(folder.folder, UNREAD)).count():
+        log.warning("%d workbooks in %s have not been read", count, inbox)
+
+
+def watch_workbooks(
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    habitats: Sequence[tuple[str, str]] = (),
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Like `ingest_workbook_stream`, for the XLSX files that arrive loose in a folder.
+
+    `habitats` pairs the inbox, or paths in it, with their habitat; a later pair overrides an
+    earlier. Any other file's path below the inbox must name exactly one habitat.
+
+    A stream does not take a file whose name starts with `_` or `.`, the mark of an upload in
+    progress, nor one that was empty when it first appeared. `<output>/unread` lists every
+    workbook not taken so far, at the start and after each batch; renaming one delivers it.
+    """
+    folder, inbox = StreamFolder(spark, output), str(inbox)
+    append, habitat = _appender(folder), _habitat(spark, inbox, habitats)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if "content" in batch.columns:
-            batch = workbooks.identify_workbooks(batch, first_id=batch_id * _IDS_PER_BATCH + 1)
-        with Scratch(batch.sparkSession) as scratch:
-            decoded = scratch.store(workbooks.decode_workbooks(batch))
-            folder.append(RAW, workbooks.raw_rows(decoded), batch_id)
-            inventory = folder.append(SHEETS, workbooks.sheet_inventory(decoded), batch_id)
-        workbooks.log_inventory(inventory)
+        # A batch has no more than `files_per_batch` paths.
+        numbers = F.broadcast(number_rows(batch.select("path"), "path", "number"))
+        files = batch.join(numbers, "path").select(
+            (F.col("number").cast("long") + batch_id * _IDS_PER_BATCH).alias("workbook_id"),
+            F.col("path").alias("file_name"),
+            habitat.alias("habitat_source"),
+            F.col("content").alias("file_bytes"),
+        )
+        append(files, batch_id)
+        _report_unread(folder, inbox)
 
-    return folder.start(files, write_batch, interval)
+    _report_unread(folder, inbox)
+    stream = (
+        spark.readStream.format("binaryFile")
+        .schema(LOOSE_FILE_SCHEMA)
+        .options(**listing_options("xlsx"), **ANY_AGE, maxFilesPerTrigger=files_per_batch)
+        .load(inbox)
+    )
+    return folder.start(stream, write_batch, interval)
 
 
 def read_raw_rows(spark: SparkSession, output: str) -> DataFrame:

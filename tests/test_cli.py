@@ -1,5 +1,7 @@
 """The command line, from a folder of workbooks to the reports."""
 
+from datetime import date
+
 import pytest
 
 from tallywing.cli import main
@@ -7,6 +9,7 @@ from tallywing.plans.queries import workbooks_to_clean_csv
 from tallywing.sources.clean_csv import read_export
 from tallywing.streaming.workbooks import read_raw_rows
 from tests.support.compare import assert_same_rows, rows_of, values
+from tests.support.files import xlsx
 from tests.support.tables import read_rows, table
 
 
@@ -73,7 +76,17 @@ def test_jobs_on_parquet_folders(spark, tmp_path, command, inputs, written):
     for name in inputs:
         table(spark, name, {}).write.parquet(str(tmp_path / name))
     run(command, *[tmp_path / name for name in inputs], tmp_path / "out")
-    assert spark.read.parquet(str(tmp_path / "out" / written)).count() == 1
+    assert spark.read.parquet(str(tmp_path / "out" / written / "*")).count() == 1
+
+
+def test_habitats_and_date_formats_can_be_stated(spark, tmp_path):
+    inbox, clean = tmp_path / "inbox", tmp_path / "out" / "clean"
+    inbox.mkdir()
+    (inbox / "Old Forest Park.xlsx").write_bytes(xlsx({"OAKS": [["Date"], ["22.5.2018"]]}))
+    for command in ("prepare", "deliver"):
+        run(command, inbox, tmp_path / "out", "--grassland", inbox, "--date-formats", "d.M.yyyy")
+        stored = values(spark.read.parquet(str(clean)), "habitat_source", "survey_date")
+        assert stored == [("Grassland", date(2018, 5, 22))]
 
 
 def test_a_query_can_be_saved(spark, tiny_data, tmp_path):

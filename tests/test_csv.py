@@ -2,19 +2,24 @@
 
 import logging
 import math
+import random
 import re
 from datetime import date, datetime
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallywing.plans import ingest
 from tallywing.plans import queries as jobs
 from tallywing.schema import CLEAN_FIELDS, EXPORT_HEADER
 from tallywing.sources import delivered_csv
 from tallywing.sources.clean_csv import read_export, verify_header, write_export
+from tallywing.sources.csv_records import Blocks
 from tallywing.sources.queries import check_export_columns
 from tallywing.sql_checks import equivalent_sql
+from tallywing.storage import Scratch
 from tallywing.warehouse.queries import orphan_counts
 from tests.support.compare import assert_same_rows, rows_of, run_sql, values
 from tests.support.files import csv_text, read_csv
@@ -153,10 +158,11 @@ def test_every_short_mix_of_special_characters_survives(spark, tmp_path):
     notes = ["".join(letters) for size in range(1, 5) for letters in product(alphabet, repeat=size)]
     rows = [{"visit": n, "admin_unit_code": note, "wind": note} for n, note in enumerate(notes)]
     observations = table(spark, "observations", *rows)
-    write_export(observations, str(tmp_path))
+    export = str(tmp_path / "export")
+    write_export(observations, export)
 
-    delivered = delivered_csv.clean_rows(delivered_csv.export_files(spark, str(tmp_path)))
-    for read_back in (read_export(spark, str(tmp_path)), delivered.drop("file_id")):
+    delivered = ingest.reload_exports(spark, export, str(tmp_path / "out")).rows
+    for read_back in (read_export(spark, export), delivered.drop("file_id")):
         assert_same_rows(rows_of(read_back), rows_of(observations))
 
 
@@ -168,27 +174,82 @@ def small_splits(spark):
     return session
 
 
-def test_large_files_give_the_same_rows_in_pieces(small_splits, tmp_path):
-    notes = ["plain", 'two "quoted",\r\nlines', "many\n\nlines\n" * 300, '"\n"', ""]
-    records = [["Visit", "Wind"], *[[visit, notes[visit % 5]] for visit in range(40)], ["short"]]
-    (tmp_path / "a [1].csv").write_bytes(csv_text(records).encode("utf-8-sig"))
-    swapped = [record[::-1] for record in records]
-    (tmp_path / "b.csv").write_bytes(csv_text(swapped, "\r\n").encode())
-    (tmp_path / "small.csv").write_text("Visit\n7\n")
+def deliver(folder, texts):
+    """Store named texts as loose files and as a packed table, with the same ids."""
+    for name, text in texts.items():
+        (folder / "loose" / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / "loose" / name).write_bytes(text.encode())
+    files = [
+        {"file_id": number, "file_name": name, "file_text": texts[name]}
+        for number, name in enumerate(sorted(texts), 1)
+    ]
+    pq.write_table(arrow_table("export_files", files), folder / "packed.parquet")
+    return {"loose": str(folder / "loose"), "packed": str(folder / "packed.parquet")}
 
-    whole = delivered_csv.export_files(small_splits, str(tmp_path))
-    pieces = delivered_csv.export_files(small_splits, str(tmp_path), whole_file_bytes=100)
 
-    assert whole.count() == 3 < pieces.count()
-    for read in (delivered_csv.clean_rows, delivered_csv.check_files):
-        assert_same_rows(rows_of(read(pieces)), rows_of(read(whole)))
+def hard_files():
+    """Made up for the test: hand edits, broken transfers and random mixes of special characters."""
+    notes = ["plain", 'two "quoted",\r\nlines', "many\n\nlines\n" * 300, '"\n"', ""]
+    records = [["Sky", "Wind"], *[[visit, notes[visit % 5]] for visit in range(40)], ["short"]]
+    plain, draw = "".join(f"{number},calm\n" for number in range(500)), random.Random(0)
+    return {
+        "a [1]+%20é.csv": "\N{BYTE ORDER MARK}" + csv_text(records),
+        "swapped.CSV": csv_text([record[::-1] for record in records], "\r\n"),
+        "blank first.csv": "\n" * 9 + "\r\nSky,Wind\n" + plain,
+        "inch.csv": f'Sky,Wind\n{plain}a,5" branch\n{plain}',
+        "inches.csv": f'Sky,Wind\na,5" branch\n{plain}b,6" branch\nc,last',
+        "long header.csv": 'Sky,"a\nb\nc",Wind\n1,2,3\n',
+        "unclosed.csv": f'Sky,Wind\n1,gale\n2,"calm\n{plain}',
+        "_late.csv": "Sky\nlate\n",
+        ".drafts/b.csv": "Wind\ndraft\n",
+        "zero.csv": "",
+        "mark only.csv": "\N{BYTE ORDER MARK}",
+    } | {
+        f"mix/{number}.csv": "Sky,Wind\n" + "".join(draw.choices('ab,,""\r\n\n', k=400)) + 'x"\n'
+        for number in range(12)
+    }
 
 
-def test_a_large_file_with_an_unclosed_quote_is_not_guessed_at(spark, tmp_path):
-    # Made up for the test: the quote never closes.
-    (tmp_path / "a.csv").write_text('Visit,Wind\n1,"calm\n2,gale\n')
-    with pytest.raises(Exception, match="quote is never closed"):
-        delivered_csv.export_files(spark, str(tmp_path), whole_file_bytes=1)
+@pytest.mark.parametrize(
+    ("form", "size"), [("loose", 1), ("loose", 3), ("loose", 2000), ("packed", 3), ("packed", 2000)]
+)
+def test_rows_and_account_are_the_same_at_every_block_size(small_splits, tmp_path, form, size):
+    texts, rows, account = hard_files(), [], []
+    for file_id, name in enumerate(sorted(texts), 1):
+        header, records = read_csv(texts[name])
+        broken = int(name == "unclosed.csv")
+        whole = records[: len(records) - broken]
+        good = [dict(zip(header, record)) for record in whole if len(record) == len(header)]
+        rows += [(file_id, row.get("Sky", ""), row.get("Wind", "")) for row in good]
+        account.append((file_id, header, len(good), len(records) - len(good), broken))
+
+    source = deliver(tmp_path, texts)[form]
+    delivery = ingest.reload_exports(small_splits, source, str(tmp_path / "out"), Blocks(size))
+
+    assert sorted(values(delivery.rows.fillna(""), "file_id", "sky", "wind")) == sorted(rows)
+    counts = ["good_records", "bad_records", "broken_records"]
+    assert sorted(values(delivery.account, "file_id", "header", *counts)) == account
+
+
+@pytest.mark.parametrize(("form", "size"), [("loose", 2), ("loose", 2000), ("packed", 2000)])
+def test_lines_between_stray_quotes_are_reported_and_not_gathered(spark, tmp_path, form, size):
+    # Made up for the test: two stray quotes, far apart.
+    text = 'Sky,Wind\n1,"calm\n' + "2,gale\n" * 100 + '3,still"\n4,last\n'
+    source, limits = deliver(tmp_path, {"a.csv": text})[form], Blocks(size, max_record_bytes=200)
+    delivery = ingest.reload_exports(spark, source, str(tmp_path / "out"), limits)
+    assert values(delivery.rows, "wind") == ["last"]
+    assert values(delivery.account, "good_records", "bad_records", "broken_records") == [(1, 1, 1)]
+
+
+@pytest.mark.parametrize("form", ["loose", "packed"])
+def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path, form):
+    draw = random.Random(0)
+    text = "Sky\n" + "".join(f"{draw.getrandbits(600):x}\n" for _ in range(40_000))
+    source = deliver(tmp_path, {"a.csv": text})[form]
+    with Scratch(spark) as scratch:
+        tasks = delivered_csv.export_blocks(spark, source, scratch).groupBy(F.spark_partition_id())
+        records = values(tasks.agg(F.sum(F.size("records")).alias("records")), "records")
+    assert sum(records) == 40_000 and max(records) <= 20_000
 
 
 def test_the_export_is_plain_csv_and_a_rerun_replaces_it(spark, tmp_path):

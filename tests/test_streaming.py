@@ -1,14 +1,17 @@
 """Streaming jobs give the batch result, whatever the order of arrival and wherever they stop."""
 
+from contextlib import suppress
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallywing.streaming import activity, sightings, warehouse, workbooks
+from tallywing.operators.dedup import count_copies
+from tallywing.streaming import activity, sightings, sinks, warehouse, workbooks
 from tallywing.streaming.inbox import replay, watch_folder
-from tallywing.streaming.sinks import StreamFolder
+from tallywing.streaming.sinks import MergedTable, StreamFolder
 from tallywing.warehouse.integrity import orphan_counts
 from tallywing.warehouse.star import OBSERVERS, PLOTS, SPECIES, Star
 from tests.support.compare import assert_same_rows, rows_of, values
@@ -54,17 +57,20 @@ def run_with_a_stop(monkeypatch):
 
 
 def test_workbooks_are_ingested_once_from_a_watched_folder(spark, tmp_path, run_with_a_stop):
-    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    inbox, output = tmp_path / "grassland society", str(tmp_path / "out")
     inbox.mkdir()
     content = xlsx({"OAKS": [["Sex"], ["Male"], ["Female"]]})
 
     def start():
-        return workbooks.ingest_workbook_stream(workbooks.watch_workbooks(spark, inbox), output)
+        stated = [(inbox / "Old Forest Park.xlsx", "Grassland")]
+        return workbooks.watch_workbooks(spark, inbox, output, stated)
 
     (inbox / "z_FOREST.XLSX").write_bytes(content)
     start().awaitTermination()
-    (inbox / "a_grassland.xlsx").write_bytes(content)
-    # Made up for the test: a transfer that broke off.
+    (inbox / "Old Forest Park.xlsx").write_bytes(content)
+    (inbox / "_forest.xlsx").write_bytes(content)
+    # Made up for the test: two transfers that broke off.
+    (inbox / "zero_forest.xlsx").write_bytes(b"")
     (inbox / "cut_forest.xlsx").write_bytes(content[:100])
     run_with_a_stop(start)
 
@@ -75,6 +81,8 @@ def test_workbooks_are_ingested_once_from_a_watched_folder(spark, tmp_path, run_
     account = spark.read.parquet(f"{output}/{workbooks.SHEETS}")
     [unreadable] = values(account.where("status = 'unreadable'"), "file_name")
     assert unreadable.endswith("cut_forest.xlsx")
+    unread = values(spark.read.parquet(f"{output}/{workbooks.UNREAD}"), "file_name")
+    assert sorted(name.split("/")[-1] for name in unread) == ["_forest.xlsx", "zero_forest.xlsx"]
 
 
 def test_the_first_occurrence_wins_even_when_it_arrives_last(spark, tmp_path, run_with_a_stop):
@@ -87,7 +95,6 @@ def test_the_first_occurrence_wins_even_when_it_arrives_last(spark, tmp_path, ru
     grassland.deliver({"row_id": 1}, {"row_id": 2, "survey_date": "2016-06-01"})
     forest.deliver({"row_id": 9}, {"row_id": 8, "survey_date": None})
     start().awaitTermination()
-    untouched = sorted(output.glob("sightings/*2016*/*.parquet"))
     forest.deliver({"row_id": 5, "survey_date": "5/22/2018"}, {"row_id": 7, "survey_date": "?"})
     run_with_a_stop(start)
 
@@ -97,33 +104,69 @@ def test_the_first_occurrence_wins_even_when_it_arrives_last(spark, tmp_path, ru
         ("Forest", 7, 2),
         ("Grassland", 2, 1),
     ]
-    assert untouched and untouched == sorted(output.glob("sightings/*2016*/*.parquet"))
-    with pytest.raises(ValueError, match="another grain"):
-        sightings.upsert_sightings(forest.stream, grassland.stream, str(output), grain="month")
 
 
-def test_a_batch_that_stops_while_publishing_is_finished_on_resume(spark, tmp_path, monkeypatch):
-    forest, grassland = (Inbox(spark, tmp_path, f"{h}_sheets") for h in ("forest", "grassland"))
-    output, overwrite = str(tmp_path / "out"), StreamFolder._overwrite
-
-    def run():
-        sightings.upsert_sightings(forest.stream, grassland.stream, output).awaitTermination()
-
-    def publish_half(folder, name, rows, *how):
-        if name != sightings.SIGHTINGS:
-            return overwrite(folder, name, rows, *how)
-        overwrite(folder, name, rows.where("year(survey_date) = 2016"), *how)
-        raise RuntimeError("stopped by the test")
-
-    forest.deliver({}, {"survey_date": "2016-06-01"})
-    run()
-    grassland.deliver({}, {"survey_date": "2016-06-01"})
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StreamFolder, "_overwrite", publish_half)
-        run()
-    assert sorted(values(sightings.read_sightings(spark, output), "copies")) == [1, 2]
-    run()
-    assert values(sightings.read_sightings(spark, output), "copies") == [2, 2]
+def rows_written(folder, action):
+    """How many rows an action writes to Parquet files anywhere in a folder."""
+    before = set(folder.rglob("*.parquet"))
+    action()
+    return sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("*.parquet")) - before)
+
+
+def test_one_late_row_and_one_new_plot_each_write_one_row(spark, tmp_path):
+    names = ("forest_sheets", "grassland_sheets", "staging_rows")
+    forest, grassland, staging = (Inbox(spark, tmp_path, name) for name in names)
+    plots = [{"plot_name": str(number), "location_type": "Forest"} for number in range(500)]
+
+    def upsert():
+        streams = forest.stream, grassland.stream
+        sightings.upsert_sightings(*streams, tmp_path / "a").awaitTermination()
+
+    def merge():
+        warehouse.merge_into_star(staging.stream, tmp_path / "b").awaitTermination()
+
+    def run_both():
+        return rows_written(tmp_path / "a", upsert), rows_written(tmp_path / "b" / PLOTS, merge)
+
+    forest.deliver(*plots)
+    staging.deliver(*plots[1:])
+    assert run_both() == (500, 499)
+    forest.deliver(plots[7])
+    staging.deliver(*plots[:50])
+    assert run_both() == (1, 1)
+    assert sightings.read_sightings(spark, tmp_path / "a").count() == 500
+
+
+def test_a_merged_table_compacts_in_tiers_and_survives_a_stop_at_any_write(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sinks, "SEGMENTS_PER_TIER", 2)
+    write_table, stopped_at = sinks.write_table, set()
+
+    def write_and_stop_once(rows, path):
+        write_table(rows, path)
+        if path not in stopped_at:
+            stopped_at.add(path)
+            raise RuntimeError("stopped by the test")
+
+    def open_table():
+        merge = partial(count_copies, keys=["key"], order=["first"])
+        types = dict.fromkeys(["key", "first", "copies"], "long")
+        return MergedTable(StreamFolder(spark, tmp_path), "counts", types, merge, "key")
+
+    monkeypatch.setattr(sinks, "write_table", write_and_stop_once)
+    counts = open_table()
+    for batch in range(6):
+        changes = spark.range(batch + 1).selectExpr("id AS key", f"{batch}L AS first")
+        for _ in range(4):
+            with suppress(RuntimeError):
+                counts.upsert(changes, batch)
+        assert sorted(open_table().read().collect()) == [
+            (key, key, batch + 1 - key) for key in range(batch + 1)
+        ]
+    live = {file.split("/")[-2] for file in counts.read().inputFiles()}
+    assert live == {"batches-0-3-tier-2", "batches-4-5-tier-1"}
+    assert len(list((tmp_path / "counts").iterdir())) == 4
 
 
 def test_the_star_grows_without_changing_ids(spark, tmp_path, run_with_a_stop):
@@ -191,6 +234,17 @@ def test_a_future_date_makes_no_other_detection_late(spark, tmp_path, run_with_a
     assert figures() == [(4, 1, 2), (1, 0, 1)]
 
 
+def test_daily_activity_never_writes_the_callers_settings(spark, tmp_path, monkeypatch):
+    detections = Inbox(spark, tmp_path, "observations")
+    detections.deliver({})
+    before = spark.conf.getAll
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"{setting} was set"))
+    job = activity.track_daily_activity(detections.stream, tmp_path / "out", state_partitions=3)
+    job.awaitTermination()
+    assert job.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.getAll == before
+
+
 @pytest.mark.parametrize(("files", "partitions"), [(1, []), (6, []), (3, ["parity"])])
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files, partitions):
     archive, batches = str(tmp_path / "archive"), []

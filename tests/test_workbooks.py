@@ -8,8 +8,9 @@ from operator import itemgetter
 import pytest
 
 from tallywing.plans import queries as jobs
+from tallywing.plans.delivery import audit_delivery
 from tallywing.plans.ingest import ingest_workbooks
-from tallywing.schema import RECORDED_FIELDS
+from tallywing.schema import CLEAN_COLUMNS, RECORDED_FIELDS
 from tallywing.sources import queries as checks
 from tallywing.sources import workbooks
 from tallywing.sources.xlsx import ROWS_PER_BLOCK
@@ -104,11 +105,73 @@ def test_a_folder_is_read_whatever_the_extension_case(spark, tmp_path, caplog):
     assert "2 sheets loaded, 1 empty, 2 files unreadable" in caplog.text
 
 
-def test_the_habitat_can_be_given_for_a_single_file(spark, tmp_path):
-    (tmp_path / "a.xlsx").write_bytes(xlsx({"OAKS": [["Sex"], ["Male"]]}))
-    files = workbooks.workbook_files(spark, str(tmp_path / "a.xlsx"), habitat="Grassland")
-    rows = workbooks.raw_rows(workbooks.decode_workbooks(files))
-    assert values(rows, "habitat_source", "sex") == [("Grassland", "Male")]
+def test_a_habitat_is_stated_or_else_named_unambiguously_below_the_folder(spark, tmp_path):
+    inbox = tmp_path / "forest service"
+    names = ["Forest.xlsx", "grassland/Old Forest Park.xlsx", "grassland/a.xlsx", "plain.xlsx"]
+    (inbox / "grassland").mkdir(parents=True)
+    for path in [*[inbox / name for name in names], tmp_path / "_grassland.dat"]:
+        path.write_bytes(xlsx({"OAKS": [["Sex"], ["Male"]]}))
+
+    def habitats(sources):
+        files = workbooks.workbook_files(spark, sources)
+        return values(files.orderBy("workbook_id"), "habitat_source")
+
+    assert habitats(inbox) == ["Forest", None, "Grassland", None]
+    stated = [(inbox, None), (inbox / "grassland", "Grassland")]
+    stated.append((tmp_path / "_grassland.dat", "Forest"))
+    assert habitats(stated) == ["Forest", "Grassland", "Grassland", None, "Forest"]
+    with pytest.raises(ValueError, match="Meadow"):
+        habitats([(inbox, "Meadow")])
+
+
+def test_loose_and_packed_files_give_the_same_rows_and_account(spark, awkward_data, tmp_path):
+    files = [*read_rows(awkward_data, "workbooks"), {"habitat_source": "Forest", "file_bytes": b""}]
+    sources, names = [], ["_late.xlsx", ".grassland.XLSX", "forest [1].xlsx"]
+    for number, file in enumerate(files, 1):
+        folder = tmp_path / f"{'_' * (number % 2)}{number}"
+        (folder / "_sub").mkdir(parents=True)
+        path = folder / ("_sub" if number % 4 == 0 else "") / names[number % 3]
+        path.write_bytes(file["file_bytes"])
+        sources.append((path if number % 5 == 0 else folder, file["habitat_source"]))
+        file["workbook_id"] = number
+    table(spark, "workbooks", *files).write.parquet(str(tmp_path / "packed.parquet"))
+
+    loose = ingest_workbooks(spark, sources, str(tmp_path / "a"))
+    packed = ingest_workbooks(spark, tmp_path / "packed.parquet", str(tmp_path / "b"))
+    assert_same_rows(rows_of(loose.rows), rows_of(packed.rows))
+    assert_same_rows(*[rows_of(each.account.drop("file_name")) for each in (loose, packed)])
+    assert len(set(values(loose.account, "workbook_id"))) == len(files)
+
+
+def test_the_delivery_audit_tells_what_became_of_each_files_rows(spark, tmp_path):
+    header = ["Admin_Unit_Code", "Plot_Name", "Temperature", "Humidity", "Previously_Obs"]
+    readings = [("a", 10, 50), ("b", 11, None), ("c", 12, 70), ("d", 13, 60), ("d", 99, "wet")]
+    counts = xlsx({"OAKS": [header, *[["OAKS", *row, True] for row in readings]]})
+    delivered = [
+        ("forest.xlsx", "Grassland", counts),
+        ("copy.xlsx", "Grassland", counts),
+        ("_first.xlsx", "Forest", xlsx({"OAKS": [header, ["OAKS", "a", 5, None, True]]})),
+        ("header.xlsx", "Forest", xlsx({"OAKS": [header]})),
+        ("no tabs.xlsx", "Forest", xlsx({})),
+        ("zero.xlsx", "Forest", b""),
+    ]
+    for name, _, content in delivered:
+        (tmp_path / name).write_bytes(content)
+    sources = [(tmp_path / name, habitat) for name, habitat, _ in delivered]
+
+    audit_delivery(spark, sources[2:], str(tmp_path / "out"))
+    audit = audit_delivery(spark, sources, str(tmp_path / "out"))
+
+    assert (audit.rows.columns, audit.rows.count()) == (CLEAN_COLUMNS, 4)
+    account = audit.account.orderBy("workbook_id").drop("file_name", "problem")
+    assert account.collect() == [
+        (1, "Grassland", "loaded", 5, 5, 1, 2, 3),
+        (2, "Grassland", "loaded", 5, 5, 1, 2, 0),
+        (3, "Forest", "loaded", 1, 0, 0, 0, 1),
+        (4, "Forest", "empty", 0, 0, 0, 0, 0),
+        (5, "Forest", "unreadable", 0, 0, 0, 0, 0),
+        (6, "Forest", "unreadable", 0, 0, 0, 0, 0),
+    ]
 
 
 def decode(spark, content, bytes_per_share=workbooks.BYTES_PER_SHARE):
