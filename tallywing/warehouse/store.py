@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywing.storage import check_replaceable, new_folder, run_together, subfolder
+from tallywing.storage import check_replaceable, full_path, new_folder, run_together, subfolder
 from tallywing.warehouse.facts import stamp_facts
 from tallywing.warehouse.star import DIMENSION_KEYS, FACTS, OBSERVERS, Star, qualified
 from tallywing.warehouse.views import publish_views
@@ -17,15 +17,28 @@ FACT_PARTITIONS = ["survey_year"]
 FACT_CLUSTERING = ["habitat_source", "admin_unit_code", "date_key"]
 
 
+def _check_default_folder(spark: SparkSession) -> None:
+    folder = full_path(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if folder.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            f"The default warehouse folder {folder} is on one machine. Give a location that all "
+            "executors share."
+        )
+
+
 class Warehouse:
-    """A database for the star, created at `location` if it does not exist yet."""
+    """A database for the star, created at `location` if it does not exist yet.
+
+    Without one it goes to the session's warehouse folder, which on a cluster must not be local.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark, self.database = spark, database
         create = f"CREATE DATABASE IF NOT EXISTS {qualified(database)}"
         if location:
             spark.sql(f"{create} LOCATION :location", args={"location": str(location)})
-        else:
+        elif not spark.catalog.databaseExists(qualified(database)):
+            _check_default_folder(spark)
             spark.sql(create)
         described = spark.sql(f"DESCRIBE DATABASE {qualified(database)}")
         self.location = described.where("info_name = 'Location'").first().info_value

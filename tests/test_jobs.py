@@ -1,6 +1,8 @@
 """What the whole jobs write, report and replace."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -12,6 +14,7 @@ from tallywing.schema import CLEAN_COLUMNS, clean_types
 from tallywing.sources.clean_csv import read_export
 from tallywing.sources.tables import read_table
 from tallywing.sql_checks import equivalent_sql
+from tallywing.storage import shared_folder
 from tallywing.warehouse import queries as warehouse_queries
 from tallywing.warehouse import views
 from tallywing.warehouse.facts import STORED_FACT_TYPES
@@ -83,6 +86,14 @@ def test_an_incomplete_staging_table_replaces_nothing(spark, loaded):
     assert warehouse.table(FACTS).count() == first.row_counts[FACTS]
 
 
+def test_a_cluster_refuses_a_default_warehouse_folder_on_one_machine(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="on one machine"):
+        Warehouse(spark, "unplaced")
+    assert not spark.catalog.databaseExists("unplaced")
+    assert Warehouse(spark, "placed", str(tmp_path)).location.endswith(str(tmp_path))
+
+
 def test_stored_facts_have_ids_and_load_times(loaded):
     warehouse, first, _ = loaded
     facts = Star.from_folder(warehouse.spark, warehouse.location).facts
@@ -181,3 +192,25 @@ def test_the_workspace_previews_without_sql_and_passes_errors_on(spark):
     assert workspace.run_sql(observations, " ").row_count == 50
     with pytest.raises(AnalysisException):
         workspace.run_sql(observations, "SELECT wingspan FROM bird_data")
+
+
+def test_an_answer_is_lazy_and_leaves_no_files(spark, tiny_data):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*"))
+    observations = read_table(spark, tiny_data, "observations")
+    answer = workspace.run_sql(observations, "SELECT * FROM bird_data")
+    assert answer.row_count == answer.rows.count() > 0
+    assert answer.rows.inputFiles() == observations.inputFiles()
+    assert set(shared.rglob("*")) <= before
+
+
+def test_concurrent_callers_each_get_their_own_selection(spark):
+    units = [f"P{number}" for number in range(12)]
+    observations = table(spark, "observations", *[{"admin_unit_code": unit} for unit in units])
+
+    def ask(unit):
+        return workspace.run_sql(observations, "SELECT * FROM bird_data", Selection(units=[unit]))
+
+    with ThreadPoolExecutor(len(units)) as pool:
+        answers = list(pool.map(ask, units))
+    assert [values(answer.rows, "admin_unit_code") for answer in answers] == [[u] for u in units]
