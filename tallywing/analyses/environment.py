@@ -92,3 +92,9 @@ def wind_by_habitat(observations: DataFrame, levels: Sequence[str] = WIND_LEVELS
     counts = weighted(observations).groupBy("wind_category").agg(*habitat_columns())
     ordered = order_by_levels(counts, "wind_category", levels, "wind_order")
     return ordered.select("wind_category", "wind_order", *counts.columns[1:])
+
+
+def wind_counts(observations: DataFrame) -> DataFrame:
+    """Detections per wind category and habitat in long form, whatever the category is called."""
+    keys = ["wind_category", *_HABITAT]
+    return tally(with_values(observations, *keys), *keys).withColumnRenamed(WEIGHT, "observations")

@@ -12,11 +12,12 @@ from tallywing.analyses.measures import (
     weather_means,
 )
 from tallywing.functions.numeric import finite, rounded_percent
-from tallywing.functions.text import empty_to_null, joined_set
+from tallywing.functions.text import empty_to_null
 from tallywing.operators.combine import with_summary
 from tallywing.operators.ranking import leader
-from tallywing.operators.tallies import WEIGHT, tally, total, weighted, with_values
+from tallywing.operators.tallies import WEIGHT, tally, weighted, with_values
 from tallywing.schema import UNIT_HABITAT
+from tallywing.vocabulary import HABITATS
 
 _UNIT = "admin_unit_code"
 _MARKER = ["park_name", "lat", "lon"]
@@ -109,40 +110,60 @@ def habitat_footprint(observations: DataFrame, locations: DataFrame) -> DataFram
     )
 
 
+def _range_markers(observations: DataFrame, locations: DataFrame, name: str | None) -> DataFrame:
+    """For each species and each surveyed, located park: the detections `seen` in each habitat.
+
+    A map also shows where a species was not recorded. The list of parks is no longer than the
+    location lookup, and comes from the same tally as the counts, so the archive is read once.
+    """
+    chosen = F.col("common_name")
+    chosen = chosen if name is None else F.when(chosen == name, chosen)
+    counts = tally(observations, chosen.alias("common_name"), *UNIT_HABITAT)
+    counts = counts.where(F.col(WEIGHT) > 0).join(_placed(locations), _UNIT, "left")
+    is_placed = F.isnotnull("lat")
+    parks = F.collect_set(F.when(is_placed, F.struct(_UNIT, *_MARKER))).alias("parks")
+    records = F.collect_list(F.when(is_placed, F.struct(*UNIT_HABITAT, WEIGHT))).alias("records")
+    # Filtering on an aggregate keeps the filter off the scan, which both uses can then share.
+    species = counts.groupBy("common_name").agg(records, F.count("common_name").alias("lines"))
+    return (
+        with_summary(species.where("lines > 0"), counts.agg(parks))
+        .select("common_name", "records", F.inline("parks"))
+        .withColumn("seen", F.filter("records", lambda record: record[_UNIT] == F.col(_UNIT)))
+        .drop("records")
+    )
+
+
+def _scaled_range(markers: DataFrame, seen: Column, *map_key: str) -> DataFrame:
+    detections = F.aggregate(seen[WEIGHT], F.lit(0).cast("long"), lambda some, more: some + more)
+    peak = F.max("observations").over(Window.partitionBy(*map_key))
+    counted = markers.withColumn("observations", detections).drop("seen")
+    return counted.withColumn("share_of_max", F.try_divide("observations", peak))
+
+
 def species_range(
+    observations: DataFrame, locations: DataFrame, name: str | None = None
+) -> DataFrame:
+    """The range map of every species, or of one `name`, with the habitats it was recorded in."""
+    habitats = F.array_join(F.sort_array(F.col("seen.habitat_source")), " + ")
+    markers = _range_markers(observations, locations, name)
+    markers = markers.withColumn("habitats", empty_to_null(habitats))
+    return _scaled_range(markers, F.col("seen"), "common_name").select(
+        "common_name", _UNIT, *_MARKER, "observations", "habitats", "share_of_max"
+    )
+
+
+def species_range_by_habitat(
     observations: DataFrame,
     locations: DataFrame,
     name: str | None = None,
     habitat: str | None = None,
 ) -> DataFrame:
-    """The range map of every species, or of one `name`, optionally within one `habitat`.
+    """The range map of every species within each habitat, or only of one `name` or `habitat`.
 
-    A map also shows where a species was not recorded, so each has a row for every surveyed,
-    located park. That list is no longer than the location lookup.
+    Every map has all surveyed, located parks, also those that lack the habitat.
     """
-    surveyed = attach_locations(observations.select(_UNIT).distinct(), locations)
-    base_map = surveyed.agg(F.collect_list(F.struct(_UNIT, *_MARKER)).alias("parks"))
-
-    rows = weighted(with_values(observations, "common_name", _UNIT))
-    if name is not None:
-        rows = rows.where(F.col("common_name") == name)
-    counted = F.lit(True) if habitat is None else F.col("habitat_source") == habitat
-    habitats = empty_to_null(joined_set(F.when(counted, F.col("habitat_source")), " + "))
-    recorded = (
-        tally(rows, "common_name", *UNIT_HABITAT)
-        .groupBy("common_name", _UNIT)
-        .agg(total(counted).alias("observations"), habitats.alias("habitats"))
-    )
-    species = (
-        recorded.join(_placed(locations), _UNIT, "left")
-        .groupBy("common_name")
-        .agg(F.max(F.when(F.isnotnull("lat"), F.col("observations"))).alias("peak"))
-    )
-    return (
-        with_summary(species, base_map)
-        .select("common_name", "peak", F.inline("parks"))
-        .join(recorded, ["common_name", _UNIT], "left")
-        .fillna(0, ["observations"])
-        .withColumn("share_of_max", F.try_divide("observations", "peak"))
-        .drop("peak")
-    )
+    habitats = F.explode(F.lit(list(HABITATS) if habitat is None else [habitat]))
+    markers = _range_markers(observations, locations, name)
+    markers = markers.select("common_name", habitats.alias("habitat_source"), *markers.columns[1:])
+    seen = F.filter("seen", lambda record: record["habitat_source"] == F.col("habitat_source"))
+    return _scaled_range(markers, seen, "common_name", "habitat_source")

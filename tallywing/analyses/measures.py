@@ -4,6 +4,8 @@ A species has two names, which do not map one to one. Richness counts scientific
 observations and at-risk species go by the common name, as field reports do.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +54,9 @@ def abundance_and_richness(observations: DataFrame, *keys: str) -> DataFrame:
     return grouped.agg(named_observations(), unique_species())
 
 
-def tally_with_weather(observations: DataFrame, *keys: str) -> DataFrame:
+def tally_with_weather(
+    observations: DataFrame, *keys: str, also: Sequence[Column] = ()
+) -> DataFrame:
     """A tally that carries the sums behind `weather_means`, of detections or of a finer one."""
     sums = {WEIGHT: total()}
     for measure in _WEATHER_MEANS:
@@ -61,7 +65,8 @@ def tally_with_weather(observations: DataFrame, *keys: str) -> DataFrame:
         sums[f"{measure}_readings"] = total(value.isNotNull())
     if sums.keys() <= set(observations.columns):
         sums = {name: F.sum(name) for name in sums}
-    return weighted(observations).groupBy(*keys).agg(*[sums[name].alias(name) for name in sums])
+    named = [sums[name].alias(name) for name in sums]
+    return weighted(observations).groupBy(*keys).agg(*named, *also)
 
 
 def weather_means() -> list[Column]:

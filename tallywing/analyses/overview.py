@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywing.analyses.measures import SPECIES_NAMES, at_risk_species, pif_species, unique_species
@@ -11,6 +11,7 @@ from tallywing.operators.combine import side_by_side
 from tallywing.operators.profiling import value_shares
 from tallywing.operators.ranking import leader
 from tallywing.operators.tallies import WEIGHT, count_distinct, tally, total, weighted
+from tallywing.schema import UNIT_HABITAT
 
 SHARE_COLUMNS = (
     "habitat_source",
@@ -24,39 +25,65 @@ WATCHLIST_LABELS = {True: "Watchlisted", False: "Not Watchlisted"}
 _SPECIES_STATUS = [*SPECIES_NAMES, "pif_watchlist_status", "at_risk"]
 
 
-def _date_range(first: str = "survey_date", last: str = "survey_date") -> list[Column]:
+def date_range(rows: DataFrame) -> list[Column]:
+    """The first and last date of detections, or of a tally that carries them."""
+    ends = ("first_date", "last_date")
+    first, last = ends if set(ends) <= set(rows.columns) else ["survey_date"] * 2
     return [F.min(first).alias("first_date"), F.max(last).alias("last_date")]
 
 
-def key_metrics(observations: DataFrame) -> DataFrame:
-    """One row: detections, and distinct species, observers and plots.
+def tally_with_dates(observations: DataFrame, *keys: str) -> DataFrame:
+    """A tally that carries each line's `first_date` and `last_date`."""
+    grouped = weighted(observations).groupBy(*keys)
+    return grouped.agg(total().alias(WEIGHT), *date_range(observations))
 
-    Each count reads only its own columns and shrinks them inside the scanning task. A single
-    aggregate would multiply every row by the number of distinct counts.
-    """
-    species = tally(observations, *_SPECIES_STATUS).agg(
+
+def _species_metrics(observations: DataFrame) -> DataFrame:
+    return tally(observations, *_SPECIES_STATUS).agg(
         total().alias("total_observations"),
         count_distinct("common_name").alias("common_names"),
         count_distinct("scientific_name").alias("scientific_names"),
         pif_species(),
         at_risk_species(),
     )
-    observers = observations.agg(count_distinct("observer").alias("observers"))
-    plots = observations.agg(count_distinct("plot_name").alias("plots"))
-    return side_by_side(species, observers, plots)
 
 
-def dataset_overview(observations: DataFrame) -> DataFrame:
-    """The quality report in one row: size, coverage, key metrics, and peak month and hour."""
-    coverage = observations.agg(
-        *_date_range(),
+def _field_effort(observations: DataFrame) -> DataFrame:
+    visits = observations.select("observer", "plot_name").distinct()
+    return visits.agg(
+        count_distinct("observer").alias("observers"), count_distinct("plot_name").alias("plots")
+    )
+
+
+def key_metrics(observations: DataFrame) -> DataFrame:
+    """One row: detections, and distinct species, observers and plots.
+
+    Each part reads only its own columns and shrinks them inside the scanning task. A single
+    aggregate would multiply every row by the number of distinct counts.
+    """
+    return side_by_side(_species_metrics(observations), _field_effort(observations))
+
+
+def dataset_overview(
+    observations: DataFrame, species: DataFrame | None = None, calendar: DataFrame | None = None
+) -> DataFrame:
+    """The quality report in one row: size, coverage, key metrics, and peak month and hour.
+
+    A report that has stored `species` and `calendar` tallies passes them, to spare two scans.
+    """
+    keys = [*UNIT_HABITAT, "survey_year", "month_name", "start_hour"]
+    calendar = tally_with_dates(observations if calendar is None else calendar, *keys)
+    totals = {f"per_{key}": F.sum(WEIGHT).over(Window.partitionBy(key)) for key in keys[-2:]}
+    coverage = calendar.withColumns(totals).agg(
+        *date_range(calendar),
         joined_set("admin_unit_code", "|").alias("units"),
         joined_set("habitat_source", "|").alias("habitats"),
         joined_set("survey_year", "|").alias("survey_years"),
-        F.mode("month_name", deterministic=True).alias("peak_month"),
-        F.mode("start_hour", deterministic=True).alias("peak_hour"),
+        leader(F.col("month_name"), F.col("per_month_name")).alias("peak_month"),
+        leader(F.col("start_hour"), F.col("per_start_hour")).alias("peak_hour"),
     )
-    return side_by_side(key_metrics(observations), coverage).select(
+    metrics = _species_metrics(observations if species is None else species)
+    return side_by_side(metrics, _field_effort(observations), coverage).select(
         "total_observations",
         F.lit(len(observations.columns)).alias("column_count"),
         "first_date",
@@ -77,14 +104,10 @@ def dataset_overview(observations: DataFrame) -> DataFrame:
 
 def headline_figures(observations: DataFrame) -> DataFrame:
     """The dashboard's top line: detections, date range, species counts and parks."""
-    per_species = (
-        weighted(observations)
-        .groupBy("admin_unit_code", *_SPECIES_STATUS)
-        .agg(total().alias(WEIGHT), *_date_range())
-    )
+    per_species = tally_with_dates(observations, "admin_unit_code", *_SPECIES_STATUS)
     return per_species.agg(
         total().alias("total_observations"),
-        *_date_range("first_date", "last_date"),
+        *date_range(per_species),
         unique_species(),
         at_risk_species(),
         pif_species(),
@@ -113,9 +136,9 @@ def most_frequent(observations: DataFrame, column: str, name: str) -> DataFrame:
 
 def peak_values(observations: DataFrame) -> DataFrame:
     """One row: the most frequent month, start hour, species and wind."""
-    return side_by_side(
-        most_frequent(observations, "month_name", "peak_month"),
-        most_frequent(observations, "start_hour", "peak_hour"),
-        most_frequent(observations, "common_name", "top_species"),
-        most_frequent(observations, "wind_category", "common_wind"),
+    return observations.agg(
+        F.mode("month_name", deterministic=True).alias("peak_month"),
+        F.mode("start_hour", deterministic=True).alias("peak_hour"),
+        F.mode("common_name", deterministic=True).alias("top_species"),
+        F.mode("wind_category", deterministic=True).alias("common_wind"),
     )

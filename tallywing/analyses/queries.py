@@ -13,6 +13,7 @@ from tallywing.analyses import (
     estimates,
     geography,
     observers,
+    occurrence,
     overview,
     selection,
     species,
@@ -215,6 +216,16 @@ def at_risk_by_observer(spark: SparkSession, data_dir: str) -> DataFrame:
     return conservation.at_risk_by_observer(_selected(spark, data_dir))
 
 
+def watchlist_trends_by_park(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each park's surveys find listed species each year, and how many come and go."""
+    return occurrence.watchlist_trends(_archive(spark, data_dir))
+
+
+def habitat_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each species favours forest or grassland, given survey effort."""
+    return occurrence.habitat_affinity(_archive(spark, data_dir))
+
+
 def observer_species_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """The species that each observer reports more or less often than is usual."""
     return observers.observer_species_bias(_archive(spark, data_dir))
@@ -291,6 +302,11 @@ def species_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.species_range(*_map_inputs(spark, data_dir))
 
 
+def species_range_by_habitat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range map of every species within forest and within grassland."""
+    return geography.species_range_by_habitat(*_map_inputs(spark, data_dir))
+
+
 def habitat_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest against grassland within each located park."""
     return geography.habitat_footprint(*_map_inputs(spark, data_dir))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallywing.analyses.measures import habitat_columns
 from tallywing.functions.numeric import percent, rounded_percent
 from tallywing.operators.ranking import top_k
-from tallywing.operators.tallies import total, weighted, with_values
+from tallywing.operators.tallies import WEIGHT, tally, total, weighted, with_values
 from tallywing.schema import UNIT_HABITAT
-from tallywing.vocabulary import HABITATS, SEXES
+from tallywing.vocabulary import SEXES
 
 _NAME = "common_name"
 
@@ -19,12 +19,6 @@ def _top_species_with(observations: DataFrame, k: int, *measures: Column) -> Dat
     return top_k(counts.agg(total().alias("observations"), *measures), "observations", [_NAME], k)
 
 
-def _long_form(wide: DataFrame, column: str, labels: tuple[str, ...]) -> DataFrame:
-    """One row per species and label that has detections, as stacked charts want them."""
-    counts = [F.col(label.lower()).alias(label) for label in labels]
-    return wide.unpivot(["place", _NAME], counts, column, "observations").where("observations > 0")
-
-
 def top_species(observations: DataFrame, k: int = 20) -> DataFrame:
     """The k most detected species."""
     return _top_species_with(observations, k)
@@ -35,24 +29,38 @@ def top_species_flagged(observations: DataFrame, k: int = 25) -> DataFrame:
     return _top_species_with(observations, k, F.bool_or("at_risk").alias("at_risk"))
 
 
-def habitat_preference(observations: DataFrame, k: int = 12, wide: bool = True) -> DataFrame:
-    """Forest and grassland detections of the k most detected species."""
-    counts = _top_species_with(observations, k, *habitat_columns()).drop("observations")
-    return counts if wide else _long_form(counts, "habitat_source", HABITATS)
+def habitat_preference(observations: DataFrame, k: int = 12) -> DataFrame:
+    """Forest and grassland detections of the k most detected species, side by side."""
+    return _top_species_with(observations, k, *habitat_columns()).drop("observations")
+
+
+def sex_distribution(observations: DataFrame, k: int = 10) -> DataFrame:
+    """Male, female and undetermined detections of the k species with most of those three."""
+    sex = F.col("sex")
+    by_sex = [total(sex == label).alias(label.lower()) for label in SEXES]
+    return _top_species_with(observations.where(sex.isin(*SEXES)), k, *by_sex).drop("observations")
 
 
-def sex_distribution(
-    observations: DataFrame, k: int = 10, filter_first: bool = True, wide: bool = True
-) -> DataFrame:
-    """Male, female and undetermined detections of the k most detected species.
+def _top_species_split(observations: DataFrame, k: int, label: Column, name: str) -> DataFrame:
+    """The k species with most detections of any label, a row for each non-null label they have."""
+    counts = tally(observations, _NAME, label.alias(name))
+    part = F.when(F.isnotnull(name), F.struct(name, F.col(WEIGHT).alias("observations")))
+    leaders = _top_species_with(counts, k, F.collect_list(part).alias("parts"))
+    return leaders.select("place", _NAME, F.inline("parts"))
 
-    With `filter_first`, detections with any other entry for sex do not count towards the top k.
+
+def habitat_counts(observations: DataFrame, k: int = 15) -> DataFrame:
+    """The k most detected species by habitat, in the long form that stacked charts want."""
+    return _top_species_split(observations, k, F.col("habitat_source"), "habitat_source")
+
+
+def sex_counts(observations: DataFrame, k: int = 12) -> DataFrame:
+    """The k most detected species by sex, in long form.
+
+    Detections with any other entry than the three sexes count towards the top k but get no row.
     """
     sex = F.col("sex")
-    ranked = observations.where(sex.isin(*SEXES)) if filter_first else observations
-    by_sex = [total(sex == label).alias(label.lower()) for label in SEXES]
-    counts = _top_species_with(ranked, k, *by_sex).drop("observations")
-    return counts if wide else _long_form(counts, "sex", SEXES)
+    return _top_species_split(observations, k, F.when(sex.isin(*SEXES), sex), "sex")
 
 
 def species_distance_profile(observations: DataFrame) -> DataFrame:

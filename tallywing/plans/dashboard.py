@@ -1,6 +1,7 @@
 """The dashboard's data job: the tables behind every tab, for one selection."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallywing.analyses import (
     conservation,
@@ -12,10 +13,10 @@ from tallywing.analyses import (
     temporal,
 )
 from tallywing.analyses.selection import EVERYTHING, Selection, filter_options, resolve_date
+from tallywing.operators.combine import stack
 from tallywing.plans.tallies import NamedTables, Tallies, store_tallies
 from tallywing.sources.parks import default_park_locations
 from tallywing.storage import Scratch, write_tables
-from tallywing.vocabulary import UNKNOWN, WIND_LEVELS
 
 HEADLINE = "headline"
 
@@ -43,9 +44,24 @@ def refresh_dashboard(
         return write_tables(spark, tables(), output)
 
 
+def sex_chart(observations: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
+    """One chart without a refresh: the sexes of the selection's twelve most detected species."""
+    return species.sex_counts(selection.apply(observations), k=12)
+
+
+def habitat_charts(observations: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
+    """The two charts that compare habitats, by species and by wind, stacked in one long table."""
+    selected = selection.apply(observations)
+    charts = {
+        "species": species.habitat_counts(selected, k=15).drop("place"),
+        "wind": environment.wind_counts(selected),
+    }
+    columns = ["chart", "category", "habitat_source", "observations"]
+    return stack(rows.select(F.lit(chart), "*").toDF(*columns) for chart, rows in charts.items())
+
+
 def _scanned_tables(selected: DataFrame) -> NamedTables:
     """The tables that no tally is fine enough for; each scans only its own columns."""
-    yield HEADLINE, overview.headline_figures(selected)
     yield "yearly_trend", temporal.yearly_trend(selected)
     yield "top_plots", diversity.top_plots(selected, k=20)
     yield "unit_temperature_richness", environment.unit_temperature_richness(selected)
@@ -53,6 +69,8 @@ def _scanned_tables(selected: DataFrame) -> NamedTables:
 
 
 def _tallied_tables(tallies: Tallies, locations: DataFrame) -> NamedTables:
+    yield HEADLINE, overview.headline_figures(tallies.species)
+
     yield "year_month_pivot", temporal.year_month_pivot(tallies.calendar, named_months=True)
     yield "season_by_habitat", temporal.season_by_habitat(tallies.calendar)
     yield "hourly_counts", temporal.hourly_counts(tallies.calendar)
@@ -61,16 +79,14 @@ def _tallied_tables(tallies: Tallies, locations: DataFrame) -> NamedTables:
     yield "richness_hierarchy", diversity.richness_hierarchy(tallies.species)
 
     yield "top_species", species.top_species_flagged(tallies.species, k=25)
-    yield "habitat_preference", species.habitat_preference(tallies.species, k=15, wide=False)
-    sexes = species.sex_distribution(tallies.species, k=12, filter_first=False, wide=False)
-    yield "sex_distribution", sexes
+    yield "habitat_preference", species.habitat_counts(tallies.species, k=15)
+    yield "sex_distribution", species.sex_counts(tallies.species, k=12)
     yield "id_methods", overview.distribution(tallies.methods, "id_method")
     yield "intervals", overview.distribution(tallies.methods, "interval_length")
     yield "distances", overview.distribution(tallies.methods, "distance")
 
     yield "sky_summary", environment.sky_summary(tallies.conditions, rank_by="observations")
-    every_wind = [*WIND_LEVELS, UNKNOWN]
-    yield "wind_by_habitat", environment.wind_by_habitat(tallies.conditions, every_wind)
+    yield "wind_by_habitat", environment.wind_counts(tallies.conditions)
     yield "disturbance_summary", environment.disturbance_summary(tallies.conditions)
     yield "temperature_humidity_density", environment.temperature_humidity_density(tallies.readings)
     yield "flyover_rate", species.flyover_rate(tallies.methods)
@@ -83,4 +99,6 @@ def _tallied_tables(tallies: Tallies, locations: DataFrame) -> NamedTables:
     yield "park_geo_summary", geography.park_geo_summary(tallies.species, locations)
     yield "conservation_hotspots", geography.conservation_hotspots(tallies.species, locations)
     yield "species_range", geography.species_range(tallies.species, locations)
+    ranges = geography.species_range_by_habitat(tallies.species, locations)
+    yield "species_range_by_habitat", ranges
     yield "habitat_footprint", geography.habitat_footprint(tallies.species, locations)

@@ -34,7 +34,7 @@ def explore(observations: DataFrame, output: str) -> dict[str, DataFrame]:
 
 
 def _tables(observations: DataFrame, tallies: Tallies, correlation: DataFrame) -> NamedTables:
-    yield "overview", overview.dataset_overview(observations)
+    yield "overview", overview.dataset_overview(observations, tallies.species, tallies.calendar)
     yield "null_profile", null_profile(observations)
     yield "habitat_counts", overview.distribution(tallies.calendar, "habitat_source")
 

@@ -135,6 +135,16 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables[dashboard.HEADLINE]
 
 
+def dashboard_sex_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's sex chart: the twelve most detected species by sex, in long form."""
+    return dashboard.sex_chart(read_table(spark, data_dir, "observations"))
+
+
+def dashboard_habitat_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's habitat charts: the fifteen most detected species, and every wind."""
+    return dashboard.habitat_charts(read_table(spark, data_dir, "observations"))
+
+
 def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask the SQL workspace its sample question: the ten most frequent species names."""
     observations = read_table(spark, data_dir, "observations")

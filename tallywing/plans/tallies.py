@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallywing.analyses.measures import SPECIES_NAMES, tally_with_weather
+from tallywing.analyses.overview import date_range, tally_with_dates
 from tallywing.operators.tallies import tally
 from tallywing.schema import CONSERVATION_FLAGS, UNIT_HABITAT
 from tallywing.storage import Scratch
@@ -36,8 +37,8 @@ class Tallies(NamedTuple):
 def store_tallies(observations: DataFrame, scratch: Scratch) -> Tallies:
     """Compute the tallies side by side."""
     stored = scratch.store_all(
-        tally_with_weather(observations, *UNIT_HABITAT, *_SPECIES),
-        tally(observations, _HABITAT, *_CALENDAR),
+        tally_with_weather(observations, *UNIT_HABITAT, *_SPECIES, also=date_range(observations)),
+        tally_with_dates(observations, *UNIT_HABITAT, *_CALENDAR),
         tally(observations, _HABITAT, *SPECIES_NAMES, *_CONDITIONS),
         tally(observations, *UNIT_HABITAT, *_METHODS),
         tally(observations, _HABITAT, "temperature", "humidity"),

@@ -10,6 +10,8 @@ from tallywing.analyses import (
     diversity,
     environment,
     geography,
+    observers,
+    occurrence,
     overview,
     species,
     temporal,
@@ -85,10 +87,10 @@ def test_the_top_species_can_be_chosen_before_or_after_the_sex_filter(spark):
     wrens = [{"sex": "Male"}, {"sex": "juvenile"}, {"sex": None}]
     rows = detections(spark, *wrens, *[{"common_name": "Lark", "sex": "Female"} | GRASSLAND] * 2)
     after = species.sex_distribution(rows, k=1)
-    before = species.sex_distribution(rows, k=1, filter_first=False, wide=False)
+    before = species.sex_counts(rows, k=1)
     assert values(after, "common_name", "male", "female") == [("Lark", 0, 2)]
     assert values(before, "common_name", "sex", "observations") == [("Wren", "Male", 1)]
-    habitats = species.habitat_preference(rows, wide=False)
+    habitats = species.habitat_counts(rows)
     assert values(habitats, "habitat_source", "observations") == [("Forest", 3), ("Grassland", 2)]
 
 
@@ -133,9 +135,103 @@ def test_one_species_range_shows_where_it_was_not_recorded(spark):
     lark = {"admin_unit_code": "CHOH", "common_name": "Lark"}
     rows = detections(spark, anti, anti | GRASSLAND, cato, lark)
 
-    def range_map(habitat):
-        markers = geography.species_range(rows, default_park_locations(spark), "Wren", habitat)
-        return values(markers.sort("admin_unit_code"), "observations", "habitats", "share_of_max")
+    locations = default_park_locations(spark)
+    everywhere = geography.species_range(rows, locations, "Wren").sort("admin_unit_code")
+    assert values(everywhere, "observations", "habitats", "share_of_max") == [
+        (2, "Forest + Grassland", 1),
+        (1, "Forest", 0.5),
+        (0, None, 0),
+    ]
+
+    def in_grassland(name):
+        markers = geography.species_range_by_habitat(rows, locations, name, "Grassland")
+        return values(markers.sort("admin_unit_code"), "observations", "share_of_max")
+
+    assert in_grassland("Wren") == [(1, 1), (0, 0), (0, 0)]
+    assert in_grassland("Lark") == [(0, None)] * 3
 
-    assert range_map(None) == [(2, "Forest + Grassland", 1), (1, "Forest", 0.5), (0, None, 0)]
-    assert range_map("Grassland") == [(1, "Grassland", 1), (0, None, 0), (0, None, 0)]
+
+@pytest.mark.parametrize(
+    ("readings", "deviation"), [([123456789.1] * 7, 0), ([1e8 + 0.1, 1e8 + 0.2, 1e8 + 0.3], 0.1)]
+)
+def test_the_deviation_of_huge_readings_does_not_cancel(spark, readings, deviation):
+    rows = detections(spark, *[{"temperature": reading} for reading in readings])
+    assert values(environment.temperature_summary(rows), "std_temp") == [deviation]
+
+
+def survey(plot, codes, year=2018, **more):
+    """The detections of one survey, one for each species code."""
+    key = {"plot_name": plot, "survey_date": date(year, 5, 22)}
+    return [key | more | {"aou_code": code} for code in codes]
+
+
+def test_a_trend_is_corrected_for_effort(spark):
+    # One survey in 2018 and two in 2020: A stays at 1 a survey, B goes from 0 to 1.5.
+    rows = [*survey("1", "A"), *survey("1", "ABB", 2020), *survey("2", "AB", 2020)]
+    trends = temporal.population_trends(detections(spark, *rows)).orderBy("aou_code")
+    assert values(trends, "detections", "years_seen", "mean_rate") == [(3, 2, 1), (3, 1, 1)]
+    assert values(trends, "trend") == pytest.approx([0, 0.75], abs=1e-9)
+
+
+def test_an_observer_is_compared_with_everyone_in_the_same_places(spark):
+    # In the forest A is 3 of 4 detections; in the grassland, where only Ada counts, none.
+    rows = [*survey("1", "AA"), *survey("2", "B", **GRASSLAND), *survey("1", "AB", observer="Bo")]
+    bias = observers.observer_species_bias(detections(spark, *rows))
+    assert sorted(bias.collect()) == [
+        ("Ada", "A", 2, 1.5, 2 / 1.5),
+        ("Ada", "B", 1, 1.5, 1 / 1.5),
+        ("Bo", "A", 1, 1.5, 1 / 1.5),
+        ("Bo", "B", 1, 0.5, 2),
+    ]
+
+
+def test_a_repeat_visit_adds_only_species_not_yet_on_the_years_list(spark):
+    visits = {(2018, 1): "aab", (2018, 2): "bc", (2018, 3): [None], (2019, 1): "a"}
+    rows = [
+        {"survey_year": year, "visit": visit, "scientific_name": name}
+        for (year, visit), names in visits.items()
+        for name in names
+    ]
+    gains = diversity.repeat_visit_gain(detections(spark, *rows)).orderBy("survey_year", "visit")
+    figures = values(gains, "visit_species", "new_species", "cumulative_species")
+    assert figures == [(2, 2, 2), (2, 1, 3), (0, 0, 3), (1, 1, 1)]
+
+
+def test_the_scorecard_ranks_every_listed_park_within_its_region(spark):
+    regions = {"OAKS": "North", "ELMS": "North", "PINE": "South"}
+    listed = [{"admin_unit_code": unit, "region_name": name} for unit, name in regions.items()]
+    parks = table(spark, "parks", *listed)
+    rarity = {"common_name": "Rail", "scientific_name": "Avis rara", "at_risk": True}
+    others = [{"admin_unit_code": unit} for unit in ("PINE", "unlisted")]
+    rows = detections(spark, {}, {}, rarity, rarity | {"observer": "Bo"}, *others)
+    scorecard = diversity.park_scorecard(rows, parks).drop("admin_unit_name", "region_name")
+    assert sorted(scorecard.collect()) == [
+        ("ELMS", 0, 0, 0, 0, None, 2),
+        ("OAKS", 4, 2, 2, 1, pytest.approx(math.log(2)), 1),
+        ("PINE", 1, 1, 1, 0, pytest.approx(0, abs=1e-9), 1),
+    ]
+
+
+def test_a_change_of_listing_makes_no_watchlist_trend(spark):
+    listed = {"pif_watchlist_status": True, "admin_unit_code": "PINE"}
+    rows = [*survey("1", "AAB", 2016), *survey("2", "X", 2016), *survey("1", "BC", 2019)]
+    trends = occurrence.watchlist_trends(detections(spark, *rows, *survey("9", "ABC", **listed)))
+    assert sorted(trends.where("admin_unit_code = 'OAKS'").drop("admin_unit_code").collect()) == [
+        (2016, "PIF Watchlist", 2, 1, 2, 0.5, None, None, None),
+        (2016, "Regional Priority", 2, 0, 0, 0, None, None, None),
+        (2019, "PIF Watchlist", 1, 1, 2, 1, 2016, 1, 1),
+        (2019, "Regional Priority", 1, 0, 0, 0, 2016, 0, 0),
+    ]
+
+
+def test_habitat_affinity_compares_within_parks(spark):
+    # OAKS has 2 + 2 surveys and weighs 1, PINE has 1 + 1 and weighs 1/2, ELMS has no grassland.
+    pine, elms = {"admin_unit_code": "PINE"}, {"admin_unit_code": "ELMS"}
+    rows = [*survey("1", "AA"), *survey("2", "A"), *survey("3", "A", **GRASSLAND)]
+    rows += [*survey("4", [None], **GRASSLAND), *survey("5", [None], **pine)]
+    rows += [*survey("6", "B", **pine, **GRASSLAND), *survey("7", "AC", **elms)]
+    assert sorted(occurrence.habitat_affinity(detections(spark, *rows)).collect()) == [
+        pytest.approx(("A", 3, 1, 2 / 3, 1 / 3, 2 / 3)),
+        pytest.approx(("B", 0, 1, 0, 1 / 3, 0)),
+        ("C", 1, 0, 0, 0, None),
+    ]

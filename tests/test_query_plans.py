@@ -22,9 +22,9 @@ def plan_of(frame):
 
 
 def final_plan(frame):
-    """The plan as it ran, after adaptive execution."""
+    """The plan as it ran: without the initial plans of the query and of its subqueries."""
     frame.collect()
-    return plan_of(frame).split("\n+- == Initial Plan ==")[0]
+    return re.sub(r"^(.*)\+- == Initial Plan ==\n(\1   .*\n)*", "", plan_of(frame), flags=re.M)
 
 
 def paths_to_scans(plan):
@@ -57,7 +57,16 @@ def test_rows_stay_in_the_jvm_and_shrink_before_any_window(session, tiny_data, n
 
 @pytest.mark.parametrize(
     "name",
-    ["temperature_summary", "temperature_histogram", "observer_species_bias", "weather_enrichment"],
+    [
+        "temperature_summary",
+        "temperature_histogram",
+        "observer_species_bias",
+        "weather_enrichment",
+        "peak_values",
+        "species_range",
+        "species_range_by_habitat",
+        "habitat_affinity",
+    ],
 )
 def test_queries_that_use_a_tally_twice_scan_once(session, tiny_data, name):
     assert final_plan(QUERIES[name](session, tiny_data)).count("observations.parquet") == 1
