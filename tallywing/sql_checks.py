@@ -21,5 +21,6 @@ def _expand(file: Traversable) -> str:
 
 def equivalent_sql(query: Callable) -> str | None:
     """The statement that gives the same rows as a function of a `queries` module, if any does."""
-    file = _file(query.__module__.split(".")[1], query.__name__)
-    return _expand(file) if file.is_file() else None
+    module = re.fullmatch(r"tallywing\.(\w+)\.queries", query.__module__)
+    file = module and _file(module[1], query.__name__)
+    return _expand(file) if file and file.is_file() else None

@@ -26,16 +26,28 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@pytest.fixture(scope="session")
+def large_data():
+    """A data folder with enough labelled rows to judge a classifier."""
+    return _data_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     """A data folder with realistic tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_data():
     """The same, a tenth of the size."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
