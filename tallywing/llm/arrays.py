@@ -67,6 +67,19 @@ def mix(*columns: np.ndarray) -> np.ndarray:
     return state
 
 
+def group_equal(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A stable order that brings equal hashes together, and each group's start and size in it.
+
+    Sorting values is several times faster than sorting indices, so each index rides in the low
+    bits of its hash. A second sort, of nearly sorted data, settles the few ties that this makes.
+    """
+    hashes, low = hashes.view(np.uint64), np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    nearly_sorted = hashes[order]
+    settled = np.argsort(nearly_sorted, kind="stable")
+    return order[settled], *runs(nearly_sorted[settled])
+
+
 def dense_ids(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
     """Number the distinct rows of integer columns from 0, exactly."""
 

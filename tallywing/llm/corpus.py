@@ -12,7 +12,6 @@ from tallywing.operators.combine import table_bytes
 log = logging.getLogger(__name__)
 
 WORD = r"[^\x20\x09-\x0D]+"
-SPACES = " \t\n\x0b\x0c\r"
 
 MAX_BROADCAST_BYTES = 16 << 20
 

@@ -10,12 +10,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import blocks, mix, runs
+from tallywing.llm.arrays import BLOCK_BYTES, as_bytes, blocks, group_equal, hash_all, mix
 from tallywing.llm.buckets import TILE_WEIGHT, link_tiles, tile_buckets
-from tallywing.llm.corpus import attach, release_shuffles
+from tallywing.llm.corpus import attach, join_by_document, release_shuffles
 from tallywing.llm.edit_distance import within_edits
 from tallywing.llm.parcels import PARCELS, Exchange, Shard, read_shards
 from tallywing.storage import Scratch
@@ -26,7 +27,7 @@ _ENTRIES = "bucket long, node long, length long, indexed boolean, probing boolea
 # in a bucket, and those entries themselves.
 _ALONE, _CROWDED, _KEPT = range(3)
 
-_BLOCK_BYTES = 2 << 20
+_SIGNATURE_BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 # In a tile, a line weighs one unit for every so many characters.
@@ -51,6 +52,55 @@ def probe_plan(max_edits: int) -> list[tuple[int, int, int]]:
     ]
 
 
+def _split_lines(block: pa.RecordBatch) -> pa.RecordBatch:
+    """The lines that are not blank, trimmed. A line's `node` is the 64-bit hash of its text."""
+    pieces = pc.split_pattern(block["text"], "\n")
+    rows, texts = pc.list_parent_indices(pieces), pc.ascii_trim_whitespace(pieces.flatten())
+    lines = {
+        "doc_id": block["doc_id"].take(rows),
+        "line_no": np.arange(len(rows), dtype=np.int32) - pieces.offsets.take(rows).to_numpy(),
+        "node": hash_all(as_bytes(texts)).view(np.int64),
+        "text": texts,
+    }
+    return pa.record_batch(lines).filter(pc.not_equal(texts, ""))
+
+
+def line_places(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `line_no` and `node` of every line that is not blank."""
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_split_lines(block).drop_columns("text") for block in blocks(batches))
+
+    return docs.mapInArrow(split, "doc_id long, line_no int, node long")
+
+
+def _distinct_lines(block: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
+    lines = _split_lines(block)
+    nodes, firsts = np.unique(lines["node"].to_numpy(), return_index=True)
+    return nodes, lines["text"].take(firsts)
+
+
+class _SubstringHashes:
+    """Polynomial hashes of any substrings of one text at a time, each in constant time."""
+
+    def __init__(self):
+        self._reserve(0)
+
+    def _reserve(self, size: int) -> None:
+        self._powers = np.full(size, _BASE, np.uint64).cumprod()
+        self._inverses = np.full(size, pow(_BASE, -1, 1 << 64), np.uint64).cumprod()
+        self._sums = np.zeros(size + 1, np.uint64)
+
+    def load(self, characters: np.ndarray) -> None:
+        if len(characters) > len(self._powers):
+            self._reserve(len(characters) + min(len(characters), BLOCK_BYTES) // 8)
+        terms = self._sums[1 : len(characters) + 1]
+        np.cumsum(np.multiply(self._powers[: len(characters)], characters, out=terms), out=terms)
+
+    def between(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self._sums[ends] - self._sums[begins]) * self._inverses[begins]
+
+
 def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All characters end to end, and each text's start and length."""
     strings = texts.to_numpy(zero_copy_only=False)
@@ -59,12 +109,12 @@ def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return characters, np.cumsum(lengths) - lengths, lengths
 
 
-def _segment_keys(texts: pa.Array, max_edits: int, min_chars: int) -> list[np.ndarray]:
+def _segment_keys(
+    texts: pa.Array, hashes: _SubstringHashes, max_edits: int, min_chars: int
+) -> list[np.ndarray]:
     """For every probe: its hash, its line, that line's length, and whether it is an own segment."""
     characters, starts, lengths = _code_points(texts)
-    sums = np.zeros(len(characters) + 1, np.uint64)
-    np.cumsum(np.full(len(characters), _BASE, np.uint64).cumprod() * characters, out=sums[1:])
-    inverses = np.full(len(characters), pow(_BASE, -1, 1 << 64), np.uint64).cumprod()
+    hashes.load(characters)
     probes = []
     for longer_by, segment, shift in probe_plan(max_edits):
         lines = np.flatnonzero(lengths - longer_by >= min_chars)
@@ -73,7 +123,7 @@ def _segment_keys(texts: pa.Array, max_edits: int, min_chars: int) -> list[np.nd
             starts[lines] + shift + target * edge // (max_edits + 1)
             for edge in (segment, segment + 1)
         )
-        keys = mix(target * (max_edits + 1) + segment, (sums[end] - sums[begin]) * inverses[begin])
+        keys = mix(target * (max_edits + 1) + segment, hashes.between(begin, end))
         own = np.full(len(lines), longer_by == shift == 0, np.int64)
         probes.append((keys, lines, lengths[lines], own))
     return [np.concatenate(column) for column in zip(*probes)]
@@ -83,16 +133,16 @@ def _send_entries(
     exchange: Exchange, max_edits: int, min_chars: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A bucket's shard gets one record from a block, however many of its lines share the bucket."""
-    for block in blocks(batches, max_bytes=_BLOCK_BYTES):
-        nodes, firsts = np.unique(block["node"].to_numpy(), return_index=True)
-        keys, lines, lengths, own = _segment_keys(block["text"].take(firsts), max_edits, min_chars)
+    hashes = _SubstringHashes()
+    for nodes, texts in map(_distinct_lines, blocks(batches)):
+        keys, lines, lengths, own = _segment_keys(texts, hashes, max_edits, min_chars)
         # The upper half of a bucket is its shard, which a parcel stores for nothing.
         buckets = exchange.shard_of(keys) << 32 | (keys >> 32).view(np.int64)
-        entries = np.stack([buckets, nodes[lines], lengths, own])[:, np.argsort(buckets)]
-        starts, sizes = runs(entries[0])
-        is_alone = np.repeat(sizes == 1, sizes)
-        alone, kept = entries[:, is_alone], entries[:, ~is_alone]
-        crowded = entries[0, starts[sizes > 1]]
+        order, starts, sizes = group_equal(mix(buckets))
+        entries, is_alone = (buckets, nodes[lines], lengths, own), np.zeros(len(order), bool)
+        is_alone[order[starts[sizes == 1]]] = True
+        alone, kept = ([column[mask] for column in entries] for mask in (is_alone, ~is_alone))
+        crowded = buckets[order[starts[sizes > 1]]]
         yield exchange.send(_ALONE, alone[0] >> 32, *alone)
         yield exchange.send(_CROWDED, crowded >> 32, crowded)
         yield exchange.send(_KEPT, mix(kept[0], kept[1]), *kept)
@@ -107,30 +157,44 @@ def _entries_with_company(shard: Shard) -> Iterator[pa.RecordBatch]:
         return pa.record_batch({"bucket": bucket, "node": node, "length": length, **flags})
 
     alone = shard.take(_ALONE, 4)
-    alone = alone[:, np.argsort(alone[0])]
-    starts, sizes = runs(alone[0])
-    several = np.minimum.reduceat(alone[1], starts) != np.maximum.reduceat(alone[1], starts)
-    wanted = several & (np.maximum.reduceat(alone[3], starts) == 1)
+    order, starts, sizes = group_equal(mix(alone[0]))
+    buckets, nodes, own = alone[0][order[starts]], alone[1][order], alone[3][order]
+    several = np.minimum.reduceat(nodes, starts) != np.maximum.reduceat(nodes, starts)
+    wanted = several & (np.maximum.reduceat(own, starts) == 1)
     for [crowded] in shard.stream(_CROWDED):
-        wanted |= np.isin(alone[0, starts], np.unique(crowded), assume_unique=True)
-    yield as_rows(alone[:, np.repeat(wanted, sizes)])
+        wanted |= pc.is_in(buckets, pa.array(crowded)).to_numpy(zero_copy_only=False)
+    yield as_rows(alone[:, order[np.repeat(wanted, sizes)]])
     yield from map(as_rows, shard.stream(_KEPT))
 
 
-def _with_signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(texts: pa.Array) -> np.ndarray:
     """Each pair of neighbouring characters flips one of 64 bits, so an edit changes only a few."""
-    for block in blocks(batches, max_bytes=_BLOCK_BYTES):
-        characters, starts, lengths = _code_points(block["text"])
-        pairs = characters.astype(np.uint64) << 32 | np.roll(characters, -1)
-        flips = np.uint64(1) << (mix(pairs) >> 58)
-        flips[starts + lengths - 1] = 0
-        signatures = np.bitwise_xor.reduceat(flips, starts).view(np.int64)
-        yield block.append_column("signature", pa.array(signatures))
+    characters, starts, lengths = _code_points(texts)
+    pairs = characters.astype(np.uint64) << 32 | np.roll(characters, -1)
+    flips = np.uint64(1) << (mix(pairs) >> 58)
+    flips[starts + lengths - 1] = 0
+    return np.bitwise_xor.reduceat(flips, starts).view(np.int64)
+
+
+def _fetch(docs: DataFrame, places: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `text` and `signature` of some `nodes`, each cut from the first document that has it."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, max_bytes=_SIGNATURE_BLOCK_BYTES):
+            found, texts = _distinct_lines(block)
+            wanted = np.isin(found, block["nodes"].flatten())
+            found, texts = found[wanted], texts.filter(wanted)
+            yield pa.record_batch({"node": found, "text": texts, "signature": _signatures(texts)})
+
+    firsts = places.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id"))
+    wanted = firsts.toDF("node", "doc_id").groupBy("doc_id").agg(F.collect_list("node"))
+    holders = join_by_document(docs, scratch.store(wanted.toDF("doc_id", "nodes")), "inner")
+    return holders.mapInArrow(cut, "node long, text string, signature long")
 
 
 def similar_lines(
-    lines: DataFrame,
-    count: int,
+    docs: DataFrame,
+    places: DataFrame,
     scratch: Scratch,
     max_edits: int,
     min_chars: int,
@@ -138,27 +202,22 @@ def similar_lines(
 ) -> DataFrame:
     """Links `left`, `right` that connect all lines of `min_chars` or more within `max_edits`.
 
-    `lines` has about `count` rows of `node` and `text`; equal texts must have the same node.
-    Only the texts of candidates are shuffled.
+    `places` are the stored `line_places` of `docs`. Only the lines that are candidates move.
     """
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars.")
-    spark = lines.sparkSession
-    lines = lines.select("node", "text").where(F.length("text") >= min_chars)
-    exchange = Exchange.sized_for(spark, count * len(probe_plan(max_edits)))
-    sent = lines.mapInArrow(partial(_send_entries, exchange, max_edits, min_chars), PARCELS)
-    entries = scratch.store(read_shards(exchange.route(sent), _entries_with_company, _ENTRIES))
+    spark = docs.sparkSession
+    exchange = Exchange.sized_for(spark, places.count() * len(probe_plan(max_edits)))
+    sent = docs.mapInArrow(partial(_send_entries, exchange, max_edits, min_chars), PARCELS)
+    entries = read_shards(exchange.route(sent), _entries_with_company, _ENTRIES)
+    entries = scratch.store(entries.distinct())
     release_shuffles(spark)
 
-    entries = scratch.store(entries.distinct())
     weight = F.ceil(F.col("length") / _CHARS_PER_WEIGHT)
     tiles = scratch.store(tile_buckets(entries, weight, scratch, tile_weight).drop("length"))
-    candidates = attach(lines, scratch.store(tiles.select("node").distinct()), "node", "left_semi")
-    texts = candidates.distinct().mapInArrow(
-        _with_signatures, "node long, text string, signature long"
-    )
+    texts = scratch.store(_fetch(docs, places, tiles.select("node"), scratch))
     return link_tiles(
-        attach(tiles, scratch.store(texts), "node"),
+        attach(tiles, texts, "node"),
         _SIGNATURE_BITS_PER_EDIT * max_edits,
         partial(within_edits, max_edits=max_edits),
     )

@@ -5,22 +5,21 @@ from pyspark.sql import functions as F
 
 from tallywing.llm.buckets import TILE_WEIGHT
 from tallywing.llm.components import connected_components
-from tallywing.llm.corpus import SPACES, attach, documents, release_shuffles, without_lines
-from tallywing.llm.edit_join import similar_lines
+from tallywing.llm.corpus import (
+    attach,
+    documents,
+    join_by_document,
+    release_shuffles,
+    without_lines,
+)
+from tallywing.llm.edit_join import line_places, similar_lines
 from tallywing.storage import Scratch, materialize
 
 _REMOVED = "array<struct<line_no:int,first_doc_id:bigint,first_line_no:int>>"
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """The lines that are not blank, trimmed. A line's `node` is the 64-bit hash of its text."""
-    numbered = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    trimmed = numbered.select("doc_id", "line_no", F.btrim("line", F.lit(SPACES)).alias("text"))
-    return trimmed.where(F.col("text") != "").withColumn("node", F.xxhash64("text"))
-
-
 def _repeats(places: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each document that has any, the lines that are not the first of their class."""
+    """Each document's number of lines, and those that are not the first of their class."""
     classed = attach(places, classes, "node", "left").select(
         "doc_id", "line_no", F.coalesce("component", "node").alias("class")
     )
@@ -28,12 +27,9 @@ def _repeats(places: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFra
     firsts = classed.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("lines"))
     firsts = scratch.store(firsts.where("lines > 1").drop("lines"))
     removed = F.struct("line_no", "first.doc_id", F.col("first.line_no").alias("first_line_no"))
-    return (
-        attach(classed, firsts, "class")
-        .where(place != F.col("first"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(removed)).cast(_REMOVED).alias("removed"))
-    )
+    repeats = F.sort_array(F.collect_list(F.when(place != F.col("first"), removed)))
+    per_document = attach(classed, firsts, "class", "left").groupBy("doc_id")
+    return per_document.agg(F.count("*").alias("n_lines"), repeats.cast(_REMOVED).alias("removed"))
 
 
 def deduplicate_lines(
@@ -49,18 +45,16 @@ def deduplicate_lines(
     Blank lines always stay and are not counted, so a null or empty text has no lines.
     """
     docs = documents(docs)
-    lines = _lines(docs)
     with Scratch(docs.sparkSession) as scratch:
-        places = scratch.store(lines.drop("text"))
-        links = similar_lines(lines, places.count(), scratch, max_edits, min_chars, tile_weight)
+        places = scratch.store(line_places(docs))
+        links = similar_lines(docs, places, scratch, max_edits, min_chars, tile_weight)
         repeats = materialize(_repeats(places, connected_components(links, scratch), scratch))
     release_shuffles(docs.sparkSession)
-    filled = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     removed = F.coalesce("removed", F.array().cast(_REMOVED))
-    return attach(docs, repeats, "doc_id", "left").select(
+    return join_by_document(docs, repeats).select(
         "doc_id",
         without_lines(F.col("text"), F.col("removed.line_no")).alias("kept_text"),
-        F.size(filled).cast("long").alias("n_lines"),
+        F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
         F.size(removed).cast("long").alias("n_removed"),
         removed.alias("removed"),
     )
