@@ -1,7 +1,7 @@
 """Token ids for whole documents, from a tokenizer file of the `tokenizers` library."""
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -11,53 +11,82 @@ import zstandard
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallywing.llm.arrays import as_bytes, blocks, split_words
+from tallywing.llm.arrays import as_bytes, blocks, flat_bytes, split_words
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 600_000
-_WORDS_PER_CALL = 256
+_CACHE_BYTES = 64 << 20
+_BYTES_PER_CALL = 16 << 10
 
-# If a tokenizer reads this the same word by word, white space means nothing to it.
-_SPACING_PROBE = " It's 12\tbirds,  isn't\r\nit ?\n\nÇa\x0bva\x0c. "
+# Letters that normalisation leaves as letters. Some others turn into a letter and a mark, which
+# would then join the stops after it.
+_PLAIN_WORD = r"\A[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
+_STOPS = ".,"
 
+# A tokenizer that reads this the same word by word drops white space, ignores case, and splits
+# letters from punctuation.
+_PROBE = " It's 12\tBIRDS,  isn't\r\nit ?\n\nÇa\x0bva\x0c. The End. Wrens..., e.g., Zqxj. "
 
-class _Encoder:
+
+class Encoder:
     """Encodes texts, each distinct word only once where the tokenizer allows it."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[str, bytes] = {}
-        by_word = b"".join(self._encode_words(_SPACING_PROBE.split()))
-        self._ignores_spacing = by_word == self._encode_whole(_SPACING_PROBE)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        [by_word] = as_bytes(self._encode_by_word(pa.array([_PROBE])))
+        self._works_by_word = by_word == self._encode_whole(_PROBE)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids, without special ones, as one binary value."""
+        if self._works_by_word:
+            return self._encode_by_word(texts)
+        return pa.array(map(self._encode_whole, texts.to_pylist()), pa.binary())
 
     def _encode_whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, ID_TYPE).tobytes()
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, ID_TYPE).tobytes()
-            edges = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            edges = (edges * ID_TYPE.itemsize).tolist()
-            yield from [packed[start:end] for start, end in zip(edges, edges[1:])]
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._ignores_spacing:
-            return pa.array(map(self._encode_whole, texts.to_pylist()), pa.binary())
-        words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._cache.get, vocabulary), object, len(vocabulary))
-        is_new = np.equal(ids, None)
-        new = vocabulary[is_new].tolist()
-        ids[is_new] = np.fromiter(self._encode_words(new), object, len(new))
-        self._cache.update(islice(zip(new, ids[is_new]), _CACHED_WORDS - len(self._cache)))
-        in_order = pa.array(ids, pa.binary()).take(words.codes)
-        by_text = pa.ListArray.from_arrays(np.r_[0, np.cumsum(words.counts)], in_order)
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Encode words as one line, and divide the ids by where in the line they begin."""
+        line = b" ".join(as_bytes(words)).decode()
+        encoding = self._tokenizer.encode(line, add_special_tokens=False)
+        begins = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        edges = np.searchsorted(begins, np.r_[0, np.cumsum(pc.utf8_length(words).to_numpy() + 1)])
+        buffers = (edges * ID_TYPE.itemsize).astype(np.int32), np.array(encoding.ids, ID_TYPE)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, buffers)])
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Each word's ids, from the cache where possible. New words join it until it is full."""
+        distinct = words.dictionary_encode()
+        in_block = pc.index_in(self._words, distinct.dictionary)
+        known = in_block.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct.dictionary)), known)
+        new = pa.record_batch({"text": distinct.dictionary.take(unknown)})
+        encoded = [self._encode_new(few["text"]) for few in blocks([new], "text", _BYTES_PER_CALL)]
+        ids = pa.concat_arrays([self._ids.filter(in_block.is_valid()), *encoded])
+        if encoded and self._words.nbytes + self._ids.nbytes < _CACHE_BYTES:
+            self._words = pa.concat_arrays([self._words, new["text"]])
+            self._ids = pa.concat_arrays([self._ids, *encoded])
+        places = np.empty(len(ids), np.int32)
+        places[np.r_[known, unknown]] = np.arange(len(ids))
+        return ids.take(places[distinct.indices.to_numpy()])
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        """A plain word is looked up in lower case, apart from the stops that follow it."""
+        words = split_words(texts.cast(pa.string()))
+        stems = pc.ascii_rtrim(words.vocabulary, _STOPS)
+        is_plain = pc.match_substring_regex(stems, _PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.ascii_lower(stems), words.vocabulary)
+        # Cutting the words' own bytes once more, after each stem, leaves the stops in between.
+        data, offsets = flat_bytes(words.vocabulary)
+        edges = np.sort(np.r_[offsets, offsets[:-1] + pc.binary_length(stems)]).astype(np.int32)
+        halves = pa.StringArray.from_buffers(2 * len(stems), *map(pa.py_buffer, (edges, data)))
+        ids = self._look_up(pa.concat_arrays([stems, halves.take(np.arange(1, len(halves), 2))]))
+        ids = pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], b"")
+        by_text = pa.ListArray.from_arrays(np.r_[0, np.cumsum(words.counts)], ids.take(words.codes))
         return pc.binary_join(by_text, b"")
 
 
@@ -83,13 +112,16 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     The ids end in `end_id`; `decompress_ids` gives them back. The tokenizer file is read where
     the job is submitted, so executors need no copy of it.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    # A worker keeps a broadcast value from task to task, and with it the words it has encoded.
+    definition = Path(tokenizer_file).read_text("utf-8")
+    worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, compressor = None, zstandard.ZstdCompressor(level=1)
+        if "encoder" not in worker.value:
+            worker.value["encoder"] = Encoder(worker.value["definition"])
+        encoder, compressor = worker.value["encoder"], zstandard.ZstdCompressor(level=1)
         for block in blocks(batches):
-            encoder = encoder or _Encoder(definition.value)
             each = [ids + end for ids in as_bytes(encoder.encode(block["text"]))]
             counts = pa.array([len(ids) // ID_TYPE.itemsize for ids in each])
             compressed = pa.array([_compress_ids(ids, compressor) for ids in each])
