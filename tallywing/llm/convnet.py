@@ -15,11 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallywing.llm.arrays import Words, as_bytes, expand, flat_bytes, hash_all, split_words
+from tallywing.llm.arrays import Words, as_bytes, expand, flat_bytes, hash_all, runs, split_words
 
 HASHES_PER_WORD = 3
 STEM_CHARS = 4
 
+_PLACES_PER_STEP = 1 << 15
+
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -67,11 +69,10 @@ def _embed(network: Network, hashes: np.ndarray) -> np.ndarray:
     return sum(network.embeddings.take(column, axis=0) for column in hashes.T)
 
 
-def _convolve(network: Network, vectors: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Lay the texts out with zero vectors between them and apply the filters at every place.
+def _lay_out(network: Network, vectors: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Put the texts in one row, with zero vectors between them.
 
-    Returns the responses `[filter, place]`, the windows read, each text's first place and each
-    word's place.
+    Returns a view of the window at every place, each text's first place and each word's place.
     """
     dimensions = vectors.shape[1]
     width = network.filters.shape[1] // dimensions
@@ -80,8 +81,8 @@ def _convolve(network: Network, vectors: np.ndarray, counts: np.ndarray) -> tupl
     places = starts[texts] + width + numbers
     padded = np.zeros((len(vectors) + width * (len(counts) + 1) - 1, dimensions), vectors.dtype)
     padded[places] = vectors
-    windows = sliding_window_view(padded.ravel(), width * dimensions)[::dimensions].copy()
-    return network.filters @ windows.T, windows, starts, places
+    windows = sliding_window_view(padded.ravel(), width * dimensions)[::dimensions]
+    return windows, starts, places
 
 
 def _decide(network: Network, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,8 +95,15 @@ def predict(network: Network, texts: pa.Array) -> np.ndarray:
     """The probability of label 1 for each text."""
     words, hashes = hash_words(texts, len(network.embeddings))
     vectors = _embed(network, hashes).take(words.codes, axis=0)
-    responses, _, starts, _ = _convolve(network, vectors, words.counts)
-    return _decide(network, np.maximum.reduceat(responses, starts, axis=1).T)[0]
+    windows, starts, _ = _lay_out(network, vectors, words.counts)
+    owners = np.repeat(np.arange(len(texts)), np.diff(starts, append=len(windows)))
+    pooled = np.full((len(texts), len(network.filters)), -np.inf, vectors.dtype)
+    for first in range(0, len(windows), _PLACES_PER_STEP):
+        step = slice(first, first + _PLACES_PER_STEP)
+        responses, (edges, _) = network.filters @ windows[step].copy().T, runs(owners[step])
+        rows = owners[step][edges]
+        pooled[rows] = np.maximum(pooled[rows], np.maximum.reduceat(responses, edges, axis=1).T)
+    return _decide(network, pooled)[0]
 
 
 def gradients(
@@ -106,7 +114,8 @@ def gradients(
     Only the window that gave a filter's maximum takes part in the backward pass.
     """
     hashes, counts = np.concatenate(examples), np.array([len(example) for example in examples])
-    responses, windows, starts, places = _convolve(network, _embed(network, hashes), counts)
+    windows, starts, places = _lay_out(network, _embed(network, hashes), counts)
+    responses = network.filters @ windows.copy().T
     winners = np.stack([part.argmax(axis=1) for part in np.split(responses, starts[1:], axis=1)])
     winners += starts[:, None]
     scores, hidden = _decide(network, responses[np.arange(len(responses)), winners])
