@@ -17,6 +17,7 @@ from tallywing.llm.corpus import (
     one_row_per_document,
     release_shuffles,
     without_lines,
+    write_new,
 )
 from tallywing.llm.decontamination import find_contamination
 from tallywing.llm.line_dedup import deduplicate_lines
@@ -30,7 +31,7 @@ from tallywing.llm.queries import (
 from tallywing.llm.simhash import near_duplicates
 from tallywing.llm.toxicity import classify_toxicity
 from tallywing.sources.tables import read_table
-from tallywing.storage import materialize, new_folder, subfolder, write_table
+from tallywing.storage import materialize, new_folder, subfolder
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -91,11 +92,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's `documents` and return the packed pieces.
 
     Each stage's result is stored as Parquet under its name in `output`, by default a new folder
-    inside the shared one, and is read from there by the next.
+    inside the shared one, and is read from there by the next. Nothing is ever overwritten.
     """
     output = output or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), subfolder(output, name))
+        docs = write_new(stage(spark, docs, sf_dir), subfolder(output, name))
         release_shuffles(spark)
     return docs

@@ -86,6 +86,12 @@ def join_by_document(docs: DataFrame, stored: DataFrame, how: str = "left") -> D
     return docs.join(stored.hint("merge"), "doc_id", how)
 
 
+def write_new(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    """Store a table at a path that must not exist yet, and return it as stored."""
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of steps whose results are stored.
 

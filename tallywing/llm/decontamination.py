@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.corpus import attach, bind
-from tallywing.llm.positional_index import PositionalIndex, index_words
-from tallywing.storage import materialize
+from tallywing.llm.corpus import attach, bind, documents
+from tallywing.llm.positional_index import PositionalIndex, index_words, postings_of
+from tallywing.storage import Scratch, materialize
 
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -37,8 +37,8 @@ def benchmark_matches(
     return matches.select("doc_id", "item_id", "start", "length", "exact")
 
 
-def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 2
+def search_benchmark(
+    index: PositionalIndex, benchmark: DataFrame, window: int = 10, slop: int = 2
 ) -> DataFrame:
     """One row per document: `doc_id`, `n_words`, `n_hit`, `items`, `near_items`, `contaminated`.
 
@@ -47,7 +47,6 @@ def find_contamination(
     proximity, both sorted as text. A null or empty text or item has no words. Repeated items
     count once, and an item without an id hits words but is not listed.
     """
-    index = PositionalIndex.build(docs)
     exact = F.col("exact")
     spans = F.collect_set(F.when(exact, F.struct("start", "length")))
     covered = F.transform(spans, lambda at: F.sequence(at["start"], at["start"] + at["length"] - 1))
@@ -67,3 +66,13 @@ def find_contamination(
             "contaminated": F.col("n_hit") > 0,
         }
     )
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 2
+) -> DataFrame:
+    """`search_benchmark` on an index of `docs` that is built for the purpose and then removed."""
+    docs = documents(docs)
+    with Scratch(docs.sparkSession) as scratch:
+        index = PositionalIndex(docs, scratch.store(postings_of(docs)))
+        return materialize(search_benchmark(index, benchmark, window, slop))

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywing.llm.corpus import attach, bind, documents, join_by_document
-from tallywing.storage import Scratch, materialize, new_folder, write_table
+from tallywing.llm.corpus import attach, bind, documents, join_by_document, write_new
+from tallywing.storage import Scratch, materialize, subfolder
 
 # Words are runs of ASCII letters and digits and of any characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -30,6 +30,14 @@ def index_words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda word: _lower(word))
 
 
+def postings_of(docs: DataFrame) -> DataFrame:
+    """`term`, `doc_id` and `position` of every word, sorted by term within each partition."""
+    words = F.array_append(F.regexp_extract_all("text", F.lit(_WORD), 0), _END)
+    placed = docs.select("doc_id", F.posexplode(words).alias("position", "word"))
+    term = F.xxhash64(_lower(F.col("word"))).alias("term")
+    return placed.select(term, "doc_id", "position").sortWithinPartitions("term")
+
+
 @dataclass(frozen=True)
 class PositionalIndex:
     """Stored `postings` (`term`, `doc_id`, `position`) of every word of `docs`.
@@ -42,20 +50,15 @@ class PositionalIndex:
     postings: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, folder: str | None = None) -> "PositionalIndex":
-        """Index all of `docs` into `folder`, by default a new one inside the shared folder."""
+    def build(cls, docs: DataFrame, folder: str) -> "PositionalIndex":
+        """Index all of `docs` into a `folder` that holds no index yet."""
         docs = documents(docs)
-        words = F.array_append(F.regexp_extract_all("text", F.lit(_WORD), 0), _END)
-        postings = docs.select("doc_id", F.posexplode(words).alias("position", "word")).select(
-            F.xxhash64(_lower(F.col("word"))).alias("term"), "doc_id", "position"
-        )
-        folder = folder or new_folder(docs.sparkSession, "index")
-        return cls(docs, write_table(postings.sortWithinPartitions("term"), folder))
+        return cls(docs, write_new(postings_of(docs), subfolder(folder, "postings")))
 
     @classmethod
     def load(cls, docs: DataFrame, folder: str) -> "PositionalIndex":
         """The index that was built from these `docs` into `folder`."""
-        return cls(documents(docs), docs.sparkSession.read.parquet(folder))
+        return cls(documents(docs), docs.sparkSession.read.parquet(subfolder(folder, "postings")))
 
     def document_lengths(self) -> DataFrame:
         """`doc_id` and `n_words` of every document."""
@@ -67,7 +70,7 @@ class PositionalIndex:
         terms = phrases.select("phrase_id", F.posexplode("words").alias("offset", "word"))
         terms = terms.select("phrase_id", "offset", F.xxhash64("word").alias("term"))
         wanted = scratch.store(terms.select("term").distinct())
-        lengths = attach(self.postings, wanted, "term", "left_semi").groupBy("term").count()
+        lengths = attach(self.postings.groupBy("term").count(), wanted, "term", "left_semi")
         terms = attach(terms, scratch.store(lengths), "term", "left")
         phrase = Window.partitionBy("phrase_id")
         ranked = terms.withColumns(
