@@ -4,7 +4,7 @@ Rules that read text come as columns by name, for `withColumns`. They are indepe
 other, so any choice of them is one projection. The `derive_` steps work on what they parsed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -24,16 +24,24 @@ from tallywing.functions.parsing import (
 from tallywing.functions.text import keyword_label, lookup, on_stripped, strip
 from tallywing.schema import RECORDED_FIELDS
 
+# How a rule gets at a column's text without its padding.
+Reader = Callable[[str, Callable[[Column], Column]], Column]
 
-def dates_and_times(date_formats: Sequence[str] = DATE_FORMATS) -> dict[str, Column]:
+_TIMES = ["start_time", "end_time"]
+_PARSED = [name for name, _, kind in RECORDED_FIELDS if kind not in ("string", "boolean")] + _TIMES
+
+
+def dates_and_times(
+    date_formats: Sequence[str] = DATE_FORMATS, read: Reader = on_stripped
+) -> dict[str, Column]:
     """The survey's date by the first format that reads it, and its start and end as HH:mm:ss."""
-    times = {name: on_stripped(name, clock_time) for name in ("start_time", "end_time")}
-    return {"survey_date": leading_date(strip("survey_date"), date_formats), **times}
+    date = read("survey_date", partial(leading_date, formats=date_formats))
+    return {"survey_date": date, **{name: read(name, clock_time) for name in _TIMES}}
 
 
-def readings() -> dict[str, Column]:
+def readings(read: Reader = on_stripped) -> dict[str, Column]:
     """Temperature and humidity as numbers, as yet unrounded."""
-    return {name: on_stripped(name, finite_number) for name in ("temperature", "humidity")}
+    return {name: read(name, finite_number) for name in ("temperature", "humidity")}
 
 
 def filled_sex() -> Column:
@@ -41,14 +49,14 @@ def filled_sex() -> Column:
     return F.coalesce(strip("sex"), F.lit(words.UNDETERMINED))
 
 
-def normalized_fields() -> dict[str, Column]:
+def normalized_fields(read: Reader = on_stripped) -> dict[str, Column]:
     """The typed flags and whole numbers, and the filled-in sex."""
     typed = {"sex": filled_sex()}
     for name, _, kind in RECORDED_FIELDS:
         if kind == "boolean":
             typed[name] = flag(F.col(name), words.SHEET_FLAGS)
         elif kind in ("int", "bigint"):
-            typed[name] = on_stripped(name, partial(whole_number, kind=kind))
+            typed[name] = read(name, partial(whole_number, kind=kind))
     return typed
 
 
@@ -68,9 +76,14 @@ def condition_labels() -> dict[str, Column]:
 
 
 def parse_text(raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
-    """Apply all the rules that read text."""
-    return raw.withColumns(
-        dates_and_times(date_formats) | readings() | normalized_fields() | condition_labels()
+    """Apply all the rules that read text: one projection strips and labels, and the next parses."""
+
+    def bare(name: str, rule: Callable[[Column], Column]) -> Column:
+        return rule(F.col(name))
+
+    stripped = raw.withColumns({name: strip(name) for name in _PARSED} | condition_labels())
+    return stripped.withColumns(
+        dates_and_times(date_formats, bare) | readings(bare) | normalized_fields(bare)
     )
 
 

@@ -105,10 +105,13 @@ def type_rows(staging: DataFrame) -> DataFrame:
 
 def admit_facts(staging: DataFrame) -> DataFrame:
     """The staged rows that qualify as facts, typed, repeats included."""
-    admitted = with_values(type_rows(staging), *REQUIRED)
-    # Admitted dates are never null. Saying so spares every join a null check that parses again.
-    key = F.coalesce(date_key(F.col("survey_date")), F.lit(0))
-    return admitted.withColumn("date_key", key).select(FACT_COLUMNS)
+    typed, parsed = type_rows(staging), ["survey_date", "survey_year"]
+    # Spark would parse these once for the filter and again for the result. It pushes no filter
+    # through a generator, so passing them through one parses them once.
+    once = F.inline(F.array(F.struct(*parsed)))
+    typed = typed.select(*[name for name in typed.columns if name not in parsed], once)
+    admitted = with_values(typed, *REQUIRED)
+    return admitted.withColumn("date_key", date_key(F.col("survey_date"))).select(FACT_COLUMNS)
 
 
 def admission_audit(staging: DataFrame) -> DataFrame:
