@@ -4,6 +4,9 @@ As Spark rows, such records would take many times the disk and the time of the t
 therefore sends its records for one shard as a single row: a *parcel* of compressed 64-bit
 columns. Spark shuffles and sorts the parcels, and a task then reads one shard at a time. There
 are as many shards as it takes to keep each small, whatever the size of the corpus.
+
+What goes into a parcel depends on the order in which a task meets its rows. Every task here
+therefore sorts them first, so that one repeated after a lost executor sends the very same parcels.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -87,6 +90,13 @@ def _forward(span: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
             yield _wrap(kind, span, list(chunk))
 
 
+def _gathered(parcels: DataFrame, lanes: int = 1) -> DataFrame:
+    """Each shard's parcels, dealt over `lanes` tasks at most, in an order that a retry repeats."""
+    digested = parcels.withColumn("digest", F.xxhash64("records"))
+    together = digested.repartition("shard", F.pmod("digest", F.lit(lanes)))
+    return together.sortWithinPartitions("shard", "kind", "digest")
+
+
 class Shard:
     """The records sent to one shard. Its kinds must be read in ascending order."""
 
@@ -134,13 +144,14 @@ class Exchange:
     def route(self, parcels: DataFrame) -> DataFrame:
         """Pass sent parcels on until each is for a single shard."""
         for span, narrower in zip(self._spans, self._spans[1:]):
-            parcels = (
-                parcels.repartition("shard", F.pmod(F.xxhash64("records"), F.lit(span)))
-                .sortWithinPartitions("shard", "kind")
-                .mapInArrow(partial(_forward, narrower), PARCELS)
-            )
+            parcels = _gathered(parcels, span).mapInArrow(partial(_forward, narrower), PARCELS)
         return parcels
 
+    def dispatch(self, docs: DataFrame, send: Callable[..., Iterable[pa.RecordBatch]]) -> DataFrame:
+        """The routed parcels that `send(exchange, batches)` makes of documents."""
+        in_order = docs.sortWithinPartitions("doc_id")
+        return self.route(in_order.mapInArrow(partial(send, self), PARCELS))
+
 
 def read_shards(
     routed: DataFrame, read: Callable[[Shard], Iterable[pa.RecordBatch]], schema: str
@@ -151,5 +162,4 @@ def read_shards(
         for _, rows in groupby(_rows(batches, "shard", "kind"), itemgetter(0)):
             yield from read(Shard(row[1:] for row in rows))
 
-    together = routed.repartition("shard").sortWithinPartitions("shard", "kind")
-    return together.mapInArrow(read_all, schema)
+    return _gathered(routed).mapInArrow(read_all, schema)
