@@ -17,14 +17,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywing.llm.corpus import attach, documents, release_shuffles
-from tallywing.llm.ngram_counts import RARE, count_ngrams, count_words
-from tallywing.storage import Scratch, new_folder, subfolder, write_table
-
-TABLES = ("summary", "unigrams", "bigrams", "trigrams")
+from tallywing.llm.corpus import attach, documents, release_shuffles, write_new
+from tallywing.llm.ngram_counts import (
+    RARE,
+    count_ngrams,
+    count_words,
+    counted_bigrams,
+    counted_trigrams,
+)
+from tallywing.storage import Scratch, new_folder, subfolder
+
+TABLES = ("summary", "unigrams", "bigrams", "counts")
 
 # Ranks are handed out in this many independent groups for each count.
-_RANK_GROUPS = 16
+_RANK_GROUPS = 256
 
 
 @dataclass(frozen=True)
@@ -33,15 +39,26 @@ class KatzModel:
 
     `summary` has `tokens`, `words` and `unknown_log_prob`. `unigrams` has `word` and its `id`;
     `bigrams` and `trigrams` name words by id as `first`, `second` and `third`. Every n-gram has
-    its `count` and `log_prob`; unigrams and bigrams have their `log_backoff` as a context.
-    `gain` is what a stored n-gram adds to the log probability that backing off would give.
-    Logarithms are to base 10.
+    its `count` and `discounted` count. As contexts, unigrams and bigrams have the `total` that
+    their followers' counts are divided by, and a `log_backoff`. Columns named `suffix_` repeat
+    these for the n-gram without its first word. A bigram's `gain` is what it adds to the log
+    probability that backing off would give. Logarithms are to base 10.
     """
 
     summary: DataFrame
     unigrams: DataFrame
     bigrams: DataFrame
-    trigrams: DataFrame
+    counts: DataFrame
+
+    @property
+    def trigrams(self) -> DataFrame:
+        """The stored trigrams. They are no context, so `counts` has all that they need."""
+        summary = self.summary.first()
+        return counted_trigrams(self.counts).select(
+            *["first", "second", "third", "count"],
+            _discounted("count", summary.trigram_discounted).alias("discounted"),
+            _discounted("suffix_count", summary.bigram_discounted).alias("suffix_discounted"),
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
@@ -50,7 +67,7 @@ class KatzModel:
 
 
 def share_common_words(unigrams: DataFrame, **values: Column) -> Broadcast:
-    """The ranked words, at most `common_words`: sorted `hash` with `id`, and `values` by id."""
+    """The bounded set of ranked words: sorted `hash` with `id`, and `values` by id."""
     columns = [value.alias(name) for name, value in values.items()]
     table = unigrams.where("id > 0").select(F.xxhash64("word").alias("hash"), "id", *columns)
     table = table.toArrow().sort_by("hash")
@@ -124,9 +141,10 @@ def _unigrams(
         F.sum(_discounted("count", values[2])).alias("kept"),
         F.sum(_discounted("suffix_count", values[1])).alias("kept_shorter"),
     )
-    log_prob = F.log10(_discounted("count", values[1]) / total).alias("log_prob")
+    discounted = _discounted("count", values[1]).alias("discounted")
+    log_prob = F.log10(discounted / total).alias("log_prob")
     contexts = words.join(followers, "id", "left").withColumn("total", _context_total())
-    return contexts.select("word", "id", "count", "total", log_prob, _log_backoff(total))
+    return contexts.select(*words.columns, discounted, "total", log_prob, _log_backoff(total))
 
 
 def _bigrams(
@@ -149,23 +167,12 @@ def _bigrams(
     shorter = F.log10(_discounted("suffix_count", values[1]) / total)
     return contexts.withColumn("total", _context_total()).select(
         *["first", "second", "count", "total", "suffix_total"],
-        log_prob.alias("log_prob"),
+        _discounted("count", values[2]).alias("discounted"),
         _log_backoff(F.col("suffix_total")),
         (log_prob - F.col("backed_off") - shorter).alias("gain"),
     )
 
 
-def _trigrams(triples: DataFrame, bigrams: DataFrame, values: dict[int, list[float]]) -> DataFrame:
-    contexts = bigrams.select("first", "second", "total", "suffix_total", "log_backoff")
-    log_prob = F.log10(_discounted("count", values[3]) / F.col("total"))
-    shorter = F.log10(_discounted("suffix_count", values[2]) / F.col("suffix_total"))
-    return attach(triples, contexts, ["first", "second"]).select(
-        *["first", "second", "third", "count"],
-        log_prob.alias("log_prob"),
-        (log_prob - F.col("log_backoff") - shorter).alias("gain"),
-    )
-
-
 def fit_katz(
     docs: DataFrame,
     folder: str | None = None,
@@ -173,7 +180,7 @@ def fit_katz(
     min_count: int = 2,
     common_words: int = 1 << 20,
 ) -> KatzModel:
-    """Count all of `docs` and store the model in `folder`, by default inside the shared folder.
+    """Count all of `docs` and store the model in a new `folder`, by default in the shared one.
 
     Counts up to `max_discounted` are discounted. Bigrams and trigrams seen fewer than
     `min_count` times give their mass to the backoff, as Katz proposed for those seen once; 1
@@ -186,7 +193,7 @@ def fit_katz(
     folder = folder or new_folder(spark, "katz")
 
     def save(name: str, rows: DataFrame) -> DataFrame:
-        stored = write_table(rows, subfolder(folder, name))
+        stored = write_new(rows, subfolder(folder, name), compression="zstd")
         release_shuffles(spark)
         return stored
 
@@ -194,8 +201,7 @@ def fit_katz(
         words = scratch.store(_with_ids(scratch.store(count_words(docs)), common_words))
         tokens, n_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         release_shuffles(spark)
-        counts = scratch.store(count_ngrams(docs, share_common_words(words), tokens, min_count))
-        release_shuffles(spark)
+        counts = save("counts", count_ngrams(docs, share_common_words(words), tokens, min_count))
 
         spectra = {1: _spectrum(words, F.lit(1), max_discounted)} | {
             n: _spectrum(counts.where(f"n = {n} AND n_grams > 0"), F.col("n_grams"), max_discounted)
@@ -205,17 +211,17 @@ def fit_katz(
         freed = sum(spectra[1].get(c, 0) * (c - value) for c, value in enumerate(values[1], 1))
         total, freed = (tokens, freed) if freed >= 1e-6 else (tokens + 1, 1)
 
-        triples = counts.where("n = 3 AND n_grams = 0")
-        pairs = counts.where("n = 2 AND n_grams = 0").select("first", "second", "count")
+        pairs, triples = counted_bigrams(counts), counted_trigrams(counts)
         suffixes = words.where(F.col("count") >= min_count).select("id", "count")
         pairs = scratch.store(attach(pairs, suffixes.toDF("second", "suffix_count"), "second"))
         unigrams = save("unigrams", _unigrams(words, pairs, values, total))
         contexts = unigrams.where(F.col("count") >= min_count)
         bigrams = save("bigrams", _bigrams(pairs, triples, contexts, values, total))
-        trigrams = save("trigrams", _trigrams(triples, bigrams, values))
     summary = spark.range(1, numPartitions=1).select(
         F.lit(tokens).cast("long").alias("tokens"),
         F.lit(n_words).cast("long").alias("words"),
         F.lit(math.log10(freed / total)).alias("unknown_log_prob"),
+        F.lit(values[2]).cast("array<double>").alias("bigram_discounted"),
+        F.lit(values[3]).cast("array<double>").alias("trigram_discounted"),
     )
-    return KatzModel(save("summary", summary), unigrams, bigrams, trigrams)
+    return KatzModel(save("summary", summary), unigrams, bigrams, counts)

@@ -3,12 +3,13 @@
 Each token's log probability follows the backoff recursion, one table for each level:
 
     log P(w)        = log_prob(w)
-    log P(w | v)    = log P(w)     + log_backoff(v)    + gain(v, w)
-    log P(w | u, v) = log P(w | v) + log_backoff(u, v) + gain(u, v, w)
+    log P(w | v)    = log P(w) + log_backoff(v) + (gain(v, w) if the bigram is stored)
+    log P(w | u, v) = log P(w | v) + (log of the ratio of the two discounted frequencies
+                                      if the trigram is stored, else log_backoff(u, v))
 
-The gain of an n-gram that is not stored is 0, and so is the log backoff of an unseen context. A
-level only adds to the one below, so it is evaluated where its part of the table lies, and only
-sums per document come back.
+The log backoff of an unseen context is 0. A level only adds to the one below, so it is evaluated
+in the shard that holds its part of the table, and only sums per document come back. Terms travel
+as whole multiples of 2^-38, which compress better and add up alike in any order.
 """
 
 import math
@@ -20,13 +21,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import blocks, mix
-from tallywing.llm.corpus import attach, documents, release_shuffles
+from tallywing.llm.arrays import blocks, group_equal, mix, runs
+from tallywing.llm.corpus import documents
 from tallywing.llm.katz import KatzModel, share_common_words
-from tallywing.llm.ngram_counts import NO_WORD, split_tokens, word_ids
+from tallywing.llm.ngram_counts import NO_WORD, is_busy, split_tokens, word_ids
 from tallywing.llm.parcels import (
     PARCELS,
     RECORDS_PER_CHUNK,
@@ -35,67 +36,59 @@ from tallywing.llm.parcels import (
     Shard,
     read_shards,
 )
-from tallywing.storage import Scratch, materialize
+from tallywing.operators.combine import stack
 
-_BIGRAMS, _TRIGRAMS, _TOKENS = range(3)
+# Kinds of parcel, in the order that a shard reads them: the tables, the tokens, and the sums.
+_UNIGRAMS, _BIGRAMS, _TRIGRAMS, _RARE_WORDS, _PAIRS, _WORD_SUMS, _PAIR_SUMS = range(7)
 
-# No bigram outside the thousand commonest can hold over a thousandth of the tokens.
-_BUSY_BIGRAMS = 1000
+_SUMS = ["doc_id", "n_tokens", "n_known", "log_counts", "score"]
 
+_STEPS_PER_UNIT = float(1 << 38)
 
-def _common_word_sums(
-    common: Broadcast, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each document, the sums over its common words, and the ids of its other words."""
-    for block in blocks(batches):
-        tokens = split_tokens(block["text"])
-        ids = word_ids(tokens.vocabulary, common.value)[tokens.codes]
-        ranks, per_document = ids.clip(0), partial(np.bincount, tokens.rows)
-        n_rare = per_document(ids < 0).astype(np.int64)
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"],
-                "n_tokens": per_document() - n_rare,
-                "log_counts": per_document(common.value["log_count"][ranks]),
-                "score": per_document(common.value["weight"][ranks]),
-                "rare": pa.ListArray.from_arrays(np.r_[0, np.cumsum(n_rare)], ids[ids < 0]),
-            }
-        )
+# No n-gram outside the thousand commonest can hold over a thousandth of the tokens.
+_COMMONEST = 1000
 
 
-def _word_level(docs: DataFrame, words: DataFrame, summary: Row, common: Broadcast) -> DataFrame:
-    """Partial sums of the terms that depend on one word.
+def _rounded(value: Column) -> Column:
+    return F.rint(value * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
 
-    Within a text each token is predicted once and is the last word of a context once, so its
-    `weight` is its log probability plus its log backoff.
-    """
-    schema = "doc_id long, n_tokens long, log_counts double, score double, rare array<long>"
-    with Scratch(docs.sparkSession) as scratch:
-        sums = scratch.store(docs.mapInArrow(partial(_common_word_sums, common), schema))
-        rare = sums.select("doc_id", F.explode("rare").alias("id"))
-        rare = attach(rare, words.where("id < 0"), "id", "left").select(
-            "doc_id",
-            F.lit(1).alias("n_tokens"),
-            F.coalesce("log_count", F.lit(0.0)).alias("log_counts"),
-            F.coalesce("weight", F.lit(summary.unknown_log_prob)).alias("score"),
-            F.col("weight").isNotNull().cast("long").alias("n_known"),
-        )
-        parts = sums.drop("rare").withColumn("n_known", F.col("n_tokens")).unionByName(rare)
-        totals = [F.sum(name).alias(name) for name in parts.columns[1:]]
-        return materialize(parts.groupBy("doc_id").agg(*totals))
+
+def _word_values() -> dict[str, Column]:
+    """Within a text each token is predicted once, and is once the last word of a context."""
+    return {
+        "log_count": _rounded(F.log10(F.col("count") + 1)),
+        "weight": _rounded(F.col("log_prob") + F.col("log_backoff")),
+    }
+
+
+def _address(
+    first: np.ndarray, second: np.ndarray, third: np.ndarray | int = NO_WORD
+) -> np.ndarray:
+    """A trigram lies with the bigram that it starts with, unless that is busy."""
+    return mix(first, second, np.where(is_busy(first, second), third, NO_WORD))
+
+
+def _send_sums(
+    exchange: Exchange, kind: int, docs: np.ndarray, *terms: np.ndarray
+) -> pa.RecordBatch:
+    starts, _ = runs(docs)
+    sums = [np.add.reduceat(term, starts, dtype=np.float64) for term in terms]
+    return exchange.send(kind, mix(docs[starts]), docs[starts], *sums)
 
 
 def _send_tokens(
-    exchange: Exchange, common: Broadcast, batches: Iterable[pa.RecordBatch]
+    common: Broadcast, exchange: Exchange, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send each pair of tokens, with the token after it, to the shard that knows the pair."""
+    """Common words are scored here. Other words, and all pairs, go to the shard that knows them."""
     for block in blocks(batches):
         tokens = split_tokens(block["text"])
-        second = word_ids(tokens.vocabulary, common.value)[tokens.codes]
-        first = np.roll(second, 1)
-        third = np.where(tokens.is_boundary, NO_WORD, np.roll(second, -1))
-        docs = block["doc_id"].to_numpy()[tokens.rows]
-        yield exchange.send(_TOKENS, mix(first, second), first, second, third, docs)
+        words = word_ids(tokens.vocabulary, common.value)[tokens.codes]
+        docs, is_rare = block["doc_id"].to_numpy()[tokens.rows], words < 0
+        terms = [common.value[name][words.clip(0)] for name in ("log_count", "weight")]
+        yield _send_sums(exchange, _WORD_SUMS, docs, np.ones_like(is_rare), ~is_rare, *terms)
+        yield exchange.send(_RARE_WORDS, mix(words[is_rare]), words[is_rare], docs[is_rare])
+        before, after = np.roll(words, 1), np.where(tokens.is_boundary, NO_WORD, np.roll(words, -1))
+        yield exchange.send(_PAIRS, _address(before, words, after), before, words, after, docs)
 
 
 def _send_table(
@@ -103,7 +96,8 @@ def _send_table(
 ) -> Iterator[pa.RecordBatch]:
     def send(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         columns = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
-        return exchange.send(kind, mix(*columns[:2]), *columns)
+        ids = columns[: kind - _UNIGRAMS + 1]
+        return exchange.send(kind, mix(*ids) if kind == _UNIGRAMS else _address(*ids), *columns)
 
     held = []
     for batch in batches:
@@ -115,63 +109,91 @@ def _send_table(
         yield send(held)
 
 
-class _NgramLookup:
-    """One shard's part of a table, given as id columns and a value; absent n-grams give 0."""
+def _bigram_values(model: KatzModel, busy: bool) -> DataFrame:
+    """A pair's own gain rides along with either outcome for the token after it."""
+    if_backed_off = _rounded(F.col("gain") + F.col("log_backoff"))
+    if_stored = _rounded(F.col("gain") + F.log10(F.col("suffix_total") / F.col("total")))
+    chosen = model.bigrams.where(is_busy(F.col("first"), F.col("second")) == busy)
+    return chosen.select("first", "second", if_backed_off, if_stored)
 
-    def __init__(self, records: np.ndarray):
-        self._index = pd.Index(mix(*records[:-1]))
-        self._values = np.r_[records[-1].view(np.float64), 0.0]
 
-    def __call__(self, *ids: np.ndarray) -> np.ndarray:
-        return self._values[self._index.get_indexer(mix(*ids))]
+def _share_busy_bigrams(model: KatzModel) -> Broadcast:
+    """Every shard needs the busy bigrams, of which there is a fixed number at most."""
+    columns = _bigram_values(model, busy=True).toArrow().columns
+    records = np.stack([column.to_numpy().view(np.int64) for column in columns])
+    return model.bigrams.sparkSession.sparkContext.broadcast(records)
 
 
-def _score_shard(shard: Shard) -> Iterator[pa.RecordBatch]:
-    bigrams = _NgramLookup(shard.take(_BIGRAMS, 3))
-    trigrams = _NgramLookup(shard.take(_TRIGRAMS, 4))
-    for first, second, third, docs in shard.stream(_TOKENS):
-        rows, doc_ids = pd.factorize(docs)
-        sums = np.bincount(rows, bigrams(first, second) + trigrams(first, second, third))
-        yield pa.record_batch({"doc_id": doc_ids, "score": sums})
+def _table_parcels(model: KatzModel, exchange: Exchange) -> DataFrame:
+    """A shard gets some rare words, some bigrams, and the trigrams that start with those."""
+    count_ratio = _rounded(F.log10(F.col("discounted") / F.col("suffix_discounted")))
+    tables = {
+        _UNIGRAMS: model.unigrams.where("id < 0").select("id", *_word_values().values()),
+        _BIGRAMS: _bigram_values(model, busy=False),
+        _TRIGRAMS: model.trigrams.select("first", "second", "third", count_ratio),
+    }
+    return stack(
+        table.toDF(*"abcd"[: len(table.columns)]).mapInArrow(
+            partial(_send_table, exchange, kind), PARCELS
+        )
+        for kind, table in tables.items()
+    )
 
 
-def _lanes(model: KatzModel, exchange: Exchange, tokens_per_lane: int) -> dict[int, int]:
-    """Into how many lanes to split the shards of very common bigrams."""
-    busy = model.bigrams.where(F.col("count") >= tokens_per_lane).select("first", "second", "count")
-    busy = busy.orderBy(F.desc("count")).limit(_BUSY_BIGRAMS).toArrow()
-    first, second, counts = (column.to_numpy() for column in busy.columns)
-    extra = Counter()
-    for shard, count in zip(exchange.shard_of(mix(first, second)).tolist(), counts.tolist()):
-        extra[shard] += count // tokens_per_lane
-    return {shard: 1 + lanes for shard, lanes in extra.items()}
+class _Table:
+    """One shard's part of a table: `n` id columns, then values."""
 
+    def __init__(self, records: np.ndarray, n: int):
+        self._index = pd.Index(mix(*records[:n]))
+        self._values = [np.r_[column.view(np.float64), 0] for column in records[n:]]
 
-def _ngram_levels(
-    docs: DataFrame, model: KatzModel, summary: Row, common: Broadcast, tokens_per_lane: int
-) -> DataFrame:
-    """Partial sums of the terms that depend on two or three words.
+    def look_up(self, *ids: np.ndarray) -> list[np.ndarray]:
+        """Whether each n-gram is stored, and its values, which are 0 if not."""
+        places = self._index.get_indexer(mix(*ids))
+        return [places >= 0, *[values[places] for values in self._values]]
 
-    A shard holds some bigrams and the trigrams that start with them, and tokens stream past.
-    The tokens of a busy shard are dealt over several lanes, each with a copy of its tables.
-    """
-    exchange = Exchange.sized_for(docs.sparkSession, summary.tokens)
-    as_pair = F.col("gain") + F.col("log_backoff")
-    bigrams = model.bigrams.select("first", "second", as_pair.alias("value"))
-    trigrams = model.trigrams.select("first", "second", "third", "gain")
-    tables = bigrams.mapInArrow(partial(_send_table, exchange, _BIGRAMS), PARCELS).union(
-        trigrams.mapInArrow(partial(_send_table, exchange, _TRIGRAMS), PARCELS)
-    )
-    tokens = docs.mapInArrow(partial(_send_tokens, exchange, common), PARCELS)
 
-    busy = _lanes(model, exchange, tokens_per_lane)
-    by_shard = F.create_map(*[F.lit(number) for entry in busy.items() for number in entry])
-    lanes = F.coalesce(F.try_element_at(by_shard.cast("map<long,long>"), F.col("shard")), F.lit(1))
-    tables = exchange.route(tables).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    tokens = exchange.route(tokens).withColumn("lane", F.pmod(F.xxhash64("records"), lanes))
-    shard = F.col("shard") + F.col("lane") * exchange.shards
-    parcels = tables.union(tokens).withColumn("shard", shard).drop("lane")
-    sums = read_shards(parcels, _score_shard, "doc_id long, score double")
-    return sums.groupBy("doc_id").agg(F.sum("score").alias("ngram_score"))
+def _evaluate(
+    results: Exchange, unknown: float, busy: Broadcast, shard: Shard
+) -> Iterator[pa.RecordBatch]:
+    unigrams = _Table(shard.take(_UNIGRAMS, 3), 1)
+    bigrams = _Table(np.hstack([shard.take(_BIGRAMS, 4), busy.value]), 2)
+    trigrams = _Table(shard.take(_TRIGRAMS, 4), 3)
+    for words, docs in shard.stream(_RARE_WORDS):
+        is_known, log_count, weight = unigrams.look_up(words)
+        terms = np.zeros_like(docs), is_known, log_count, np.where(is_known, weight, unknown)
+        yield _send_sums(results, _WORD_SUMS, docs, *terms)
+    for first, second, third, docs in shard.stream(_PAIRS):
+        _, if_backed_off, if_stored = bigrams.look_up(first, second)
+        is_stored, count_ratio = trigrams.look_up(first, second, third)
+        steps = np.where(is_stored, if_stored + count_ratio, if_backed_off)
+        yield _send_sums(results, _PAIR_SUMS, docs, steps)
+    for sums in shard.stream(_WORD_SUMS):
+        yield results.send(_WORD_SUMS, mix(sums[0]), *sums)
+
+
+def _add_up(shard: Shard) -> Iterator[pa.RecordBatch]:
+    docs, *parts = shard.take(_WORD_SUMS, len(_SUMS))
+    order, starts, _ = group_equal(mix(docs))
+    docs = pd.Index(docs[order[starts]])
+    sums = [np.add.reduceat(part.view(np.float64)[order], starts) for part in parts]
+    for some, steps in shard.stream(_PAIR_SUMS):
+        np.add.at(sums[-1], docs.get_indexer(some), steps.view(np.float64))
+    yield pa.record_batch([docs.to_numpy(), *sums], _SUMS)
+
+
+def _lanes(model: KatzModel, exchange: Exchange, tokens_per_lane: int) -> Column:
+    """Into how many lanes a parcel's shard is split: several if it has a very common n-gram."""
+    bigrams = model.bigrams.where(~is_busy(F.col("first"), F.col("second")))
+    ngrams = stack([model.trigrams, bigrams.withColumn("third", F.lit(NO_WORD))])
+    ngrams = ngrams.select("first", "second", "third", "count")
+    commonest = ngrams.where(F.col("count") >= tokens_per_lane).orderBy(F.desc("count"))
+    *ids, counts = (column.to_numpy() for column in commonest.limit(_COMMONEST).toArrow().columns)
+    extra = Counter()
+    for shard, count in zip(exchange.shard_of(_address(*ids)).tolist(), counts.tolist()):
+        extra[shard] += count // tokens_per_lane
+    by_shard = F.create_map(*[F.lit(number) for entry in extra.items() for number in entry])
+    return 1 + F.coalesce(F.try_element_at(by_shard.cast("map<long,long>"), "shard"), F.lit(0))
 
 
 def score_documents(
@@ -182,21 +204,30 @@ def score_documents(
     `score` is the model's log10 probability of the whole text with its closing boundary, so a
     null or empty text has one token. `n_known` counts the tokens seen in training. `base_score`
     is the log10 probability under add-one unigrams, a yardstick for the model.
+
+    Tokens stream past their shard's tables. Where an n-gram was counted over `tokens_per_lane`
+    times, the shard's tokens are dealt over several lanes that each get a copy of its tables.
     """
     docs, summary = documents(docs), model.summary.first()
-    values = {
-        "log_count": F.log10(F.col("count") + 1),
-        "weight": F.col("log_prob") + F.col("log_backoff"),
-    }
-    common = share_common_words(model.unigrams, **values)
-    words = model.unigrams.withColumns(values).select("id", *values)
-    word_sums = _word_level(docs, words, summary, common)
-    release_shuffles(docs.sparkSession)
-    ngram_sums = _ngram_levels(docs, model, summary, common, tokens_per_lane)
-    score = F.col("score") + F.col("ngram_score")
-    log_total = math.log10(summary.tokens + summary.words + 1)
-    return word_sums.join(ngram_sums, "doc_id").select(
-        *["doc_id", "n_tokens", "n_known"],
+    exchange = Exchange.sized_for(docs.sparkSession, summary.tokens)
+    results = Exchange.sized_for(docs.sparkSession, 16 * docs.count())
+    common = share_common_words(model.unigrams, **_word_values())
+    tables = exchange.route(_table_parcels(model, exchange))
+    tokens = exchange.dispatch(docs, partial(_send_tokens, common))
+
+    lanes = _lanes(model, exchange, tokens_per_lane)
+    tables = tables.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    tokens = tokens.withColumn("lane", F.pmod(F.xxhash64("records"), lanes))
+    shard = F.col("shard") + F.col("lane") * exchange.shards
+    parcels = tables.union(tokens).withColumn("shard", shard).drop("lane")
+
+    unknown = round(summary.unknown_log_prob * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
+    evaluate = partial(_evaluate, results, unknown, _share_busy_bigrams(model))
+    parts = results.route(read_shards(parcels, evaluate, PARCELS))
+    schema = ", ".join(["doc_id long", *[f"{name} double" for name in _SUMS[1:]]])
+    score, log_total = F.col("score"), math.log10(summary.tokens + summary.words + 1)
+    return read_shards(parts, _add_up, schema).select(
+        *[F.col(name).cast("long") for name in ("doc_id", "n_tokens", "n_known")],
         score.alias("score"),
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
         (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),

@@ -6,17 +6,17 @@ also the context of a text's first word.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import as_bytes, blocks, dense_ids, hash_all, mix, split_words
-from tallywing.llm.parcels import PARCELS, RECORDS_PER_SHARD, Exchange, Shard, read_shards
+from tallywing.llm.arrays import as_bytes, blocks, group_equal, hash_all, mix, split_words
+from tallywing.llm.parcels import RECORDS_PER_SHARD, Exchange, Shard, read_shards
 
 # The boundary is the empty word, which no text contains.
 BOUNDARY = ""
@@ -26,6 +26,14 @@ BOUNDARY = ""
 NO_WORD = 0
 RARE = np.int64(-1 << 63)
 
+# A pair of words that both rank this high is *busy*: its trigrams are spread over all shards. Any
+# other pair holds less than a 256th of the tokens, and its trigrams stay together.
+BUSY_WORDS = 256
+
+_Ids = TypeVar("_Ids", np.ndarray, Column)
+
+_BY_PAIR, _SPREAD = range(2)
+
 _COUNTS = (
     "n long, first long, second long, third long, count long, suffix_count long, n_grams long"
 )
@@ -64,6 +72,11 @@ def word_ids(vocabulary: pa.Array, common: dict[str, np.ndarray]) -> np.ndarray:
     return ids
 
 
+def is_busy(one: _Ids, other: _Ids) -> _Ids:
+    """Whether pairs of word ids, as arrays or as columns, are busy."""
+    return (one > 0) & (one <= BUSY_WORDS) & (other > 0) & (other <= BUSY_WORDS)
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """`word` and `count` of every distinct token."""
 
@@ -76,53 +89,63 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _add_equal(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge records that agree in all but the last column, which is summed. Also gives the map."""
-    groups = dense_ids(*records[:-1])
-    merged = np.empty((len(records), groups.max(initial=-1) + 1), np.int64)
-    merged[:-1, groups] = records[:-1]
-    merged[-1] = np.bincount(groups, records[-1])
-    return merged, groups
+def _add_equal(records: np.ndarray) -> np.ndarray:
+    """Merge records that agree in all but the last column, which is summed."""
+    order, starts, _ = group_equal(mix(*records[:-1]))
+    sums = np.add.reduceat(records[-1][order], starts)
+    return np.vstack([records[:-1].take(order[starts], axis=1), sums])
 
 
 def _send_trigrams(
-    exchange: Exchange, common: Broadcast, batches: Iterable[pa.RecordBatch]
+    common: Broadcast, exchange: Exchange, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         tokens = split_tokens(block["text"])
         third = word_ids(tokens.vocabulary, common.value)[tokens.codes]
         first = np.where(np.roll(tokens.is_boundary, 1), NO_WORD, np.roll(third, 2))
-        trigrams, _ = _add_equal(np.stack([first, np.roll(third, 1), third, np.ones_like(third)]))
-        yield exchange.send(0, mix(trigrams[1], trigrams[2]), *trigrams)
-
-
-def _count_shard(min_count: int, shard: Shard) -> Iterator[pa.RecordBatch]:
-    held, merged_size = [], 0
-    for chunk in shard.stream(0):
+        trigrams = _add_equal(np.stack([first, np.roll(third, 1), third, np.ones_like(third)]))
+        is_spread = is_busy(trigrams[1], trigrams[2]) & (trigrams[0] != NO_WORD)
+        spread = trigrams.compress(is_spread, axis=1)
+        yield exchange.send(_SPREAD, mix(*spread[:3]), *spread)
+        # A busy pair's own shard gets only its total.
+        spread[0] = NO_WORD
+        by_pair = np.hstack([trigrams.compress(~is_spread, axis=1), _add_equal(spread)])
+        yield exchange.send(_BY_PAIR, mix(by_pair[1], by_pair[2]), *by_pair)
+
+
+def _add_stream(chunks: Iterable[np.ndarray]) -> np.ndarray:
+    held, merged_size = [np.empty((4, 0), np.int64)], 0
+    for chunk in chunks:
         held.append(chunk)
         if sum(part.shape[1] for part in held) > 2 * max(merged_size, RECORDS_PER_SHARD):
-            held = [_add_equal(np.hstack(held))[0]]
+            held = [_add_equal(np.hstack(held))]
             merged_size = held[0].shape[1]
-    trigrams, held = _add_equal(np.hstack(held))[0], None
-    bigrams, suffixes = _add_equal(trigrams[1:])
+    return _add_equal(np.hstack(held))
 
+
+def _count_shard(min_count: int, shard: Shard) -> Iterator[pa.RecordBatch]:
     def as_rows(**columns: np.ndarray | int) -> pa.RecordBatch:
         size, names = len(columns["count"]), [field.split()[0] for field in _COUNTS.split(",")]
         return pa.record_batch({name: np.full(size, columns.get(name, 0)) for name in names})
 
-    whole = trigrams[0] != NO_WORD
-    kept = whole & (trigrams[-1] >= min_count)
-    first, second, third, count = trigrams[:, kept]
-    suffix_count = bigrams[-1, suffixes[kept]]
-    yield as_rows(
-        n=3, first=first, second=second, third=third, count=count, suffix_count=suffix_count
-    )
-    first, second, count = bigrams[:, bigrams[-1] >= min_count]
-    yield as_rows(n=2, first=first, second=second, count=count)
-    for n, counts in ((2, bigrams[-1]), (3, trigrams[-1, whole])):
-        count, n_grams = np.unique(counts, return_counts=True)
+    def report(n: int, count: np.ndarray, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+        kept = np.flatnonzero(count >= min_count)
+        yield as_rows(n=n, count=count[kept], **{name: columns[name][kept] for name in columns})
+        count, n_grams = np.unique(count, return_counts=True)
         yield as_rows(n=n, count=count, n_grams=n_grams)
 
+    first, second, third, count = _add_stream(shard.stream(_BY_PAIR))
+    order, starts, sizes = group_equal(mix(second, third))
+    pair_count, suffix_count = np.add.reduceat(count[order], starts), np.empty_like(count)
+    suffix_count[order] = np.repeat(pair_count, sizes)
+    yield from report(2, pair_count, first=second[order[starts]], second=third[order[starts]])
+
+    whole = first != NO_WORD
+    words = {"first": first[whole], "second": second[whole], "third": third[whole]}
+    yield from report(3, count[whole], **words, suffix_count=suffix_count[whole])
+    first, second, third, count = _add_stream(shard.stream(_SPREAD))
+    yield from report(3, count, first=first, second=second, third=third)
+
 
 def count_ngrams(docs: DataFrame, common: Broadcast, tokens: int, min_count: int) -> DataFrame:
     """Exact counts of the bigrams and trigrams (`n` 2 and 3) among so many `tokens`.
@@ -132,8 +155,22 @@ def count_ngrams(docs: DataFrame, common: Broadcast, tokens: int, min_count: int
     many `n_grams` of one shard have a `count`, whether they are kept or not.
 
     Trigrams are added up in each block and sharded by their last two words, so one shuffle
-    yields both orders.
+    yields both orders. If those two are busy, `suffix_count` is left at 0.
     """
     exchange = Exchange.sized_for(docs.sparkSession, 2 * tokens)
-    sent = docs.select("text").mapInArrow(partial(_send_trigrams, exchange, common), PARCELS)
-    return read_shards(exchange.route(sent), partial(_count_shard, min_count), _COUNTS)
+    sent = exchange.dispatch(docs, partial(_send_trigrams, common))
+    return read_shards(sent, partial(_count_shard, min_count), _COUNTS)
+
+
+def counted_bigrams(counts: DataFrame) -> DataFrame:
+    """`first`, `second` and `count`, from the stored result of `count_ngrams`."""
+    return counts.where("n = 2 AND n_grams = 0").select("first", "second", "count")
+
+
+def counted_trigrams(counts: DataFrame) -> DataFrame:
+    """The trigrams likewise, all with their `suffix_count`. There are few busy pairs to look up."""
+    busy = counted_bigrams(counts).where(is_busy(F.col("first"), F.col("second")))
+    busy = F.broadcast(busy.toDF("second", "third", "busy_count"))
+    suffix_count = F.coalesce("busy_count", "suffix_count").alias("suffix_count")
+    trigrams = counts.where("n = 3 AND n_grams = 0").join(busy, ["second", "third"], "left")
+    return trigrams.select("first", "second", "third", "count", suffix_count)
