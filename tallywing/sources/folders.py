@@ -5,6 +5,7 @@ or `.`. A job that accounted only for what a scan returned would lose them witho
 therefore start from a listing of the folder, and the scan only supplies the contents.
 """
 
+import posixpath
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -22,6 +23,9 @@ LOOSE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, conte
 # The folders in which Spark keeps the files of a write that has not finished.
 _UNFINISHED = re.compile(r"_temporary|\.spark-staging-.*")
 
+# The names in a path that Spark passes over.
+_HIDDEN = re.compile(r"(^|/)[_.]|\._COPYING_(/|$)")
+
 
 class LooseFile(NamedTuple):
     """A file's full path, its path below the folder that was listed, and its size."""
@@ -30,11 +34,6 @@ class LooseFile(NamedTuple):
     below: str
     length: int
 
-    @property
-    def is_hidden(self) -> bool:
-        """Whether Spark would pass over the file because of a name."""
-        return bool(re.search(r"(^|/)[_.]|\._COPYING_(/|$)", self.below))
-
 
 def listing_options(extension: str) -> dict[str, str]:
     """Reader options that find all files with an extension, in any case and any subfolder."""
@@ -45,7 +44,7 @@ def listing_options(extension: str) -> dict[str, str]:
 def _walk(file_system: Any, folder: Any, below: str, extension: str) -> Iterator[LooseFile]:
     for status in file_system.listStatus(folder):
         path = status.getPath().toString()
-        name = path.rpartition("/")[2]
+        name = posixpath.basename(path)
         if status.isDirectory():
             if not _UNFINISHED.fullmatch(name):
                 yield from _walk(file_system, status.getPath(), f"{below}{name}/", extension)
@@ -74,7 +73,7 @@ def _copy(spark: SparkSession, source: str, target: str) -> None:
 
 
 def _is_hidden_file(spark: SparkSession, path: str) -> bool:
-    if not path.rstrip("/").rpartition("/")[2].startswith(("_", ".")):
+    if not _HIDDEN.search(posixpath.basename(path.rstrip("/"))):
         return False
     file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).isFile()
@@ -92,9 +91,17 @@ class Listing:
     ):
         self._spark, self._files, self._extension = spark, files, extension
         self._roots = [str(path) for path in sources if not _is_hidden_file(spark, str(path))]
+        # Spark does look into a hidden folder that it is given by name.
+        concealed = [file for file in files if _HIDDEN.search(posixpath.dirname(file.below))]
+        self._roots += sorted({posixpath.dirname(file.path) for file in concealed})
         self._copies: dict[str, str] = {}
         suffix = f".{extension}"
-        if unseen := [f.path for f in files if f.is_hidden or not f.path.lower().endswith(suffix)]:
+        unseen = [
+            path
+            for path, _, _ in files
+            if _HIDDEN.search(posixpath.basename(path)) or not path.lower().endswith(suffix)
+        ]
+        if unseen:
             folder = full_path(spark, new_folder(spark, "renamed"))
             self._roots.append(folder)
             for number, path in enumerate(unseen):

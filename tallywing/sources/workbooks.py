@@ -70,7 +70,9 @@ def workbook_files(spark: SparkSession, sources: Sources) -> DataFrame:
     the file's path below its source must name exactly one, or the file is reported as unreadable.
     """
     stated = stated_habitats(sources)
-    if len(stated) == 1 and is_packed(stated[0][0]):
+    if any(is_packed(path) for path, _ in stated):
+        if len(stated) > 1:
+            raise ValueError("A packed table has its own ids and cannot be mixed with other paths.")
         [(path, habitat)] = stated
         packed = spark.read.parquet(path)
         return packed.withColumn("habitat_source", F.lit(habitat)) if habitat else packed
@@ -83,7 +85,7 @@ def workbook_files(spark: SparkSession, sources: Sources) -> DataFrame:
     listing = Listing(spark, [path for path, _ in stated], files, "xlsx")
     listed = listing.table("workbook_id", below=[file.below for file in files], stated=habitats)
     contents = listing.scan("binaryFile", LOOSE_FILE_SCHEMA).select("path", "content")
-    filled = contents.toDF("scanned", "file_bytes").join(listed, "scanned")
+    filled = contents.toDF("scanned", "file_bytes").join(listed.where("length > 0"), "scanned")
     empty = listed.where("length = 0").withColumn("file_bytes", F.lit(b""))
     habitat = F.coalesce("stated", habitat_named_in(F.col("below"))).alias("habitat_source")
     return filled.unionByName(empty).select("workbook_id", "file_name", habitat, "file_bytes")

@@ -122,6 +122,8 @@ def test_a_habitat_is_stated_or_else_named_unambiguously_below_the_folder(spark,
     assert habitats(stated) == ["Forest", "Grassland", "Grassland", None, "Forest"]
     with pytest.raises(ValueError, match="Meadow"):
         habitats([(inbox, "Meadow")])
+    with pytest.raises(ValueError, match="cannot be mixed"):
+        habitats([(inbox, None), ("more.parquet", None)])
 
 
 def test_loose_and_packed_files_give_the_same_rows_and_account(spark, awkward_data, tmp_path):
