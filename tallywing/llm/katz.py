@@ -201,7 +201,8 @@ def fit_katz(
         words = scratch.store(_with_ids(scratch.store(count_words(docs)), common_words))
         tokens, n_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         release_shuffles(spark)
-        counts = save("counts", count_ngrams(docs, share_common_words(words), tokens, min_count))
+        common = share_common_words(words, count=F.col("count"))
+        counts = save("counts", count_ngrams(docs, common, tokens, min_count))
 
         spectra = {1: _spectrum(words, F.lit(1), max_discounted)} | {
             n: _spectrum(counts.where(f"n = {n} AND n_grams > 0"), F.col("n_grams"), max_discounted)
@@ -211,9 +212,8 @@ def fit_katz(
         freed = sum(spectra[1].get(c, 0) * (c - value) for c, value in enumerate(values[1], 1))
         total, freed = (tokens, freed) if freed >= 1e-6 else (tokens + 1, 1)
 
-        pairs, triples = counted_bigrams(counts), counted_trigrams(counts)
-        suffixes = words.where(F.col("count") >= min_count).select("id", "count")
-        pairs = scratch.store(attach(pairs, suffixes.toDF("second", "suffix_count"), "second"))
+        pairs = counted_bigrams(counts, words.where(F.col("count") >= min_count), scratch)
+        triples = counted_trigrams(counts)
         unigrams = save("unigrams", _unigrams(words, pairs, values, total))
         contexts = unigrams.where(F.col("count") >= min_count)
         bigrams = save("bigrams", _bigrams(pairs, triples, contexts, values, total))

@@ -45,6 +45,9 @@ _SUMS = ["doc_id", "n_tokens", "n_known", "log_counts", "score"]
 
 _STEPS_PER_UNIT = float(1 << 38)
 
+# Rough figures for sizing shards. They hold table entries or sums, and tokens only stream past.
+_TOKENS_PER_ENTRY, _SUMS_PER_DOCUMENT = 3, 16
+
 # No n-gram outside the thousand commonest can hold over a thousandth of the tokens.
 _COMMONEST = 1000
 
@@ -88,7 +91,10 @@ def _send_tokens(
         yield _send_sums(exchange, _WORD_SUMS, docs, np.ones_like(is_rare), ~is_rare, *terms)
         yield exchange.send(_RARE_WORDS, mix(words[is_rare]), words[is_rare], docs[is_rare])
         before, after = np.roll(words, 1), np.where(tokens.is_boundary, NO_WORD, np.roll(words, -1))
-        yield exchange.send(_PAIRS, _address(before, words, after), before, words, after, docs)
+        # Long ids compress better side by side than scattered among short ones.
+        order = np.lexsort([before < 0, is_rare, after < 0])
+        ids = [column[order] for column in (before, words, after)]
+        yield exchange.send(_PAIRS, _address(*ids), *ids, docs[order])
 
 
 def _send_table(
@@ -167,7 +173,7 @@ def _evaluate(
         _, if_backed_off, if_stored = bigrams.look_up(first, second)
         is_stored, count_ratio = trigrams.look_up(first, second, third)
         steps = np.where(is_stored, if_stored + count_ratio, if_backed_off)
-        yield _send_sums(results, _PAIR_SUMS, docs, steps)
+        yield _send_sums(results, _PAIR_SUMS, docs[steps != 0], steps[steps != 0])
     for sums in shard.stream(_WORD_SUMS):
         yield results.send(_WORD_SUMS, mix(sums[0]), *sums)
 
@@ -209,8 +215,8 @@ def score_documents(
     times, the shard's tokens are dealt over several lanes that each get a copy of its tables.
     """
     docs, summary = documents(docs), model.summary.first()
-    exchange = Exchange.sized_for(docs.sparkSession, summary.tokens)
-    results = Exchange.sized_for(docs.sparkSession, 16 * docs.count())
+    exchange = Exchange.sized_for(docs.sparkSession, summary.tokens // _TOKENS_PER_ENTRY)
+    results = Exchange.sized_for(docs.sparkSession, _SUMS_PER_DOCUMENT * docs.count())
     common = share_common_words(model.unigrams, **_word_values())
     tables = exchange.route(_table_parcels(model, exchange))
     tokens = exchange.dispatch(docs, partial(_send_tokens, common))

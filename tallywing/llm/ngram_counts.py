@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.llm.arrays import as_bytes, blocks, group_equal, hash_all, mix, split_words
+from tallywing.llm.corpus import attach
 from tallywing.llm.parcels import RECORDS_PER_SHARD, Exchange, Shard, read_shards
+from tallywing.storage import Scratch
 
 # The boundary is the empty word, which no text contains.
 BOUNDARY = ""
@@ -123,7 +125,7 @@ def _add_stream(chunks: Iterable[np.ndarray]) -> np.ndarray:
     return _add_equal(np.hstack(held))
 
 
-def _count_shard(min_count: int, shard: Shard) -> Iterator[pa.RecordBatch]:
+def _count_shard(common: Broadcast, min_count: int, shard: Shard) -> Iterator[pa.RecordBatch]:
     def as_rows(**columns: np.ndarray | int) -> pa.RecordBatch:
         size, names = len(columns["count"]), [field.split()[0] for field in _COUNTS.split(",")]
         return pa.record_batch({name: np.full(size, columns.get(name, 0)) for name in names})
@@ -138,7 +140,9 @@ def _count_shard(min_count: int, shard: Shard) -> Iterator[pa.RecordBatch]:
     order, starts, sizes = group_equal(mix(second, third))
     pair_count, suffix_count = np.add.reduceat(count[order], starts), np.empty_like(count)
     suffix_count[order] = np.repeat(pair_count, sizes)
-    yield from report(2, pair_count, first=second[order[starts]], second=third[order[starts]])
+    pair = {"first": second[order[starts]], "second": third[order[starts]]}
+    word_count = common.value["count"][pair["second"].clip(0)].astype(np.int64)
+    yield from report(2, pair_count, **pair, suffix_count=word_count)
 
     whole = first != NO_WORD
     words = {"first": first[whole], "second": second[whole], "third": third[whole]}
@@ -151,25 +155,29 @@ def count_ngrams(docs: DataFrame, common: Broadcast, tokens: int, min_count: int
     """Exact counts of the bigrams and trigrams (`n` 2 and 3) among so many `tokens`.
 
     A row whose `n_grams` is 0 is an n-gram seen `min_count` times or more: its word ids, its
-    `count` and, for a trigram, the `suffix_count` of its last two words. The other rows tell how
-    many `n_grams` of one shard have a `count`, whether they are kept or not.
+    `count` and the `suffix_count` of its words after the first. The other rows tell how many
+    `n_grams` of one shard have a `count`, whether they are kept or not.
 
     Trigrams are added up in each block and sharded by their last two words, so one shuffle
-    yields both orders. If those two are busy, `suffix_count` is left at 0.
+    yields both orders. `suffix_count` is left at 0 for a rare word and for a busy pair.
     """
     exchange = Exchange.sized_for(docs.sparkSession, 2 * tokens)
     sent = exchange.dispatch(docs, partial(_send_trigrams, common))
-    return read_shards(sent, partial(_count_shard, min_count), _COUNTS)
+    return read_shards(sent, partial(_count_shard, common, min_count), _COUNTS)
 
 
-def counted_bigrams(counts: DataFrame) -> DataFrame:
-    """`first`, `second` and `count`, from the stored result of `count_ngrams`."""
-    return counts.where("n = 2 AND n_grams = 0").select("first", "second", "count")
+def counted_bigrams(counts: DataFrame, words: DataFrame, scratch: Scratch) -> DataFrame:
+    """The bigrams in the stored result of `count_ngrams`, all with their `suffix_count`."""
+    bigrams = counts.where("n = 2 AND n_grams = 0").drop("n", "third", "n_grams")
+    rare_words = words.where("id < 0").select("id", "count").toDF("second", "suffix_count")
+    completed = attach(bigrams.where("second < 0").drop("suffix_count"), rare_words, "second")
+    return bigrams.where("second > 0").unionByName(scratch.store(completed))
 
 
 def counted_trigrams(counts: DataFrame) -> DataFrame:
     """The trigrams likewise, all with their `suffix_count`. There are few busy pairs to look up."""
-    busy = counted_bigrams(counts).where(is_busy(F.col("first"), F.col("second")))
+    bigrams = counts.where("n = 2 AND n_grams = 0").select("first", "second", "count")
+    busy = bigrams.where(is_busy(F.col("first"), F.col("second")))
     busy = F.broadcast(busy.toDF("second", "third", "busy_count"))
     suffix_count = F.coalesce("busy_count", "suffix_count").alias("suffix_count")
     trigrams = counts.where("n = 3 AND n_grams = 0").join(busy, ["second", "third"], "left")

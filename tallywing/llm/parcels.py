@@ -31,13 +31,16 @@ RECORDS_PER_CHUNK = 1 << 19
 # travel in several hops and are merged on the way.
 FAN_OUT = 1024
 
+_MIN_PLANE_BYTES = 256
+
 
 def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Compress each byte position of each column apart, so that unused high bytes cost nothing."""
     width, count = records.shape
     cells = np.ascontiguousarray(records).view(np.uint8).reshape(width, count, 8)
+    planes = np.ascontiguousarray(cells.transpose(0, 2, 1))
     stream, parts = compressor.compressobj(size=records.nbytes), [bytes([width])]
-    for plane in np.ascontiguousarray(cells.transpose(0, 2, 1)).reshape(width * 8, count):
+    for plane in planes.reshape(width * 8 if count >= _MIN_PLANE_BYTES else 1, -1):
         parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
@@ -60,10 +63,11 @@ def _chunks(parcels: Iterable[bytes]) -> Iterator[np.ndarray]:
 
 
 def _wrap(kind: int, span: int, columns: list[np.ndarray]) -> pa.RecordBatch:
-    """One parcel for every `span` shards. The first column is each record's shard."""
+    """One parcel for every `span` shards. The first column, the shard, goes along if needed."""
     destinations = columns[0] // span
     order = np.argsort((destinations % (1 << 16)).astype(np.uint16), kind="stable")
     starts, sizes = runs(destinations[order])
+    columns = columns if span > 1 else columns[1:]
     compressor = zstandard.ZstdCompressor(level=1)
     parcels = [
         _pack(np.stack([column[order[start : start + size]] for column in columns]), compressor)
@@ -111,7 +115,7 @@ class Shard:
 
     def stream(self, kind: int) -> Iterator[np.ndarray]:
         """The columns of the records of one kind, a bounded number at a time."""
-        return (chunk[1:] for chunk in _chunks(self._of_kind(kind)))
+        return _chunks(self._of_kind(kind))
 
     def take(self, kind: int, width: int) -> np.ndarray:
         """The `width` columns of all records of one kind."""

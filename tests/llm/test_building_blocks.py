@@ -54,6 +54,19 @@ def test_every_record_reaches_its_shard_in_one_hop_or_several(spark, fan_out):
     ]
 
 
+def test_a_repeated_task_sends_the_same_parcels_whatever_order_its_rows_come_in(spark):
+    def send(exchange, batches):
+        for batch in batches:
+            yield exchange.send(0, *[batch["doc_id"].to_numpy()] * 2)
+
+    docs = spark.range(3000, numPartitions=3).toDF("doc_id")
+    first, again = (
+        sorted(Exchange(20, 3).dispatch(docs.sortWithinPartitions(F.rand(seed)), send).collect())
+        for seed in (1, 2)
+    )
+    assert first == again
+
+
 def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
     draw = random.Random(0)
     links = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1000, 1400)]
