@@ -49,8 +49,7 @@ def _species_metrics(observations: DataFrame) -> DataFrame:
 
 
 def _field_effort(observations: DataFrame) -> DataFrame:
-    visits = observations.select("observer", "plot_name").distinct()
-    return visits.agg(
+    return observations.agg(
         count_distinct("observer").alias("observers"), count_distinct("plot_name").alias("plots")
     )
 
@@ -74,7 +73,9 @@ def dataset_overview(
     keys = [*UNIT_HABITAT, "survey_year", "month_name", "start_hour"]
     calendar = tally_with_dates(observations if calendar is None else calendar, *keys)
     totals = {f"per_{key}": F.sum(WEIGHT).over(Window.partitionBy(key)) for key in keys[-2:]}
-    coverage = calendar.withColumns(totals).agg(
+    # The calendar is bounded by parks, years, months and hours, so one task can finish it.
+    peaks = calendar.repartition(1).withColumns(totals)
+    coverage = peaks.agg(
         *date_range(calendar),
         joined_set("admin_unit_code", "|").alias("units"),
         joined_set("habitat_source", "|").alias("habitats"),
