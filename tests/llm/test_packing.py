@@ -59,7 +59,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text():
     for _ in range(2):
         texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(5000)]
         packed = encoder.encode(pa.array(texts)).to_pylist()
-        found = [np.frombuffer(ids, "<u4").tolist() for ids in packed]
+        found = [[*np.frombuffer(ids, "<u4"), 2] for ids in packed]
         assert found == list(token_ids(dict(enumerate(texts))).values())
 
 
