@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywing.llm.arrays import flat_bytes
 from tallywing.llm.components import label_components
 from tallywing.llm.corpus import attach
 from tallywing.storage import Scratch
@@ -70,6 +71,17 @@ def tile_buckets(
     )
 
 
+def _likeliest_first(
+    details: pa.Array, left: np.ndarray, right: np.ndarray, max_bits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs whose longer signatures are close as well, the closest first."""
+    words = flat_bytes(details)[0].view(np.uint64).reshape(len(details), -1)
+    bits = sum(np.bitwise_count(word[left] ^ word[right]).astype(np.uint16) for word in words.T)
+    close = np.flatnonzero(bits <= max_bits)
+    order = close[np.argsort(bits[close], kind="stable")]
+    return left[order], right[order]
+
+
 def _confirmed_labels(
     texts: list[str], left: np.ndarray, right: np.ndarray, confirm: Confirm
 ) -> np.ndarray:
@@ -98,17 +110,17 @@ def _link(
         for start, end in zip([0, *ends], ends):
             own = signatures[start:end]
             [probes], [targets] = probing[start:end].nonzero(), indexed[start:end].nonzero()
-            bits = np.bitwise_count(own[probes, None] ^ own[targets])
-            rows, columns = ((bits <= max_bits) & (probes[:, None] > targets)).nonzero()
+            is_close = np.bitwise_count(own[probes, None] ^ own[targets]) <= max_bits
+            rows, columns = (is_close & (probes[:, None] > targets)).nonzero()
             if not len(rows):
                 continue
+            pairs = probes[rows], targets[columns]
             if confirm is None:
-                labels = label_components(end - start, probes[rows], targets[columns])
+                labels = label_components(end - start, *pairs)
             else:
-                likeliest = np.argsort(bits[rows, columns], kind="stable")
+                pairs = _likeliest_first(members.field("detail")[start:end], *pairs, max_bits)
                 texts = members.field("text")[start:end].to_pylist()
-                left, right = probes[rows[likeliest]], targets[columns[likeliest]]
-                labels = _confirmed_labels(texts, left, right, confirm)
+                labels = _confirmed_labels(texts, *pairs, confirm)
             leaders[start:end] = start + labels
         linked = nodes != nodes[leaders]
         yield pa.record_batch({"left": nodes[linked], "right": nodes[leaders[linked]]})
@@ -117,13 +129,13 @@ def _link(
 def link_tiles(tiles: DataFrame, max_bits: int, confirm: Confirm | None = None) -> DataFrame:
     """Links `left`, `right` that connect all matching nodes of each tile.
 
-    Nodes match if their 64-bit `signature` differs in at most `max_bits`, and, with `confirm`,
-    if that also accepts their `text`. A node probes only those before it: shorter texts first,
-    then smaller nodes.
+    Nodes match if their 64-bit `signature` differs in at most `max_bits`. With `confirm`, so
+    must their `detail`, a longer signature in binary, and `confirm` must accept their `text`.
+    A node probes only those before it: shorter texts first, then smaller nodes.
     """
     member = ["node", "signature", "probing", "indexed"]
     if confirm is not None:
-        member = [F.length("text").alias("length"), *member, "text"]
+        member = [F.length("text").alias("length"), *member, "detail", "text"]
     members = F.sort_array(F.collect_list(F.struct(*member))).alias("members")
     gathered = tiles.repartition("bucket", "tile").groupBy("bucket", "tile").agg(members)
     link = partial(_link, max_bits, confirm)

@@ -18,7 +18,7 @@ from tallywing.llm.arrays import BLOCK_BYTES, as_bytes, blocks, group_equal, has
 from tallywing.llm.buckets import TILE_WEIGHT, link_tiles, tile_buckets
 from tallywing.llm.corpus import attach, join_by_document, release_shuffles
 from tallywing.llm.edit_distance import within_edits
-from tallywing.llm.parcels import PARCELS, Exchange, Shard, read_shards
+from tallywing.llm.parcels import Exchange, Shard, read_shards
 from tallywing.storage import Scratch
 
 _ENTRIES = "bucket long, node long, length long, indexed boolean, probing boolean"
@@ -35,6 +35,7 @@ _CHARS_PER_WEIGHT = 2048
 
 # An edit removes at most two character pairs and adds at most two.
 _SIGNATURE_BITS_PER_EDIT = 4
+_DETAIL_WORDS = 4
 
 
 def probe_plan(max_edits: int) -> list[tuple[int, int, int]]:
@@ -130,7 +131,7 @@ def _segment_keys(
 
 
 def _send_entries(
-    exchange: Exchange, max_edits: int, min_chars: int, batches: Iterable[pa.RecordBatch]
+    max_edits: int, min_chars: int, exchange: Exchange, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A bucket's shard gets one record from a block, however many of its lines share the bucket."""
     hashes = _SubstringHashes()
@@ -167,13 +168,18 @@ def _entries_with_company(shard: Shard) -> Iterator[pa.RecordBatch]:
     yield from map(as_rows, shard.stream(_KEPT))
 
 
-def _signatures(texts: pa.Array) -> np.ndarray:
-    """Each pair of neighbouring characters flips one of 64 bits, so an edit changes only a few."""
+def _signatures(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    """Each pair of neighbouring characters flips one bit of `detail`, so an edit changes few.
+
+    `signature` is that folded into 64 bits, which is quicker to compare and less telling.
+    """
     characters, starts, lengths = _code_points(texts)
-    pairs = characters.astype(np.uint64) << 32 | np.roll(characters, -1)
-    flips = np.uint64(1) << (mix(pairs) >> 58)
+    hashes = mix(characters.astype(np.uint64) << 32 | np.roll(characters, -1))
+    flips, places = np.uint64(1) << (hashes >> 58), hashes.astype(np.uint8) % _DETAIL_WORDS
     flips[starts + lengths - 1] = 0
-    return np.bitwise_xor.reduceat(flips, starts).view(np.int64)
+    words = [np.bitwise_xor.reduceat(flips * (places == at), starts) for at in range(_DETAIL_WORDS)]
+    details = pa.array([row.tobytes() for row in np.stack(words, axis=1)], pa.binary())
+    return {"signature": np.bitwise_xor.reduce(words).view(np.int64), "detail": details}
 
 
 def _fetch(docs: DataFrame, places: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
@@ -184,12 +190,12 @@ def _fetch(docs: DataFrame, places: DataFrame, nodes: DataFrame, scratch: Scratc
             found, texts = _distinct_lines(block)
             wanted = np.isin(found, block["nodes"].flatten())
             found, texts = found[wanted], texts.filter(wanted)
-            yield pa.record_batch({"node": found, "text": texts, "signature": _signatures(texts)})
+            yield pa.record_batch({"node": found, "text": texts, **_signatures(texts)})
 
-    firsts = places.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id"))
-    wanted = firsts.toDF("node", "doc_id").groupBy("doc_id").agg(F.collect_list("node"))
+    firsts = places.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    wanted = firsts.join(nodes, "node", "left_semi").groupBy("doc_id").agg(F.collect_list("node"))
     holders = join_by_document(docs, scratch.store(wanted.toDF("doc_id", "nodes")), "inner")
-    return holders.mapInArrow(cut, "node long, text string, signature long")
+    return holders.mapInArrow(cut, "node long, text string, signature long, detail binary")
 
 
 def similar_lines(
@@ -208,8 +214,8 @@ def similar_lines(
         raise ValueError("max_edits must be at least 0 and less than min_chars.")
     spark = docs.sparkSession
     exchange = Exchange.sized_for(spark, places.count() * len(probe_plan(max_edits)))
-    sent = docs.mapInArrow(partial(_send_entries, exchange, max_edits, min_chars), PARCELS)
-    entries = read_shards(exchange.route(sent), _entries_with_company, _ENTRIES)
+    sent = exchange.dispatch(docs, partial(_send_entries, max_edits, min_chars))
+    entries = read_shards(sent, _entries_with_company, _ENTRIES)
     entries = scratch.store(entries.distinct())
     release_shuffles(spark)
 
