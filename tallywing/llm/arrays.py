@@ -1,6 +1,7 @@
 """NumPy and Arrow helpers for the work inside a task, which handles one bounded block at a time."""
 
-from collections.abc import Iterable, Iterator
+import gc
+from collections.abc import Callable, Iterable, Iterator
 from itertools import repeat
 from typing import NamedTuple
 
@@ -14,6 +15,26 @@ BLOCK_BYTES = 4 << 20
 # The seed of Spark's xxhash64, so that hashes agree on both sides.
 HASH_SEED = 42
 
+Task = Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
+
+
+def _release_memory() -> None:
+    """Arrow has an allocator of its own; NumPy and other libraries use the system's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def tidily(task: Task) -> Task:
+    """A task that hands freed memory back, since its worker lives on and serves other operators."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.collect()
+        _release_memory()
+        yield from task(batches)
+        _release_memory()
+
+    return run
+
 
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal neighbours starts, and how long it is."""

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import flat_bytes
+from tallywing.llm.arrays import flat_bytes, tidily
 from tallywing.llm.components import label_components
 from tallywing.llm.corpus import attach
 from tallywing.storage import Scratch
@@ -139,4 +139,4 @@ def link_tiles(tiles: DataFrame, max_bits: int, confirm: Confirm | None = None)
     members = F.sort_array(F.collect_list(F.struct(*member))).alias("members")
     gathered = tiles.repartition("bucket", "tile").groupBy("bucket", "tile").agg(members)
     link = partial(_link, max_bits, confirm)
-    return gathered.select("members").mapInArrow(link, "left long, right long")
+    return gathered.select("members").mapInArrow(tidily(link), "left long, right long")

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import BLOCK_BYTES, as_bytes, blocks, group_equal, hash_all, mix
+from tallywing.llm.arrays import as_bytes, blocks, group_equal, hash_all, mix, tidily
 from tallywing.llm.buckets import TILE_WEIGHT, link_tiles, tile_buckets
 from tallywing.llm.corpus import attach, join_by_document, release_shuffles
 from tallywing.llm.edit_distance import within_edits
@@ -27,7 +27,8 @@ _ENTRIES = "bucket long, node long, length long, indexed boolean, probing boolea
 # in a bucket, and those entries themselves.
 _ALONE, _CROWDED, _KEPT = range(3)
 
-_SIGNATURE_BLOCK_BYTES = 1 << 20
+# Hashing takes some fifty bytes for each character of a block.
+_BLOCK_BYTES = 3 << 19
 _BASE = 0x9E3779B97F4A7C15
 
 # In a tile, a line weighs one unit for every so many characters.
@@ -72,7 +73,7 @@ def line_places(docs: DataFrame) -> DataFrame:
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_split_lines(block).drop_columns("text") for block in blocks(batches))
 
-    return docs.mapInArrow(split, "doc_id long, line_no int, node long")
+    return docs.mapInArrow(tidily(split), "doc_id long, line_no int, node long")
 
 
 def _distinct_lines(block: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
@@ -94,7 +95,7 @@ class _SubstringHashes:
 
     def load(self, characters: np.ndarray) -> None:
         if len(characters) > len(self._powers):
-            self._reserve(len(characters) + min(len(characters), BLOCK_BYTES) // 8)
+            self._reserve(len(characters) + min(len(characters), _BLOCK_BYTES) // 8)
         terms = self._sums[1 : len(characters) + 1]
         np.cumsum(np.multiply(self._powers[: len(characters)], characters, out=terms), out=terms)
 
@@ -135,7 +136,7 @@ def _send_entries(
 ) -> Iterator[pa.RecordBatch]:
     """A bucket's shard gets one record from a block, however many of its lines share the bucket."""
     hashes = _SubstringHashes()
-    for nodes, texts in map(_distinct_lines, blocks(batches)):
+    for nodes, texts in map(_distinct_lines, blocks(batches, max_bytes=_BLOCK_BYTES)):
         keys, lines, lengths, own = _segment_keys(texts, hashes, max_edits, min_chars)
         # The upper half of a bucket is its shard, which a parcel stores for nothing.
         buckets = exchange.shard_of(keys) << 32 | (keys >> 32).view(np.int64)
@@ -186,7 +187,7 @@ def _fetch(docs: DataFrame, places: DataFrame, nodes: DataFrame, scratch: Scratc
     """The `text` and `signature` of some `nodes`, each cut from the first document that has it."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, max_bytes=_SIGNATURE_BLOCK_BYTES):
+        for block in blocks(batches, max_bytes=_BLOCK_BYTES):
             found, texts = _distinct_lines(block)
             wanted = np.isin(found, block["nodes"].flatten())
             found, texts = found[wanted], texts.filter(wanted)
@@ -195,7 +196,7 @@ def _fetch(docs: DataFrame, places: DataFrame, nodes: DataFrame, scratch: Scratc
     firsts = places.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = firsts.join(nodes, "node", "left_semi").groupBy("doc_id").agg(F.collect_list("node"))
     holders = join_by_document(docs, scratch.store(wanted.toDF("doc_id", "nodes")), "inner")
-    return holders.mapInArrow(cut, "node long, text string, signature long, detail binary")
+    return holders.mapInArrow(tidily(cut), "node long, text string, signature long, detail binary")
 
 
 def similar_lines(

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import as_bytes, blocks, group_equal, hash_all, mix, split_words
+from tallywing.llm.arrays import as_bytes, blocks, group_equal, hash_all, mix, split_words, tidily
 from tallywing.llm.corpus import attach
 from tallywing.llm.parcels import RECORDS_PER_SHARD, Exchange, Shard, read_shards
 from tallywing.storage import Scratch
@@ -87,7 +87,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             tokens = split_tokens(block["text"])
             yield pa.record_batch({"word": tokens.vocabulary, "count": np.bincount(tokens.codes)})
 
-    counts = docs.select("text").mapInArrow(count, "word string, count long")
+    counts = docs.select("text").mapInArrow(tidily(count), "word string, count long")
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import blocks
+from tallywing.llm.arrays import blocks, tidily
 from tallywing.llm.corpus import documents, join_by_document
 from tallywing.llm.round_robin import DeficitRoundRobin
 from tallywing.llm.tokens import ID_TYPE, decompress_ids, tokenize
@@ -119,7 +119,8 @@ def pack_documents(
     tokens = materialize(tokenize(docs, tokenizer_file, end_id))
     sources, totals, weights = _queues(tokens, targets, max_queues)
     queued = join_by_document(tokens, materialize(_queue_places(tokens, sources, seed)))
-    return queued.mapInArrow(partial(_cut, DeficitRoundRobin(totals, weights, window)), _PIECES)
+    order = DeficitRoundRobin(totals, weights, window)
+    return queued.mapInArrow(tidily(partial(_cut, order)), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import runs
+from tallywing.llm.arrays import runs, tidily
 
 PARCELS = "shard long, kind long, records binary"
 
@@ -154,7 +154,7 @@ class Exchange:
     def dispatch(self, docs: DataFrame, send: Callable[..., Iterable[pa.RecordBatch]]) -> DataFrame:
         """The routed parcels that `send(exchange, batches)` makes of documents."""
         in_order = docs.sortWithinPartitions("doc_id")
-        return self.route(in_order.mapInArrow(partial(send, self), PARCELS))
+        return self.route(in_order.mapInArrow(tidily(partial(send, self)), PARCELS))
 
 
 def read_shards(
@@ -166,4 +166,4 @@ def read_shards(
         for _, rows in groupby(_rows(batches, "shard", "kind"), itemgetter(0)):
             yield from read(Shard(row[1:] for row in rows))
 
-    return _gathered(routed).mapInArrow(read_all, schema)
+    return _gathered(routed).mapInArrow(tidily(read_all), schema)

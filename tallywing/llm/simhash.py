@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import as_bytes, blocks, hash_all
+from tallywing.llm.arrays import as_bytes, blocks, hash_all, tidily
 from tallywing.llm.buckets import TILE_WEIGHT, link_tiles, tile_buckets
 from tallywing.llm.components import connected_components
 from tallywing.llm.corpus import attach, documents
@@ -49,7 +49,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             values = np.frombuffer(packed, "<i8")
             yield pa.record_batch({"doc_id": block["doc_id"], "fingerprint": values})
 
-    return documents(docs).mapInArrow(compute, "doc_id long, fingerprint long")
+    return documents(docs).mapInArrow(tidily(compute), "doc_id long, fingerprint long")
 
 
 def _unsigned(batch: pa.RecordBatch) -> np.ndarray:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallywing.llm.arrays import as_bytes, blocks, dense_ids, flat_bytes, split_words
+from tallywing.llm.arrays import as_bytes, blocks, dense_ids, flat_bytes, split_words, tidily
 
 COUNTS = {
     "n_words": "words, split at ASCII white space",
@@ -96,4 +96,4 @@ def count_text(docs: DataFrame) -> DataFrame:
             yield pa.record_batch(columns, [*others.column_names, *COUNTS])
 
     fields = [docs.drop("text").schema.toDDL(), *[f"{name} long" for name in COUNTS]]
-    return docs.mapInArrow(count, ", ".join(fields))
+    return docs.mapInArrow(tidily(count), ", ".join(fields))

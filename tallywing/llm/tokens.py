@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallywing.llm.arrays import as_bytes, blocks, flat_bytes, split_words
+from tallywing.llm.arrays import as_bytes, blocks, flat_bytes, split_words, tidily
 
 ID_TYPE = np.dtype("<u4")
 
@@ -129,4 +129,4 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
             yield others.append_column("compressed_ids", compressed)
 
     schema = f"{docs.drop('text').schema.toDDL()}, doc_tokens long, compressed_ids binary"
-    return docs.mapInArrow(encode, schema)
+    return docs.mapInArrow(tidily(encode), schema)

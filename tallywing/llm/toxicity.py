@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import blocks
+from tallywing.llm.arrays import blocks, tidily
 from tallywing.llm.convnet import HASHES_PER_WORD, Design, Network, hash_words, predict, train
 from tallywing.llm.corpus import attach, documents
 from tallywing.llm.labels import binary_labels, draw_sample
@@ -49,7 +49,7 @@ def _fit(
         fitting = np.searchsorted(np.cumsum(sizes[1].to_numpy()), max_example_bytes, "right")
         if fitting < len(sizes):
             sample = sample.where(F.col("draw") < sizes["draw"][fitting].as_py())
-        hashed = sample.mapInArrow(hash_texts, "draw long, label int, hashes binary")
+        hashed = sample.mapInArrow(tidily(hash_texts), "draw long, label int, hashes binary")
         hashed = hashed.toArrow().sort_by("draw")
     examples = [
         np.frombuffer(packed.as_buffer(), np.int32).reshape(-1, HASHES_PER_WORD)
@@ -69,7 +69,7 @@ def _scores(docs: DataFrame, network: Network) -> DataFrame:
             scores = predict(Network(*weights.value), block["text"])
             yield block.select(["doc_id", "lang"]).append_column("score", pa.array(scores))
 
-    return docs.mapInArrow(score, "doc_id long, lang string, score double")
+    return docs.mapInArrow(tidily(score), "doc_id long, lang string, score double")
 
 
 def calibrate_thresholds(
