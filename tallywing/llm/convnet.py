@@ -186,8 +186,8 @@ def train(
     seen = np.zeros((2, design.buckets), np.float32)
     for example, label in zip(examples, labels):
         seen[label, example.ravel()] += 1
-    noise = random.standard_normal(network.embeddings.shape, np.float32)
-    network.embeddings[:] = design.initial_noise * noise * seen.sum(axis=0)[:, None] / len(examples)
+    random.standard_normal(dtype=np.float32, out=network.embeddings)
+    network.embeddings[:] *= design.initial_noise * seen.sum(axis=0)[:, None] / len(examples)
     network.embeddings[:, 0] = _evidence(seen, labels.mean())
     weights = weights / weights.mean()
     row_energy = np.full(design.buckets, 1e-2, np.float32)

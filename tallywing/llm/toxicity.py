@@ -50,12 +50,13 @@ def _fit(
         if fitting < len(sizes):
             sample = sample.where(F.col("draw") < sizes["draw"][fitting].as_py())
         hashed = sample.mapInArrow(tidily(hash_texts), "draw long, label int, hashes binary")
-        hashed = hashed.toArrow().sort_by("draw")
+        hashed = hashed.toArrow()
+    order = np.argsort(hashed["draw"].to_numpy())
     examples = [
-        np.frombuffer(packed.as_buffer(), np.int32).reshape(-1, HASHES_PER_WORD)
-        for packed in hashed["hashes"]
+        np.frombuffer(hashed["hashes"][row].as_buffer(), np.int32).reshape(-1, HASHES_PER_WORD)
+        for row in order.tolist()
     ]
-    marks = hashed["label"].to_numpy()
+    marks = hashed["label"].to_numpy()[order]
     # Each example stands for the labelled documents of its class that were not drawn.
     weights = np.array([available[mark] for mark in marks]) / np.bincount(marks, minlength=2)[marks]
     return train(examples, marks, weights, design)
