@@ -101,16 +101,9 @@ def group_equal(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return order[settled], *runs(nearly_sorted[settled])
 
 
-def dense_ids(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
-    """Number the distinct rows of integer columns from 0, exactly."""
-
-    def encode(column: np.ndarray) -> np.ndarray:
-        return pa.array(column).dictionary_encode().indices.to_numpy().astype(np.int64)
-
-    ids = encode(first)
-    for column in others:
-        ids = encode(ids << 32 | encode(column))
-    return ids
+def dense_ids(values: np.ndarray) -> np.ndarray:
+    """Number the distinct values from 0, in order of first appearance."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
 class Words(NamedTuple):

@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import as_bytes, blocks, dense_ids, hash_all, mix, split_words
-from tallywing.llm.corpus import WORD, attach, bind, release_shuffles
-from tallywing.llm.parcels import PARCELS, Exchange, Shard, read_shards
+from tallywing.llm.arrays import as_bytes, blocks, group_equal, hash_all, mix, split_words
+from tallywing.llm.corpus import WORD, attach, bind, join_by_document, release_shuffles
+from tallywing.llm.parcels import Exchange, Shard, read_shards
 from tallywing.storage import Scratch
 
 # Kinds of parcel: windows to be compared, and repeats that a block found within itself.
@@ -40,16 +40,16 @@ def _window_hashes(hashes: np.ndarray, window: int, base: int) -> np.ndarray:
 def _origins(windows: np.ndarray) -> np.ndarray:
     """For windows given as (hash, document, place): the document and place of the first equal."""
     keys, docs, places = windows
-    groups = dense_ids(keys)
-    first = np.full((2, groups.max(initial=-1) + 1), np.iinfo(np.int64).max)
-    np.minimum.at(first[0], groups, docs)
-    in_first = docs == first[0, groups]
-    np.minimum.at(first[1], groups[in_first], places[in_first])
-    return first[:, groups]
+    order, starts, sizes = group_equal(keys)
+    docs, origins = docs[order], np.empty((2, len(keys)), np.int64)
+    origins[0, order] = first_docs = np.repeat(np.minimum.reduceat(docs, starts), sizes)
+    in_first = np.where(docs == first_docs, places[order], np.iinfo(np.int64).max)
+    origins[1, order] = np.repeat(np.minimum.reduceat(in_first, starts), sizes)
+    return origins
 
 
 def _send_windows(
-    exchange: Exchange, window: int, batches: Iterable[pa.RecordBatch]
+    window: int, exchange: Exchange, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Only a window's first document in the block sends it on, however many others have it."""
     for block in blocks(batches):
@@ -110,9 +110,9 @@ def recurring_passages(docs: DataFrame, window: int, scratch: Scratch) -> DataFr
     spark = docs.sparkSession
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     exchange = Exchange.sized_for(spark, text_bytes // _BYTES_PER_WORD)
-    sent = docs.mapInArrow(partial(_send_windows, exchange, window), PARCELS)
+    sent = exchange.dispatch(docs, partial(_send_windows, window))
     schema = ", ".join(f"{name} long" for name in _REPEAT_COLUMNS)
-    repeats = read_shards(exchange.route(sent), _repeated_windows, schema)
+    repeats = read_shards(sent, _repeated_windows, schema)
     pieces = scratch.store(_pieces(repeats, window))
     release_shuffles(spark)
 
@@ -126,8 +126,8 @@ def recurring_passages(docs: DataFrame, window: int, scratch: Scratch) -> DataFr
     key = ["origin_id", "start", "words"]
     wanted = pieces.select(*key).distinct().groupBy("origin_id")
     wanted = scratch.store(wanted.agg(F.collect_list(F.struct("start", "words")).alias("wanted")))
-    origins = attach(docs.withColumnRenamed("doc_id", "origin_id"), wanted, "origin_id")
+    origins = join_by_document(docs, wanted.toDF("doc_id", "wanted"), "inner")
     passages = bind(F.regexp_extract_all("text", F.lit(WORD), 0), cut_out)
-    passages = scratch.store(origins.select("origin_id", F.inline(passages)))
+    passages = scratch.store(origins.select(F.col("doc_id").alias("origin_id"), F.inline(passages)))
     release_shuffles(spark)
     return attach(pieces, passages, key).select("doc_id", "origin_id", "passage")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.llm.arrays import as_bytes, blocks, tidily
-from tallywing.llm.corpus import attach, documents
+from tallywing.llm.corpus import documents, join_by_document
 from tallywing.llm.recurring_passages import recurring_passages
 from tallywing.storage import Scratch, materialize
 
@@ -107,4 +107,4 @@ def remove_repeated_passages(
         passages = recurring_passages(docs, window, scratch).groupBy("doc_id")
         listed = F.collect_set(F.struct("origin_id", "passage")).alias("passages")
         passages = materialize(passages.agg(listed))
-    return attach(docs, passages, "doc_id", "left").mapInArrow(tidily(remove), _RESULT)
+    return join_by_document(docs, passages).mapInArrow(tidily(remove), _RESULT)
