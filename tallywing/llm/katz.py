@@ -27,7 +27,7 @@ from tallywing.llm.ngram_counts import (
 )
 from tallywing.storage import Scratch, new_folder, subfolder
 
-TABLES = ("summary", "unigrams", "bigrams", "counts")
+TABLES = ("summary", "unigrams", "bigrams", "trigrams")
 
 # Ranks are handed out in this many independent groups for each count.
 _RANK_GROUPS = 256
@@ -37,7 +37,7 @@ _RANK_GROUPS = 256
 class KatzModel:
     """A model as four Parquet tables, each spread over as many files as its size needs.
 
-    `summary` has `tokens`, `words` and `unknown_log_prob`. `unigrams` has `word` and its `id`;
+    `summary` has `tokens`, `words` and `unknown_log_prob`. `unigrams` has `word`, `id`, `log_prob`;
     `bigrams` and `trigrams` name words by id as `first`, `second` and `third`. Every n-gram has
     its `count` and `discounted` count. As contexts, unigrams and bigrams have the `total` that
     their followers' counts are divided by, and a `log_backoff`. Columns named `suffix_` repeat
@@ -48,17 +48,7 @@ class KatzModel:
     summary: DataFrame
     unigrams: DataFrame
     bigrams: DataFrame
-    counts: DataFrame
-
-    @property
-    def trigrams(self) -> DataFrame:
-        """The stored trigrams. They are no context, so `counts` has all that they need."""
-        summary = self.summary.first()
-        return counted_trigrams(self.counts).select(
-            *["first", "second", "third", "count"],
-            _discounted("count", summary.trigram_discounted).alias("discounted"),
-            _discounted("suffix_count", summary.bigram_discounted).alias("suffix_discounted"),
-        )
+    trigrams: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
@@ -149,14 +139,13 @@ def _unigrams(
 
 def _bigrams(
     pairs: DataFrame,
-    triples: DataFrame,
+    trigrams: DataFrame,
     unigrams: DataFrame,
     values: dict[int, list[float]],
     total: float,
 ) -> DataFrame:
-    followers = triples.groupBy("first", "second").agg(
-        F.sum(_discounted("count", values[3])).alias("kept"),
-        F.sum(_discounted("suffix_count", values[2])).alias("kept_shorter"),
+    followers = trigrams.groupBy("first", "second").agg(
+        F.sum("discounted").alias("kept"), F.sum("suffix_discounted").alias("kept_shorter")
     )
     before = unigrams.select("id", "total", "log_backoff").toDF("first", "seen", "backed_off")
     after = unigrams.where("total > count").select(F.col("id").alias("second"), "total")
@@ -173,6 +162,14 @@ def _bigrams(
     )
 
 
+def _trigrams(triples: DataFrame, values: dict[int, list[float]]) -> DataFrame:
+    return triples.select(
+        *["first", "second", "third", "count"],
+        _discounted("count", values[3]).alias("discounted"),
+        _discounted("suffix_count", values[2]).alias("suffix_discounted"),
+    )
+
+
 def fit_katz(
     docs: DataFrame,
     folder: str | None = None,
@@ -202,7 +199,8 @@ def fit_katz(
         tokens, n_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         release_shuffles(spark)
         common = share_common_words(words, count=F.col("count"))
-        counts = save("counts", count_ngrams(docs, common, tokens, min_count))
+        counts = scratch.store(count_ngrams(docs, common, tokens, min_count))
+        release_shuffles(spark)
 
         spectra = {1: _spectrum(words, F.lit(1), max_discounted)} | {
             n: _spectrum(counts.where(f"n = {n} AND n_grams > 0"), F.col("n_grams"), max_discounted)
@@ -213,15 +211,13 @@ def fit_katz(
         total, freed = (tokens, freed) if freed >= 1e-6 else (tokens + 1, 1)
 
         pairs = counted_bigrams(counts, words.where(F.col("count") >= min_count), scratch)
-        triples = counted_trigrams(counts)
+        trigrams = save("trigrams", _trigrams(counted_trigrams(counts), values))
         unigrams = save("unigrams", _unigrams(words, pairs, values, total))
         contexts = unigrams.where(F.col("count") >= min_count)
-        bigrams = save("bigrams", _bigrams(pairs, triples, contexts, values, total))
+        bigrams = save("bigrams", _bigrams(pairs, trigrams, contexts, values, total))
     summary = spark.range(1, numPartitions=1).select(
         F.lit(tokens).cast("long").alias("tokens"),
         F.lit(n_words).cast("long").alias("words"),
         F.lit(math.log10(freed / total)).alias("unknown_log_prob"),
-        F.lit(values[2]).cast("array<double>").alias("bigram_discounted"),
-        F.lit(values[3]).cast("array<double>").alias("trigram_discounted"),
     )
-    return KatzModel(save("summary", summary), unigrams, bigrams, counts)
+    return KatzModel(save("summary", summary), unigrams, bigrams, trigrams)
