@@ -15,6 +15,19 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 MAX_BROADCAST_BYTES = 16 << 20
 
+ARROW_BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Give the session a bound on the bytes of an Arrow batch, unless it has one of its own.
+
+    By default a batch is ten thousand documents, of which an executor holds several copies
+    outside its heap. The setting changes no plan and no result.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def one_row_per_document(docs: DataFrame) -> DataFrame:
     """All columns of `docs`, with each `doc_id` once and never null.
@@ -38,6 +51,7 @@ def one_row_per_document(docs: DataFrame) -> DataFrame:
 
 def documents(docs: DataFrame, **attributes: Column | str) -> DataFrame:
     """What an operator reads: `doc_id`, a `text` that is never null, and `attributes` as text."""
+    bound_arrow_batches(docs.sparkSession)
     return one_row_per_document(docs).select(
         F.col("doc_id").cast("long"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),

@@ -25,6 +25,18 @@ def test_one_row_stands_for_each_id_and_the_rest_are_reported(spark, caplog):
     assert "1 rows have no doc_id" in caplog.text and "3 rows repeat a doc_id" in caplog.text
 
 
+@pytest.mark.parametrize(("chosen", "most_rows"), [(None, 42), ("1m", 11)])
+def test_tasks_get_small_batches_unless_the_session_says_otherwise(spark, chosen, most_rows):
+    def sizes(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", chosen)
+    docs = session.range(0, 200, 1, 1).selectExpr("id AS doc_id", "repeat('x', 100000) AS text")
+    assert max(shared.documents(docs).mapInArrow(sizes, "rows long").collect()) == (most_rows,)
+
+
 @pytest.mark.parametrize(("limit", "join"), [(1 << 20, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_a_table_is_broadcast_only_if_it_measures_small(spark, monkeypatch, limit, join):
     monkeypatch.setattr(shared, "MAX_BROADCAST_BYTES", limit)
