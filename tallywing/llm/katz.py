@@ -174,14 +174,14 @@ def fit_katz(
     docs: DataFrame,
     folder: str | None = None,
     max_discounted: int = 5,
-    min_count: int = 2,
+    min_count: int = 1,
     common_words: int = 1 << 20,
 ) -> KatzModel:
     """Count all of `docs` and store the model in a new `folder`, by default in the shared one.
 
-    Counts up to `max_discounted` are discounted. Bigrams and trigrams seen fewer than
-    `min_count` times give their mass to the backoff, as Katz proposed for those seen once; 1
-    stores them all. Every word is in the model: `common_words` only bounds how many get short ids.
+    Counts up to `max_discounted` are discounted. By default every bigram and trigram is stored;
+    with a higher `min_count`, those seen less often give their mass to the backoff. Every word is
+    in the model: `common_words` only bounds how many get short ids.
 
     A null or empty text is one boundary token. Without documents, every token is the unknown
     word and has probability 1.

@@ -10,7 +10,7 @@ import pytest
 from tallywing.llm.katz import KatzModel, fit_katz, good_turing_counts
 from tallywing.llm.lm_scoring import score_documents
 from tallywing.llm.queries import language_model_scores
-from tests.llm.support import by_id, corpus, lower, prose, texts_of, words_of
+from tests.llm.support import by_id, corpus, lower, prose, texts_of, words_of, write_folder
 
 END = ""
 
@@ -22,7 +22,7 @@ def grams(text):
 
 
 class PlainKatz:
-    def __init__(self, texts, min_count=2):
+    def __init__(self, texts, min_count=1):
         every = [gram for text in texts for gram in grams(text)]
         self.counts = Counter(gram[skip:] for gram in every for skip in range(len(gram) + 1))
         spectrum = Counter((len(gram), count) for gram, count in self.counts.items())
@@ -77,6 +77,14 @@ def test_scores_match_the_plain_recursion(result_of, folder):
         }
 
 
+def test_ngrams_seen_once_count_towards_the_score(spark, tmp_path):
+    trained = next(n for n in range(50) if zlib.crc32(str(n).encode()) % 7 != 2)
+    folder = write_folder(tmp_path, documents=[{"doc_id": trained, "text": "one two three"}])
+    [row] = language_model_scores(spark, folder).collect()
+    # Each of the four tokens is its context's only follower, which leaves half to the backoff.
+    assert row.perplexity == pytest.approx(2)
+
+
 @pytest.fixture(scope="module")
 def training():
     return [prose(seed, 60, 3000) for seed in range(150)] + ["tick tock " * 30] * 20
