@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import blocks, tidily
-from tallywing.llm.corpus import documents, join_by_document
-from tallywing.llm.round_robin import DeficitRoundRobin
+from tallywing.llm.arrays import blocks, expand, tidily
+from tallywing.llm.corpus import attach, documents, join_by_document
+from tallywing.llm.round_robin import DeficitRoundRobin, NestedRoundRobin
 from tallywing.llm.tokens import ID_TYPE, decompress_ids, tokenize
-from tallywing.storage import materialize
+from tallywing.storage import Scratch, materialize
 
 _PIECES = (
     "doc_id long, source string, doc_tokens long, start long, length long, "
@@ -26,57 +26,79 @@ _MIN_RANGE_BITS = 10
 _LAST_IN_LINE = 1e-12
 
 
-def _queues(
-    tokens: DataFrame, targets: Mapping[str, float] | None, max_queues: int
-) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The sources with a queue of their own, and each queue's tokens and weight.
+def _queued(tokens: DataFrame, named: list[str]) -> DataFrame:
+    """Each document's `queue`, 0 for all sources that are not named, and its source's `leaf`."""
+    queue = F.array_position(F.lit(named).cast("array<string>"), F.col("source"))
+    queue = F.coalesce(queue, F.lit(0)).alias("queue")
+    return tokens.select("doc_id", "doc_tokens", queue, F.xxhash64("source").alias("leaf"))
 
-    Queue 0 is shared by all other sources.
-    """
-    named = F.col("source").isNotNull() if targets is None else F.col("source").isin(list(targets))
-    sizes = tokens.where(named).groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    largest = sizes.orderBy(F.desc("tokens"), "source").limit(len(targets or ()) or max_queues)
-    own = dict(largest.collect())
-    total = tokens.agg(F.sum("doc_tokens")).first()[0] or 0
-    totals = np.array([total - sum(own.values()), *own.values()])
-    if targets is None:
-        return list(own), totals, totals.astype(float)
-    shares = np.array([1 - sum(targets.values()), *[targets[source] for source in own]], float)
-    return list(own), totals, shares.clip(_LAST_IN_LINE)
+
+def _queue_order(sizes: DataFrame, targets: Mapping[str, float], window: int) -> DeficitRoundRobin:
+    """The round-robin over the shared queue and the named sources."""
+    tokens = dict(sizes.groupBy("queue").agg(F.sum("tokens")).collect())
+    totals = np.array([tokens.get(queue, 0) for queue in range(len(targets) + 1)])
+    shares = np.array([1 - sum(targets.values()), *targets.values()], float)
+    return DeficitRoundRobin(totals, shares.clip(_LAST_IN_LINE), window)
+
+
+def _forks(sizes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `forks` above each source in its queue's tree, which branches by the bits of `leaf`."""
+    steps = sizes.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63)))).withColumns(
+        {
+            "node": F.expr("shiftrightunsigned(shiftrightunsigned(leaf, bit), 1)"),
+            "second": F.getbit("leaf", "bit").cast("long"),
+        }
+    )
+    keys, tokens, second = ["queue", "bit", "node"], F.col("tokens"), F.col("second")
+    sides = steps.groupBy(keys).agg(
+        F.sum(tokens * (1 - second)).alias("early"), F.sum(tokens * second).alias("late")
+    )
+    steps = attach(steps, scratch.store(sides.where("early > 0 AND late > 0")), keys)
+    fork = F.struct(
+        "bit",
+        F.when(second == 1, F.col("late")).otherwise(F.col("early")).alias("own"),
+        F.when(second == 1, -F.col("early")).otherwise(F.col("late")).alias("other"),
+    )
+    from_root = F.sort_array(F.collect_list(fork), asc=False)
+    return steps.groupBy("queue", "leaf").agg(from_root.alias("forks"))
 
 
-def _queue_places(tokens: DataFrame, sources: list[str], seed: int) -> DataFrame:
-    """Each document's `queue`, and the tokens ahead of it there in a seeded random order.
+def _source_places(queued: DataFrame, seed: int) -> DataFrame:
+    """The tokens `ahead` of each document in its source, in a seeded random order.
 
     The running sum is taken within ranges of that order and then over the ranges' totals, so
     the largest source is spread over as many tasks as any other.
     """
-    range_bits = max(_MIN_RANGE_BITS, (tokens.count() // _DOCUMENTS_PER_RANGE).bit_length())
-    queue = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    draw = F.xxhash64("doc_id", F.lit(seed))
-    queued = tokens.select(
-        "doc_id",
-        "doc_tokens",
-        F.coalesce(queue, F.lit(0)).alias("queue"),
-        F.shiftright(draw, 64 - range_bits).alias("range"),
-    )
+    range_bits = max(_MIN_RANGE_BITS, (queued.count() // _DOCUMENTS_PER_RANGE).bit_length())
+    draw, source = F.xxhash64("doc_id", F.lit(seed)), ["queue", "leaf"]
+    queued = queued.withColumn("range", F.shiftright(draw, 64 - range_bits))
 
     def ahead(window):
         earlier = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("doc_tokens").over(earlier) - F.col("doc_tokens")
 
-    ranges = queued.groupBy("queue", "range").agg(F.sum("doc_tokens").alias("doc_tokens"))
-    before = ahead(Window.partitionBy("queue").orderBy("range")).alias("before")
-    within = ahead(Window.partitionBy("queue", "range").orderBy(draw, "doc_id"))
-    return queued.join(ranges.select("queue", "range", before), ["queue", "range"]).select(
-        "doc_id", "queue", (F.col("before") + within).alias("ahead")
+    ranges = queued.groupBy(*source, "range").agg(F.sum("doc_tokens").alias("doc_tokens"))
+    before = ahead(Window.partitionBy(*source).orderBy("range")).alias("before")
+    within = ahead(Window.partitionBy(*source, "range").orderBy(draw, "doc_id"))
+    return queued.join(ranges.select(*source, "range", before), [*source, "range"]).select(
+        "doc_id", *source, (F.col("before") + within).alias("ahead")
     )
 
 
-def _cut(order: DeficitRoundRobin, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sides(forks: pa.ListArray) -> np.ndarray:
+    """`own` and `other` by document and depth. Zeros, which divide nothing, fill short paths."""
+    depths = forks.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    sides = np.zeros((2, len(forks), depths.max(initial=0)), np.int64)
+    for side, name in zip(sides, ("own", "other")):
+        side[expand(depths)] = forks.flatten().field(name).to_numpy()
+    return sides
+
+
+def _cut(outer: DeficitRoundRobin, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "compressed_ids"):
+        order = NestedRoundRobin(outer, block["queue"].to_numpy(), *_sides(block["forks"]))
         docs, starts, lengths, positions = order.cut(
-            *[block[name].to_numpy() for name in ("queue", "ahead", "doc_tokens")]
+            np.arange(len(block)), *[block[name].to_numpy() for name in ("ahead", "doc_tokens")]
         )
         # The pieces follow one another through the block's ids, which need not be copied.
         offsets = (np.r_[0, np.cumsum(lengths)] * ID_TYPE.itemsize).astype(np.int32)
@@ -99,7 +121,6 @@ def pack_documents(
     end_id: int,
     window: int = 4096,
     targets: Mapping[str, float] | None = None,
-    max_queues: int = 64,
     seed: int = 0,
 ) -> DataFrame:
     """Cut all documents into pieces that fill sequences of `window` tokens; only the last is short.
@@ -108,19 +129,23 @@ def pack_documents(
     the document, its `sequence_id` and `offset` there, and its `ids` as little-endian uint32.
 
     `targets` gives sources their share of every sequence, for as long as they have tokens. All
-    other sources, and a null or missing `source`, share one queue and what is left of 1. Without
-    `targets`, the `max_queues` largest sources and that common queue get their share of the
-    corpus, so that the mixture holds to the last sequence. A null or empty text is just `end_id`.
+    other sources, however many, divide what is left of 1 in proportion to their sizes, each with
+    a deficit of its own. Without `targets`, every source thus has its share of the corpus to the
+    last sequence. A null or missing `source` is one source. A null or empty text is just `end_id`.
     The result depends on `seed`, not on how the input is partitioned.
     """
     if targets and (min(targets.values()) < 0 or sum(targets.values()) > 1 + 1e-9):
         raise ValueError("Target shares must not be negative or add up to more than 1.")
     docs = documents(docs, source="source" if "source" in docs.columns else F.lit(None))
     tokens = materialize(tokenize(docs, tokenizer_file, end_id))
-    sources, totals, weights = _queues(tokens, targets, max_queues)
-    queued = join_by_document(tokens, materialize(_queue_places(tokens, sources, seed)))
-    order = DeficitRoundRobin(totals, weights, window)
-    return queued.mapInArrow(tidily(partial(_cut, order)), _PIECES)
+    targets = targets or {}
+    with Scratch(docs.sparkSession) as scratch:
+        queued = _queued(tokens, list(targets))
+        sizes = queued.groupBy("queue", "leaf").agg(F.sum("doc_tokens").alias("tokens"))
+        sizes, places = scratch.store_all(sizes, _source_places(queued, seed))
+        order, forks = _queue_order(sizes, targets, window), scratch.store(_forks(sizes, scratch))
+        places = materialize(attach(places, forks, ["queue", "leaf"], "left").drop("leaf"))
+    return join_by_document(tokens, places).mapInArrow(tidily(partial(_cut, order)), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:

@@ -48,13 +48,23 @@ class DeficitRoundRobin:
             positions += self.sent(other, rounds + (other < queues)) * (other != queues)
         return positions
 
-    def cut(
+    def sent_before(self, queues: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """How many tokens each queue has sent before each window, which may start mid-round."""
+        windows, which = np.unique(windows, return_inverse=True)
+        every, edges = np.arange(len(self.totals)), windows[:, None] * self.window
+        rounds = np.zeros_like(edges)
+        for bit in reversed(range(self.rounds.bit_length())):
+            filled = self.sent(every, rounds + (1 << bit)).sum(axis=1, keepdims=True)
+            rounds += (filled <= edges) * (1 << bit)
+        sent = self.sent(every, rounds)
+        turns = self.sent(every, rounds + 1) - sent
+        begins = sent.sum(axis=1, keepdims=True) + turns.cumsum(axis=1) - turns
+        return (sent + (edges - begins).clip(0, turns))[which, queues]
+
+    def _stretches(
         self, queues: np.ndarray, firsts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Cut documents, which start at `firsts` in their queues, at turns and window ends.
-
-        Returns each piece's document, its start in it, its length and its place in the output.
-        """
+        """Each uninterrupted stretch's document, start and end, and its shift to its position."""
         opening = self.round_of(queues, firsts)
         turns = self.round_of(queues, firsts + lengths - 1) - opening + 1
         # A queue that earns less than a token a round has more turns than tokens.
@@ -66,9 +76,76 @@ class DeficitRoundRobin:
         interrupted = (numbers == 0) | (shifts != np.roll(shifts, 1))
         docs, starts, shifts = docs[interrupted], starts[interrupted], shifts[interrupted]
         ends = np.where(np.roll(starts, -1) == 0, lengths[docs], np.roll(starts, -1))
+        return docs, starts, ends, shifts
 
+    def cut(
+        self, queues: np.ndarray, firsts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Cut documents, which start at `firsts` in their queues, at turns and window ends.
+
+        Returns each piece's document, its start in it, its length and its place in the output.
+        """
+        docs, starts, ends, shifts = self._stretches(queues, firsts, lengths)
         begins, ends = starts + shifts, ends + shifts
         runs, numbers = expand((ends - 1) // self.window - begins // self.window + 1)
         edges = (begins[runs] // self.window + numbers) * self.window
         begins, ends = np.maximum(begins[runs], edges), np.minimum(ends[runs], edges + self.window)
         return docs[runs], begins - shifts[runs], ends - begins, begins
+
+
+class NestedRoundRobin(DeficitRoundRobin):
+    """The order of sources that share the turns of `outer`'s queues in proportion to their sizes.
+
+    A queue's sources are the leaves of a binary tree. Each fork divides its tokens between its two
+    sides and carries the rounding forward, so a source needs only the forks above it to know its
+    own deficit. Source `n` lies in `queues[n]`. At each fork from the root down, `own[n]` has the
+    tokens on its side and `other[n]` those on the other, negative if that side goes first.
+    A round here is exactly one window.
+    """
+
+    def __init__(
+        self, outer: DeficitRoundRobin, queues: np.ndarray, own: np.ndarray, other: np.ndarray
+    ):
+        self.window, self._outer, self._queues = outer.window, outer, queues
+        is_second, other = other < 0, np.abs(other)
+        # Both sides round the smaller side's share, so they agree and neither ever steps back.
+        is_smaller = (own < other) | (own == other) & is_second
+        share = np.minimum(own, other) / (own + other).clip(1)
+        self._forks = list(zip(share.T, is_smaller.T, is_second.T))
+
+    def _divide(self, sources: np.ndarray, sent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the tokens `sent` by its queue: each source's own, and those of sources before it."""
+        before = np.zeros_like(sent)
+        for share, is_smaller, is_second in self._forks:
+            smaller = (sent * share[sources] + 0.5).astype(np.int64)
+            own = np.where(is_smaller[sources], smaller, sent - smaller)
+            sent, before = own, before + (sent - own) * is_second[sources]
+        return sent, before
+
+    def sent(self, sources: np.ndarray, rounds: np.ndarray) -> np.ndarray:
+        """How many tokens each source has sent before each round."""
+        return self._divide(sources, self._outer.sent_before(self._queues[sources], rounds))[0]
+
+    def round_of(self, sources: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The round that sends each token, given by its place in its source."""
+        due = np.zeros(len(tokens), np.int64)
+        for bit in reversed(range(int(self._outer.totals.max()).bit_length())):
+            due += (self._divide(sources, due + (1 << bit))[0] <= tokens) * (1 << bit)
+        return self._outer.position_of(self._queues[sources], due) // self.window
+
+    def position_of(self, sources: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Each token's place in its source's queue."""
+        queues, rounds = self._queues[sources], self.round_of(sources, tokens)
+        opening, closing = (self._outer.sent_before(queues, rounds + step) for step in (0, 1))
+        own, before = self._divide(sources, opening)
+        return opening + self._divide(sources, closing)[1] - before + tokens - own
+
+    def cut(
+        self, sources: np.ndarray, firsts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Cut documents at the turns of their sources, and then as their queues cut them."""
+        docs, starts, ends, shifts = self._stretches(sources, firsts, lengths)
+        stretches, offsets, lengths, positions = self._outer.cut(
+            self._queues[sources[docs]], starts + shifts, ends - starts
+        )
+        return docs[stretches], starts[stretches] + offsets, lengths, positions

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -120,6 +121,26 @@ def test_every_window_meets_the_targets_however_the_input_is_partitioned(spark):
         assert abs(tokens[number, "books"] - 256 * 0.75) < 3
 
 
+@pytest.mark.parametrize("targets", [None, {"site0": 0.25, "absent": 0.1}])
+def test_each_of_many_sources_has_its_share_of_every_window(spark, targets):
+    sources = [None, *[f"site{n}" for n in range(199)]] * 2
+    texts = [prose(n, 40 + n % 100) for n in range(len(sources))]
+    docs = corpus(spark, texts, source=sources)
+    pieces = pack_documents(docs, tokenizer_file(), 2, 4096, targets).toArrow().to_pylist()
+    ids = token_ids(dict(enumerate(texts)))
+    assert gapless_sizes(pieces, "doc_id", "start") == {n: len(own) for n, own in ids.items()}
+    windows = gapless_sizes(pieces, "sequence_id", "offset")
+    assert {windows[number] for number in range(len(windows) - 1)} == {4096}
+    tokens = defaultdict(Counter)
+    for piece in pieces:
+        if piece["source"] not in (targets or {}):
+            tokens[piece["sequence_id"]][piece["source"]] += piece["length"]
+    totals = sum(tokens.values(), Counter())
+    for window in tokens.values():
+        for source, total in totals.items():
+            assert abs(window[source] - window.total() * total / totals.total()) < 3
+
+
 def test_sequences_hold_the_ids_of_a_tokenizer_that_keeps_white_space(spark):
     texts, name = ["two  spaces\n\nand a break " * 9], "byte_bpe_50k.json"
     pieces = pack_documents(corpus(spark, texts), tokenizer_file(name), 2, window=30)
