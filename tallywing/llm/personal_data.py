@@ -3,7 +3,8 @@
 Values in a well-known format are the seeds. The words around them are patterns. A pattern is
 trusted for a kind as far as the distinct values that it occurs with are believed to be of that
 kind, and a value is believed as far as its best trusted pattern is. A few rounds over this graph
-find identifiers in formats that no rule describes. All of it is built-in Spark expressions.
+find identifiers in formats that no rule describes. The trusted patterns are then applied to every
+token of every text, whatever its shape. All of it is built-in Spark expressions.
 """
 
 from collections.abc import Callable
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywing.functions.text import first_match
-from tallywing.llm.corpus import attach, bind, documents
+from tallywing.llm.corpus import attach, bind, documents, join_by_document
 from tallywing.storage import Scratch, materialize
 
 CONTEXT_CHARS = 48
@@ -60,37 +61,45 @@ FORMATS = {
     ),
 }
 
-# What could be an identifier: a token with a digit or an at sign. Groups of digits may be joined
-# by a space or set in brackets.
+_PART = r"[\p{L}\p{N}]++"
+
+# Groups of digits may be joined by a space or set in brackets.
+_JOINT = r"[._+/@-]|(?<=[0-9])\)? ?\(?(?=[0-9])"
+
+# What looks like an identifier even out of context: a long token with a digit or an at sign.
 _CANDIDATE = Format(
-    r"(?<![\p{L}\p{N}._+/(-])(?=[\p{L}._+/(-]*+[0-9@])[+(]?[\p{L}\p{N}]++"
-    r"(?:(?:[._+/@-]|(?<=[0-9])\)? ?\(?(?=[0-9]))[\p{L}\p{N}]++)*+",
+    r"(?<![\p{L}\p{N}._+/(-])(?=[\p{L}._+/(-]*+[0-9@])" + f"[+(]?{_PART}(?:(?:{_JOINT}){_PART})*+",
     lambda value: F.length(value) >= 6,
 )
-_UNKNOWN = "unknown"
 
+# A token of any shape. A spelled-out address, such as "ann at example dot org", is one token.
+_TOKEN = (
+    r"(?:\+(?=[0-9])|\((?=[0-9]++\) ?[0-9]))?"
+    f"{_PART}(?:(?:{_JOINT}| dot | at (?={_PART} dot )){_PART})*+"
+)
+
+_UNKNOWN, _KNOWN = "unknown", "known"
 
-def _matches(docs: DataFrame) -> DataFrame:
-    """Every valid match of each format, with its place and the text on either side."""
-    formats = FORMATS | {_UNKNOWN: _CANDIDATE}
 
-    def found(kind: str) -> Column:
-        pattern = formats[kind].pattern
+def _found(kind: Column, pattern: Column) -> Column:
+    """`kind`, and the `matches` of a pattern in `text` with the gaps on either side."""
 
-        def with_gaps(values: Column) -> Column:
-            def zipped(gaps: Column) -> Column:
-                before, after = (F.slice(gaps, first, F.size(values)) for first in (1, 2))
-                fields = "array<struct<value:string,before:string,after:string>>"
-                return F.arrays_zip(values, before, after).cast(fields)
+    def with_gaps(values: Column) -> Column:
+        def zipped(gaps: Column) -> Column:
+            before, after = (F.slice(gaps, first, F.size(values)) for first in (1, 2))
+            fields = "array<struct<value:string,before:string,after:string>>"
+            return F.arrays_zip(values, before, after).cast(fields)
 
-            return F.when(F.size(values) > 0, bind(F.split("text", pattern), zipped))
+        return F.when(F.size(values) > 0, bind(F.split("text", pattern), zipped))
 
-        matches = bind(F.regexp_extract_all("text", F.lit(pattern), 0), with_gaps)
-        return F.struct(F.lit(kind).alias("kind"), matches.alias("matches"))
+    matches = bind(F.regexp_extract_all("text", pattern, 0), with_gaps)
+    return F.struct(kind.alias("kind"), matches.alias("matches"))
 
+
+def _placed(docs: DataFrame, searches: Column) -> DataFrame:
+    """Every match in an array of `_found`, with its place and the text on either side."""
     matches = (
-        docs.where(F.col("text").rlike("[0-9@]"))
-        .select("doc_id", F.inline(F.array(*map(found, formats))))
+        docs.select("doc_id", F.inline(searches))
         .select("doc_id", "kind", F.posexplode("matches").alias("number", "match"))
         .select(
             *["doc_id", "kind", "number", "match.value"],
@@ -101,11 +110,18 @@ def _matches(docs: DataFrame) -> DataFrame:
         .repartition("doc_id")
     )
     in_order = Window.partitionBy("doc_id", "kind").orderBy("number")
+    placed = matches.withColumn("end", F.sum("advance").over(in_order))
+    return placed.withColumn("start", F.col("end") - F.length("value")).drop("number", "advance")
+
+
+def _matches(docs: DataFrame) -> DataFrame:
+    """Every valid match of each format, all of which need a digit or an at sign."""
+    formats = FORMATS | {_UNKNOWN: _CANDIDATE}
+    searches = [_found(F.lit(kind), F.lit(rule.pattern)) for kind, rule in formats.items()]
     is_valid = first_match(
         (F.col("kind") == kind, rule.is_valid(F.col("value"))) for kind, rule in formats.items()
     )
-    placed = matches.withColumn("end", F.sum("advance").over(in_order)).where(is_valid)
-    return placed.withColumn("start", F.col("end") - F.length("value")).drop("number", "advance")
+    return _placed(docs.where(F.col("text").rlike("[0-9@]")), F.array(*searches)).where(is_valid)
 
 
 def _patterns(before: Column, after: Column) -> Column:
@@ -126,24 +142,112 @@ def _patterns(before: Column, after: Column) -> Column:
     )
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
-    """The seeds, and the candidates that overlap no seed, each with its patterns."""
-    is_seed = F.col("kind") != _UNKNOWN
+def _giving_way(spans: DataFrame, is_sure: Column) -> DataFrame:
+    """The sure spans, and the others that overlap none of them."""
 
     def so_far(order: Column):
         window = Window.partitionBy("doc_id").orderBy(order)
         return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
-    covered_to = F.max(F.when(is_seed, F.col("end"))).over(so_far(F.asc("start")))
-    covered_from = F.min(F.when(is_seed, F.col("start"))).over(so_far(F.desc("start")))
+    covered_to = F.max(F.when(is_sure, F.col("end"))).over(so_far(F.asc("start")))
+    covered_from = F.min(F.when(is_sure, F.col("start"))).over(so_far(F.desc("start")))
     overlaps = (covered_to > F.col("start")) | (covered_from < F.col("end"))
-    return (
-        _matches(docs)
-        .withColumn("overlaps", F.coalesce(overlaps, F.lit(False)))
-        .where(is_seed | ~F.col("overlaps"))
-        .withColumn("patterns", _patterns(F.col("before"), F.col("after")))
-        .drop("before", "after", "overlaps")
+    spans = spans.withColumn("overlaps", F.coalesce(overlaps, F.lit(False)))
+    return spans.where(is_sure | ~F.col("overlaps")).drop("overlaps")
+
+
+def _with_patterns(matches: DataFrame) -> DataFrame:
+    patterns = _patterns(F.col("before"), F.col("after"))
+    return matches.withColumn("patterns", patterns).drop("before", "after")
+
+
+def _mentions(docs: DataFrame) -> DataFrame:
+    """The seeds, and the candidates that overlap no seed, each with its patterns."""
+    return _with_patterns(_giving_way(_matches(docs), F.col("kind") != _UNKNOWN))
+
+
+def _with_known(
+    mentions: DataFrame, docs: DataFrame, known: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """Add the mentions of known values. Each is sought in the texts with its least shared part."""
+
+    def parts(text: str) -> Column:
+        # The empty part is in every text, and stands in for a value without letters or digits.
+        found = F.regexp_extract_all(text, F.lit(_PART), 0)
+        return F.explode(F.array_union(found, F.array(F.lit("")))).alias("part")
+
+    def search(value: Column) -> Column:
+        opens = F.lit(r"(?<![\p{L}\p{N}][._+/@-]?)")
+        closes = F.lit(r"(?![._+/@-]?[\p{L}\p{N}])")
+        literal = F.regexp_replace(value, r"\p{Punct}", r"\\$0")
+        return _found(value, F.concat(opens, literal, closes))
+
+    keys = known.select("value").distinct().select("value", parts("value"))
+    keys = attach(keys, scratch.store(keys.groupBy("part").count()), "part")
+    rarest = F.min_by("part", F.struct("count", -F.length("part"), "part")).alias("part")
+    keys = scratch.store(keys.groupBy("value").agg(rarest))
+    wanted = attach(docs.select("doc_id", parts("text")), keys, "part").groupBy("doc_id")
+    wanted = scratch.store(wanted.agg(F.collect_list("value").alias("wanted")))
+    found = _placed(join_by_document(docs, wanted, "inner"), F.transform("wanted", search))
+    further = _with_patterns(found).join(mentions, ["doc_id", "start", "end"], "left_anti")
+    together = _giving_way(mentions.unionByName(further), F.col("kind").isin(*FORMATS))
+    return _giving_way(together, F.col("kind") != _UNKNOWN)
+
+
+def _token_patterns(docs: DataFrame) -> DataFrame:
+    """Every token's `number` in its text and its `value`, once for each `pattern` around it."""
+
+    def with_neighbours(tokens: Column) -> Column:
+        def zipped(words: Column) -> Column:
+            shifted = [F.slice(words, first, F.size(tokens)) for first in (1, 2, 4, 5)]
+            fields = "value:string,far_left:string,left:string,right:string,far_right:string"
+            return F.arrays_zip(tokens, *shifted).cast(f"array<struct<{fields}>>")
+
+        # A line has one token's words. "#" ends a context, at a number or at the edge of the text.
+        lines = F.lower(F.array_join(tokens, "\n"))
+        lines = F.regexp_replace(lines, r"(?m)^[^\n\p{N}@]*+[\p{N}@].*+", "#")
+        lines = F.regexp_replace(lines, r"[^\p{L}\n#]++", " ")
+        return bind(F.split(F.concat(F.lit("#\n#\n"), lines, F.lit("\n#\n#")), "\n"), zipped)
+
+    def words(count: int, *sides: str) -> Column:
+        return F.substring_index(F.concat_ws(" ", *sides), " ", count)
+
+    tokens = bind(F.regexp_extract_all("text", F.lit(_TOKEN), 0), with_neighbours)
+    slots = docs.select("doc_id", F.posexplode(tokens).alias("number", "token"))
+    patterns = F.array(
+        F.concat(words(-1, "left"), F.lit(" _")),
+        F.concat(words(-2, "far_left", "left"), F.lit(" _")),
+        F.concat(words(-1, "left"), F.lit(" _ "), words(1, "right")),
+        F.concat(F.lit("_ "), words(2, "right", "far_right")),
     )
+    slots = slots.select("doc_id", "number", "token.*")
+    return slots.select("doc_id", "number", "value", F.explode(patterns).alias("pattern"))
+
+
+def _fillers(docs: DataFrame, patterns: DataFrame, sure: DataFrame, scratch: Scratch) -> DataFrame:
+    """The tokens outside `sure` spans that fill one of `patterns`, with that and their place."""
+    patterns = scratch.store(patterns.select("pattern").distinct())
+    hits = scratch.store(attach(_token_patterns(docs), patterns, "pattern"))
+    wanted = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+
+    def advances(stretches: Column) -> Column:
+        def advance(number: Column, at: Column) -> Column:
+            last = F.coalesce(F.get("numbers", at - 1), F.lit(-1))
+            passed = F.array_join(F.slice(stretches, last + 2, number - last), "")
+            return F.struct(number.alias("number"), F.length(passed).alias("advance"))
+
+        return F.transform("numbers", advance)
+
+    stretches = F.regexp_extract_all("text", F.lit(rf"(?s)\G.*?{_TOKEN}"), 0)
+    holders = join_by_document(docs, scratch.store(wanted), "inner")
+    end = F.sum("advance").over(Window.partitionBy("doc_id").orderBy("number"))
+    ends = holders.select("doc_id", F.inline(bind(stretches, advances))).withColumn("end", end)
+    placed = hits.join(ends.hint("merge"), ["doc_id", "number"]).select(
+        "doc_id", "value", "pattern", (F.col("end") - F.length("value")).alias("start"), "end"
+    )
+    spans = placed.unionByName(sure.select("doc_id", "start", "end"), allowMissingColumns=True)
+    is_sure = F.col("pattern").isNull()
+    return scratch.store(_giving_way(spans, is_sure).where(~is_sure))
 
 
 def _trusted_patterns(edges: DataFrame, beliefs: DataFrame, min_confidence: float) -> DataFrame:
@@ -161,6 +265,15 @@ def _strongest(beliefs: DataFrame) -> DataFrame:
     return beliefs.groupBy("value").agg(best).select("value", "best.kind", "best.confidence")
 
 
+def _disjoint(spans: DataFrame) -> DataFrame:
+    """Spans that cover the same text once. An overlap goes to the earlier, longer or surer one."""
+    order = ["start", F.desc("end"), F.desc("confidence"), F.desc("kind")]
+    earlier = Window.partitionBy("doc_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("start", F.greatest("start", F.max("end").over(earlier)))
+    length = (F.col("end") - F.col("start")).cast("int")
+    return spans.where(length > 0).withColumn("value", F.right("value", length))
+
+
 def find_personal_data(
     docs: DataFrame,
     known_values: DataFrame | None = None,
@@ -171,8 +284,12 @@ def find_personal_data(
 
     Places count code points and `end` is exclusive. Spans of the `FORMATS` have confidence 1 and
     are the leftmost matches that do not overlap within their kind. Discovered spans overlap no
-    other; a discovered value is marked wherever it occurs. `known_values` (`kind`, `value`) adds
-    seeds of any kind, such as a few customer numbers, which are then found like discovered ones.
+    other. `known_values` (`kind`, `value`) adds seeds of any kind and shape, such as names or a few
+    customer numbers, which count as discovered wherever they stand as whole tokens.
+
+    A discovered value of six characters or more with a digit or an at sign is marked wherever it
+    occurs. Any other token may be an ordinary word or number elsewhere, so it is marked where it
+    fills a pattern that is still trusted once all the tokens that fill it are counted.
 
     A value supports a pattern once, however often it is repeated, so copied documents lend it
     no weight. A null or empty text has no spans.
@@ -183,12 +300,19 @@ def find_personal_data(
         formatted = mentions.where(F.col("kind") != _UNKNOWN).withColumn("confidence", F.lit(1.0))
         seeds = formatted.select("value", "kind", "confidence")
         if known_values is not None:
-            known = known_values.select("value", "kind").dropna()
+            known = known_values.select(F.col("value").cast("string"), "kind").dropna()
+            known = known.where(F.col("value") != "")
             seeds = seeds.union(known.withColumn("confidence", F.lit(1.0)))
-        edges = mentions.select("value", F.explode("patterns").alias("pattern")).distinct()
-        edges, seeds = scratch.store_all(edges, _strongest(seeds))
+            mentions = scratch.store(_with_known(mentions, docs, known, scratch))
+        sure, pattern = mentions.where(F.col("kind") != _UNKNOWN), F.explode("patterns")
+        edges = mentions.select("value", pattern.alias("pattern"))
+        if known_values is not None:
+            # A known value that looks like an ordinary word is weighed against ordinary words.
+            taught = mentions.where(F.col("kind") == _KNOWN).select(pattern.alias("pattern"))
+            edges = edges.union(_fillers(docs, taught, sure, scratch).select(*edges.columns))
+        edges, seeds = scratch.store_all(edges.distinct(), _strongest(seeds))
 
-        beliefs = seeds
+        beliefs, trusted = seeds, None
         for _ in range(rounds):
             trusted = scratch.store(_trusted_patterns(edges, beliefs, min_confidence))
             offered = attach(edges, trusted, "pattern").select(*seeds.columns)
@@ -196,8 +320,14 @@ def find_personal_data(
             if beliefs.count() == previous.count():
                 break
 
-        candidates = mentions.where(F.col("kind") == _UNKNOWN).drop("kind")
+        candidates = mentions.where(~F.col("kind").isin(*FORMATS)).drop("kind")
         columns = ["doc_id", "kind", "start", "end", "value", "confidence"]
-        discovered = attach(candidates, beliefs, "value").select(*columns, F.lit(True))
+        discovered = attach(candidates, beliefs, "value").select(*columns)
+        if trusted is not None and not trusted.isEmpty():
+            fillers = _fillers(docs, trusted, sure, scratch)
+            edges = scratch.store(edges.union(fillers.select(*edges.columns)).distinct())
+            trusted = scratch.store(_trusted_patterns(edges, previous, min_confidence))
+            discovered = discovered.union(attach(fillers, trusted, "pattern").select(*columns))
+        discovered = _disjoint(discovered).select(*columns, F.lit(True))
         spans = formatted.select(*columns, F.lit(False).alias("discovered")).union(discovered)
         return materialize(spans)

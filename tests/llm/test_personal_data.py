@@ -85,3 +85,29 @@ def test_known_values_teach_a_new_kind(spark):
     known = spark.createDataFrame([("patient", f"PX-{n:05}") for n in range(6)], ["kind", "value"])
     spans = find_personal_data(corpus(spark, texts), known).select("kind", "value")
     assert sorted(spans.collect()) == [("patient", f"PX-{n:05}") for n in range(8)]
+
+
+def discovered_in(spark, texts, known=None):
+    spans = find_personal_data(corpus(spark, texts), known).where("discovered").collect()
+    assert all(texts[span.doc_id][span.start : span.end] == span.value for span in spans)
+    return sorted((span.doc_id, span.kind, span.value) for span in spans)
+
+
+def test_trusted_patterns_find_tokens_of_any_shape_but_not_ordinary_words(spark):
+    values = ["quietheron", "ann at example dot org", "4711"]
+    texts = [f"😀 My E-Mail: {value}, or\nagain my e-mail ({value})." for value in values]
+    texts += [f"My e-mail: user{n}@example.org" for n in range(20)]
+    texts += [f"Write to user{n}@example.org" for n in range(8)]
+    texts += [f"Go to {letter * 3}" for letter in "abcdefghijkl"] + ["Room 4711", "", None]
+    expected = [(n, "email", value) for n, value in enumerate(values)]
+    assert discovered_in(spark, texts) == sorted(expected * 2)
+
+
+def test_known_values_of_any_shape_are_marked_and_learned_from(spark):
+    names = ["quietheron", "Ann Lee", "Bo O'Neil (jr)", "417", "wren", "Ann"]
+    texts = [f"Posted by {name} yesterday" for name in [*names, "newcomer"]]
+    texts += ["A wren, two wrens, a wren-like call and Ann Lee."]
+    known = spark.createDataFrame([("user", name) for name in names], ["kind", "value"])
+    expected = [(n, "user", name) for n, name in enumerate([*names, "newcomer"])]
+    expected += [(7, "user", "Ann Lee"), (7, "user", "wren")]
+    assert discovered_in(spark, texts, known) == expected
