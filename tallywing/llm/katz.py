@@ -19,15 +19,24 @@ from pyspark.sql import functions as F
 
 from tallywing.llm.corpus import attach, documents, release_shuffles, write_new
 from tallywing.llm.ngram_counts import (
+    BOUNDARY,
+    BOUNDARY_ID,
     RARE,
     count_ngrams,
     count_words,
     counted_bigrams,
     counted_trigrams,
+    is_busy,
 )
 from tallywing.storage import Scratch, new_folder, subfolder
 
-TABLES = ("summary", "unigrams", "bigrams", "trigrams")
+TABLES = ("summary", "unigrams", "counts", "busy_bigrams")
+
+# Word ids are too varied for dictionaries, and plain numbers compress better than their codes.
+_COMPACT = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
+# Discounting that frees less than this much of a count has freed nothing but rounding error.
+MIN_FREED = 1e-6
 
 # Ranks are handed out in this many independent groups for each count.
 _RANK_GROUPS = 256
@@ -37,18 +46,38 @@ _RANK_GROUPS = 256
 class KatzModel:
     """A model as four Parquet tables, each spread over as many files as its size needs.
 
-    `summary` has `tokens`, `words` and `unknown_log_prob`. `unigrams` has `word`, `id`, `log_prob`;
-    `bigrams` and `trigrams` name words by id as `first`, `second` and `third`. Every n-gram has
-    its `count` and `discounted` count. As contexts, unigrams and bigrams have the `total` that
-    their followers' counts are divided by, and a `log_backoff`. Columns named `suffix_` repeat
-    these for the n-gram without its first word. A bigram's `gain` is what it adds to the log
-    probability that backing off would give. Logarithms are to base 10.
+    `summary` has `tokens`, `words`, `unknown_log_prob`, `min_count` and the discounted values of
+    small counts, as `bigram_discounts` and `trigram_discounts`. `unigrams` has `word`, `id` and
+    `log_prob`. Longer n-grams are nearly as many as the tokens, so only their whole-number `counts`
+    are stored, as `count_ngrams` gives them. `busy_bigrams` has the sums over the followers of
+    the few contexts that are too large for one shard.
+
+    `bigrams` and `trigrams` are derived from these, and name words by id as `first`, `second` and
+    `third`. Every n-gram has its `count` and `discounted` count. As contexts, unigrams and bigrams
+    have the `total` that their followers' counts are divided by, and a `log_backoff`. Columns
+    named `suffix_` repeat these for the n-gram without its first word. Logarithms are to base 10.
     """
 
     summary: DataFrame
     unigrams: DataFrame
-    bigrams: DataFrame
-    trigrams: DataFrame
+    counts: DataFrame
+    busy_bigrams: DataFrame
+
+    def discounts(self) -> dict[int, list[float]]:
+        """For bigrams (2) and trigrams (3), the discounted value of each small count from 1."""
+        summary = self.summary.first()
+        return {2: summary.bigram_discounts, 3: summary.trigram_discounts}
+
+    @property
+    def bigrams(self) -> DataFrame:
+        """Every bigram. Its `gain` is what it adds to the log probability of backing off."""
+        pairs = counted_bigrams(self.counts)
+        return _bigrams(pairs, self.trigrams, self.unigrams, self.discounts())
+
+    @property
+    def trigrams(self) -> DataFrame:
+        """Every trigram."""
+        return _trigrams(counted_trigrams(self.counts, self.busy_bigrams), self.discounts())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
@@ -95,7 +124,7 @@ def _discounted(count: str, values: list[float]) -> Column:
 
 def _context_total() -> Column:
     """The context's count. If discounting freed nothing, one more, so nothing is impossible."""
-    return F.col("count") + F.when(F.col("count") - F.col("kept") < 1e-6, 1).otherwise(0)
+    return F.col("count") + F.when(F.col("count") - F.col("kept") < MIN_FREED, 1).otherwise(0)
 
 
 def _log_backoff(shorter_total: Column | float) -> Column:
@@ -105,18 +134,21 @@ def _log_backoff(shorter_total: Column | float) -> Column:
 
 
 def _with_ids(words: DataFrame, common_words: int) -> DataFrame:
-    """Rank the words of the highest counts, as many as fit in `common_words`."""
+    """Rank the words of the highest counts, as many as fit in `common_words` with the boundary."""
+    is_boundary = F.col("word") == BOUNDARY
+    boundary = words.where(is_boundary).select("word", F.lit(BOUNDARY_ID).cast("long"), "count")
+    words = words.where(~is_boundary)
     words = words.withColumn("group", F.pmod(F.xxhash64("word"), F.lit(_RANK_GROUPS)))
     # N tokens have fewer than sqrt(2 N) distinct counts, so these groups fit in one task.
     groups = words.groupBy("count", "group").agg(F.count("*").alias("size"))
-    last_rank = F.sum("size").over(Window.orderBy(F.desc("count"), "group"))
+    last_rank = BOUNDARY_ID + F.sum("size").over(Window.orderBy(F.desc("count"), "group"))
     groups = groups.withColumn("last_rank", last_rank).where(F.col("last_rank") <= common_words)
     words = words.join(F.broadcast(groups), ["count", "group"], "left")
     place = F.row_number().over(Window.partitionBy("last_rank").orderBy("word"))
     is_common = F.col("last_rank").isNotNull()
     ranked = words.where(is_common).withColumn("id", F.col("last_rank") + 1 - place)
     hashed = words.where(~is_common).withColumn("id", F.xxhash64("word").bitwiseOR(int(RARE)))
-    return ranked.union(hashed).select("word", "id", "count")
+    return ranked.union(hashed).select("word", "id", "count").union(boundary)
 
 
 def _spectrum(counts: DataFrame, weight: Column, max_discounted: int) -> dict[int, int]:
@@ -137,28 +169,32 @@ def _unigrams(
     return contexts.select(*words.columns, discounted, "total", log_prob, _log_backoff(total))
 
 
-def _bigrams(
-    pairs: DataFrame,
-    trigrams: DataFrame,
-    unigrams: DataFrame,
-    values: dict[int, list[float]],
-    total: float,
-) -> DataFrame:
+def _with_rare_counts(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    rare_words = words.where("id < 0").select("id", "count").toDF("second", "suffix_count")
+    completed = attach(pairs.where("second < 0").drop("suffix_count"), rare_words, "second")
+    return pairs.where("second > 0").unionByName(completed)
+
+
+def _as_contexts(pairs: DataFrame, trigrams: DataFrame) -> DataFrame:
+    """Bigrams with the discounted counts of their followers summed, after two words and one."""
     followers = trigrams.groupBy("first", "second").agg(
         F.sum("discounted").alias("kept"), F.sum("suffix_discounted").alias("kept_shorter")
     )
+    return pairs.select("first", "second", "count").join(followers, ["first", "second"], "left")
+
+
+def _bigrams(
+    pairs: DataFrame, trigrams: DataFrame, unigrams: DataFrame, values: dict[int, list[float]]
+) -> DataFrame:
     before = unigrams.select("id", "total", "log_backoff").toDF("first", "seen", "backed_off")
-    after = unigrams.where("total > count").select(F.col("id").alias("second"), "total")
-    pairs = attach(attach(pairs, before, "first"), after, "second", "left")
-    pairs = pairs.withColumn("suffix_total", F.coalesce("total", "suffix_count")).drop("total")
-    contexts = pairs.join(followers, ["first", "second"], "left")
+    after = unigrams.select("id", "total", "log_prob").toDF("second", "suffix_total", "shorter")
+    contexts = attach(attach(_as_contexts(pairs, trigrams), before, "first"), after, "second")
     log_prob = F.log10(_discounted("count", values[2]) / F.col("seen"))
-    shorter = F.log10(_discounted("suffix_count", values[1]) / total)
     return contexts.withColumn("total", _context_total()).select(
         *["first", "second", "count", "total", "suffix_total"],
         _discounted("count", values[2]).alias("discounted"),
         _log_backoff(F.col("suffix_total")),
-        (log_prob - F.col("backed_off") - shorter).alias("gain"),
+        (log_prob - F.col("backed_off") - F.col("shorter")).alias("gain"),
     )
 
 
@@ -181,7 +217,8 @@ def fit_katz(
 
     Counts up to `max_discounted` are discounted. By default every bigram and trigram is stored;
     with a higher `min_count`, those seen less often give their mass to the backoff. Every word is
-    in the model: `common_words` only bounds how many get short ids.
+    in the model: `common_words` only bounds how many get short ids. All n-grams around any other
+    word are held together, so it should stay large for a large corpus.
 
     A null or empty text is one boundary token. Without documents, every token is the unknown
     word and has probability 1.
@@ -190,34 +227,39 @@ def fit_katz(
     folder = folder or new_folder(spark, "katz")
 
     def save(name: str, rows: DataFrame) -> DataFrame:
-        stored = write_new(rows, subfolder(folder, name), compression="zstd")
+        stored = write_new(rows, subfolder(folder, name), **_COMPACT)
         release_shuffles(spark)
         return stored
 
     with Scratch(spark) as scratch:
-        words = scratch.store(_with_ids(scratch.store(count_words(docs)), common_words))
+        with Scratch(spark) as unranked:
+            words = scratch.store(_with_ids(unranked.store(count_words(docs)), common_words))
         tokens, n_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         release_shuffles(spark)
         common = share_common_words(words, count=F.col("count"))
-        counts = scratch.store(count_ngrams(docs, common, tokens, min_count))
-        release_shuffles(spark)
+        counts = save("counts", count_ngrams(docs, common, tokens, min_count))
 
+        tallies, is_bigram = counts.where("n_grams > 0"), F.col("is_bigram")
         spectra = {1: _spectrum(words, F.lit(1), max_discounted)} | {
-            n: _spectrum(counts.where(f"n = {n} AND n_grams > 0"), F.col("n_grams"), max_discounted)
+            n: _spectrum(tallies.where(is_bigram == (n == 2)), F.col("n_grams"), max_discounted)
             for n in (2, 3)
         }
         values = {n: good_turing_counts(spectra[n], max_discounted) for n in spectra}
         freed = sum(spectra[1].get(c, 0) * (c - value) for c, value in enumerate(values[1], 1))
-        total, freed = (tokens, freed) if freed >= 1e-6 else (tokens + 1, 1)
-
-        pairs = counted_bigrams(counts, words.where(F.col("count") >= min_count), scratch)
-        trigrams = save("trigrams", _trigrams(counted_trigrams(counts), values))
-        unigrams = save("unigrams", _unigrams(words, pairs, values, total))
-        contexts = unigrams.where(F.col("count") >= min_count)
-        bigrams = save("bigrams", _bigrams(pairs, trigrams, contexts, values, total))
+        total, freed = (tokens, freed) if freed >= MIN_FREED else (tokens + 1, 1)
+
+        pairs, starts_busy = counted_bigrams(counts), is_busy(F.col("first"), F.col("second"))
+        unigrams = _unigrams(words, _with_rare_counts(pairs, words), values, total)
+        unigrams = save("unigrams", unigrams)
+        busy = scratch.store(pairs.where(starts_busy))
+        followers = _trigrams(counted_trigrams(counts.where(starts_busy), busy), values)
+        busy = save("busy_bigrams", _as_contexts(busy, followers).fillna(0.0))
     summary = spark.range(1, numPartitions=1).select(
         F.lit(tokens).cast("long").alias("tokens"),
         F.lit(n_words).cast("long").alias("words"),
         F.lit(math.log10(freed / total)).alias("unknown_log_prob"),
+        F.lit(min_count).cast("long").alias("min_count"),
+        F.lit(values[2]).cast("array<double>").alias("bigram_discounts"),
+        F.lit(values[3]).cast("array<double>").alias("trigram_discounts"),
     )
-    return KatzModel(save("summary", summary), unigrams, bigrams, trigrams)
+    return KatzModel(save("summary", summary), unigrams, counts, busy)

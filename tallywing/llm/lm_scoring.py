@@ -10,11 +10,15 @@ Each token's log probability follows the backoff recursion, one table for each l
 The log backoff of an unseen context is 0. A level only adds to the one below, so it is evaluated
 in the shard that holds its part of the table, and only sums per document come back. Terms travel
 as whole multiples of 2^-38, which compress better and add up alike in any order.
+
+The model travels as whole-number counts. A shard has all followers of its contexts, so it works
+out their discounts and backoff weights itself. The tokens are scored in passes, each of which
+shuffles only some words' tokens and the n-grams around them.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -24,10 +28,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import blocks, group_equal, mix, runs
-from tallywing.llm.corpus import documents
-from tallywing.llm.katz import KatzModel, share_common_words
-from tallywing.llm.ngram_counts import NO_WORD, is_busy, split_tokens, word_ids
+from tallywing.llm.arrays import blocks, group_equal, mix, runs, tidily
+from tallywing.llm.corpus import documents, release_shuffles
+from tallywing.llm.katz import MIN_FREED, KatzModel, share_common_words
+from tallywing.llm.ngram_counts import (
+    BOUNDARY_ID,
+    NO_WORD,
+    counted_bigrams,
+    counted_trigrams,
+    is_busy,
+    split_tokens,
+    word_ids,
+)
 from tallywing.llm.parcels import (
     PARCELS,
     RECORDS_PER_CHUNK,
@@ -37,37 +49,57 @@ from tallywing.llm.parcels import (
     read_shards,
 )
 from tallywing.operators.combine import stack
+from tallywing.storage import Scratch, materialize
 
 # Kinds of parcel, in the order that a shard reads them: the tables, the tokens, and the sums.
-_UNIGRAMS, _BIGRAMS, _TRIGRAMS, _RARE_WORDS, _PAIRS, _WORD_SUMS, _PAIR_SUMS = range(7)
+_UNIGRAMS, _BIGRAMS, _TRIGRAMS, _AFTER_RARE, _PAIRS, _WORD_SUMS, _PAIR_SUMS = range(7)
 
 _SUMS = ["doc_id", "n_tokens", "n_known", "log_counts", "score"]
 
+_WORD_VALUES = ["count", "total", "log_prob", "log_backoff"]
+
 _STEPS_PER_UNIT = float(1 << 38)
 
-# Rough figures for sizing shards. They hold table entries or sums, and tokens only stream past.
-_TOKENS_PER_ENTRY, _SUMS_PER_DOCUMENT = 3, 16
+# A rough figure for sizing the shards that hold sums.
+_SUMS_PER_DOCUMENT = 16
 
 # No n-gram outside the thousand commonest can hold over a thousandth of the tokens.
 _COMMONEST = 1000
 
 
-def _rounded(value: Column) -> Column:
-    return F.rint(value * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
+def _rounded(value: np.ndarray | float) -> np.ndarray:
+    return np.rint(value * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
 
 
-def _word_values() -> dict[str, Column]:
+def _word_terms(word: dict[str, np.ndarray]) -> list[np.ndarray]:
     """Within a text each token is predicted once, and is once the last word of a context."""
-    return {
-        "log_count": _rounded(F.log10(F.col("count") + 1)),
-        "weight": _rounded(F.col("log_prob") + F.col("log_backoff")),
-    }
+    return [_rounded(np.log10(word["count"] + 1)), _rounded(word["log_prob"] + word["log_backoff"])]
+
+
+def _common_values(common: Broadcast, words: np.ndarray, *names: str) -> dict[str, np.ndarray]:
+    """The named values of common words, and 0 for rare ones."""
+    places = words.clip(0)
+    return {name: common.value[name][places] for name in names}
+
+
+def _context_cost(word: dict[str, np.ndarray]) -> np.ndarray:
+    """What a word takes from the gain of every stored bigram that it starts."""
+    return np.log10(word["total"].clip(1)) + word["log_backoff"]
+
+
+def _discounted(counts: np.ndarray, values: list[float]) -> np.ndarray:
+    small = np.array([0.0, *values]).take(counts.astype(np.int64), mode="clip")
+    return np.where(counts <= len(values), small, counts)
 
 
 def _address(
-    first: np.ndarray, second: np.ndarray, third: np.ndarray | int = NO_WORD
+    first: np.ndarray | int, second: np.ndarray, third: np.ndarray | int = NO_WORD
 ) -> np.ndarray:
-    """A trigram lies with the bigram that it starts with, unless that is busy."""
+    """A trigram lies with the bigram that it starts with, unless that is busy.
+
+    If its middle word is rare, it lies with that word and all other n-grams around it.
+    """
+    first = np.where(second < 0, NO_WORD, first)
     return mix(first, second, np.where(is_busy(first, second), third, NO_WORD))
 
 
@@ -80,20 +112,22 @@ def _send_sums(
 
 
 def _send_tokens(
-    common: Broadcast, exchange: Exchange, batches: Iterable[pa.RecordBatch]
+    common: Broadcast, turn: int, passes: int, exchange: Exchange, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Common words are scored here. Other words, and all pairs, go to the shard that knows them."""
+    """Common words are scored here. Each token then goes, with its two neighbours, to its shard."""
     for block in blocks(batches):
         tokens = split_tokens(block["text"])
-        words = word_ids(tokens.vocabulary, common.value)[tokens.codes]
-        docs, is_rare = block["doc_id"].to_numpy()[tokens.rows], words < 0
-        terms = [common.value[name][words.clip(0)] for name in ("log_count", "weight")]
-        yield _send_sums(exchange, _WORD_SUMS, docs, np.ones_like(is_rare), ~is_rare, *terms)
-        yield exchange.send(_RARE_WORDS, mix(words[is_rare]), words[is_rare], docs[is_rare])
-        before, after = np.roll(words, 1), np.where(tokens.is_boundary, NO_WORD, np.roll(words, -1))
+        vocabulary = word_ids(tokens.vocabulary, common.value)
+        words = vocabulary[tokens.codes]
+        at = np.flatnonzero((vocabulary % passes == turn)[tokens.codes])
+        after = np.where(tokens.is_boundary[at], NO_WORD, words.take(at + 1, mode="clip"))
+        ids, docs = (words[at - 1], words[at], after), block["doc_id"].to_numpy()[tokens.rows[at]]
+        values = _common_values(common, vocabulary, "count", "log_prob", "log_backoff")
+        terms = [term[tokens.codes[at]] for term in _word_terms(values)]
+        yield _send_sums(exchange, _WORD_SUMS, docs, np.ones(len(at)), ids[1] > 0, *terms)
         # Long ids compress better side by side than scattered among short ones.
-        order = np.lexsort([before < 0, is_rare, after < 0])
-        ids = [column[order] for column in (before, words, after)]
+        order = np.lexsort([column < 0 for column in ids])
+        ids = [column[order] for column in ids]
         yield exchange.send(_PAIRS, _address(*ids), *ids, docs[order])
 
 
@@ -101,9 +135,10 @@ def _send_table(
     exchange: Exchange, kind: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def send(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        columns = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
-        ids = columns[: kind - _UNIGRAMS + 1]
-        return exchange.send(kind, mix(*ids) if kind == _UNIGRAMS else _address(*ids), *columns)
+        table = pa.Table.from_batches(held)
+        columns = {name: table[name].to_numpy() for name in table.column_names}
+        ids = [columns.get(name, NO_WORD) for name in ("first", "second", "third")]
+        return exchange.send(kind, _address(*ids), *columns.values())
 
     held = []
     for batch in batches:
@@ -115,43 +150,40 @@ def _send_table(
         yield send(held)
 
 
-def _bigram_values(model: KatzModel, busy: bool) -> DataFrame:
-    """A pair's own gain rides along with either outcome for the token after it."""
-    if_backed_off = _rounded(F.col("gain") + F.col("log_backoff"))
-    if_stored = _rounded(F.col("gain") + F.log10(F.col("suffix_total") / F.col("total")))
-    chosen = model.bigrams.where(is_busy(F.col("first"), F.col("second")) == busy)
-    return chosen.select("first", "second", if_backed_off, if_stored)
-
-
 def _share_busy_bigrams(model: KatzModel) -> Broadcast:
     """Every shard needs the busy bigrams, of which there is a fixed number at most."""
-    columns = _bigram_values(model, busy=True).toArrow().columns
-    records = np.stack([column.to_numpy().view(np.int64) for column in columns])
-    return model.bigrams.sparkSession.sparkContext.broadcast(records)
+    busy = model.busy_bigrams.select("first", "second", "count", "kept", "kept_shorter")
+    columns = [column.to_numpy() for column in busy.toArrow().columns]
+    return busy.sparkSession.sparkContext.broadcast((np.stack(columns[:2]), np.stack(columns[2:])))
 
 
-def _table_parcels(model: KatzModel, exchange: Exchange) -> DataFrame:
-    """A shard gets some rare words, some bigrams, and the trigrams that start with those."""
-    count_ratio = _rounded(F.log10(F.col("discounted") / F.col("suffix_discounted")))
+def _table_parcels(model: KatzModel, pruned: bool, chosen: Column, exchange: Exchange) -> DataFrame:
+    """A shard gets some rare words, and the trigrams and bigrams that its tokens can be part of.
+
+    Unless trigrams were pruned, they tell of every bigram but those that end a text.
+    """
+    bigrams = counted_bigrams(model.counts).select("first", "second", "count")
+    contexts = bigrams.where(~is_busy(F.col("first"), F.col("second")))
+    values = [F.col(name).cast("double") for name in _WORD_VALUES]
     tables = {
-        _UNIGRAMS: model.unigrams.where("id < 0").select("id", *_word_values().values()),
-        _BIGRAMS: _bigram_values(model, busy=False),
-        _TRIGRAMS: model.trigrams.select("first", "second", "third", count_ratio),
+        _UNIGRAMS: model.unigrams.where("id < 0").select(F.col("id").alias("second"), *values),
+        _BIGRAMS: contexts if pruned else contexts.where(F.col("second") == BOUNDARY_ID),
+        _TRIGRAMS: counted_trigrams(model.counts, model.busy_bigrams),
     }
+    if pruned:
+        tables[_AFTER_RARE] = bigrams.where("first < 0").drop("count").toDF("second", "third")
     return stack(
-        table.toDF(*"abcd"[: len(table.columns)]).mapInArrow(
-            partial(_send_table, exchange, kind), PARCELS
-        )
+        table.where(chosen).mapInArrow(tidily(partial(_send_table, exchange, kind)), PARCELS)
         for kind, table in tables.items()
     )
 
 
 class _Table:
-    """One shard's part of a table: `n` id columns, then values."""
+    """One shard's part of a table: values by distinct hashed keys."""
 
-    def __init__(self, records: np.ndarray, n: int):
-        self._index = pd.Index(mix(*records[:n]))
-        self._values = [np.r_[column.view(np.float64), 0] for column in records[n:]]
+    def __init__(self, keys: np.ndarray, *values: np.ndarray):
+        self._index = pd.Index(keys)
+        self._values = [np.r_[column, 0] for column in values]
 
     def look_up(self, *ids: np.ndarray) -> list[np.ndarray]:
         """Whether each n-gram is stored, and its values, which are 0 if not."""
@@ -159,20 +191,75 @@ class _Table:
         return [places >= 0, *[values[places] for values in self._values]]
 
 
+def _context_sums(
+    trigrams: np.ndarray, weights: list[np.ndarray], bigrams: np.ndarray, busy: Broadcast
+) -> list[np.ndarray]:
+    """A shard's pairs of words, and for each its count and the sums of its trigrams' `weights`."""
+    ids, size = np.hstack([trigrams[:2], bigrams[:2]]), trigrams.shape[1]
+    places, keys = pd.factorize(mix(*ids))
+    sums = np.zeros((1 + len(weights), len(keys)))
+    sums[:] = [np.bincount(places[:size], part, len(keys)) for part in (trigrams[3], *weights)]
+    sums[0, places[size:]] = bigrams[2]
+    examples = np.empty(len(keys), np.int64)
+    examples[places] = np.arange(len(places))
+    pairs = ids.take(examples, axis=1)
+    own = [part.compress(~is_busy(*pairs), axis=1) for part in (pairs, sums)]
+    return [np.hstack(parts) for parts in zip(own, busy.value)]
+
+
+def _bigram_table(
+    pairs: np.ndarray, sums: np.ndarray, discounts: list[float], common: Broadcast, rare: _Table
+) -> _Table:
+    """A pair's own gain rides along with either outcome for the token after it.
+
+    The context cost of a rare first word is left to that word's own shard.
+    """
+    (first, second), (count, kept, kept_shorter) = pairs, sums
+    word, is_rare = _common_values(common, second, "total", "log_prob"), second < 0
+    _, _, word["total"][is_rare], word["log_prob"][is_rare], _ = rare.look_up(second[is_rare])
+    cost = _context_cost(_common_values(common, first, "total", "log_backoff"))
+    gain = np.log10(_discounted(count, discounts)) - cost - word["log_prob"]
+    total = count + (count - kept < MIN_FREED)
+    if_stored = gain + np.log10(word["total"] / total)
+    if_backed_off = if_stored + np.log10((total - kept) / (word["total"] - kept_shorter))
+    return _Table(mix(first, second), _rounded(if_backed_off), _rounded(if_stored))
+
+
+def _tables(
+    shard: Shard, discounts: dict[int, list[float]], common: Broadcast, busy: Broadcast
+) -> list[_Table]:
+    """A shard's rare words, bigrams and trigrams, and the bigrams that its rare words start."""
+    words = shard.take(_UNIGRAMS, 1 + len(_WORD_VALUES))
+    rare = _Table(mix(words[0]), *words[1:].view(np.float64))
+    bigrams, trigrams = shard.take(_BIGRAMS, 3), shard.take(_TRIGRAMS, 5)
+    weights = [_discounted(trigrams[3], discounts[3]), _discounted(trigrams[4], discounts[2])]
+    after_rare = np.hstack([trigrams[1:3, trigrams[1] < 0], shard.take(_AFTER_RARE, 2)])
+    return [
+        rare,
+        _bigram_table(*_context_sums(trigrams, weights, bigrams, busy), discounts[2], common, rare),
+        _Table(mix(*trigrams[:3]), _rounded(np.log10(weights[0] / weights[1]))),
+        _Table(pd.unique(mix(*after_rare))),
+    ]
+
+
 def _evaluate(
-    results: Exchange, unknown: float, busy: Broadcast, shard: Shard
+    results: Exchange, unknown: float, tables: Callable[[Shard], list[_Table]], shard: Shard
 ) -> Iterator[pa.RecordBatch]:
-    unigrams = _Table(shard.take(_UNIGRAMS, 3), 1)
-    bigrams = _Table(np.hstack([shard.take(_BIGRAMS, 4), busy.value]), 2)
-    trigrams = _Table(shard.take(_TRIGRAMS, 4), 3)
-    for words, docs in shard.stream(_RARE_WORDS):
-        is_known, log_count, weight = unigrams.look_up(words)
-        terms = np.zeros_like(docs), is_known, log_count, np.where(is_known, weight, unknown)
-        yield _send_sums(results, _WORD_SUMS, docs, *terms)
+    rare, bigrams, trigrams, after_rare = tables(shard)
     for first, second, third, docs in shard.stream(_PAIRS):
         _, if_backed_off, if_stored = bigrams.look_up(first, second)
         is_stored, count_ratio = trigrams.look_up(first, second, third)
         steps = np.where(is_stored, if_stored + count_ratio, if_backed_off)
+
+        at = np.flatnonzero(second < 0)
+        is_known, *values = rare.look_up(second[at])
+        word = dict(zip(_WORD_VALUES, values))
+        log_count, weight = _word_terms(word)
+        [starts_bigram] = after_rare.look_up(second[at], third[at])
+        weight = np.where(is_known, weight - starts_bigram * _rounded(_context_cost(word)), unknown)
+        terms = np.zeros(len(at)), is_known, log_count, weight + steps[at]
+        yield _send_sums(results, _WORD_SUMS, docs[at], *terms)
+        steps[at] = 0
         yield _send_sums(results, _PAIR_SUMS, docs[steps != 0], steps[steps != 0])
     for sums in shard.stream(_WORD_SUMS):
         yield results.send(_WORD_SUMS, mix(sums[0]), *sums)
@@ -190,8 +277,9 @@ def _add_up(shard: Shard) -> Iterator[pa.RecordBatch]:
 
 def _lanes(model: KatzModel, exchange: Exchange, tokens_per_lane: int) -> Column:
     """Into how many lanes a parcel's shard is split: several if it has a very common n-gram."""
-    bigrams = model.bigrams.where(~is_busy(F.col("first"), F.col("second")))
-    ngrams = stack([model.trigrams, bigrams.withColumn("third", F.lit(NO_WORD))])
+    bigrams = counted_bigrams(model.counts).where(~is_busy(F.col("first"), F.col("second")))
+    trigrams = counted_trigrams(model.counts, model.busy_bigrams)
+    ngrams = stack([trigrams, bigrams.withColumn("third", F.lit(NO_WORD))])
     ngrams = ngrams.select("first", "second", "third", "count")
     commonest = ngrams.where(F.col("count") >= tokens_per_lane).orderBy(F.desc("count"))
     *ids, counts = (column.to_numpy() for column in commonest.limit(_COMMONEST).toArrow().columns)
@@ -203,7 +291,7 @@ def _lanes(model: KatzModel, exchange: Exchange, tokens_per_lane: int) -> Column
 
 
 def score_documents(
-    docs: DataFrame, model: KatzModel, tokens_per_lane: int = RECORDS_PER_SHARD
+    docs: DataFrame, model: KatzModel, tokens_per_lane: int = RECORDS_PER_SHARD, passes: int = 2
 ) -> DataFrame:
     """One row per document: `doc_id`, `n_tokens`, `n_known`, `score`, `perplexity`, `base_score`.
 
@@ -213,26 +301,40 @@ def score_documents(
 
     Tokens stream past their shard's tables. Where an n-gram was counted over `tokens_per_lane`
     times, the shard's tokens are dealt over several lanes that each get a copy of its tables.
+    More `passes` give the same scores with less shuffle data on disk at once, but each reads the
+    texts again. The scores are computed when this is called, into the shared folder.
     """
-    docs, summary = documents(docs), model.summary.first()
-    exchange = Exchange.sized_for(docs.sparkSession, summary.tokens // _TOKENS_PER_ENTRY)
-    results = Exchange.sized_for(docs.sparkSession, _SUMS_PER_DOCUMENT * docs.count())
-    common = share_common_words(model.unigrams, **_word_values())
-    tables = exchange.route(_table_parcels(model, exchange))
-    tokens = exchange.dispatch(docs, partial(_send_tokens, common))
-
-    lanes = _lanes(model, exchange, tokens_per_lane)
-    tables = tables.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    tokens = tokens.withColumn("lane", F.pmod(F.xxhash64("records"), lanes))
-    shard = F.col("shard") + F.col("lane") * exchange.shards
-    parcels = tables.union(tokens).withColumn("shard", shard).drop("lane")
-
-    unknown = round(summary.unknown_log_prob * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
-    evaluate = partial(_evaluate, results, unknown, _share_busy_bigrams(model))
-    parts = results.route(read_shards(parcels, evaluate, PARCELS))
+    if passes < 1:
+        raise ValueError("Scoring takes at least one pass.")
+    docs, summary, spark = documents(docs), model.summary.first(), docs.sparkSession
+    # A shard holds up to one trigram for each training token; scored tokens only stream past.
+    exchange = Exchange.sized_for(spark, summary.tokens // passes)
+    results = Exchange.sized_for(spark, _SUMS_PER_DOCUMENT * docs.count())
+    common = share_common_words(model.unigrams, **{name: F.col(name) for name in _WORD_VALUES})
+    busy, lanes = _share_busy_bigrams(model), _lanes(model, exchange, tokens_per_lane)
+    read_tables = partial(_tables, discounts=model.discounts(), common=common, busy=busy)
+    evaluate = partial(_evaluate, results, _rounded(summary.unknown_log_prob), read_tables)
     schema = ", ".join(["doc_id long", *[f"{name} double" for name in _SUMS[1:]]])
+
+    def sums_of(turn: int) -> DataFrame:
+        chosen = F.pmod("second", F.lit(passes)) == turn
+        tables = exchange.route(_table_parcels(model, summary.min_count > 1, chosen, exchange))
+        tokens = exchange.dispatch(docs, partial(_send_tokens, common, turn, passes))
+        tables = tables.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        tokens = tokens.withColumn("lane", F.pmod(F.xxhash64("records"), lanes))
+        shard = F.col("shard") + F.col("lane") * exchange.shards
+        parcels = tables.union(tokens).withColumn("shard", shard).drop("lane")
+        return read_shards(results.route(read_shards(parcels, evaluate, PARCELS)), _add_up, schema)
+
+    with Scratch(spark) as scratch:
+        parts = []
+        for turn in range(passes):
+            parts.append(scratch.store(sums_of(turn)))
+            release_shuffles(spark)
+        totals = [F.sum(name).alias(name) for name in _SUMS[1:]]
+        sums = materialize(stack(parts).groupBy("doc_id").agg(*totals))
     score, log_total = F.col("score"), math.log10(summary.tokens + summary.words + 1)
-    return read_shards(parts, _add_up, schema).select(
+    return sums.select(
         *[F.col(name).cast("long") for name in ("doc_id", "n_tokens", "n_known")],
         score.alias("score"),
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),

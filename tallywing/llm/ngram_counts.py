@@ -15,17 +15,24 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywing.llm.arrays import as_bytes, blocks, group_equal, hash_all, mix, split_words, tidily
-from tallywing.llm.corpus import attach
+from tallywing.llm.arrays import (
+    as_bytes,
+    blocks,
+    group_equal,
+    hash_all,
+    mix,
+    runs,
+    split_words,
+    tidily,
+)
 from tallywing.llm.parcels import RECORDS_PER_SHARD, Exchange, Shard, read_shards
-from tallywing.storage import Scratch
 
 # The boundary is the empty word, which no text contains.
 BOUNDARY = ""
 
-# A common word's id is its rank from 1, which compresses well. Any other word's id is its hash
-# with the sign bit set. Id 0 stands where a text has no further word.
-NO_WORD = 0
+# A common word's id is its rank after the boundary, which compresses well. Any other word's id is
+# its hash with the sign bit set. Id 0 stands where a text has no further word.
+NO_WORD, BOUNDARY_ID = 0, 1
 RARE = np.int64(-1 << 63)
 
 # A pair of words that both rank this high is *busy*: its trigrams are spread over all shards. Any
@@ -34,11 +41,13 @@ BUSY_WORDS = 256
 
 _Ids = TypeVar("_Ids", np.ndarray, Column)
 
+# The pairs that start with a word this infrequent share a shard, so the word is stored in one run.
+_TOKENS_TOGETHER = RECORDS_PER_SHARD // 16
+
 _BY_PAIR, _SPREAD = range(2)
 
-_COUNTS = (
-    "n long, first long, second long, third long, count long, suffix_count long, n_grams long"
-)
+_NUMBERS = ["first", "second", "third", "count", "suffix_count", "word_count"]
+_COUNTS = ", ".join([*[f"{name} long" for name in _NUMBERS], "is_bigram boolean", "n_grams long"])
 
 
 class Tokens(NamedTuple):
@@ -112,7 +121,8 @@ def _send_trigrams(
         # A busy pair's own shard gets only its total.
         spread[0] = NO_WORD
         by_pair = np.hstack([trigrams.compress(~is_spread, axis=1), _add_equal(spread)])
-        yield exchange.send(_BY_PAIR, mix(by_pair[1], by_pair[2]), *by_pair)
+        is_split = common.value["count"][by_pair[1].clip(0)] > _TOKENS_TOGETHER
+        yield exchange.send(_BY_PAIR, mix(by_pair[1], by_pair[2] * is_split), *by_pair)
 
 
 def _add_stream(chunks: Iterable[np.ndarray]) -> np.ndarray:
@@ -126,59 +136,71 @@ def _add_stream(chunks: Iterable[np.ndarray]) -> np.ndarray:
 
 
 def _count_shard(common: Broadcast, min_count: int, shard: Shard) -> Iterator[pa.RecordBatch]:
-    def as_rows(**columns: np.ndarray | int) -> pa.RecordBatch:
-        size, names = len(columns["count"]), [field.split()[0] for field in _COUNTS.split(",")]
-        return pa.record_batch({name: np.full(size, columns.get(name, 0)) for name in names})
-
-    def report(n: int, count: np.ndarray, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-        kept = np.flatnonzero(count >= min_count)
-        yield as_rows(n=n, count=count[kept], **{name: columns[name][kept] for name in columns})
-        count, n_grams = np.unique(count, return_counts=True)
-        yield as_rows(n=n, count=count, n_grams=n_grams)
-
-    first, second, third, count = _add_stream(shard.stream(_BY_PAIR))
-    order, starts, sizes = group_equal(mix(second, third))
-    pair_count, suffix_count = np.add.reduceat(count[order], starts), np.empty_like(count)
-    suffix_count[order] = np.repeat(pair_count, sizes)
-    pair = {"first": second[order[starts]], "second": third[order[starts]]}
-    word_count = common.value["count"][pair["second"].clip(0)].astype(np.int64)
-    yield from report(2, pair_count, **pair, suffix_count=word_count)
-
-    whole = first != NO_WORD
-    words = {"first": first[whole], "second": second[whole], "third": third[whole]}
-    yield from report(3, count[whole], **words, suffix_count=suffix_count[whole])
+    def as_rows(kept: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+        size = np.count_nonzero(kept)
+        blank = dict.fromkeys(_NUMBERS, np.zeros(size, np.int64))
+        blank |= {"is_bigram": np.zeros(size, bool), "n_grams": pa.nulls(size, pa.int64())}
+        return pa.record_batch(blank | {name: column[kept] for name, column in columns.items()})
+
+    def spectrum(counts: np.ndarray, of_bigrams: bool) -> pa.RecordBatch:
+        count, n_grams = np.unique(counts, return_counts=True)
+        is_bigram = np.full(len(count), of_bigrams)
+        return as_rows(n_grams > 0, count=count, is_bigram=is_bigram, n_grams=n_grams)
+
+    records = _add_stream(shard.stream(_BY_PAIR))
+    order, _, _ = group_equal(mix(records[1], records[2]))
+    order = order[group_equal(mix(records[1][order]))[0]]
+    first, second, third, count = records.take(order, axis=1)
+    starts, sizes = runs(mix(second, third))
+    pair_count, is_bigram = np.add.reduceat(count, starts), np.zeros(len(count), bool)
+    is_bigram[starts] = pair_count >= min_count
+    is_trigram = (first != NO_WORD) & (count >= min_count)
+    yield as_rows(
+        is_trigram | is_bigram,
+        first=np.where(is_trigram, first, NO_WORD),
+        second=second,
+        third=third,
+        count=count * is_trigram,
+        suffix_count=np.repeat(pair_count, sizes),
+        word_count=common.value["count"][third.clip(0)].astype(np.int64),
+        is_bigram=is_bigram,
+    )
+    yield spectrum(pair_count, of_bigrams=True)
+    yield spectrum(count[first != NO_WORD], of_bigrams=False)
+
     first, second, third, count = _add_stream(shard.stream(_SPREAD))
-    yield from report(3, count, first=first, second=second, third=third)
+    yield as_rows(count >= min_count, first=first, second=second, third=third, count=count)
+    yield spectrum(count, of_bigrams=False)
 
 
 def count_ngrams(docs: DataFrame, common: Broadcast, tokens: int, min_count: int) -> DataFrame:
-    """Exact counts of the bigrams and trigrams (`n` 2 and 3) among so many `tokens`.
+    """Exact counts of the bigrams and trigrams seen `min_count` times or more in so many `tokens`.
 
-    A row whose `n_grams` is 0 is an n-gram seen `min_count` times or more: its word ids, its
-    `count` and the `suffix_count` of its words after the first. The other rows tell how many
-    `n_grams` of one shard have a `count`, whether they are kept or not.
+    A row has a trigram's word ids and `count`, the `suffix_count` of its last two words and the
+    `word_count` of its last. Of the rows that end in the same two words, the one with `is_bigram`
+    also stands for that bigram, and for nothing else if `first` is no word. Rows with `n_grams`
+    instead tell how many bigrams or trigrams of one shard have a `count`, kept or not.
 
     Trigrams are added up in each block and sharded by their last two words, so one shuffle
-    yields both orders. `suffix_count` is left at 0 for a rare word and for a busy pair.
+    yields both orders. `word_count` is left at 0 for a rare word, and `suffix_count` for a
+    trigram that ends in a busy pair.
     """
     exchange = Exchange.sized_for(docs.sparkSession, 2 * tokens)
     sent = exchange.dispatch(docs, partial(_send_trigrams, common))
     return read_shards(sent, partial(_count_shard, common, min_count), _COUNTS)
 
 
-def counted_bigrams(counts: DataFrame, words: DataFrame, scratch: Scratch) -> DataFrame:
-    """The bigrams in the stored result of `count_ngrams`, all with their `suffix_count`."""
-    bigrams = counts.where("n = 2 AND n_grams = 0").drop("n", "third", "n_grams")
-    rare_words = words.where("id < 0").select("id", "count").toDF("second", "suffix_count")
-    completed = attach(bigrams.where("second < 0").drop("suffix_count"), rare_words, "second")
-    return bigrams.where("second > 0").unionByName(scratch.store(completed))
+def counted_bigrams(counts: DataFrame) -> DataFrame:
+    """The bigrams in the result of `count_ngrams`; `suffix_count` is 0 for a rare word."""
+    bigrams = counts.where("is_bigram AND n_grams IS NULL")
+    bigrams = bigrams.select("second", "third", "suffix_count", "word_count")
+    return bigrams.toDF("first", "second", "count", "suffix_count")
 
 
-def counted_trigrams(counts: DataFrame) -> DataFrame:
+def counted_trigrams(counts: DataFrame, busy_bigrams: DataFrame) -> DataFrame:
     """The trigrams likewise, all with their `suffix_count`. There are few busy pairs to look up."""
-    bigrams = counts.where("n = 2 AND n_grams = 0").select("first", "second", "count")
-    busy = bigrams.where(is_busy(F.col("first"), F.col("second")))
-    busy = F.broadcast(busy.toDF("second", "third", "busy_count"))
+    busy = busy_bigrams.select("first", "second", "count").toDF("second", "third", "busy_count")
     suffix_count = F.coalesce("busy_count", "suffix_count").alias("suffix_count")
-    trigrams = counts.where("n = 3 AND n_grams = 0").join(busy, ["second", "third"], "left")
+    trigrams = counts.where(F.col("first") != NO_WORD)
+    trigrams = trigrams.join(F.broadcast(busy), ["second", "third"], "left")
     return trigrams.select("first", "second", "third", "count", suffix_count)

@@ -1,10 +1,12 @@
 """The Katz model against the textbook recursion over dictionaries."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallywing.llm.katz import KatzModel, fit_katz, good_turing_counts
@@ -107,6 +109,27 @@ def test_rare_words_and_busy_bigrams_change_no_score(spark, training, stored):
     )
 
 
+@pytest.mark.parametrize(("common_words", "passes"), [(25, 3), (1 << 20, 1)])
+def test_a_pruned_model_scores_alike_in_any_number_of_passes(spark, training, common_words, passes):
+    pruned = fit_katz(corpus(spark, training), min_count=2, common_words=common_words)
+    texts = [*training[::9], prose(999, 500, 9000), ""]
+    rows = by_id(score_documents(corpus(spark, texts), pruned, passes=passes))
+    model = PlainKatz(training, min_count=2)
+    assert [rows[n]["score"] for n in range(len(texts))] == pytest.approx(
+        [model.score(text) for text in texts], rel=1e-9
+    )
+
+
+def test_the_whole_model_is_stored_in_about_one_row_per_trigram(spark, tmp_path):
+    rng = random.Random(7)
+    training = [" ".join(f"w{rng.randrange(3000)}" for _ in range(400)) for _ in range(50)]
+    model = fit_katz(corpus(spark, training), str(tmp_path))
+    sizes = Counter(len(gram) for gram in PlainKatz(training).counts)
+    assert (model.bigrams.count(), model.trigrams.count()) == (sizes[2], sizes[3])
+    rows = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert rows < sizes[1] + sizes[3] + sizes[2] / 2
+
+
 def test_every_stored_distribution_sums_to_one(stored):
     entries = {(row.id,): row for row in stored.unigrams.collect()}
     words = [word for (word,) in entries] + ["unknown"]
