@@ -52,7 +52,9 @@ def _workbook_sources(args: Namespace) -> list[tuple[str, str | None]]:
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Clean a folder of workbooks into a table, a quality report and a CSV export."""
     sources, dedup = _workbook_sources(args), not args.keep_repeats
-    prepared = prepare.prepare_workbooks(spark, sources, args.output, dedup, args.date_formats)
+    prepared = prepare.prepare_workbooks(
+        spark, sources, args.output, dedup, args.date_formats, not args.plain_csv
+    )
     prepared.report["quality"].show(truncate=False, vertical=True)
 
 
@@ -60,7 +62,9 @@ def _prepare_sheets(spark: SparkSession, args: Namespace) -> None:
     """The same as prepare, from two Parquet tables of rows taken out of the workbooks."""
     sheets = spark.read.parquet(args.forest), spark.read.parquet(args.grassland)
     dedup = not args.keep_repeats
-    prepared = prepare.prepare_sheets(*sheets, args.output, dedup, args.date_formats)
+    prepared = prepare.prepare_sheets(
+        *sheets, args.output, dedup, args.date_formats, not args.plain_csv
+    )
     prepared.report["quality"].show(truncate=False, vertical=True)
 
 
@@ -166,6 +170,7 @@ def _parser() -> ArgumentParser:
     delivering = command(_deliver, "workbooks", "output")
     for options in (preparing, preparing_sheets):
         options.add_argument("--keep-repeats", action="store_true", help="do not deduplicate")
+        options.add_argument("--plain-csv", action="store_true", help="do not gzip the export")
 
     loading = command(_load, "exports", "database")
     loading.add_argument("--location", help="folder of the database, if it has to be created")

@@ -1,6 +1,8 @@
 """The preparation job: raw rows to the clean table, its quality report and its CSV export.
 
 An output folder receives `clean` (Parquet), `export` (CSV) and the tables under `report`.
+As plain text the export is many times the size of the table, so it is gzipped unless `compress`
+is off.
 """
 
 import logging
@@ -71,6 +73,7 @@ def prepare(
     order: Sequence[str] = SHEET_ORDER,
     dedup: bool = True,
     date_formats: Sequence[str] = DATE_FORMATS,
+    compress: bool = True,
 ) -> Preparation:
     """Clean aligned raw rows once, then export and report from the stored table."""
     spark = raw.sparkSession
@@ -80,7 +83,7 @@ def prepare(
     _, report = run_together(
         spark,
         [
-            partial(write_export, observations, export),
+            partial(write_export, observations, export, compress),
             partial(write_tables, spark, tables, report_folder),
         ],
     )
@@ -93,9 +96,11 @@ def prepare_sheets(
     output: str,
     dedup: bool = True,
     date_formats: Sequence[str] = DATE_FORMATS,
+    compress: bool = True,
 ) -> Preparation:
     """Run the preparation job on rows already taken out of each habitat's workbooks."""
-    return prepare(combine_habitats(forest, grassland), output, SHEET_ORDER, dedup, date_formats)
+    raw = combine_habitats(forest, grassland)
+    return prepare(raw, output, SHEET_ORDER, dedup, date_formats, compress)
 
 
 def prepare_workbooks(
@@ -104,9 +109,10 @@ def prepare_workbooks(
     output: str,
     dedup: bool = True,
     date_formats: Sequence[str] = DATE_FORMATS,
+    compress: bool = True,
 ) -> Preparation:
     """Run the preparation job on workbooks: one path, or paths that come with their habitats."""
     delivery = ingest_workbooks(spark, sources, output)
-    prepared = prepare(delivery.rows, output, WORKBOOK_ORDER, dedup, date_formats)
+    prepared = prepare(delivery.rows, output, WORKBOOK_ORDER, dedup, date_formats, compress)
     prepared.report["sheets"] = delivery.account
     return prepared

@@ -47,9 +47,9 @@ def sheets_to_full_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the whole archive as CSV and read it back."""
+    """Export the whole archive as gzipped CSV and read it back."""
     folder = new_folder(spark, "export")
-    write_export(spread(read_table(spark, data_dir, "observations")), folder)
+    write_export(spread(read_table(spark, data_dir, "observations")), folder, compress=True)
     return read_export(spark, folder)
 
 

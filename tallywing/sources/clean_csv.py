@@ -19,6 +19,9 @@ DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 # Quoted line breaks make a file unsplittable, so files are kept to about 100 MB.
 RECORDS_PER_FILE = 250_000
 
+# Records repeat long labels, so even the fastest level saves most of the bytes.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def _as_exported(field: Field) -> Column:
     value = F.col(field.name)
@@ -27,14 +30,16 @@ def _as_exported(field: Field) -> Column:
     return finite(value) if field.type == "double" else value
 
 
-def write_export(observations: DataFrame, folder: str) -> None:
+def write_export(observations: DataFrame, folder: str, compress: bool = False) -> None:
     """Replace the export in `folder` and verify its header.
 
     Flags are written True or False. Nulls, empty text and non-finite numbers are empty fields.
+    With `compress` the same text goes into `.csv.gz` files, which every reader here accepts.
     """
     check_replaceable(observations.sparkSession, folder)
     columns = [_as_exported(field).alias(field.header) for field in CLEAN_FIELDS]
-    observations.select(columns).write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
+    writer = observations.select(columns).write.options(**(GZIP if compress else {}))
+    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
         folder,
         mode="overwrite",
         emptyValue="",

@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 HEADER_NAMES = {field.name: [field.header] for field in CLEAN_FIELDS}
 
+EXTENSIONS = ("csv", "csv.gz")
+
 GOOD, MISFIT, BROKEN = "good", "misfit", "broken"
 
 
@@ -35,7 +37,7 @@ def export_blocks(
     """The exports at `source`, a folder, one file or a packed table of files, as record blocks."""
     if is_packed(source):
         return packed_blocks(spark.read.parquet(str(source)), limits)
-    listing = Listing(spark, [source], list_files(spark, source, "csv"), "csv")
+    listing = Listing(spark, [source], list_files(spark, source, *EXTENSIONS), *EXTENSIONS)
     return loose_blocks(listing, limits, scratch)
 
 

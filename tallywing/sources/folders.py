@@ -35,29 +35,35 @@ class LooseFile(NamedTuple):
     length: int
 
 
-def listing_options(extension: str) -> dict[str, str]:
-    """Reader options that find all files with an extension, in any case and any subfolder."""
-    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
-    return {"pathGlobFilter": f"*.{any_case}", "recursiveFileLookup": "true"}
+def listing_options(*extensions: str) -> dict[str, str]:
+    """Reader options that find all files with these extensions, in any case and any subfolder."""
+    any_case = re.sub("[a-z]", lambda hit: f"[{hit[0]}{hit[0].upper()}]", ",".join(extensions))
+    return {"pathGlobFilter": f"*.{{{any_case}}}", "recursiveFileLookup": "true"}
 
 
-def _walk(file_system: Any, folder: Any, below: str, extension: str) -> Iterator[LooseFile]:
+def _extension_of(path: str, extensions: Sequence[str]) -> str | None:
+    return next((known for known in extensions if path.lower().endswith(f".{known}")), None)
+
+
+def _walk(
+    file_system: Any, folder: Any, below: str, extensions: Sequence[str]
+) -> Iterator[LooseFile]:
     for status in file_system.listStatus(folder):
         path = status.getPath().toString()
         name = posixpath.basename(path)
         if status.isDirectory():
             if not _UNFINISHED.fullmatch(name):
-                yield from _walk(file_system, status.getPath(), f"{below}{name}/", extension)
-        elif name.lower().endswith(f".{extension}"):
+                yield from _walk(file_system, status.getPath(), f"{below}{name}/", extensions)
+        elif _extension_of(name, extensions):
             yield LooseFile(path, below + name, status.getLen())
 
 
-def list_files(spark: SparkSession, source: str, extension: str) -> list[LooseFile]:
-    """The files with an extension, in any case, anywhere in a folder; or else the file itself."""
+def list_files(spark: SparkSession, source: str, *extensions: str) -> list[LooseFile]:
+    """The files with these extensions, in any case, anywhere in a folder; or the file itself."""
     file_system, location = locate(spark, str(source))
     status = file_system.getFileStatus(location)
     if status.isDirectory():
-        return sorted(_walk(file_system, status.getPath(), "", extension))
+        return sorted(_walk(file_system, status.getPath(), "", extensions))
     return [LooseFile(status.getPath().toString(), location.getName(), status.getLen())]
 
 
@@ -87,25 +93,25 @@ class Listing:
     """
 
     def __init__(
-        self, spark: SparkSession, sources: list[str], files: list[LooseFile], extension: str
+        self, spark: SparkSession, sources: list[str], files: list[LooseFile], *extensions: str
     ):
-        self._spark, self._files, self._extension = spark, files, extension
+        self._spark, self._files, self._extensions = spark, files, extensions
         self._roots = [str(path) for path in sources if not _is_hidden_file(spark, str(path))]
         # Spark does look into a hidden folder that it is given by name.
         concealed = [file for file in files if _HIDDEN.search(posixpath.dirname(file.below))]
         self._roots += sorted({posixpath.dirname(file.path) for file in concealed})
         self._copies: dict[str, str] = {}
-        suffix = f".{extension}"
         unseen = [
             path
             for path, _, _ in files
-            if _HIDDEN.search(posixpath.basename(path)) or not path.lower().endswith(suffix)
+            if _HIDDEN.search(posixpath.basename(path)) or not _extension_of(path, extensions)
         ]
         if unseen:
             folder = full_path(spark, new_folder(spark, "renamed"))
             self._roots.append(folder)
             for number, path in enumerate(unseen):
-                self._copies[path] = subfolder(folder, f"{number}{suffix}")
+                extension = _extension_of(path, extensions) or extensions[0]
+                self._copies[path] = subfolder(folder, f"{number}.{extension}")
             run_together(spark, [partial(_copy, spark, *pair) for pair in self._copies.items()])
 
     def table(self, number: str, **more: Sequence[str | None]) -> DataFrame:
@@ -126,4 +132,4 @@ class Listing:
         """The contents of the listed files that have any; `scanned_path` tells them apart."""
         literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root) for root in self._roots]
         reader = self._spark.read.format(source_format).schema(schema)
-        return reader.options(**listing_options(self._extension), **options).load(literal)
+        return reader.options(**listing_options(*self._extensions), **options).load(literal)

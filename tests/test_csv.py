@@ -1,17 +1,20 @@
 """Writing exports and reading drifting ones, checked against Python's own CSV reader."""
 
+import gzip
 import logging
 import math
 import random
 import re
 from datetime import date, datetime
 from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallywing.plans import ingest
+from tallywing.plans import ingest, prepare
 from tallywing.plans import queries as jobs
 from tallywing.schema import CLEAN_FIELDS, EXPORT_HEADER
 from tallywing.sources import delivered_csv
@@ -23,7 +26,7 @@ from tallywing.storage import Scratch
 from tallywing.warehouse.queries import orphan_counts
 from tests.support.compare import assert_same_rows, rows_of, run_sql, values
 from tests.support.files import csv_text, read_csv
-from tests.support.tables import arrow_table, read_rows, table
+from tests.support.tables import arrow_table, read_rows, table, write_data_folder
 
 
 def fitting_records(data_dir):
@@ -266,6 +269,29 @@ def test_the_export_is_plain_csv_and_a_rerun_replaces_it(spark, tmp_path):
     assert dict(zip(header, record)).items() >= written.items()
 
 
+def test_the_round_trip_goes_through_gzipped_csv(spark, tmp_path):
+    rows = [{"visit": n, "disturbance": ' a "loud",\r\nroad\t'} for n in range(2000)]
+    folder = write_data_folder(tmp_path, observations=rows)
+    read_back = jobs.export_round_trip(spark, folder)
+    assert_same_rows(rows_of(read_back), rows_of(table(spark, "observations", *rows)))
+
+    stored = [Path(urlparse(name).path).read_bytes() for name in read_back.inputFiles()]
+    texts = [gzip.decompress(content).decode("utf-8") for content in stored]
+    assert all(read_csv(text)[0] == EXPORT_HEADER for text in texts)
+    assert sum(map(len, stored)) * 4 < sum(map(len, texts))
+
+
+@pytest.mark.parametrize(("compress", "suffix"), [(True, ".csv.gz"), (False, ".csv")])
+def test_a_prepared_export_can_be_delivered_in_either_form(spark, tmp_path, compress, suffix):
+    sheets = table(spark, "forest_sheets", {}), table(spark, "grassland_sheets")
+    prepare.prepare_sheets(*sheets, str(tmp_path), compress=compress)
+    [file] = (tmp_path / "export").glob(f"part-*{suffix}")
+    for name in (f"_hidden{suffix}", f"loud{suffix}".upper()):
+        file.with_name(name).write_bytes(file.read_bytes())
+    delivered = ingest.reload_exports(spark, str(file.parent), str(tmp_path / "out")).rows
+    assert values(delivered, "habitat_source") == ["Forest"] * 3
+
+
 def test_an_export_with_shifted_columns_is_not_read(spark, tmp_path):
     (tmp_path / "part.csv").write_text(csv_text([EXPORT_HEADER[::-1], [""] * 43]))
     with pytest.raises(ValueError, match="43 clean columns in order"):
