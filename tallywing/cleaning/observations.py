@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallywing.cleaning import rules
 from tallywing.cleaning.layout import SHEET_ORDER
@@ -11,7 +12,7 @@ from tallywing.cleaning.readings import cap_outliers, group_medians, impute_medi
 from tallywing.functions.parsing import DATE_FORMATS
 from tallywing.operators.combine import Lookup
 from tallywing.operators.dedup import count_copies, keep_first
-from tallywing.schema import CLEAN_COLUMNS, SIGHTING_KEY, UNIT_HABITAT
+from tallywing.schema import CLEAN_COLUMNS, SIGHTING_KEY, SURVEY_KEY, UNIT_HABITAT
 from tallywing.storage import run_together
 
 # Open grassland runs warmer than forest, so each habitat has temperature fences of its own.
@@ -41,18 +42,31 @@ def correct_readings(parsed: DataFrame, fences: Lookup, medians: Lookup) -> Data
     return impute_median(cap_outliers(parsed, "temperature", fences), "humidity", medians)
 
 
+def _finish(parsed: DataFrame, raw: DataFrame) -> DataFrame:
+    corrected = correct_readings(parsed, *reading_statistics(raw))
+    return corrected.transform(rules.derive_calendar).transform(rules.derive_risk)
+
+
+def _first_sightings(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first row of each sighting, with the rows of a park and of a survey side by side.
+
+    Spark sorts quickly by the first key and compares whole rows where that ties. Parks are few,
+    so a number that also tells surveys apart leads. It follows from the key, and splits no group.
+    """
+    survey = F.shiftleft(F.xxhash64("admin_unit_code"), 40).bitwiseOR(
+        F.shiftrightunsigned(F.xxhash64(*SURVEY_KEY), 24)
+    )
+    numbered = rows.withColumn("_survey", survey)
+    return keep_first(numbered, ["_survey", *SIGHTING_KEY], order).drop("_survey")
+
+
 def apply_rules(raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Every raw row cleaned, with `capped` and `imputed` marking the readings that changed.
 
     Fences and medians come from all rows. They are computed when this is called, each from a
     scan of its own few columns.
     """
-    return (
-        rules.parse_text(raw, date_formats)
-        .transform(correct_readings, *reading_statistics(raw))
-        .transform(rules.derive_calendar)
-        .transform(rules.derive_risk)
-    )
+    return _finish(rules.parse_text(raw, date_formats), raw)
 
 
 def clean_observations(
@@ -65,10 +79,17 @@ def clean_observations(
 
     With `dedup`, only the first row of each sighting is kept, after all rows have counted
     towards fences and medians. The rows are shuffled once, for deduplication, or not at all.
+    Unless the `order` needs them, rules outside the key run after that, on the rows that remain.
     """
     position = [name for name in order if name not in CLEAN_COLUMNS]
-    clean = apply_rules(raw, date_formats).select(*position, *CLEAN_COLUMNS)
-    return keep_first(clean, SIGHTING_KEY, order) if dedup else clean
+    other_rules = rules.text_rules(date_formats)
+    key_rules = {name: other_rules.pop(name) for name in SIGHTING_KEY if name in other_rules}
+    is_ordered = all(name in raw.columns and name not in other_rules for name in order)
+    rows = raw.withColumns(key_rules)
+    if dedup and is_ordered:
+        rows = _first_sightings(rows, order)
+    clean = _finish(rows.withColumns(other_rules), raw).select(*position, *CLEAN_COLUMNS)
+    return _first_sightings(clean, order) if dedup and not is_ordered else clean
 
 
 def sighting_keys(

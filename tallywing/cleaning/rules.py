@@ -67,11 +67,14 @@ def condition_labels() -> dict[str, Column]:
     }
 
 
+def text_rules(date_formats: Sequence[str] = DATE_FORMATS) -> dict[str, Column]:
+    """All the rules that read text."""
+    return dates_and_times(date_formats) | readings() | normalized_fields() | condition_labels()
+
+
 def parse_text(raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Apply all the rules that read text."""
-    return raw.withColumns(
-        dates_and_times(date_formats) | readings() | normalized_fields() | condition_labels()
-    )
+    return raw.withColumns(text_rules(date_formats))
 
 
 def derive_calendar(parsed: DataFrame) -> DataFrame:

@@ -6,7 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywing.catalogue import all_queries
+from tallywing.cleaning.layout import combine_habitats
+from tallywing.cleaning.observations import clean_observations
 from tallywing.operators.dedup import count_copies, keep_first
+from tests.support.compare import values
+from tests.support.tables import table
 
 QUERIES = all_queries()
 DECLARATIVE = [
@@ -91,3 +95,14 @@ def test_copies_are_dropped_before_the_shuffle(spark, deduplicate):
     copies = spark.range(1000, numPartitions=4).withColumn("key", F.col("id") < 990)
     below_shuffle = plan_of(deduplicate(copies, ["key"], ["id"])).split("Exchange")[-1]
     assert re.search("WindowGroupLimit.*Partial|partial_min", below_shuffle)
+
+
+def test_sightings_are_sorted_by_a_number_and_shuffled_without_their_labels(spark):
+    forest = table(spark, "forest_sheets", {"visit": "10"}, {"visit": "9"})
+    raw = combine_habitats(forest, table(spark, "grassland_sheets")).localCheckpoint()
+    clean = clean_observations(raw)
+    below_shuffle = plan_of(clean).split("Exchange hashpartitioning")[1]
+    assert re.search(r"Sort \[_survey#\d+L", below_shuffle)
+    assert not re.search("Broadcast|sky_clean|wind_category", below_shuffle.split("Scan")[0])
+    assert values(clean, "visit") == [10]
+    assert values(clean_observations(raw, order=["visit"]), "visit") == [9]
