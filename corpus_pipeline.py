@@ -15,7 +15,7 @@ from tallywing.llm.corpus import (
     attach,
     join_by_document,
     one_row_per_document,
-    release_shuffles,
+    releasing_shuffles,
     without_lines,
     write_new,
 )
@@ -97,6 +97,6 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_new(stage(spark, docs, sf_dir), subfolder(output, name))
-        release_shuffles(spark)
+        with releasing_shuffles(spark):
+            docs = write_new(stage(spark, docs, sf_dir), subfolder(output, name))
     return docs

@@ -9,12 +9,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 
 BLOCK_BYTES = 4 << 20
 
 # The seed of Spark's xxhash64, so that hashes agree on both sides.
 HASH_SEED = 42
 
+# The constants of XXH64.
+_P1, _P2, _P3, _P4, _P5 = (
+    np.uint64(0x9E3779B185EBCA87),
+    np.uint64(0xC2B2AE3D27D4EB4F),
+    np.uint64(0x165667B19E3779F9),
+    np.uint64(0x85EBCA77C2B2AE63),
+    np.uint64(0x27D4EB2F165667C5),
+)
+
+# So many 64-bit values stay in the processor's cache from one operation to the next.
+_CACHED_VALUES = 1 << 14
+
 Task = Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
@@ -29,6 +42,9 @@ def tidily(task: Task) -> Task:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gc.collect()
+        # Later collections need not walk the imported modules again.
+        if not gc.get_freeze_count():
+            gc.freeze()
         _release_memory()
         yield from task(batches)
         _release_memory()
@@ -76,16 +92,55 @@ def hash_all(values: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, values, repeat(HASH_SEED)), np.uint64)
 
 
+def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
+    return values << bits | values >> (64 - bits)
+
+
+def _hash_short(cells: np.ndarray) -> np.ndarray:
+    """The XXH64 of each row of fewer than 32 bytes."""
+    count, length = cells.shape
+    state = np.full(count, _P5 + np.uint64(HASH_SEED + length))
+    longs, ints, rest = np.split(cells, [length // 8 * 8, length // 4 * 4], axis=1)
+    for part in longs.copy().view("<u8").T:
+        state = _rotated(state ^ _rotated(part * _P2, 31) * _P1, 27) * _P1 + _P4
+    for part in ints.copy().view("<u4").T:
+        state = _rotated(state ^ part * _P1, 23) * _P2 + _P3
+    for part in rest.T:
+        state = _rotated(state ^ part * _P5, 11) * _P1
+    state = (state ^ state >> 33) * _P2
+    state = (state ^ state >> 29) * _P3
+    return state ^ state >> 32
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """The same as `hash_all`, but short words are hashed together, one length at a time."""
+    data, offsets = flat_bytes(words)
+    lengths = np.diff(offsets).clip(max=32).astype(np.uint8)
+    order, hashes = np.argsort(lengths, kind="stable"), np.empty(len(words), np.uint64)
+    for start, size in zip(*runs(lengths[order])):
+        at = order[start : start + size]
+        if (length := int(lengths[at[0]])) < 32:
+            hashes[at] = _hash_short(sliding_window_view(data, length)[offsets[at]])
+        else:
+            hashes[at] = hash_all(as_bytes(words.take(at)))
+    return hashes
+
+
 def mix(*columns: np.ndarray) -> np.ndarray:
     """One well-spread unsigned hash for each row of 64-bit columns."""
-    state = np.zeros(len(columns[0]), np.uint64)
-    for column in columns:
-        # The increment and the two multipliers of SplitMix64.
-        state += column.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-        state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-        state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
-        state ^= state >> 31
-    return state
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for start in range(0, len(hashes), _CACHED_VALUES):
+        state = hashes[start : start + _CACHED_VALUES]
+        for column in columns:
+            state += column[start : start + _CACHED_VALUES].view(np.uint64)
+            # The increment and the two multipliers of SplitMix64.
+            state += np.uint64(0x9E3779B97F4A7C15)
+            state ^= state >> 30
+            state *= np.uint64(0xBF58476D1CE4E5B9)
+            state ^= state >> 27
+            state *= np.uint64(0x94D049BB133111EB)
+            state ^= state >> 31
+    return hashes
 
 
 def group_equal(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -2,7 +2,8 @@
 
 import gc
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ MAX_BROADCAST_BYTES = 16 << 20
 
 ARROW_BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def bound_arrow_batches(spark: SparkSession) -> None:
@@ -106,10 +108,21 @@ def write_new(rows: DataFrame, path: str, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of steps whose results are stored.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each step's shuffle files as soon as its result is stored.
 
-    Spark frees them when their plans are garbage collected, which it forces only twice an hour.
+    Otherwise they stay until their plans are garbage collected, and even a forced collection can
+    miss the plan that has just run. A session that has set the option itself keeps its choice.
+    The closing collection serves such a session, and frees broadcasts.
     """
+    is_unset = spark.conf.get(_CLEANUP_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_CLEANUP_SETTING)
     gc.collect()
     spark._jvm.System.gc()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallywing.llm.arrays import as_bytes, blocks, group_equal, hash_all, mix, tidily
 from tallywing.llm.buckets import TILE_WEIGHT, link_tiles, tile_buckets
-from tallywing.llm.corpus import attach, join_by_document, release_shuffles
+from tallywing.llm.corpus import attach, join_by_document, releasing_shuffles
 from tallywing.llm.edit_distance import within_edits
 from tallywing.llm.parcels import Exchange, Shard, read_shards
 from tallywing.storage import Scratch
@@ -217,8 +217,8 @@ def similar_lines(
     exchange = Exchange.sized_for(spark, places.count() * len(probe_plan(max_edits)))
     sent = exchange.dispatch(docs, partial(_send_entries, max_edits, min_chars))
     entries = read_shards(sent, _entries_with_company, _ENTRIES)
-    entries = scratch.store(entries.distinct())
-    release_shuffles(spark)
+    with releasing_shuffles(spark):
+        entries = scratch.store(entries.distinct())
 
     weight = F.ceil(F.col("length") / _CHARS_PER_WEIGHT)
     tiles = scratch.store(tile_buckets(entries, weight, scratch, tile_weight).drop("length"))

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywing.llm.corpus import attach, documents, release_shuffles, write_new
+from tallywing.llm.corpus import attach, documents, releasing_shuffles, write_new
 from tallywing.llm.ngram_counts import (
     BOUNDARY,
     BOUNDARY_ID,
@@ -33,7 +33,12 @@ from tallywing.storage import Scratch, new_folder, subfolder
 TABLES = ("summary", "unigrams", "counts", "busy_bigrams")
 
 # Word ids are too varied for dictionaries, and plain numbers compress better than their codes.
-_COMPACT = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+_COMPACT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 # Discounting that frees less than this much of a count has freed nothing but rounding error.
 MIN_FREED = 1e-6
@@ -227,15 +232,13 @@ def fit_katz(
     folder = folder or new_folder(spark, "katz")
 
     def save(name: str, rows: DataFrame) -> DataFrame:
-        stored = write_new(rows, subfolder(folder, name), **_COMPACT)
-        release_shuffles(spark)
-        return stored
+        with releasing_shuffles(spark):
+            return write_new(rows, subfolder(folder, name), **_COMPACT)
 
     with Scratch(spark) as scratch:
-        with Scratch(spark) as unranked:
+        with releasing_shuffles(spark), Scratch(spark) as unranked:
             words = scratch.store(_with_ids(unranked.store(count_words(docs)), common_words))
         tokens, n_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        release_shuffles(spark)
         common = share_common_words(words, count=F.col("count"))
         counts = save("counts", count_ngrams(docs, common, tokens, min_count))
 
@@ -251,7 +254,8 @@ def fit_katz(
         pairs, starts_busy = counted_bigrams(counts), is_busy(F.col("first"), F.col("second"))
         unigrams = _unigrams(words, _with_rare_counts(pairs, words), values, total)
         unigrams = save("unigrams", unigrams)
-        busy = scratch.store(pairs.where(starts_busy))
+        tallied = tallies.select("second", "third", "count").toDF("first", "second", "count")
+        busy = scratch.store(tallied.where(starts_busy & (F.col("count") >= min_count)))
         followers = _trigrams(counted_trigrams(counts.where(starts_busy), busy), values)
         busy = save("busy_bigrams", _as_contexts(busy, followers).fillna(0.0))
     summary = spark.range(1, numPartitions=1).select(

@@ -9,7 +9,7 @@ from tallywing.llm.corpus import (
     attach,
     documents,
     join_by_document,
-    release_shuffles,
+    releasing_shuffles,
     without_lines,
 )
 from tallywing.llm.edit_join import line_places, similar_lines
@@ -45,11 +45,10 @@ def deduplicate_lines(
     Blank lines always stay and are not counted, so a null or empty text has no lines.
     """
     docs = documents(docs)
-    with Scratch(docs.sparkSession) as scratch:
+    with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         places = scratch.store(line_places(docs))
         links = similar_lines(docs, places, scratch, max_edits, min_chars, tile_weight)
         repeats = materialize(_repeats(places, connected_components(links, scratch), scratch))
-    release_shuffles(docs.sparkSession)
     removed = F.coalesce("removed", F.array().cast(_REMOVED))
     return join_by_document(docs, repeats).select(
         "doc_id",

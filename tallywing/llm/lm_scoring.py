@@ -19,7 +19,8 @@ shuffles only some words' tokens and the n-grams around them.
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -29,10 +30,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.llm.arrays import blocks, group_equal, mix, runs, tidily
-from tallywing.llm.corpus import documents, release_shuffles
+from tallywing.llm.corpus import documents, releasing_shuffles
 from tallywing.llm.katz import MIN_FREED, KatzModel, share_common_words
 from tallywing.llm.ngram_counts import (
     BOUNDARY_ID,
+    BUSY_WORDS,
     NO_WORD,
     counted_bigrams,
     counted_trigrams,
@@ -58,6 +60,13 @@ _SUMS = ["doc_id", "n_tokens", "n_known", "log_counts", "score"]
 
 _WORD_VALUES = ["count", "total", "log_prob", "log_backoff"]
 
+# For each table's columns, the column of the counts that fills it.
+_FROM_COUNTS = {
+    _BIGRAMS: {"first": "second", "second": "third", "count": "suffix_count"},
+    _TRIGRAMS: {name: name for name in ("first", "second", "third", "count", "suffix_count")},
+    _AFTER_RARE: {"second": "second", "third": "third"},
+}
+
 _STEPS_PER_UNIT = float(1 << 38)
 
 # A rough figure for sizing the shards that hold sums.
@@ -131,23 +140,57 @@ def _send_tokens(
         yield exchange.send(_PAIRS, _address(*ids), *ids, docs[order])
 
 
-def _send_table(
-    exchange: Exchange, kind: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def send(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+def _in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    def columns(held: list[pa.RecordBatch]) -> dict[str, np.ndarray]:
         table = pa.Table.from_batches(held)
-        columns = {name: table[name].to_numpy() for name in table.column_names}
-        ids = [columns.get(name, NO_WORD) for name in ("first", "second", "third")]
-        return exchange.send(kind, _address(*ids), *columns.values())
+        return {name: table[name].to_numpy() for name in table.column_names}
 
     held = []
     for batch in batches:
         held.append(batch)
         if sum(map(len, held)) >= RECORDS_PER_CHUNK:
-            yield send(held)
-            held = []
+            chunk, held = columns(held), []
+            yield chunk
     if held:
-        yield send(held)
+        yield columns(held)
+
+
+def _send_table(exchange: Exchange, kind: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    ids = [columns.get(name, NO_WORD) for name in ("first", "second", "third")]
+    return exchange.send(kind, _address(*ids), *columns.values())
+
+
+def _send_words(exchange: Exchange, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in _in_chunks(batches):
+        yield _send_table(exchange, _UNIGRAMS, chunk)
+
+
+def _wanted(counts: DataFrame | dict[str, np.ndarray], pruned: bool, chosen: Callable) -> dict:
+    """Which rows of the counts, as columns or as arrays, each table needs for the `chosen` words.
+
+    Unless trigrams were pruned, they tell of every bigram but those that end a text. A bigram may
+    be sent several times, once for each row that ends in it.
+    """
+    first, second, third = counts["first"], counts["second"], counts["third"]
+    has_bigram = counts["suffix_count"] > 0
+    is_context = has_bigram & chosen(third) & ~is_busy(second, third)
+    wanted = {
+        _BIGRAMS: is_context if pruned else (third == BOUNDARY_ID) & is_context,
+        _TRIGRAMS: chosen(second) & (first != NO_WORD),
+    }
+    if pruned:
+        wanted[_AFTER_RARE] = has_bigram & (second < 0) & chosen(second)
+    return wanted
+
+
+def _send_counts(
+    pruned: bool, turn: int, passes: int, exchange: Exchange, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in _in_chunks(batches):
+        for kind, rows in _wanted(chunk, pruned, lambda word: word % passes == turn).items():
+            if rows.any():
+                columns = {name: chunk[source][rows] for name, source in _FROM_COUNTS[kind].items()}
+                yield _send_table(exchange, kind, columns)
 
 
 def _share_busy_bigrams(model: KatzModel) -> Broadcast:
@@ -157,24 +200,27 @@ def _share_busy_bigrams(model: KatzModel) -> Broadcast:
     return busy.sparkSession.sparkContext.broadcast((np.stack(columns[:2]), np.stack(columns[2:])))
 
 
-def _table_parcels(model: KatzModel, pruned: bool, chosen: Column, exchange: Exchange) -> DataFrame:
+def _table_parcels(
+    model: KatzModel, pruned: bool, turn: int, passes: int, exchange: Exchange
+) -> DataFrame:
     """A shard gets some rare words, and the trigrams and bigrams that its tokens can be part of.
 
-    Unless trigrams were pruned, they tell of every bigram but those that end a text.
+    One scan of the counts serves all tables.
     """
-    bigrams = counted_bigrams(model.counts).select("first", "second", "count")
-    contexts = bigrams.where(~is_busy(F.col("first"), F.col("second")))
+
+    def chosen(word: Column | str) -> Column:
+        return F.pmod(word, F.lit(passes)) == turn
+
     values = [F.col(name).cast("double") for name in _WORD_VALUES]
+    words = model.unigrams.where("id < 0").select(F.col("id").alias("second"), *values)
+    counts = model.counts.select(*_FROM_COUNTS[_TRIGRAMS])
+    is_wanted = reduce(or_, _wanted(counts, pruned, chosen).values())
     tables = {
-        _UNIGRAMS: model.unigrams.where("id < 0").select(F.col("id").alias("second"), *values),
-        _BIGRAMS: contexts if pruned else contexts.where(F.col("second") == BOUNDARY_ID),
-        _TRIGRAMS: counted_trigrams(model.counts, model.busy_bigrams),
+        _send_words: words.where(chosen("second")),
+        partial(_send_counts, pruned, turn, passes): counts.where(is_wanted),
     }
-    if pruned:
-        tables[_AFTER_RARE] = bigrams.where("first < 0").drop("count").toDF("second", "third")
     return stack(
-        table.where(chosen).mapInArrow(tidily(partial(_send_table, exchange, kind)), PARCELS)
-        for kind, table in tables.items()
+        table.mapInArrow(tidily(partial(send, exchange)), PARCELS) for send, table in tables.items()
     )
 
 
@@ -225,6 +271,15 @@ def _bigram_table(
     return _Table(mix(first, second), _rounded(if_backed_off), _rounded(if_stored))
 
 
+def _fill_busy_suffixes(trigrams: np.ndarray, busy: Broadcast) -> None:
+    """A trigram that ends in a busy pair arrives without that pair's count."""
+    (first, second), (count, _, _) = busy.value
+    counts = np.zeros((BUSY_WORDS + 1, BUSY_WORDS + 1), np.int64)
+    counts[first, second] = count
+    at = np.flatnonzero(is_busy(trigrams[1], trigrams[2]))
+    trigrams[4, at] = counts[trigrams[1, at], trigrams[2, at]]
+
+
 def _tables(
     shard: Shard, discounts: dict[int, list[float]], common: Broadcast, busy: Broadcast
 ) -> list[_Table]:
@@ -232,6 +287,7 @@ def _tables(
     words = shard.take(_UNIGRAMS, 1 + len(_WORD_VALUES))
     rare = _Table(mix(words[0]), *words[1:].view(np.float64))
     bigrams, trigrams = shard.take(_BIGRAMS, 3), shard.take(_TRIGRAMS, 5)
+    _fill_busy_suffixes(trigrams, busy)
     weights = [_discounted(trigrams[3], discounts[3]), _discounted(trigrams[4], discounts[2])]
     after_rare = np.hstack([trigrams[1:3, trigrams[1] < 0], shard.take(_AFTER_RARE, 2)])
     return [
@@ -317,8 +373,8 @@ def score_documents(
     schema = ", ".join(["doc_id long", *[f"{name} double" for name in _SUMS[1:]]])
 
     def sums_of(turn: int) -> DataFrame:
-        chosen = F.pmod("second", F.lit(passes)) == turn
-        tables = exchange.route(_table_parcels(model, summary.min_count > 1, chosen, exchange))
+        pruned = summary.min_count > 1
+        tables = exchange.route(_table_parcels(model, pruned, turn, passes, exchange))
         tokens = exchange.dispatch(docs, partial(_send_tokens, common, turn, passes))
         tables = tables.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         tokens = tokens.withColumn("lane", F.pmod(F.xxhash64("records"), lanes))
@@ -329,8 +385,8 @@ def score_documents(
     with Scratch(spark) as scratch:
         parts = []
         for turn in range(passes):
-            parts.append(scratch.store(sums_of(turn)))
-            release_shuffles(spark)
+            with releasing_shuffles(spark):
+                parts.append(scratch.store(sums_of(turn)))
         totals = [F.sum(name).alias(name) for name in _SUMS[1:]]
         sums = materialize(stack(parts).groupBy("doc_id").agg(*totals))
     score, log_total = F.col("score"), math.log10(summary.tokens + summary.words + 1)

@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.llm.arrays import (
-    as_bytes,
     blocks,
     group_equal,
-    hash_all,
+    hash_words,
     mix,
     runs,
     split_words,
@@ -47,7 +46,9 @@ _TOKENS_TOGETHER = RECORDS_PER_SHARD // 16
 _BY_PAIR, _SPREAD = range(2)
 
 _NUMBERS = ["first", "second", "third", "count", "suffix_count", "word_count"]
-_COUNTS = ", ".join([*[f"{name} long" for name in _NUMBERS], "is_bigram boolean", "n_grams long"])
+_COUNTS = ", ".join(
+    [*[f"{name} long NOT NULL" for name in _NUMBERS], "is_bigram boolean NOT NULL", "n_grams long"]
+)
 
 
 class Tokens(NamedTuple):
@@ -72,7 +73,7 @@ def split_tokens(texts: pa.Array) -> Tokens:
 
 def word_ids(vocabulary: pa.Array, common: dict[str, np.ndarray]) -> np.ndarray:
     """Each word's id, given the common words' sorted `hash` and their `id`."""
-    hashes = hash_all(as_bytes(vocabulary)).view(np.int64)
+    hashes = hash_words(vocabulary).view(np.int64)
     ids = hashes | RARE
     order = np.argsort(hashes)
     places = np.searchsorted(common["hash"], hashes[order])
@@ -165,7 +166,10 @@ def _count_shard(common: Broadcast, min_count: int, shard: Shard) -> Iterator[pa
         word_count=common.value["count"][third.clip(0)].astype(np.int64),
         is_bigram=is_bigram,
     )
-    yield spectrum(pair_count, of_bigrams=True)
+    pairs = {"second": second[starts], "third": third[starts], "count": pair_count}
+    busy = is_busy(pairs["second"], pairs["third"])
+    yield as_rows(busy, **pairs, is_bigram=busy, n_grams=np.ones_like(pair_count))
+    yield spectrum(pair_count[~busy], of_bigrams=True)
     yield spectrum(count[first != NO_WORD], of_bigrams=False)
 
     first, second, third, count = _add_stream(shard.stream(_SPREAD))
@@ -179,7 +183,8 @@ def count_ngrams(docs: DataFrame, common: Broadcast, tokens: int, min_count: int
     A row has a trigram's word ids and `count`, the `suffix_count` of its last two words and the
     `word_count` of its last. Of the rows that end in the same two words, the one with `is_bigram`
     also stands for that bigram, and for nothing else if `first` is no word. Rows with `n_grams`
-    instead tell how many bigrams or trigrams of one shard have a `count`, kept or not.
+    instead tell how many bigrams or trigrams of one shard have a `count`, kept or not. Each busy
+    pair has such a row to itself, so that it is found without reading all the n-grams.
 
     Trigrams are added up in each block and sharded by their last two words, so one shuffle
     yields both orders. `word_count` is left at 0 for a rare word, and `suffix_count` for a

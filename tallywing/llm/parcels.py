@@ -47,7 +47,7 @@ def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
 
 def _unpack(parcel: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(parcel[1:]), np.uint8).reshape(parcel[0], 8, -1)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+    return np.stack([planes[:, byte] for byte in range(8)], axis=2).view(np.int64)[:, :, 0]
 
 
 def _chunks(parcels: Iterable[bytes]) -> Iterator[np.ndarray]:
@@ -65,12 +65,12 @@ def _chunks(parcels: Iterable[bytes]) -> Iterator[np.ndarray]:
 def _wrap(kind: int, span: int, columns: list[np.ndarray]) -> pa.RecordBatch:
     """One parcel for every `span` shards. The first column, the shard, goes along if needed."""
     destinations = columns[0] // span
-    order = np.argsort((destinations % (1 << 16)).astype(np.uint16), kind="stable")
+    order = np.argsort(destinations.astype(np.uint16), kind="stable")
     starts, sizes = runs(destinations[order])
-    columns = columns if span > 1 else columns[1:]
+    columns = [column.take(order) for column in (columns if span > 1 else columns[1:])]
     compressor = zstandard.ZstdCompressor(level=1)
     parcels = [
-        _pack(np.stack([column[order[start : start + size]] for column in columns]), compressor)
+        _pack(np.stack([column[start : start + size] for column in columns]), compressor)
         for start, size in zip(starts, sizes)
     ]
     return pa.record_batch(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywing.llm.arrays import as_bytes, blocks, group_equal, hash_all, mix, split_words
-from tallywing.llm.corpus import WORD, attach, bind, join_by_document, release_shuffles
+from tallywing.llm.corpus import WORD, attach, bind, join_by_document, releasing_shuffles
 from tallywing.llm.parcels import Exchange, Shard, read_shards
 from tallywing.storage import Scratch
 
@@ -113,8 +113,8 @@ def recurring_passages(docs: DataFrame, window: int, scratch: Scratch) -> DataFr
     sent = exchange.dispatch(docs, partial(_send_windows, window))
     schema = ", ".join(f"{name} long" for name in _REPEAT_COLUMNS)
     repeats = read_shards(sent, _repeated_windows, schema)
-    pieces = scratch.store(_pieces(repeats, window))
-    release_shuffles(spark)
+    with releasing_shuffles(spark):
+        pieces = scratch.store(_pieces(repeats, window))
 
     def cut_out(words: Column) -> Column:
         def with_passage(piece: Column) -> Column:
@@ -128,6 +128,7 @@ def recurring_passages(docs: DataFrame, window: int, scratch: Scratch) -> DataFr
     wanted = scratch.store(wanted.agg(F.collect_list(F.struct("start", "words")).alias("wanted")))
     origins = join_by_document(docs, wanted.toDF("doc_id", "wanted"), "inner")
     passages = bind(F.regexp_extract_all("text", F.lit(WORD), 0), cut_out)
-    passages = scratch.store(origins.select(F.col("doc_id").alias("origin_id"), F.inline(passages)))
-    release_shuffles(spark)
+    passages = origins.select(F.col("doc_id").alias("origin_id"), F.inline(passages))
+    with releasing_shuffles(spark):
+        passages = scratch.store(passages)
     return attach(pieces, passages, key).select("doc_id", "origin_id", "passage")

@@ -7,9 +7,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallywing.llm import corpus as shared
+from tallywing.llm.arrays import hash_words, mix
 from tallywing.llm.buckets import link_tiles, tile_buckets
 from tallywing.llm.components import connected_components
 from tallywing.llm.parcels import PARCELS, Exchange, read_shards
@@ -37,6 +39,19 @@ def test_tasks_get_small_batches_unless_the_session_says_otherwise(spark, chosen
     assert max(shared.documents(docs).mapInArrow(sizes, "rows long").collect()) == (most_rows,)
 
 
+@pytest.mark.parametrize(("chosen", "inside"), [(None, "true"), ("false", "false")])
+def test_shuffle_cleanup_is_put_back_as_the_session_had_it_even_on_failure(spark, chosen, inside):
+    session, option = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if chosen:
+        session.conf.set(option, chosen)
+    with pytest.raises(LookupError), shared.releasing_shuffles(session):
+        with shared.releasing_shuffles(session):
+            pass
+        assert session.conf.get(option) == inside
+        raise LookupError
+    assert session.conf.get(option, None) == chosen
+
+
 @pytest.mark.parametrize(("limit", "join"), [(1 << 20, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_a_table_is_broadcast_only_if_it_measures_small(spark, monkeypatch, limit, join):
     monkeypatch.setattr(shared, "MAX_BROADCAST_BYTES", limit)
@@ -45,6 +60,20 @@ def test_a_table_is_broadcast_only_if_it_measures_small(spark, monkeypatch, limi
     assert joined.count() == 5
 
 
+def test_words_of_every_length_get_their_xxh64():
+    draw = random.Random(0)
+    words = [draw.randbytes(length) for _ in range(5) for length in (*range(70), 256, 1000)]
+    for some in (words, words[:2], [b"", b""], [b"x"]):
+        expected = [xxhash.xxh64_intdigest(word, 42) for word in some[1:]]
+        assert hash_words(pa.array(some)[1:]).tolist() == expected
+
+
+def test_a_row_mixes_alike_wherever_it_stands_in_a_long_column():
+    ids = np.arange(-20_000, 20_000)
+    assert mix(ids, ids * 7)[::999].tolist() == mix(ids[::999], ids[::999] * 7).tolist()
+    assert mix(ids)[20_000] == 0xE220A8397B1DCDAF
+
+
 @pytest.mark.parametrize("fan_out", [3, 1024])
 def test_every_record_reaches_its_shard_in_one_hop_or_several(spark, fan_out):
     exchange = Exchange(20, fan_out)

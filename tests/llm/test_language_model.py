@@ -2,9 +2,13 @@
 
 import math
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
+from contextlib import suppress
 from functools import cache
+from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -130,6 +134,31 @@ def test_the_whole_model_is_stored_in_about_one_row_per_trigram(spark, tmp_path)
     assert rows < sizes[1] + sizes[3] + sizes[2] / 2
 
 
+def test_finished_shuffles_leave_the_disk_without_a_garbage_collection(spark, monkeypatch):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disk.localDirsString()]
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def bytes_left():
+        total = 0
+        for file in shuffle_files() - earlier:
+            with suppress(FileNotFoundError):
+                total += file.stat().st_size
+        return total
+
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(4000)) for _ in range(50)]
+    docs, earlier, allowed = corpus(spark, texts), shuffle_files(), sum(map(len, texts)) / 20
+    monkeypatch.setattr(spark._jvm, "System", SimpleNamespace(gc=lambda: None))
+    assert len(score_documents(docs, fit_katz(docs)).collect()) == len(texts)
+    deadline = time.monotonic() + 5
+    while bytes_left() >= allowed and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert bytes_left() < allowed
+
+
 def test_every_stored_distribution_sums_to_one(stored):
     entries = {(row.id,): row for row in stored.unigrams.collect()}
     words = [word for (word,) in entries] + ["unknown"]
