@@ -26,6 +26,7 @@ from tallywing.llm.ngram_counts import (
     count_words,
     counted_bigrams,
     counted_trigrams,
+    entries,
     is_busy,
 )
 from tallywing.storage import Scratch, new_folder, subfolder
@@ -121,10 +122,11 @@ def good_turing_counts(spectrum: Mapping[int, int], max_discounted: int) -> list
     return [discounted(count) for count in range(1, max_discounted + 1)]
 
 
-def _discounted(count: str, values: list[float]) -> Column:
-    table = F.lit(values).cast("array<double>")
-    small = F.col(count) <= len(values)
-    return F.when(small, F.element_at(table, F.col(count).cast("int"))).otherwise(F.col(count))
+def _discounted(count: str, values: list[float], n_grams: Column | int = 1) -> Column:
+    """A count's discounted value. It may be the sum of `n_grams` equal or undiscounted counts."""
+    table, each = F.lit(values).cast("array<double>"), F.col(count) / n_grams
+    discounted = n_grams * F.element_at(table, each.cast("int"))
+    return F.when(each <= len(values), discounted).otherwise(F.col(count))
 
 
 def _context_total() -> Column:
@@ -162,11 +164,11 @@ def _spectrum(counts: DataFrame, weight: Column, max_discounted: int) -> dict[in
 
 
 def _unigrams(
-    words: DataFrame, pairs: DataFrame, values: dict[int, list[float]], total: float
+    words: DataFrame, followers: DataFrame, values: dict[int, list[float]], total: float
 ) -> DataFrame:
-    followers = pairs.groupBy(F.col("first").alias("id")).agg(
-        F.sum(_discounted("count", values[2])).alias("kept"),
-        F.sum(_discounted("suffix_count", values[1])).alias("kept_shorter"),
+    followers = followers.groupBy(F.col("first").alias("id")).agg(
+        F.sum(_discounted("count", values[2], F.col("n_grams"))).alias("kept"),
+        F.sum(_discounted("suffix_count", values[1], F.col("n_grams"))).alias("kept_shorter"),
     )
     discounted = _discounted("count", values[1]).alias("discounted")
     log_prob = F.log10(discounted / total).alias("log_prob")
@@ -174,12 +176,6 @@ def _unigrams(
     return contexts.select(*words.columns, discounted, "total", log_prob, _log_backoff(total))
 
 
-def _with_rare_counts(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    rare_words = words.where("id < 0").select("id", "count").toDF("second", "suffix_count")
-    completed = attach(pairs.where("second < 0").drop("suffix_count"), rare_words, "second")
-    return pairs.where("second > 0").unionByName(completed)
-
-
 def _as_contexts(pairs: DataFrame, trigrams: DataFrame) -> DataFrame:
     """Bigrams with the discounted counts of their followers summed, after two words and one."""
     followers = trigrams.groupBy("first", "second").agg(
@@ -240,24 +236,21 @@ def fit_katz(
             words = scratch.store(_with_ids(unranked.store(count_words(docs)), common_words))
         tokens, n_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         common = share_common_words(words, count=F.col("count"))
-        counts = save("counts", count_ngrams(docs, common, tokens, min_count))
+        counts = save("counts", count_ngrams(docs, common, tokens, min_count, max_discounted))
 
-        tallies, is_bigram = counts.where("n_grams > 0"), F.col("is_bigram")
+        tallies = entries(counts, "spectra")
         spectra = {1: _spectrum(words, F.lit(1), max_discounted)} | {
-            n: _spectrum(tallies.where(is_bigram == (n == 2)), F.col("n_grams"), max_discounted)
+            n: _spectrum(tallies.where(F.col("length") == n), F.col("n_grams"), max_discounted)
             for n in (2, 3)
         }
         values = {n: good_turing_counts(spectra[n], max_discounted) for n in spectra}
         freed = sum(spectra[1].get(c, 0) * (c - value) for c, value in enumerate(values[1], 1))
         total, freed = (tokens, freed) if freed >= MIN_FREED else (tokens + 1, 1)
 
-        pairs, starts_busy = counted_bigrams(counts), is_busy(F.col("first"), F.col("second"))
-        unigrams = _unigrams(words, _with_rare_counts(pairs, words), values, total)
-        unigrams = save("unigrams", unigrams)
-        tallied = tallies.select("second", "third", "count").toDF("first", "second", "count")
-        busy = scratch.store(tallied.where(starts_busy & (F.col("count") >= min_count)))
-        followers = _trigrams(counted_trigrams(counts.where(starts_busy), busy), values)
-        busy = save("busy_bigrams", _as_contexts(busy, followers).fillna(0.0))
+        unigrams = save("unigrams", _unigrams(words, entries(counts, "followers"), values, total))
+        busy, starts_busy = entries(counts, "busy_pairs"), is_busy(F.col("first"), F.col("second"))
+        followers = counted_trigrams(counts.where("starts_busy"), busy).where(starts_busy)
+        busy = save("busy_bigrams", _as_contexts(busy, _trigrams(followers, values)).fillna(0.0))
     summary = spark.range(1, numPartitions=1).select(
         F.lit(tokens).cast("long").alias("tokens"),
         F.lit(n_words).cast("long").alias("words"),

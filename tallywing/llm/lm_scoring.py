@@ -39,6 +39,7 @@ from tallywing.llm.ngram_counts import (
     counted_bigrams,
     counted_trigrams,
     is_busy,
+    runs_of,
     split_tokens,
     word_ids,
 )
@@ -165,29 +166,35 @@ def _send_words(exchange: Exchange, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield _send_table(exchange, _UNIGRAMS, chunk)
 
 
-def _wanted(counts: DataFrame | dict[str, np.ndarray], pruned: bool, chosen: Callable) -> dict:
-    """Which rows of the counts, as columns or as arrays, each table needs for the `chosen` words.
+def _wanted(
+    counts: dict[str, np.ndarray], pruned: bool, turn: int, passes: int
+) -> dict[int, np.ndarray]:
+    """Which entries of the counts each table needs for the words of one pass.
 
     Unless trigrams were pruned, they tell of every bigram but those that end a text. A bigram may
-    be sent several times, once for each row that ends in it.
+    be sent several times, once for each entry that ends in it.
     """
     first, second, third = counts["first"], counts["second"], counts["third"]
-    has_bigram = counts["suffix_count"] > 0
-    is_context = has_bigram & chosen(third) & ~is_busy(second, third)
-    wanted = {
-        _BIGRAMS: is_context if pruned else (third == BOUNDARY_ID) & is_context,
-        _TRIGRAMS: chosen(second) & (first != NO_WORD),
-    }
+    has_bigram, is_chosen = counts["suffix_count"] > 0, second % passes == turn
+    is_context = has_bigram & (pruned | (third == BOUNDARY_ID))
+    at = np.flatnonzero(is_context)
+    is_context[at] = (third[at] % passes == turn) & ~is_busy(second[at], third[at])
+    wanted = {_BIGRAMS: is_context, _TRIGRAMS: is_chosen & (first != NO_WORD)}
     if pruned:
-        wanted[_AFTER_RARE] = has_bigram & (second < 0) & chosen(second)
+        wanted[_AFTER_RARE] = has_bigram & (second < 0) & is_chosen
     return wanted
 
 
 def _send_counts(
     pruned: bool, turn: int, passes: int, exchange: Exchange, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in _in_chunks(batches):
-        for kind, rows in _wanted(chunk, pruned, lambda word: word % passes == turn).items():
+    def wanted_entries(batch: pa.RecordBatch) -> pa.RecordBatch:
+        counts = {name: batch[name].flatten().to_numpy() for name in batch.schema.names}
+        at = np.flatnonzero(reduce(or_, _wanted(counts, pruned, turn, passes).values()))
+        return pa.record_batch({name: column[at] for name, column in counts.items()})
+
+    for chunk in _in_chunks(map(wanted_entries, batches)):
+        for kind, rows in _wanted(chunk, pruned, turn, passes).items():
             if rows.any():
                 columns = {name: chunk[source][rows] for name, source in _FROM_COUNTS[kind].items()}
                 yield _send_table(exchange, kind, columns)
@@ -207,17 +214,11 @@ def _table_parcels(
 
     One scan of the counts serves all tables.
     """
-
-    def chosen(word: Column | str) -> Column:
-        return F.pmod(word, F.lit(passes)) == turn
-
     values = [F.col(name).cast("double") for name in _WORD_VALUES]
     words = model.unigrams.where("id < 0").select(F.col("id").alias("second"), *values)
-    counts = model.counts.select(*_FROM_COUNTS[_TRIGRAMS])
-    is_wanted = reduce(or_, _wanted(counts, pruned, chosen).values())
     tables = {
-        _send_words: words.where(chosen("second")),
-        partial(_send_counts, pruned, turn, passes): counts.where(is_wanted),
+        _send_words: words.where(F.pmod("second", F.lit(passes)) == turn),
+        partial(_send_counts, pruned, turn, passes): runs_of(model.counts, "ngrams"),
     }
     return stack(
         table.mapInArrow(tidily(partial(send, exchange)), PARCELS) for send, table in tables.items()
@@ -333,8 +334,9 @@ def _add_up(shard: Shard) -> Iterator[pa.RecordBatch]:
 
 def _lanes(model: KatzModel, exchange: Exchange, tokens_per_lane: int) -> Column:
     """Into how many lanes a parcel's shard is split: several if it has a very common n-gram."""
-    bigrams = counted_bigrams(model.counts).where(~is_busy(F.col("first"), F.col("second")))
-    trigrams = counted_trigrams(model.counts, model.busy_bigrams)
+    high = model.counts.where(F.col("max_count") >= tokens_per_lane)
+    bigrams = counted_bigrams(high).where(~is_busy(F.col("first"), F.col("second")))
+    trigrams = counted_trigrams(high, model.busy_bigrams)
     ngrams = stack([trigrams, bigrams.withColumn("third", F.lit(NO_WORD))])
     ngrams = ngrams.select("first", "second", "third", "count")
     commonest = ngrams.where(F.col("count") >= tokens_per_lane).orderBy(F.desc("count"))

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tallywing.llm.arrays import (
     blocks,
@@ -45,10 +46,16 @@ _TOKENS_TOGETHER = RECORDS_PER_SHARD // 16
 
 _BY_PAIR, _SPREAD = range(2)
 
-_NUMBERS = ["first", "second", "third", "count", "suffix_count", "word_count"]
-_COUNTS = ", ".join(
-    [*[f"{name} long NOT NULL" for name in _NUMBERS], "is_bigram boolean NOT NULL", "n_grams long"]
-)
+_TABLES = {
+    "ngrams": ["first", "second", "third", "count", "suffix_count"],
+    "followers": ["first", "n_grams", "count", "suffix_count"],
+    "busy_pairs": ["first", "second", "count"],
+    "spectra": ["length", "count", "n_grams"],
+}
+
+# Handing Python a row costs far more than its few numbers do, so a row holds a run of entries.
+# Runs stay short because Parquet is read thousands of rows at a time.
+_ENTRIES_PER_ROW = 64
 
 
 class Tokens(NamedTuple):
@@ -123,7 +130,9 @@ def _send_trigrams(
         spread[0] = NO_WORD
         by_pair = np.hstack([trigrams.compress(~is_spread, axis=1), _add_equal(spread)])
         is_split = common.value["count"][by_pair[1].clip(0)] > _TOKENS_TOGETHER
-        yield exchange.send(_BY_PAIR, mix(by_pair[1], by_pair[2] * is_split), *by_pair)
+        ends_rare = by_pair[2] < 0
+        addresses = mix(by_pair[1] * ~ends_rare, by_pair[2] * (is_split | ends_rare))
+        yield exchange.send(_BY_PAIR, addresses, *by_pair)
 
 
 def _add_stream(chunks: Iterable[np.ndarray]) -> np.ndarray:
@@ -136,18 +145,54 @@ def _add_stream(chunks: Iterable[np.ndarray]) -> np.ndarray:
     return _add_equal(np.hstack(held))
 
 
-def _count_shard(common: Broadcast, min_count: int, shard: Shard) -> Iterator[pa.RecordBatch]:
-    def as_rows(kept: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-        size = np.count_nonzero(kept)
-        blank = dict.fromkeys(_NUMBERS, np.zeros(size, np.int64))
-        blank |= {"is_bigram": np.zeros(size, bool), "n_grams": pa.nulls(size, pa.int64())}
-        return pa.record_batch(blank | {name: column[kept] for name, column in columns.items()})
+def _as_rows(table: str, *columns: np.ndarray, **marks: np.ndarray) -> pa.RecordBatch:
+    """Runs of one table's entries, each with the highest of their `marks`. All else is null."""
+    size = len(columns[0])
+    starts = np.arange(0, size, _ENTRIES_PER_ROW)
+    types = {
+        other: pa.struct([(name, pa.list_(pa.int64())) for name in names])
+        for other, names in _TABLES.items()
+    }
+    types |= {"max_count": pa.int64(), "starts_busy": pa.bool_()}
+    rows = {name: pa.nulls(len(starts), data_type) for name, data_type in types.items()}
+    arrays = [pa.ListArray.from_arrays(np.r_[starts, size], column) for column in columns]
+    rows[table] = pa.StructArray.from_arrays(arrays, _TABLES[table])
+    rows |= {name: np.maximum.reduceat(mark, starts) for name, mark in marks.items()}
+    return pa.record_batch(rows)
+
+
+def _ngram_rows(kept: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Trigrams that start with a busy pair go last, so that they fill few runs."""
+    busy = is_busy(columns[0], columns[1])
+    order = np.r_[np.flatnonzero(kept & ~busy), np.flatnonzero(kept & busy)]
+    ngrams = [column[order] for column in columns]
+    return _as_rows("ngrams", *ngrams, max_count=np.maximum(*ngrams[3:]), starts_busy=busy[order])
+
+
+def _last_word_counts(common: Broadcast, words: np.ndarray, pair_count: np.ndarray) -> np.ndarray:
+    """How often each pair's last word occurs. A shard has all pairs that end in its rare words."""
+    counts, rare = common.value["count"][words.clip(0)].astype(np.int64), np.flatnonzero(words < 0)
+    order, starts, sizes = group_equal(mix(words[rare]))
+    counts[rare[order]] = np.repeat(np.add.reduceat(pair_count[rare[order]], starts), sizes)
+    return counts
+
+
+def _follower_rows(max_discounted: int, first: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
+    """Add up those of a word's bigrams that will be discounted alike."""
+    classes = [column.clip(max=max_discounted + 1) for column in counts]
+    order, starts, sizes = group_equal(mix(first, *classes))
+    sums = [np.add.reduceat(column[order], starts) for column in counts]
+    return _as_rows("followers", first[order[starts]], sizes, *sums)
+
 
-    def spectrum(counts: np.ndarray, of_bigrams: bool) -> pa.RecordBatch:
-        count, n_grams = np.unique(counts, return_counts=True)
-        is_bigram = np.full(len(count), of_bigrams)
-        return as_rows(n_grams > 0, count=count, is_bigram=is_bigram, n_grams=n_grams)
+def _spectrum_rows(length: int, counts: np.ndarray) -> pa.RecordBatch:
+    count, n_grams = np.unique(counts, return_counts=True)
+    return _as_rows("spectra", np.full(len(count), length), count, n_grams)
 
+
+def _count_shard(
+    common: Broadcast, min_count: int, max_discounted: int, shard: Shard
+) -> Iterator[pa.RecordBatch]:
     records = _add_stream(shard.stream(_BY_PAIR))
     order, _, _ = group_equal(mix(records[1], records[2]))
     order = order[group_equal(mix(records[1][order]))[0]]
@@ -156,56 +201,72 @@ def _count_shard(common: Broadcast, min_count: int, shard: Shard) -> Iterator[pa
     pair_count, is_bigram = np.add.reduceat(count, starts), np.zeros(len(count), bool)
     is_bigram[starts] = pair_count >= min_count
     is_trigram = (first != NO_WORD) & (count >= min_count)
-    yield as_rows(
-        is_trigram | is_bigram,
-        first=np.where(is_trigram, first, NO_WORD),
-        second=second,
-        third=third,
-        count=count * is_trigram,
-        suffix_count=np.repeat(pair_count, sizes),
-        word_count=common.value["count"][third.clip(0)].astype(np.int64),
-        is_bigram=is_bigram,
-    )
-    pairs = {"second": second[starts], "third": third[starts], "count": pair_count}
-    busy = is_busy(pairs["second"], pairs["third"])
-    yield as_rows(busy, **pairs, is_bigram=busy, n_grams=np.ones_like(pair_count))
-    yield spectrum(pair_count[~busy], of_bigrams=True)
-    yield spectrum(count[first != NO_WORD], of_bigrams=False)
+    ngrams = [np.where(is_trigram, first, NO_WORD), second, third, count * is_trigram]
+    yield _ngram_rows(is_trigram | is_bigram, *ngrams, np.repeat(pair_count, sizes))
+
+    word_count = _last_word_counts(common, third[starts], pair_count)
+    pairs = np.stack([second[starts], third[starts], pair_count, word_count])
+    pairs = pairs.compress(is_bigram[starts], axis=1)
+    yield _follower_rows(max_discounted, pairs[0], *pairs[2:])
+    yield _as_rows("busy_pairs", *pairs[:3].compress(is_busy(*pairs[:2]), axis=1))
+    yield _spectrum_rows(2, pair_count)
+    yield _spectrum_rows(3, count[first != NO_WORD])
 
     first, second, third, count = _add_stream(shard.stream(_SPREAD))
-    yield as_rows(count >= min_count, first=first, second=second, third=third, count=count)
-    yield spectrum(count, of_bigrams=False)
+    yield _ngram_rows(count >= min_count, first, second, third, count, np.zeros_like(count))
+    yield _spectrum_rows(3, count)
 
 
-def count_ngrams(docs: DataFrame, common: Broadcast, tokens: int, min_count: int) -> DataFrame:
+def count_ngrams(
+    docs: DataFrame, common: Broadcast, tokens: int, min_count: int, max_discounted: int
+) -> DataFrame:
     """Exact counts of the bigrams and trigrams seen `min_count` times or more in so many `tokens`.
 
-    A row has a trigram's word ids and `count`, the `suffix_count` of its last two words and the
-    `word_count` of its last. Of the rows that end in the same two words, the one with `is_bigram`
-    also stands for that bigram, and for nothing else if `first` is no word. Rows with `n_grams`
-    instead tell how many bigrams or trigrams of one shard have a `count`, kept or not. Each busy
-    pair has such a row to itself, so that it is found without reading all the n-grams.
-
-    Trigrams are added up in each block and sharded by their last two words, so one shuffle
-    yields both orders. `word_count` is left at 0 for a rare word, and `suffix_count` for a
-    trigram that ends in a busy pair.
+    A row has a run of entries of one of four tables, as a struct of arrays. `entries` gives a
+    table with one row per entry.
+
+    - `ngrams`: a trigram's word ids and `count`, and the `suffix_count` of its last two words. If
+      `first` is no word, the entry stands for that bigram alone. So that runs can be skipped, their
+      rows tell their `max_count` and whether a trigram `starts_busy`.
+    - `followers`: for `n_grams` of the bigrams that start with the word `first`, the sums of their
+      own `count` and of their last word's, as `suffix_count`. The counts in a sum are either
+      equal or all above `max_discounted`.
+    - `busy_pairs`: their word ids and `count`.
+    - `spectra`: how many `n_grams` of a `length` in one shard have a `count`, kept or not.
+
+    Trigrams are added up in each block and sharded by their last two words, or by the last alone
+    if it is rare, so one shuffle yields the counts of all orders. `suffix_count` is left at 0 for
+    a trigram that ends in a busy pair.
     """
     exchange = Exchange.sized_for(docs.sparkSession, 2 * tokens)
     sent = exchange.dispatch(docs, partial(_send_trigrams, common))
-    return read_shards(sent, partial(_count_shard, common, min_count), _COUNTS)
+    schema, numbers = StructType(), ArrayType(LongType(), containsNull=False)
+    for table, names in _TABLES.items():
+        schema.add(table, StructType([StructField(name, numbers) for name in names]))
+    schema.add("max_count", "long").add("starts_busy", "boolean")
+    return read_shards(sent, partial(_count_shard, common, min_count, max_discounted), schema)
+
+
+def runs_of(counts: DataFrame, table: str) -> DataFrame:
+    """One table in the result of `count_ngrams` as it is stored, with an array in each column."""
+    return counts.select(f"{table}.*").where(F.col("count").isNotNull())
+
+
+def entries(counts: DataFrame, table: str) -> DataFrame:
+    """The same table with one row per entry."""
+    return runs_of(counts, table).select(F.inline(F.arrays_zip(*_TABLES[table])))
 
 
 def counted_bigrams(counts: DataFrame) -> DataFrame:
-    """The bigrams in the result of `count_ngrams`; `suffix_count` is 0 for a rare word."""
-    bigrams = counts.where("is_bigram AND n_grams IS NULL")
-    bigrams = bigrams.select("second", "third", "suffix_count", "word_count")
-    return bigrams.toDF("first", "second", "count", "suffix_count")
+    """The bigrams in the result of `count_ngrams`."""
+    suffixes = entries(counts, "ngrams").select("second", "third", "suffix_count")
+    return suffixes.where("suffix_count > 0").toDF("first", "second", "count").distinct()
 
 
 def counted_trigrams(counts: DataFrame, busy_bigrams: DataFrame) -> DataFrame:
     """The trigrams likewise, all with their `suffix_count`. There are few busy pairs to look up."""
     busy = busy_bigrams.select("first", "second", "count").toDF("second", "third", "busy_count")
     suffix_count = F.coalesce("busy_count", "suffix_count").alias("suffix_count")
-    trigrams = counts.where(F.col("first") != NO_WORD)
+    trigrams = entries(counts, "ngrams").where(F.col("first") != NO_WORD)
     trigrams = trigrams.join(F.broadcast(busy), ["second", "third"], "left")
     return trigrams.select("first", "second", "third", "count", suffix_count)

@@ -19,6 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallywing.llm.arrays import runs, tidily
 
@@ -158,7 +159,7 @@ class Exchange:
 
 
 def read_shards(
-    routed: DataFrame, read: Callable[[Shard], Iterable[pa.RecordBatch]], schema: str
+    routed: DataFrame, read: Callable[[Shard], Iterable[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """Bring each shard's parcels together and return the rows that `read` makes of them."""
 

@@ -13,6 +13,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from tallywing.llm.corpus import write_new
 from tallywing.llm.katz import KatzModel, fit_katz, good_turing_counts
 from tallywing.llm.lm_scoring import score_documents
 from tallywing.llm.queries import language_model_scores
@@ -134,6 +135,37 @@ def test_the_whole_model_is_stored_in_about_one_row_per_trigram(spark, tmp_path)
     assert rows < sizes[1] + sizes[3] + sizes[2] / 2
 
 
+def test_counts_are_stored_once_each_and_many_to_a_row(spark):
+    rng = random.Random(11)
+    training = [" ".join(f"w{rng.randrange(3000)}" for _ in range(400)) for _ in range(50)]
+    counts = fit_katz(corpus(spark, training)).counts
+    trigrams = {gram for text in training for gram in grams(text) if len(gram) == 3}
+    assert counts.count() < len(trigrams) / 10
+    runs = [row.ngrams for row in counts.collect() if row.ngrams]
+    assert sum(count > 0 for run in runs for count in run["count"]) == len(trigrams)
+    assert sum(len(run["count"]) for run in runs) < 1.1 * len(trigrams)
+
+
+@pytest.mark.parametrize("min_count", [1, 2])
+def test_backoff_weights_need_no_lookup_for_bigrams_that_end_in_rare_words(
+    spark, training, monkeypatch, min_count
+):
+    plans = {}
+
+    def write_and_note_plan(rows, path, **options):
+        plans[Path(path).name] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return write_new(rows, path, **options)
+
+    monkeypatch.setattr("tallywing.llm.katz.write_new", write_and_note_plan)
+    words = fit_katz(corpus(spark, training), min_count=min_count, common_words=25).unigrams
+    model = PlainKatz(training, min_count)
+    assert {row.word: 10**row.log_backoff for row in words.collect()} == pytest.approx(
+        {word: model.backoff((word,)) for word in model.after[()]}, rel=1e-9
+    )
+    # The one join gives each word the sums over its followers.
+    assert plans["unigrams"].count("Join ") == 1
+
+
 def test_finished_shuffles_leave_the_disk_without_a_garbage_collection(spark, monkeypatch):
     disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
     folders = [Path(folder) for folder in disk.localDirsString()]
