@@ -9,18 +9,18 @@ from tallywing.cleaning.observations import correct_readings, reading_statistics
 from tallywing.cleaning.rules import dates_and_times, filled_sex, readings
 from tallywing.functions.parsing import DATE_FORMATS, date_in_format, without_time
 from tallywing.functions.text import first_match, joined_set, strip
-from tallywing.operators.tallies import WEIGHT, tally, total
+from tallywing.operators.tallies import WEIGHT, tally, total, weighted
 from tallywing.schema import CLEAN_COLUMNS, SIGHTING_KEY
 
 
 def sheet_counts(raw: DataFrame) -> DataFrame:
-    """The rows loaded from each habitat's tab of each name."""
-    return raw.groupBy("habitat_source", "source_sheet").agg(F.count("*").alias("row_count"))
+    """The rows loaded from each habitat's tab of each name. `raw` may be a tally."""
+    return weighted(raw).groupBy("habitat_source", "source_sheet").agg(total().alias("row_count"))
 
 
 def habitat_counts(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """Each habitat's rows before and after deduplication."""
-    before = raw.groupBy("habitat_source").agg(F.count("*").alias("rows_before"))
+    """Each habitat's rows before and after deduplication. `raw` may be a tally."""
+    before = weighted(raw).groupBy("habitat_source").agg(total().alias("rows_before"))
     after = clean.groupBy("habitat_source").agg(F.count("*").alias("rows_after"))
     return before.join(after, "habitat_source", "left").fillna(0)
 

@@ -12,6 +12,7 @@ from tallywing.cleaning.readings import cap_outliers, group_medians, impute_medi
 from tallywing.functions.parsing import DATE_FORMATS
 from tallywing.operators.combine import Lookup
 from tallywing.operators.dedup import count_copies, keep_first
+from tallywing.operators.tallies import WEIGHT, tally, weighted
 from tallywing.schema import CLEAN_COLUMNS, SIGHTING_KEY, SURVEY_KEY, UNIT_HABITAT
 from tallywing.storage import run_together
 
@@ -29,10 +30,18 @@ def humidity_medians(parsed: DataFrame) -> Lookup:
     return Lookup(group_medians(parsed, "humidity", UNIT_HABITAT), UNIT_HABITAT)
 
 
+def tally_raw_rows(raw: DataFrame) -> DataFrame:
+    """A tally of raw rows that can stand in for them in reading statistics and row counts.
+
+    The rows of a survey share its readings, so there is about one line per survey at most.
+    """
+    return tally(raw, *UNIT_HABITAT, "source_sheet", *rules.readings())
+
+
 def reading_statistics(raw: DataFrame) -> list[Lookup]:
-    """The temperature fences and the humidity medians of raw rows, computed side by side."""
+    """The temperature fences and the humidity medians of raw rows or their tally, side by side."""
     readings = rules.readings()
-    parsed = raw.select(*UNIT_HABITAT, *readings).withColumns(readings)
+    parsed = weighted(raw).select(*UNIT_HABITAT, *readings, WEIGHT).withColumns(readings)
     statistics = [partial(temperature_fences, parsed), partial(humidity_medians, parsed)]
     return run_together(raw.sparkSession, statistics)
 
@@ -74,12 +83,14 @@ def clean_observations(
     order: Sequence[str] = SHEET_ORDER,
     dedup: bool = True,
     date_formats: Sequence[str] = DATE_FORMATS,
+    raw_tally: DataFrame | None = None,
 ) -> DataFrame:
     """Turn aligned raw rows into the 43 clean columns, led by the columns of their `order`.
 
     With `dedup`, only the first row of each sighting is kept, after all rows have counted
     towards fences and medians. The rows are shuffled once, for deduplication, or not at all.
     Unless the `order` needs them, rules outside the key run after that, on the rows that remain.
+    A job that has stored `tally_raw_rows` passes it as `raw_tally`, to spare two scans.
     """
     position = [name for name in order if name not in CLEAN_COLUMNS]
     other_rules = rules.text_rules(date_formats)
@@ -88,7 +99,8 @@ def clean_observations(
     rows = raw.withColumns(key_rules)
     if dedup and is_ordered:
         rows = _first_sightings(rows, order)
-    clean = _finish(rows.withColumns(other_rules), raw).select(*position, *CLEAN_COLUMNS)
+    all_rows = raw if raw_tally is None else raw_tally
+    clean = _finish(rows.withColumns(other_rules), all_rows).select(*position, *CLEAN_COLUMNS)
     return _first_sightings(clean, order) if dedup and not is_ordered else clean
 
 

@@ -4,14 +4,15 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallywing.operators.profiling import row_counts
 from tallywing.plans.ingest import REPORT, stage_exports
 from tallywing.plans.prepare import prepare_sheets
 from tallywing.schema import CLEAN_COLUMNS
 from tallywing.sources.clean_csv import read_export
-from tallywing.storage import Scratch, subfolder, write_tables
-from tallywing.warehouse.integrity import orphan_counts, table_row_counts
+from tallywing.storage import Scratch, store_and_count, subfolder, write_table, write_tables
+from tallywing.warehouse.integrity import STAGING, orphan_counts, table_row_counts
 from tallywing.warehouse.questions import ASKED_COLUMNS, CATALOGUE
 from tallywing.warehouse.star import CALENDAR, FACTS, PLOTS, SPECIES, Star
 from tallywing.warehouse.store import Warehouse
@@ -19,6 +20,8 @@ from tallywing.warehouse.views import DIVERSITY_BY_UNIT, top_diverse_units
 
 log = logging.getLogger(__name__)
 
+DIVERSITY = "diversity"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -29,18 +32,31 @@ class Load:
     report: dict[str, DataFrame]
 
 
-def rebuild(staging: DataFrame, warehouse: Warehouse, parks: DataFrame | None = None) -> Load:
-    """Replace the whole star with what `staging` holds, publish the views and verify the result."""
+def rebuild(
+    staging: DataFrame,
+    warehouse: Warehouse,
+    parks: DataFrame | None = None,
+    staged_rows: int | None = None,
+) -> Load:
+    """Replace the whole star with what `staging` holds, publish the views and verify the result.
+
+    The published diversity view is read once, into the report's `diversity` table, which gives
+    the richest units and the number of facts. A caller who has counted `staged_rows` passes them.
+    """
     if missing := [name for name in CLEAN_COLUMNS if name not in staging.columns]:
         raise ValueError(f"Nothing was replaced, because the staging table lacks {missing}.")
     warehouse.replace_star(Star.from_staging(staging, parks))
-    stored = warehouse.star()
+    stored, folder = warehouse.star(), subfolder(warehouse.location, REPORT)
+    diversity = write_table(warehouse.table(DIVERSITY_BY_UNIT), subfolder(folder, DIVERSITY))
+    known = {FACTS: diversity.agg(F.sum("total_observations")).first()[0] or 0}
+    if staged_rows is not None:
+        known[STAGING] = staged_rows
     checks = {
-        "row_counts": table_row_counts(staging, stored),
+        "row_counts": table_row_counts(staging, stored, known),
         "orphans": orphan_counts(stored),
-        "richest_units": top_diverse_units(warehouse.table(DIVERSITY_BY_UNIT)),
+        "richest_units": top_diverse_units(diversity),
     }
-    report = write_tables(warehouse.spark, checks.items(), subfolder(warehouse.location, REPORT))
+    report = write_tables(warehouse.spark, checks.items(), folder) | {DIVERSITY: diversity}
     load = Load(dict(report["row_counts"].collect()), report["orphans"].first().asDict(), report)
     log.info("loaded %s: %s", warehouse.database, load.row_counts)
     if any(load.orphans.values()):
@@ -70,11 +86,12 @@ def load_sheets(
     """Run the whole chain: clean the sheets, export them under `output`, and load that export."""
     prepared = prepare_sheets(forest, grassland, output)
     with Scratch(warehouse.spark) as scratch:
-        staging = scratch.store(read_export(warehouse.spark, prepared.export_folder, as_text=True))
-        clean_rows, staged_rows = prepared.clean.rows_after, staging.count()
+        exported = read_export(warehouse.spark, prepared.export_folder, as_text=True)
+        staging, staged_rows = store_and_count(exported, scratch.store)
+        clean_rows = prepared.clean.rows_after
         if staged_rows != clean_rows:
             raise RuntimeError(f"{clean_rows} clean rows were exported, but {staged_rows} staged.")
-        load = rebuild(staging, warehouse, parks)
+        load = rebuild(staging, warehouse, parks, staged_rows)
     load.row_counts["clean"] = clean_rows
     return load
 

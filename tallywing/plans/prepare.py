@@ -15,14 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywing.analyses.overview import dataset_overview
 from tallywing.cleaning.audit import habitat_counts, sheet_counts
 from tallywing.cleaning.layout import SHEET_ORDER, combine_habitats
-from tallywing.cleaning.observations import clean_observations
+from tallywing.cleaning.observations import clean_observations, tally_raw_rows
 from tallywing.functions.parsing import DATE_FORMATS
 from tallywing.operators.profiling import null_profile
+from tallywing.operators.tallies import total
 from tallywing.plans.ingest import REPORT, ingest_workbooks
 from tallywing.schema import CLEAN_COLUMNS
 from tallywing.sources.clean_csv import write_export
 from tallywing.sources.workbooks import WORKBOOK_ORDER, Sources
-from tallywing.storage import run_together, subfolder, write_table, write_tables
+from tallywing.storage import (
+    Scratch,
+    run_together,
+    store_and_count,
+    subfolder,
+    write_table,
+    write_tables,
+)
 
 log = logging.getLogger(__name__)
 
@@ -51,11 +59,12 @@ def store_clean_table(
     order: Sequence[str] = SHEET_ORDER,
     dedup: bool = True,
     date_formats: Sequence[str] = DATE_FORMATS,
+    raw_tally: DataFrame | None = None,
 ) -> CleanTable:
-    """Clean aligned raw rows into `<output>/clean`."""
-    clean = clean_observations(raw, order, dedup, date_formats)
-    stored = write_table(clean, subfolder(output, "clean"))
-    before, after = run_together(raw.sparkSession, [raw.count, stored.count])
+    """Clean aligned raw rows into `<output>/clean`; with a stored `raw_tally`, in one scan."""
+    clean = clean_observations(raw, order, dedup, date_formats, raw_tally)
+    stored, after = store_and_count(clean, partial(write_table, path=subfolder(output, "clean")))
+    before = raw.count() if raw_tally is None else raw_tally.agg(total()).first()[0]
     log.info("%d rows before deduplication, %d after", before, after)
     return CleanTable(stored, before, after)
 
@@ -75,18 +84,23 @@ def prepare(
     date_formats: Sequence[str] = DATE_FORMATS,
     compress: bool = True,
 ) -> Preparation:
-    """Clean aligned raw rows once, then export and report from the stored table."""
+    """Clean aligned raw rows once, then export and report from the stored table.
+
+    The raw rows are read twice: for one tally behind all their statistics, and to be cleaned.
+    """
     spark = raw.sparkSession
-    clean = store_clean_table(raw, output, order, dedup, date_formats)
-    observations, export = clean.rows.select(CLEAN_COLUMNS), subfolder(output, "export")
-    tables, report_folder = _quality_report(raw, observations), subfolder(output, REPORT)
-    _, report = run_together(
-        spark,
-        [
-            partial(write_export, observations, export, compress),
-            partial(write_tables, spark, tables, report_folder),
-        ],
-    )
+    with Scratch(spark) as scratch:
+        raw_tally = scratch.store(tally_raw_rows(raw))
+        clean = store_clean_table(raw, output, order, dedup, date_formats, raw_tally)
+        observations, export = clean.rows.select(CLEAN_COLUMNS), subfolder(output, "export")
+        tables, report_folder = _quality_report(raw_tally, observations), subfolder(output, REPORT)
+        _, report = run_together(
+            spark,
+            [
+                partial(write_export, observations, export, compress),
+                partial(write_tables, spark, tables, report_folder),
+            ],
+        )
     return Preparation(clean, export, report)
 
 

@@ -17,7 +17,6 @@ from tallywing.sources.tables import read_sheets, read_table, spread, table_path
 from tallywing.storage import new_folder
 from tallywing.warehouse.star import CALENDAR
 from tallywing.warehouse.store import Warehouse
-from tallywing.warehouse.views import DIVERSITY_BY_UNIT
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +106,10 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheets_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, export and load the sheet rows; return the published diversity view."""
+    """Clean, export and load the sheet rows; return the published diversity view's rows."""
     warehouse, parks = Warehouse.private(spark), read_table(spark, data_dir, "parks")
-    load.load_sheets(*read_sheets(spark, data_dir), new_folder(spark, "prepare"), warehouse, parks)
-    return warehouse.table(DIVERSITY_BY_UNIT)
+    sheets, output = read_sheets(spark, data_dir), new_folder(spark, "prepare")
+    return load.load_sheets(*sheets, output, warehouse, parks).report[load.DIVERSITY]
 
 
 def warehouse_analysis_batch(spark: SparkSession, data_dir: str) -> DataFrame:

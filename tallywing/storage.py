@@ -15,7 +15,8 @@ from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -86,6 +87,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, "result"))
 
 
+def store_and_count(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, int]:
+    """What `store` returns for `rows`, and their number, which the writing tasks count.
+
+    `store` must write the rows as they come: before a shuffle, a retry could count some twice.
+    """
+    written = Observation()
+    stored = store(rows.observe(written, F.count("*").alias("rows")))
+    return stored, written.get["rows"]
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -1,5 +1,7 @@
 """Checks that a load is complete. Parquet enforces no keys, so they are verified afterwards."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from tallywing.operators.profiling import row_counts
 from tallywing.operators.tallies import tally, total
 from tallywing.warehouse.star import CALENDAR, DIMENSION_KEYS, FACTS, PLOTS, SPECIES, Star
 
+STAGING = "staging"
+
 ORPHAN_CHECKS = {"orphaned_aou": SPECIES, "orphaned_plot": PLOTS, "orphaned_date": CALENDAR}
 
 
@@ -26,7 +30,15 @@ def orphan_counts(star: Star) -> DataFrame:
     return orphans.agg(*[total(F.col("check") == check).alias(check) for check in keys])
 
 
-def table_row_counts(staging: DataFrame, star: Star) -> DataFrame:
-    """The rows of the staging table and of each table of the star."""
-    tables = {name: star.table(name) for name in (*DIMENSION_KEYS, FACTS)}
-    return row_counts({"staging": staging, **tables})
+def table_row_counts(
+    staging: DataFrame, star: Star, known: Mapping[str, int] | None = None
+) -> DataFrame:
+    """The rows of the staging table and of each table of the star; `known` ones are not read."""
+    tables = {STAGING: staging} | {name: star.table(name) for name in (*DIMENSION_KEYS, FACTS)}
+    known, one_row = known or {}, staging.sparkSession.range(1, numPartitions=1)
+    return stack(
+        one_row.select(F.lit(name).alias("table_name"), F.lit(known[name]).alias("row_count"))
+        if name in known
+        else row_counts({name: rows})
+        for name, rows in tables.items()
+    )

@@ -6,15 +6,18 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tallywing.analyses import queries as analyses
 from tallywing.analyses.selection import Selection
+from tallywing.cleaning.layout import combine_habitats
+from tallywing.cleaning.observations import clean_observations, tally_raw_rows
 from tallywing.plans import dashboard, exploration, load, prepare, workspace
 from tallywing.schema import CLEAN_COLUMNS, clean_types
 from tallywing.sources.clean_csv import read_export
 from tallywing.sources.tables import read_table
 from tallywing.sql_checks import equivalent_sql
-from tallywing.storage import shared_folder
+from tallywing.storage import shared_folder, store_and_count, write_table
 from tallywing.warehouse import queries as warehouse_queries
 from tallywing.warehouse import views
 from tallywing.warehouse.facts import STORED_FACT_TYPES
@@ -60,6 +63,45 @@ def test_sheets_with_a_misnamed_column_are_refused(spark, tmp_path):
         prepare.prepare_sheets(forest, table(spark, "grassland_sheets"), str(tmp_path))
 
 
+def test_the_whole_chain_reads_the_sheets_twice_and_counts_every_table(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def note_read():
+        reads.add(1)
+        return True
+
+    rows = [{}, {}, {"sex": "Male", "source_sheet": None}, {"admin_unit_code": None}]
+    is_read = F.udf(note_read, "boolean").asNondeterministic()
+    forest = table(spark, "forest_sheets", *rows).where(is_read())
+    warehouse = Warehouse(spark, "chained", str(tmp_path / "star"))
+    chain = load.load_sheets(forest, table(spark, "grassland_sheets"), str(tmp_path), warehouse)
+
+    assert reads.value == 2 * len(rows)
+    assert [chain.row_counts[name] for name in ("clean", "staging", FACTS)] == [3, 3, 2]
+    assert dict(chain.report["row_counts"].dtypes)["row_count"] == "bigint"
+    per_sheet = spark.read.parquet(str(tmp_path / "report" / "rows_per_sheet"))
+    assert dict(values(per_sheet, "source_sheet", "row_count")) == {"OAKS": 3, None: 1}
+    diversity = chain.report[load.DIVERSITY]
+    assert_same_rows(rows_of(diversity), rows_of(warehouse.table(views.DIVERSITY_BY_UNIT)))
+    assert not any(FACTS in path for path in diversity.inputFiles())
+
+
+def test_a_tally_gives_the_same_fences_and_medians_as_its_rows(spark):
+    readings = [("A", "20", "60")] * 5 + [("A", "40", "90"), ("A", None, None), (None, "hot", None)]
+    names = ("admin_unit_code", "temperature", "humidity")
+    forest = table(spark, "forest_sheets", *[dict(zip(names, row)) for row in readings])
+    raw = combine_habitats(forest, table(spark, "grassland_sheets"))
+    clean = clean_observations(raw, dedup=False, raw_tally=tally_raw_rows(raw)).orderBy("row_id")
+    assert values(clean, "temperature", "humidity")[5:] == [(20, 90), (None, 60), (None, None)]
+
+
+@pytest.mark.parametrize("size", [0, 3])
+def test_rows_are_counted_as_they_are_stored(spark, tmp_path, size):
+    keys = spark.range(10).where(F.col("id") < size).distinct()
+    stored, count = store_and_count(keys, lambda rows: write_table(rows, str(tmp_path / "keys")))
+    assert count == stored.count() == size
+
+
 @pytest.fixture(scope="module")
 def loaded(spark, awkward_data, tmp_path_factory):
     """A warehouse loaded twice, the second time by a catalog that has forgotten the first."""
