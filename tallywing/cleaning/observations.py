@@ -13,12 +13,15 @@ from tallywing.functions.parsing import DATE_FORMATS
 from tallywing.operators.combine import Lookup
 from tallywing.operators.dedup import count_copies, keep_first
 from tallywing.operators.tallies import WEIGHT, tally, weighted
-from tallywing.schema import CLEAN_COLUMNS, SIGHTING_KEY, SURVEY_KEY, UNIT_HABITAT
+from tallywing.schema import CLEAN_COLUMNS, RECORDED_FIELDS, SIGHTING_KEY, SURVEY_KEY, UNIT_HABITAT
 from tallywing.storage import run_together
 
 # Open grassland runs warmer than forest, so each habitat has temperature fences of its own.
 FENCE_GROUP = ["habitat_source"]
 
+# These take less room in a shuffled row once they are parsed.
+_TYPED_COLUMNS = [field.name for field in RECORDED_FIELDS if field.type != "string"]
+
 
 def temperature_fences(parsed: DataFrame) -> Lookup:
     """The temperature fences of each habitat."""
@@ -89,7 +92,8 @@ def clean_observations(
 
     With `dedup`, only the first row of each sighting is kept, after all rows have counted
     towards fences and medians. The rows are shuffled once, for deduplication, or not at all.
-    Unless the `order` needs them, rules outside the key run after that, on the rows that remain.
+    Numbers and flags are parsed before that, which makes rows smaller. Unless the `order` needs
+    them, the other rules outside the key run after it, on the rows that remain.
     A job that has stored `tally_raw_rows` passes it as `raw_tally`, to spare two scans.
     """
     position = [name for name in order if name not in CLEAN_COLUMNS]
@@ -98,7 +102,8 @@ def clean_observations(
     is_ordered = all(name in raw.columns and name not in other_rules for name in order)
     rows = raw.withColumns(key_rules)
     if dedup and is_ordered:
-        rows = _first_sightings(rows, order)
+        typing = {name: other_rules.pop(name) for name in _TYPED_COLUMNS if name in other_rules}
+        rows = _first_sightings(rows.withColumns(typing), order)
     all_rows = raw if raw_tally is None else raw_tally
     clean = _finish(rows.withColumns(other_rules), all_rows).select(*position, *CLEAN_COLUMNS)
     return _first_sightings(clean, order) if dedup and not is_ordered else clean

@@ -46,6 +46,7 @@ def session(spark):
     """A session that prints scans in full."""
     verbose = spark.newSession()
     verbose.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    verbose.conf.set("spark.sql.debug.maxToStringFields", "100")
     return verbose
 
 
@@ -106,3 +107,20 @@ def test_sightings_are_sorted_by_a_number_and_shuffled_without_their_labels(spar
     assert not re.search("Broadcast|sky_clean|wind_category", below_shuffle.split("Scan")[0])
     assert values(clean, "visit") == [10]
     assert values(clean_observations(raw, order=["visit"]), "visit") == [9]
+
+
+def test_numbers_and_flags_are_parsed_before_sightings_are_shuffled(session):
+    first = {"observer": None, "visit": " 2.0", "accepted_tsn": "n/a", "flyover_observed": "1"}
+    later = {"observer": None, "visit": "3", "accepted_tsn": "7", "humidity": "55"}
+    twice = {"row_id": 9, "common_name": None, "visit": "", "flyover_observed": "yes"}
+    forest = table(session, "forest_sheets", first, later, twice, twice)
+    raw = combine_habitats(forest, table(session, "grassland_sheets")).localCheckpoint()
+    clean = clean_observations(raw)
+    below_shuffle = plan_of(clean).split("Exchange hashpartitioning")[1].split("Scan")[0]
+    for name in ("survey_year", "visit", "flyover_observed", "accepted_tsn", "humidity"):
+        assert f" AS {name}#" in below_shuffle
+    columns = ("row_id", "visit", "accepted_tsn", "flyover_observed", "humidity")
+    assert values(clean.orderBy("row_id"), *columns) == [
+        (1, 2, None, True, 55),
+        (9, None, None, None, 55),
+    ]
