dedup_audit: leave derived columns out of the shuffle

Symptom: Counting exact repeats shuffled about twenty times the size of the Parquet input.
Evidence: On 1.5 million sheet rows (19 MB) the query wrote 401.0 MB, 307.9 MB of it to group by all 43 clean columns, although eleven of them follow from the other 32.
Fix: The audit takes the columns to compare, and the query passes the 32 that it has just cleaned. Other callers still compare all 43. Values are compared exactly, and each task still merges its own copies first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 898 -> 559 s, shuffle 4.77 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 638 -> 537 MB; at 6 GB of input CPU 3975 -> 3185 s, shuffle 27.14 -> 20.93 GB, spill 10.78 -> 7.68 GB, read 1.09 -> 1.09 GB, longest task 93 -> 75 s, peak JVM execution memory of a task 1845 -> 1510 MB; with hot keys, at 1 GB of input CPU 920 -> 636 s, shuffle 4.85 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 638 -> 537 MB.

@@ -71,10 +71,14 @@ def date_format_audit(raw: DataFrame, date_formats: Sequence[str] = DATE_FORMATS
     )
 
 
-def dedup_audit(clean: DataFrame) -> DataFrame:
-    """One row: how many clean rows remain without exact repeats, and without repeated sightings."""
+def dedup_audit(clean: DataFrame, compared: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """One row: how many clean rows remain without exact repeats, and without repeated sightings.
+
+    Exact repeats agree on the `compared` columns, which must include the sighting key. They are
+    all shuffled, so leave out any that are known to follow from the others.
+    """
     sightings = (
-        tally(clean, *CLEAN_COLUMNS)
+        tally(clean, *compared)
         .groupBy(*SIGHTING_KEY)
         .agg(total().alias(WEIGHT), F.count("*").alias("variants"))
     )

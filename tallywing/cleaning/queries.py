@@ -6,7 +6,7 @@ from tallywing.cleaning import audit, observations, readings, rules
 from tallywing.cleaning.layout import SHEET_ORDER, combine_habitats
 from tallywing.functions.parsing import DATE_FORMATS
 from tallywing.operators.dedup import drop_exact_repeats
-from tallywing.schema import CONSERVATION_FLAGS
+from tallywing.schema import CONSERVATION_FLAGS, RAW_COLUMNS
 from tallywing.sources.tables import read_sheets
 
 
@@ -114,7 +114,8 @@ def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each of the two kinds of deduplication leaves."""
-    return audit.dedup_audit(_all_clean_rows(spark, data_dir))
+    # Freshly derived columns follow from the cleaned recorded ones, so they tell no rows apart.
+    return audit.dedup_audit(_all_clean_rows(spark, data_dir), compared=RAW_COLUMNS)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

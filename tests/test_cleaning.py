@@ -4,12 +4,14 @@ from datetime import date
 
 import pytest
 
+from tallywing.cleaning import queries
 from tallywing.cleaning.audit import cleaning_audit, date_format_audit, dedup_audit
 from tallywing.cleaning.layout import combine_habitats
 from tallywing.cleaning.observations import clean_observations
 from tallywing.cleaning.rules import condition_labels
+from tallywing.schema import DERIVED_FIELDS
 from tests.support.compare import values
-from tests.support.tables import table
+from tests.support.tables import table, write_data_folder
 
 
 def raw(spark, forest, grassland=()):
@@ -53,6 +55,22 @@ def test_the_first_record_of_a_sighting_survives_whole(spark):
     assert tuple(dedup_audit(clean_observations(rows, dedup=False)).first()) == (5, 4, 2, 3)
 
 
+def test_the_dedup_audit_counts_exact_repeats_without_derived_columns(spark, tmp_path):
+    skies = [{"sky": text} for text in (None, None, "", "Fog", " Fog")]
+    repeated = {"row_id": 9, "observer": None, "common_name": None}
+    forest = [*skies, {"survey_date": "5/22/2018"}, repeated, repeated]
+    folder = write_data_folder(tmp_path, forest_sheets=forest, grassland_sheets=[{}])
+    audit = queries.dedup_audit(spark, folder)
+    plan = audit._jdf.queryExecution().optimizedPlan().treeString(False, False, 100, False, False)
+    assert not [field.name for field in DERIVED_FIELDS if f"{field.name}#" in plan]
+    assert tuple(audit.first()) == (9, 6, 2, 7)
+
+
+def test_the_dedup_audit_of_any_clean_table_compares_all_columns(spark):
+    stale = table(spark, "observations", {}, {}, {"at_risk": True})
+    assert tuple(dedup_audit(stale).first()) == (3, 2, 1, 2)
+
+
 def test_forest_rows_are_never_marked_as_seen_before(spark):
     sheets = table(spark, "grassland_sheets", {"previously_obs": "True"})
     rows = combine_habitats(sheets.selectExpr("*", "'Stand 1' AS site_name"), sheets)
